@@ -1,0 +1,269 @@
+"""The arithmetic of the three classifiers on one batch, as it runs inside a Spark task.
+
+Every network maps the word vectors of a batch of sequences to one logit per label. Given targets it also
+returns the gradient of the binary cross-entropy summed over the batch. Sequences are never padded, so the
+scores of one do not depend on the others. Results have the precision of the vectors and weights passed in.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+
+Tensors = dict[str, np.ndarray]
+
+# Layer sizes of the three models.
+CONV_FILTERS = 50
+CONV_WIDTH = 3
+GRU_UNITS = 16
+LSTM_UNITS = 32
+
+
+@dataclass(frozen=True)
+class Batch:
+    """Non-empty sequences laid end to end: ``vectors`` has one row per token, ``targets`` one per sequence."""
+
+    vectors: np.ndarray
+    lengths: np.ndarray
+    targets: np.ndarray | None = None
+
+    def sequences(self) -> list[np.ndarray]:
+        return np.split(self.vectors, np.cumsum(self.lengths)[:-1])
+
+
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * values)
+
+
+def attend(weights: Tensors, sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return one sequence's zero-padded input, its filter outputs and a labels x tokens attention matrix."""
+    kernel = weights["conv_weight"]
+    n_tokens, width = len(sequence), kernel.shape[2]
+    padded = np.zeros((n_tokens + width - 1, sequence.shape[1]), sequence.dtype)
+    padded[width // 2 : width // 2 + n_tokens] = sequence
+    taps = np.ascontiguousarray(kernel.transpose(2, 1, 0))
+    filtered = np.tanh(sum((padded[k : k + n_tokens] @ taps[k] for k in range(width)), weights["conv_bias"]))
+    attention = weights["attention_weight"] @ filtered.T
+    attention -= attention.max(axis=1, keepdims=True)
+    np.exp(attention, out=attention)
+    attention *= 1 / attention.sum(axis=1, keepdims=True)
+    return padded, filtered, attention
+
+
+def _run_cnn(weights: Tensors, batch: Batch) -> tuple[np.ndarray, Tensors]:
+    # One sequence at a time: attention for a whole batch would take batch x labels x tokens values.
+    queries, output = weights["attention_weight"], weights["output_weight"]
+    logits = np.empty((len(batch.lengths), len(output)), batch.vectors.dtype)
+    trained = () if batch.targets is None else ("conv_weight", "conv_bias", "attention_weight", "output_weight")
+    gradient = {name: np.zeros_like(weights[name]) for name in trained}
+    for row, sequence in enumerate(batch.sequences()):
+        padded, filtered, attention = attend(weights, sequence)
+        pooled = attention @ filtered
+        logits[row] = (pooled * output).sum(axis=1)
+        if batch.targets is None:
+            continue
+        error = (sigmoid(logits[row]) - batch.targets[row])[:, None]
+        d_pooled = error * output
+        d_scores = d_pooled @ filtered.T
+        d_scores -= error * logits[row][:, None]
+        d_scores *= attention
+        d_conv = (attention.T @ d_pooled + d_scores.T @ queries) * (1 - filtered**2)
+        gradient["output_weight"] += error * pooled
+        gradient["attention_weight"] += d_scores @ filtered
+        gradient["conv_bias"] += d_conv.sum(axis=0)
+        for k in range(gradient["conv_weight"].shape[2]):
+            gradient["conv_weight"][:, :, k] += d_conv.T @ padded[k : k + len(sequence)]
+    return logits, gradient
+
+
+class _Timeline:
+    """A batch rearranged by time step, so that a recurrent cell advances all its sequences at once.
+
+    Row ``r`` of the rearranged batch is token ``tokens[r]``. States are kept in an array that starts with
+    one zero row per sequence; the state after row ``r`` stands at ``r + size``.
+    """
+
+    def __init__(self, lengths: np.ndarray):
+        self.size = len(lengths)
+        longest_first = np.argsort(-lengths, kind="stable")
+        step, lane = np.nonzero(np.arange(lengths.max())[:, None] < lengths[longest_first])
+        active = np.bincount(step)
+        first_row = np.cumsum(active) - active
+        first_state = np.concatenate([[0], first_row[:-1] + self.size])
+        self.tokens = (np.cumsum(lengths) - lengths)[longest_first][lane] + step
+        self.state_before = first_state[step] + lane
+        self.final_state = first_row[lengths - 1] + np.argsort(longest_first) + self.size
+        # Per time step: its rows, the states they start from and the states they produce.
+        self.steps = [
+            (slice(row, row + n), slice(state, state + n), slice(row + self.size, row + self.size + n))
+            for row, state, n in zip(first_row.tolist(), first_state.tolist(), active.tolist())
+        ]
+
+    def new_states(self, units: int, dtype: np.dtype) -> np.ndarray:
+        return np.zeros((self.size + len(self.tokens), units), dtype)
+
+
+Backward = Callable[[np.ndarray], Tensors]
+
+
+def _gru(weights: Tensors, batch: Batch, suffix: str = "") -> tuple[np.ndarray, Backward]:
+    recurrent, recurrent_bias = weights["weight_hh" + suffix], weights["bias_hh" + suffix]
+    units = recurrent.shape[1]
+    timeline = _Timeline(batch.lengths)
+    inputs = batch.vectors[timeline.tokens]
+    gates = inputs @ weights["weight_ih" + suffix].T + weights["bias_ih" + suffix]
+    switches, candidate = gates[:, : 2 * units].copy(), gates[:, 2 * units :].copy()
+    reset, keep = switches[:, :units], switches[:, units:]
+    recalled = np.empty_like(candidate)
+    hidden = timeline.new_states(units, inputs.dtype)
+    for rows, before, after in timeline.steps:
+        state = hidden[before]
+        mixed = state.dot(recurrent.T) + recurrent_bias
+        switches[rows] = sigmoid(switches[rows] + mixed[:, : 2 * units])
+        recalled[rows] = memory = mixed[:, 2 * units :]
+        candidate[rows] = proposal = np.tanh(candidate[rows] + reset[rows] * memory)
+        hidden[after] = proposal + keep[rows] * (state - proposal)
+
+    def backward(d_final: np.ndarray) -> Tensors:
+        previous = hidden[timeline.state_before]
+        by_candidate = (1 - keep) * (1 - candidate**2)
+        by_reset = by_candidate * recalled * reset * (1 - reset)
+        d_mixed = np.stack([by_reset, (previous - candidate) * keep * (1 - keep), by_candidate * reset], axis=1)
+        flat = d_mixed.reshape(len(inputs), -1)
+        d_hidden = np.zeros_like(hidden)
+        d_hidden[timeline.final_state] = d_final
+        for rows, before, after in reversed(timeline.steps):
+            d_state = d_hidden[after]
+            d_mixed[rows] *= d_state[:, None]
+            d_hidden[before] = flat[rows].dot(recurrent) + d_state * keep[rows]
+        d_gates = np.hstack([flat[:, : 2 * units], by_candidate * d_hidden[timeline.size :]])
+        return {
+            "weight_ih" + suffix: d_gates.T @ inputs,
+            "bias_ih" + suffix: d_gates.sum(axis=0),
+            "weight_hh" + suffix: flat.T @ previous,
+            "bias_hh" + suffix: flat.sum(axis=0),
+        }
+
+    return hidden[timeline.final_state], backward
+
+
+def _bigru(weights: Tensors, batch: Batch) -> tuple[np.ndarray, Backward]:
+    # Both directions are read at the last token, where the reverse one has seen that token alone.
+    last_tokens = Batch(batch.vectors[np.cumsum(batch.lengths) - 1], np.ones_like(batch.lengths))
+    ahead, ahead_backward = _gru(weights, batch)
+    reverse, reverse_backward = _gru(weights, last_tokens, "_reverse")
+    units = ahead.shape[1]
+    return np.hstack([ahead, reverse]), lambda d: ahead_backward(d[:, :units]) | reverse_backward(d[:, units:])
+
+
+def _lstm(weights: Tensors, batch: Batch) -> tuple[np.ndarray, Backward]:
+    recurrent = weights["weight_hh"]
+    units = recurrent.shape[1]
+    timeline = _Timeline(batch.lengths)
+    inputs = batch.vectors[timeline.tokens]
+    # sigmoid(x) = tanh(x / 2) / 2 + 1 / 2, so one tanh serves the three sigmoid gates and the candidate.
+    scale = np.repeat([0.5, 0.5, 1, 0.5], units).astype(inputs.dtype)
+    shift, scaled_recurrent = 1 - scale, recurrent.T * scale
+    gates = inputs @ (weights["weight_ih"].T * scale)
+    gates += (weights["bias_ih"] + weights["bias_hh"]) * scale
+    admit, keep, candidate, expose = np.split(gates, 4, axis=1)
+    hidden, cell = timeline.new_states(units, inputs.dtype), timeline.new_states(units, inputs.dtype)
+    for rows, before, after in timeline.steps:
+        gates[rows] = np.tanh(gates[rows] + hidden[before].dot(scaled_recurrent)) * scale + shift
+        cell[after] = memory = keep[rows] * cell[before] + admit[rows] * candidate[rows]
+        hidden[after] = expose[rows] * np.tanh(memory)
+
+    def backward(d_final: np.ndarray) -> Tensors:
+        squashed = np.tanh(cell[timeline.size :])
+        by_cell = expose * (1 - squashed**2)
+        d_gates = np.stack([candidate, cell[timeline.state_before], admit, squashed], axis=1)
+        flat = d_gates.reshape(len(inputs), -1)
+        flat *= scale**2 - (gates - shift) ** 2
+        d_hidden, d_cell = np.zeros_like(hidden), np.zeros_like(cell)
+        d_hidden[timeline.final_state] = d_final
+        for rows, before, after in reversed(timeline.steps):
+            d_state = d_hidden[after]
+            d_memory = d_cell[after] + d_state * by_cell[rows]
+            d_gates[rows, :3] *= d_memory[:, None]
+            d_gates[rows, 3] *= d_state
+            d_hidden[before] = flat[rows].dot(recurrent)
+            d_cell[before] = d_memory * keep[rows]
+        d_bias = flat.sum(axis=0)
+        return {
+            "weight_ih": flat.T @ inputs,
+            "weight_hh": flat.T @ hidden[timeline.state_before],
+            "bias_ih": d_bias,
+            "bias_hh": d_bias,
+        }
+
+    return hidden[timeline.final_state], backward
+
+
+def run_output_layer(weights: Tensors, states: np.ndarray, targets: np.ndarray | None) -> tuple[np.ndarray, Tensors]:
+    """The linear layer on top of a recurrent model's final states, and its gradient if there are targets."""
+    logits = states @ weights["output_weight"].T + weights["output_bias"]
+    if targets is None:
+        return logits, {}
+    error = sigmoid(logits) - targets
+    return logits, {"output_weight": error.T @ states, "output_bias": error.sum(axis=0)}
+
+
+# A layout gives each tensor's shape and the bound of the uniform distribution that it starts from.
+Layout = dict[str, tuple[tuple[int, ...], float]]
+
+
+def _cnn_layout(dimensions: int, n_labels: int) -> Layout:
+    conv_bound = (6 / (CONV_WIDTH * (dimensions + CONV_FILTERS))) ** 0.5
+    label_bound = (6 / (n_labels + CONV_FILTERS)) ** 0.5
+    return {
+        "conv_weight": ((CONV_FILTERS, dimensions, CONV_WIDTH), conv_bound),
+        "conv_bias": ((CONV_FILTERS,), (CONV_WIDTH * dimensions) ** -0.5),
+        "attention_weight": ((n_labels, CONV_FILTERS), label_bound),
+        "output_weight": ((n_labels, CONV_FILTERS), label_bound),
+        # Part of the saved format, but this model never adds it to its logits.
+        "output_bias": ((n_labels,), CONV_FILTERS**-0.5),
+    }
+
+
+def _recurrent_layout(dimensions: int, n_labels: int, units: int, n_gates: int, directions: tuple[str, ...]) -> Layout:
+    rows, n_states = n_gates * units, len(directions) * units
+    cell = {"weight_ih": (rows, dimensions), "weight_hh": (rows, units), "bias_ih": (rows,), "bias_hh": (rows,)}
+    return {name + suffix: (shape, units**-0.5) for suffix in directions for name, shape in cell.items()} | {
+        "output_weight": ((n_labels, n_states), n_states**-0.5),
+        "output_bias": ((n_labels,), n_states**-0.5),
+    }
+
+
+@dataclass(frozen=True)
+class Network:
+    """One kind of model. ``encoder`` reduces sequences to final states; only recurrent models have one."""
+
+    layout: Callable[[int, int], Layout]
+    encoder: Callable[[Tensors, Batch], tuple[np.ndarray, Backward]] | None = None
+
+    def run(self, weights: Tensors, batch: Batch) -> tuple[np.ndarray, Tensors]:
+        """Return the batch's logits and, if it has targets, the gradient of every tensor that affects them."""
+        if self.encoder is None:
+            return _run_cnn(weights, batch)
+        states, backward = self.encoder(weights, batch)
+        logits, gradient = run_output_layer(weights, states, batch.targets)
+        if batch.targets is not None:
+            gradient |= backward((sigmoid(logits) - batch.targets) @ weights["output_weight"])
+        return logits, gradient
+
+
+CNN, GRU, LSTM = "CNN_Attn", "GRU", "LSTM"
+NETWORKS = {
+    CNN: Network(_cnn_layout),
+    GRU: Network(lambda *sizes: _recurrent_layout(*sizes, GRU_UNITS, 3, ("", "_reverse")), _bigru),
+    LSTM: Network(lambda *sizes: _recurrent_layout(*sizes, LSTM_UNITS, 4, ("",)), _lstm),
+}
+MODEL_NAMES = tuple(NETWORKS)
+
+
+def network(name: str) -> Network:
+    if name not in NETWORKS:
+        raise ValueError(f"unknown model {name!r}; choose one of {', '.join(NETWORKS)}")
+    return NETWORKS[name]
