@@ -18,8 +18,9 @@ _SHUFFLE_BANDS = 2**14
 def validate_examples(examples: DataFrame, n_words: int, n_labels: int) -> DataFrame:
     """Add a ``status`` that says whether an example fits dictionaries of the given sizes, and if not, why.
 
-    The ids are the lists ``token_ids`` and ``label_ids``; where they are stored as the texts ``token_list``
-    and ``label_list``, those lists are added, null if the text is unreadable.
+    Ids stored as the texts ``token_list`` and ``label_list`` are parsed into ``token_ids`` and ``label_ids``, null
+    if unreadable. The preparation job writes those lists directly, and marks a code that its dictionary lacks
+    with -1; no model can score such a code, so the example goes on without it.
     """
     if "token_list" in examples.columns:
         parsed = F.struct(
@@ -27,6 +28,8 @@ def validate_examples(examples: DataFrame, n_words: int, n_labels: int) -> DataF
         )
         # Filters are not pushed through a generator, so later checks reuse the lists instead of parsing again.
         examples = examples.select("*", F.inline(F.array(parsed)))
+    else:
+        examples = examples.withColumn("label_ids", F.array_remove("label_ids", UNKNOWN))
     tokens, labels = F.col("token_ids"), F.col("label_ids")
     stray_token = (F.array_min(tokens) < UNKNOWN) | (F.array_max(tokens) > n_words) | F.array_contains(tokens, PADDING)
     stray_label = (F.array_min(labels) < 0) | (F.array_max(labels) >= n_labels)

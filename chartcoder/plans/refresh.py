@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from chartcoder.operators import cohort, corrections
 from chartcoder.session import concurrently, materialize
-from chartcoder.sources.artifacts import QUARANTINE
 from chartcoder.sources.csv_files import read_uploads
 from chartcoder.sources.keyed_table import DELETED, KeyedTable
 from chartcoder.sources.store import Store
@@ -24,6 +23,11 @@ def examples_table(store: Store) -> KeyedTable:
     return KeyedTable(store.child("examples"), ["hadm_id"])
 
 
+def quarantine_table(store: Store, kind: str) -> KeyedTable:
+    """The rejected records of one kind from all deliveries, each once however often its file is applied."""
+    return KeyedTable(store.child(f"quarantined_{kind}"), ["file_id", "record_no"])
+
+
 def store_notes(store: Store, notes: DataFrame) -> None:
     """Start the stored notes from a table that may have repeated rows."""
     notes_table(store).replace(notes.dropDuplicates(NOTE_KEY).withColumn("file_id", F.lit(None).cast("long")))
@@ -32,7 +36,7 @@ def store_notes(store: Store, notes: DataFrame) -> None:
 def accept_delivery(store: Store, folder: str, kind: str) -> DataFrame:
     """Parse the landed files of one kind once, quarantine their bad records, and return the winning ones."""
     records = materialize(read_uploads(store.spark, folder, kind))
-    store.write(f"{QUARANTINE}/{kind}", corrections.rejected_records(records).drop("record_no"))
+    quarantine_table(store, kind).merge(corrections.rejected_records(records))
     return corrections.winning_records(records)
 
 

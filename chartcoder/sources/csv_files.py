@@ -31,7 +31,7 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str], keep_empty:
 
     Header names match whatever their case, and other columns are ignored. All files must have the same header.
     Short records are filled with nulls and surplus fields are dropped. Empty fields are null, unless they are
-    quoted and ``keep_empty`` is set.
+    quoted and ``keep_empty`` is set. In a file whose lines end with CR LF, a quoted CR LF is read as LF.
     """
     options = _DIALECT | {"multiLine": True, "recursiveFileLookup": True}
     header = [name.lower() for name in spark.read.options(**options).csv(files.first_file(spark, path)).columns]

@@ -1,5 +1,7 @@
 """Keeping the corpus current from feeds of notes and code assignments."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,21 +12,21 @@ from chartcoder.operators.dictionaries import Dictionary, word_counts
 from chartcoder.settings import MIN_WORD_COUNT, TOP_K
 from chartcoder.sources.keyed_table import DELETED, KeyedTable
 from chartcoder.sources.store import Store
-from chartcoder.streaming.job import StreamJob
+from chartcoder.streaming.job import StreamJob, merge_batch
 
 
 def first_notes_job(store: Store, notes: DataFrame) -> StreamJob:
     """Each admission's earliest note; an earlier one that arrives later replaces it."""
     table = KeyedTable(store.child("first_notes"), ["hadm_id"])
     headers = notes.where(F.col("hadm_id").isNotNull()).select("hadm_id", "row_id", "subject_id", "charttime", "category")
-    return StreamJob(store, cohort.first_notes(headers).withColumn("is_summary", cohort.is_summary()), table.merge, table.read)
+    return StreamJob(store, cohort.first_notes(headers).withColumn("is_summary", cohort.is_summary()), partial(merge_batch, table), table.read)
 
 
 def label_sets_job(store: Store, diagnoses: DataFrame, procedures: DataFrame) -> StreamJob:
     """The set of codes of each patient and admission."""
     table = KeyedTable(store.child("label_sets"), cohort.ADMISSION_KEY)
     sets = cohort.label_sets(cohort.normalize_codes(diagnoses, procedures))
-    return StreamJob(store, sets.withColumn("n_codes", F.size("codes")), table.merge, table.read)
+    return StreamJob(store, sets.withColumn("n_codes", F.size("codes")), partial(merge_batch, table), table.read)
 
 
 def labelled_examples_job(store: Store, notes: DataFrame, diagnoses: DataFrame, procedures: DataFrame) -> StreamJob:
@@ -57,7 +59,7 @@ def labelled_examples_job(store: Store, notes: DataFrame, diagnoses: DataFrame,
     )
 
     def apply(batch: DataFrame, number: int) -> None:
-        touched = ingredients.merge(batch, number).select("hadm_id")
+        touched = merge_batch(ingredients, batch, number).select("hadm_id")
         held = ingredients.read().join(touched, "hadm_id", "left_semi")
         first_notes = held.where("is_note").select("hadm_id", "note.subject_id", "note.row_id", "note.n_tokens")
         sets = held.where(~F.col("is_note")).withColumnRenamed("patient", "subject_id")
@@ -76,7 +78,7 @@ def vocabulary_job(store: Store, notes: DataFrame, known: Dictionary, min_count:
         looked_up = table.read().where(F.col("n") >= min_count).join(known.pairs, "word", "left")
         return looked_up.select("word", "n", F.col(known.index).isNull().alias("is_new"))
 
-    return StreamJob(store, counts, table.merge, result)
+    return StreamJob(store, counts, partial(merge_batch, table), result)
 
 
 def code_suggestions_job(store: Store, notes: DataFrame, coder: Coder, k: int = TOP_K) -> StreamJob:
@@ -84,6 +86,6 @@ def code_suggestions_job(store: Store, notes: DataFrame, coder: Coder, k: int =
     table = KeyedTable(store.child("suggestions"), ["row_id", "rank"])
 
     def apply(batch: DataFrame, number: int) -> None:
-        table.merge(coder.suggest(batch, k), number)
+        merge_batch(table, coder.suggest(batch, k), number)
 
     return StreamJob(store, distinct_summaries(notes), apply, table.read)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartcoder.session import concurrently
+from chartcoder.sources.keyed_table import KeyedTable
 from chartcoder.sources.store import Store
 from chartcoder.sources.tables import SCHEMAS, read_table
 
@@ -34,6 +35,14 @@ def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
+def merge_batch(table: KeyedTable, changes: DataFrame, number: int) -> DataFrame:
+    """Merge the changes that come from a batch exactly once, and return them as stored."""
+    if table.version >= number:
+        # A repeated batch is not written again, but Spark saves a batch's state only while the batch is read.
+        changes.write.format("noop").mode("append").save()
+    return table.merge(changes, number)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session has no value for, until the block ends."""

@@ -1,5 +1,7 @@
 """Keeping model metrics and stop signals current from feeds of scores and training logs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from chartcoder.settings import PATIENCE, THRESHOLD
 from chartcoder.sources.keyed_table import KeyedTable
 from chartcoder.sources.store import Store
 from chartcoder.sources.tables import LOG_KEY, SCORE_KEY
-from chartcoder.streaming.job import StreamJob
+from chartcoder.streaming.job import StreamJob, merge_batch
 
 
 def score_metrics_job(store: Store, scores: DataFrame, threshold: float = THRESHOLD) -> StreamJob:
@@ -22,7 +24,7 @@ def score_metrics_job(store: Store, scores: DataFrame, threshold: float = THRESH
         F.avg(metrics.cell_loss()).alias("loss"),
     )
     updates = totals.withColumn("micro_f1", f1(F.col("tp"), F.col("fp"), F.col("fn")))
-    return StreamJob(store, updates, table.merge, table.read)
+    return StreamJob(store, updates, partial(merge_batch, table), table.read)
 
 
 def early_stopping_job(store: Store, log: DataFrame, patience: int = PATIENCE) -> StreamJob:
@@ -31,7 +33,7 @@ def early_stopping_job(store: Store, log: DataFrame, patience: int = PATIENCE) -
     verdicts = KeyedTable(store.child("early_stopping"), history.TRAINING_KEY)
 
     def apply(batch: DataFrame, number: int) -> None:
-        touched = curves.merge(batch, number).select(*history.TRAINING_KEY)
+        touched = merge_batch(curves, batch, number).select(*history.TRAINING_KEY)
         epochs = curves.read().join(touched, history.TRAINING_KEY, "left_semi")
         verdicts.merge(history.early_stopping(epochs, patience), number)
 
