@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from chartcoder.settings import THRESHOLD
 
-_BANDS_PER_UNIT = 1024
+COARSE_BANDS = 32
+FINE_BANDS = 1024
+
+# Below the natural logarithm of every positive double.
 _SMALLEST_LOG = -746
 
 
@@ -53,10 +56,11 @@ def weighted_mean(value: Column, weight: Column) -> Column:
 
 def top_labels(logits: Column, k: int) -> Column:
     """The labels with the ``k`` highest logits, best first; a tie goes to the smaller label."""
-    last = F.size(logits) - 1
-    cells = F.arrays_zip(logits.alias("logit"), F.sequence(last, F.lit(0)).alias("from_end"))
-    best = F.slice(F.sort_array(cells, asc=False), 1, F.least(F.lit(k), F.size(logits)))
-    return F.transform(best, lambda cell: last - cell["from_end"])
+    first, last = F.lit(0), F.size(logits) - 1
+    cells = F.arrays_zip(
+        logits.alias("logit"), F.sequence(last, first).alias("priority"), F.sequence(first, last).alias("label")
+    )
+    return F.slice(F.sort_array(cells, asc=False), 1, F.least(F.lit(k), F.size(logits)))["label"]
 
 
 def scored_labels(logits: Column, labels: Column) -> Column:
@@ -89,11 +93,11 @@ def example_auc(logits: Column, true_labels: Column) -> Column:
     return F.transform(F.array(example), from_sorted)[0]
 
 
-def score_band(logit: Column) -> Column:
-    """A band number that never falls as the logit rises.
+def score_band(logit: Column, resolution: int = COARSE_BANDS) -> Column:
+    """A band number that never falls as the logit rises. Sorting band by band replaces sorting a whole split.
 
-    A band spans about 0.1% of its logits' magnitude, so it holds at most some 16,000 different single-precision
-    values however the scores are distributed. Sorting band by band replaces sorting a whole split in one task.
+    A band spans 1/``resolution`` of its logits' magnitude, so however the scores are distributed, it holds at
+    most 2^24/``resolution`` different single-precision values.
     """
-    magnitude = F.floor((F.log(F.abs(logit)) - _SMALLEST_LOG) * _BANDS_PER_UNIT)
+    magnitude = F.floor((F.log(F.abs(logit)) - _SMALLEST_LOG) * resolution)
     return F.when(logit > 0, magnitude).when(logit < 0, -magnitude).otherwise(0)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from chartcoder.models.networks import Tensors
 
-# A recurrent model keeps a few kilobytes per token, so this bounds a task's memory at some 200 MB.
+# A recurrent model keeps a few kilobytes per token, and every model a logit per sequence and label.
 TOKENS_PER_CHUNK = 2**15
+ROWS_PER_CHUNK = 2**9
 
 
 def list_lengths(lists: pa.Array) -> np.ndarray:
@@ -44,7 +45,8 @@ def bounded_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for rows in batches:
         lengths = list_lengths(rows["token_ids"])
         by_length = np.argsort(lengths, kind="stable")
-        chunk_numbers = np.cumsum(lengths[by_length]) // TOKENS_PER_CHUNK
+        costs = np.maximum(lengths[by_length], TOKENS_PER_CHUNK // ROWS_PER_CHUNK)
+        chunk_numbers = np.cumsum(costs) // TOKENS_PER_CHUNK
         for number in np.unique(chunk_numbers):
             yield rows.take(by_length[chunk_numbers == number])
 

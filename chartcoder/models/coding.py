@@ -13,7 +13,6 @@ from chartcoder.models.embedding import WordVectors
 from chartcoder.models.networks import CNN
 from chartcoder.models.scoring import score, score_with_attention
 from chartcoder.models.weights import Model
-from chartcoder.operators.cohort import is_summary
 from chartcoder.operators.dictionaries import Dictionary
 from chartcoder.operators.metrics import ranked_labels
 from chartcoder.operators.reports import with_codes
@@ -22,11 +21,6 @@ from chartcoder.settings import MAX_LENGTH, THRESHOLD, TOP_K
 from chartcoder.sources.tables import NOTE_KEY
 
 
-def distinct_summaries(notes: DataFrame) -> DataFrame:
-    """Each discharge summary once, as ``(row_id, hadm_id, text)``. Works on streams too."""
-    return notes.where(is_summary()).select("row_id", "hadm_id", "text").dropDuplicates(NOTE_KEY)
-
-
 @dataclass(frozen=True)
 class Coder:
     """A model together with the dictionaries and word vectors that it was trained on."""
@@ -90,7 +84,7 @@ class Coder:
         )
 
     def _sequences(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        read = spread(rows).withColumn("tokens", truncate("tokens", self.max_length))
+        read = spread(rows.withColumn("tokens", truncate("tokens", self.max_length)), heavy=True)
         encoded = self.vocabulary.encode(read, keys, "tokens", "token_ids")
         return self.vectors.attach(encoded.withColumn("token_ids", remap_unknown("token_ids", self.vectors.n_words)), keys)
 

@@ -9,7 +9,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartcoder.functions.arrays import PADDING
@@ -36,7 +36,8 @@ class VectorReader:
 
     def batch(self, rows: pa.RecordBatch, unknown_vector: np.ndarray, n_labels: int | None = None) -> Batch:
         """The rows' vectors in the precision of ``unknown_vector``, with targets if ``n_labels`` is given."""
-        head, ids = self.head.value, rows["token_ids"].flatten().to_numpy()
+        head = self.head.value
+        ids, tokens = np.unique(rows["token_ids"].flatten().to_numpy(), return_inverse=True)
         vectors = head[np.where(ids < len(head), ids, PADDING)].astype(unknown_vector.dtype, copy=False)
         vectors[ids > self.n_words] = unknown_vector
         is_rare = (ids >= len(head)) & (ids <= self.n_words)
@@ -45,7 +46,7 @@ class VectorReader:
             rare_ids, places = np.unique(attached.field("token_id").to_numpy(), return_index=True)
             vectors[is_rare] = as_matrix(attached.field("vector"))[places[np.searchsorted(rare_ids, ids[is_rare])]]
         targets = None if n_labels is None else multi_hot_targets(rows["label_ids"], n_labels)
-        return Batch(vectors, list_lengths(rows["token_ids"]), targets)
+        return Batch(vectors, tokens, list_lengths(rows["token_ids"]), targets)
 
 
 @dataclass(frozen=True)
@@ -123,7 +124,7 @@ def broadcast_capacity(table: DataFrame, dimensions: int) -> int:
 def embedding_matrix(vectors: WordVectors, seed: int = MODEL_SEED) -> DataFrame:
     """``(word, token_id, vector)`` rows, plus zeros for padding at 0 and a random vector for unknown words at the end."""
 
-    def extra_row(word: str, token_id: int, vector):
+    def extra_row(word: str, token_id: int, vector: Column) -> Column:
         return F.struct(F.lit(word).alias("word"), F.lit(token_id).alias("token_id"), vector.alias("vector"))
 
     extras = F.array(

@@ -7,8 +7,9 @@ scores of one do not depend on the others. Results have the precision of the vec
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -20,61 +21,87 @@ CONV_WIDTH = 3
 GRU_UNITS = 16
 LSTM_UNITS = 32
 
+LABELS_PER_BLOCK = 512
+
 
 @dataclass(frozen=True)
 class Batch:
-    """Non-empty sequences laid end to end: ``vectors`` has one row per token, ``targets`` one per sequence."""
+    """Non-empty sequences laid end to end, and optionally one row of 0/1 ``targets`` for each.
+
+    ``tokens`` point into ``vectors``, which holds each word of the batch once. Text repeats its words, so a
+    layer that is applied to the vectors first has far less to multiply.
+    """
 
     vectors: np.ndarray
+    tokens: np.ndarray
     lengths: np.ndarray
     targets: np.ndarray | None = None
 
     def sequences(self) -> list[np.ndarray]:
-        return np.split(self.vectors, np.cumsum(self.lengths)[:-1])
+        return np.split(self.tokens, np.cumsum(self.lengths)[:-1])
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-def attend(weights: Tensors, sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return one sequence's zero-padded input, its filter outputs and a labels x tokens attention matrix."""
-    kernel = weights["conv_weight"]
-    n_tokens, width = len(sequence), kernel.shape[2]
-    padded = np.zeros((n_tokens + width - 1, sequence.shape[1]), sequence.dtype)
-    padded[width // 2 : width // 2 + n_tokens] = sequence
-    taps = np.ascontiguousarray(kernel.transpose(2, 1, 0))
-    filtered = np.tanh(sum((padded[k : k + n_tokens] @ taps[k] for k in range(width)), weights["conv_bias"]))
-    attention = weights["attention_weight"] @ filtered.T
-    attention -= attention.max(axis=1, keepdims=True)
-    np.exp(attention, out=attention)
-    attention *= 1 / attention.sum(axis=1, keepdims=True)
-    return padded, filtered, attention
+class Attention(NamedTuple):
+    """How a block of labels attends to one sequence."""
+
+    labels: slice
+    weights: np.ndarray  # labels x tokens
+    pooled: np.ndarray  # labels x filters
+    logits: np.ndarray
+
+
+def convolve(weights: Tensors, batch: Batch) -> Iterator[np.ndarray]:
+    """The tokens x filters outputs of each sequence in turn."""
+    before, own, after = batch.vectors @ np.ascontiguousarray(weights["conv_weight"].transpose(2, 1, 0))
+    own += weights["conv_bias"]
+    for tokens in batch.sequences():
+        sums = own[tokens]
+        sums[1:] += before[tokens[:-1]]
+        sums[:-1] += after[tokens[1:]]
+        yield np.tanh(sums)
+
+
+def attend(weights: Tensors, filtered: np.ndarray) -> Iterator[Attention]:
+    """One sequence's attention, a block of labels at a time, so that memory does not grow with the code system."""
+    for start in range(0, len(weights["attention_weight"]), LABELS_PER_BLOCK):
+        labels = slice(start, start + LABELS_PER_BLOCK)
+        attention = weights["attention_weight"][labels] @ filtered.T
+        attention -= attention.max(axis=1, keepdims=True)
+        np.exp(attention, out=attention)
+        attention *= 1 / attention.sum(axis=1, keepdims=True)
+        pooled = attention @ filtered
+        yield Attention(labels, attention, pooled, np.einsum("lf,lf->l", pooled, weights["output_weight"][labels]))
 
 
 def _run_cnn(weights: Tensors, batch: Batch) -> tuple[np.ndarray, Tensors]:
-    # One sequence at a time: attention for a whole batch would take batch x labels x tokens values.
-    queries, output = weights["attention_weight"], weights["output_weight"]
-    logits = np.empty((len(batch.lengths), len(output)), batch.vectors.dtype)
-    trained = () if batch.targets is None else ("conv_weight", "conv_bias", "attention_weight", "output_weight")
+    logits = np.empty((len(batch.lengths), len(weights["output_weight"])), batch.vectors.dtype)
+    if batch.targets is None:
+        for row, filtered in enumerate(convolve(weights, batch)):
+            logits[row] = np.concatenate([block.logits for block in attend(weights, filtered)])
+        return logits, {}
+    trained = ("conv_weight", "conv_bias", "attention_weight", "output_weight")
     gradient = {name: np.zeros_like(weights[name]) for name in trained}
-    for row, sequence in enumerate(batch.sequences()):
-        padded, filtered, attention = attend(weights, sequence)
-        pooled = attention @ filtered
-        logits[row] = (pooled * output).sum(axis=1)
-        if batch.targets is None:
-            continue
-        error = (sigmoid(logits[row]) - batch.targets[row])[:, None]
-        d_pooled = error * output
-        d_scores = d_pooled @ filtered.T
-        d_scores -= error * logits[row][:, None]
-        d_scores *= attention
-        d_conv = (attention.T @ d_pooled + d_scores.T @ queries) * (1 - filtered**2)
-        gradient["output_weight"] += error * pooled
-        gradient["attention_weight"] += d_scores @ filtered
+    for row, (tokens, filtered) in enumerate(zip(batch.sequences(), convolve(weights, batch))):
+        d_conv = np.zeros_like(filtered)
+        for labels, attention, pooled, block_logits in attend(weights, filtered):
+            logits[row, labels] = block_logits
+            error = (sigmoid(block_logits) - batch.targets[row, labels])[:, None]
+            d_pooled = error * weights["output_weight"][labels]
+            d_scores = d_pooled @ filtered.T
+            d_scores -= error * block_logits[:, None]
+            d_scores *= attention
+            d_conv += attention.T @ d_pooled + d_scores.T @ weights["attention_weight"][labels]
+            gradient["output_weight"][labels] += error * pooled
+            gradient["attention_weight"][labels] += d_scores @ filtered
+        d_conv *= 1 - filtered**2
+        inputs = batch.vectors[tokens]
+        by_tap = [d_conv[1:].T @ inputs[:-1], d_conv.T @ inputs, d_conv[:-1].T @ inputs[1:]]
+        gradient["conv_weight"] += np.stack(by_tap, axis=2)
         gradient["conv_bias"] += d_conv.sum(axis=0)
-        for k in range(gradient["conv_weight"].shape[2]):
-            gradient["conv_weight"][:, :, k] += d_conv.T @ padded[k : k + len(sequence)]
     return logits, gradient
 
 
@@ -85,14 +112,15 @@ class _Timeline:
     one zero row per sequence; the state after row ``r`` stands at ``r + size``.
     """
 
-    def __init__(self, lengths: np.ndarray):
+    def __init__(self, batch: Batch):
+        lengths = batch.lengths
         self.size = len(lengths)
         longest_first = np.argsort(-lengths, kind="stable")
         step, lane = np.nonzero(np.arange(lengths.max())[:, None] < lengths[longest_first])
         active = np.bincount(step)
         first_row = np.cumsum(active) - active
         first_state = np.concatenate([[0], first_row[:-1] + self.size])
-        self.tokens = (np.cumsum(lengths) - lengths)[longest_first][lane] + step
+        self.tokens = batch.tokens[(np.cumsum(lengths) - lengths)[longest_first][lane] + step]
         self.state_before = first_state[step] + lane
         self.final_state = first_row[lengths - 1] + np.argsort(longest_first) + self.size
         # Per time step: its rows, the states they start from and the states they produce.
@@ -111,13 +139,12 @@ Backward = Callable[[np.ndarray], Tensors]
 def _gru(weights: Tensors, batch: Batch, suffix: str = "") -> tuple[np.ndarray, Backward]:
     recurrent, recurrent_bias = weights["weight_hh" + suffix], weights["bias_hh" + suffix]
     units = recurrent.shape[1]
-    timeline = _Timeline(batch.lengths)
-    inputs = batch.vectors[timeline.tokens]
-    gates = inputs @ weights["weight_ih" + suffix].T + weights["bias_ih" + suffix]
-    switches, candidate = gates[:, : 2 * units].copy(), gates[:, 2 * units :].copy()
+    timeline = _Timeline(batch)
+    by_word = batch.vectors @ weights["weight_ih" + suffix].T + weights["bias_ih" + suffix]
+    switches, candidate = by_word[timeline.tokens, : 2 * units], by_word[timeline.tokens, 2 * units :]
     reset, keep = switches[:, :units], switches[:, units:]
     recalled = np.empty_like(candidate)
-    hidden = timeline.new_states(units, inputs.dtype)
+    hidden = timeline.new_states(units, by_word.dtype)
     for rows, before, after in timeline.steps:
         state = hidden[before]
         mixed = state.dot(recurrent.T) + recurrent_bias
@@ -131,7 +158,7 @@ def _gru(weights: Tensors, batch: Batch, suffix: str = "") -> tuple[np.ndarray,
         by_candidate = (1 - keep) * (1 - candidate**2)
         by_reset = by_candidate * recalled * reset * (1 - reset)
         d_mixed = np.stack([by_reset, (previous - candidate) * keep * (1 - keep), by_candidate * reset], axis=1)
-        flat = d_mixed.reshape(len(inputs), -1)
+        flat = d_mixed.reshape(len(timeline.tokens), -1)
         d_hidden = np.zeros_like(hidden)
         d_hidden[timeline.final_state] = d_final
         for rows, before, after in reversed(timeline.steps):
@@ -140,7 +167,7 @@ def _gru(weights: Tensors, batch: Batch, suffix: str = "") -> tuple[np.ndarray,
             d_hidden[before] = flat[rows].dot(recurrent) + d_state * keep[rows]
         d_gates = np.hstack([flat[:, : 2 * units], by_candidate * d_hidden[timeline.size :]])
         return {
-            "weight_ih" + suffix: d_gates.T @ inputs,
+            "weight_ih" + suffix: d_gates.T @ batch.vectors[timeline.tokens],
             "bias_ih" + suffix: d_gates.sum(axis=0),
             "weight_hh" + suffix: flat.T @ previous,
             "bias_hh" + suffix: flat.sum(axis=0),
@@ -151,7 +178,8 @@ def _gru(weights: Tensors, batch: Batch, suffix: str = "") -> tuple[np.ndarray,
 
 def _bigru(weights: Tensors, batch: Batch) -> tuple[np.ndarray, Backward]:
     # Both directions are read at the last token, where the reverse one has seen that token alone.
-    last_tokens = Batch(batch.vectors[np.cumsum(batch.lengths) - 1], np.ones_like(batch.lengths))
+    last_vectors = batch.vectors[batch.tokens[np.cumsum(batch.lengths) - 1]]
+    last_tokens = Batch(last_vectors, np.arange(len(last_vectors)), np.ones_like(batch.lengths))
     ahead, ahead_backward = _gru(weights, batch)
     reverse, reverse_backward = _gru(weights, last_tokens, "_reverse")
     units = ahead.shape[1]
@@ -161,15 +189,14 @@ def _bigru(weights: Tensors, batch: Batch) -> tuple[np.ndarray, Backward]:
 def _lstm(weights: Tensors, batch: Batch) -> tuple[np.ndarray, Backward]:
     recurrent = weights["weight_hh"]
     units = recurrent.shape[1]
-    timeline = _Timeline(batch.lengths)
-    inputs = batch.vectors[timeline.tokens]
+    timeline = _Timeline(batch)
     # sigmoid(x) = tanh(x / 2) / 2 + 1 / 2, so one tanh serves the three sigmoid gates and the candidate.
-    scale = np.repeat([0.5, 0.5, 1, 0.5], units).astype(inputs.dtype)
+    scale = np.repeat([0.5, 0.5, 1, 0.5], units).astype(recurrent.dtype)
     shift, scaled_recurrent = 1 - scale, recurrent.T * scale
-    gates = inputs @ (weights["weight_ih"].T * scale)
-    gates += (weights["bias_ih"] + weights["bias_hh"]) * scale
+    by_word = (batch.vectors @ weights["weight_ih"].T + weights["bias_ih"] + weights["bias_hh"]) * scale
+    gates = by_word[timeline.tokens]
     admit, keep, candidate, expose = np.split(gates, 4, axis=1)
-    hidden, cell = timeline.new_states(units, inputs.dtype), timeline.new_states(units, inputs.dtype)
+    hidden, cell = timeline.new_states(units, by_word.dtype), timeline.new_states(units, by_word.dtype)
     for rows, before, after in timeline.steps:
         gates[rows] = np.tanh(gates[rows] + hidden[before].dot(scaled_recurrent)) * scale + shift
         cell[after] = memory = keep[rows] * cell[before] + admit[rows] * candidate[rows]
@@ -179,7 +206,7 @@ def _lstm(weights: Tensors, batch: Batch) -> tuple[np.ndarray, Backward]:
         squashed = np.tanh(cell[timeline.size :])
         by_cell = expose * (1 - squashed**2)
         d_gates = np.stack([candidate, cell[timeline.state_before], admit, squashed], axis=1)
-        flat = d_gates.reshape(len(inputs), -1)
+        flat = d_gates.reshape(len(timeline.tokens), -1)
         flat *= scale**2 - (gates - shift) ** 2
         d_hidden, d_cell = np.zeros_like(hidden), np.zeros_like(cell)
         d_hidden[timeline.final_state] = d_final
@@ -192,7 +219,7 @@ def _lstm(weights: Tensors, batch: Batch) -> tuple[np.ndarray, Backward]:
             d_cell[before] = d_memory * keep[rows]
         d_bias = flat.sum(axis=0)
         return {
-            "weight_ih": flat.T @ inputs,
+            "weight_ih": flat.T @ batch.vectors[timeline.tokens],
             "weight_hh": flat.T @ hidden[timeline.state_before],
             "bias_ih": d_bias,
             "bias_hh": d_bias,

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from chartcoder.models.batches import as_lists, bounded_chunks
 from chartcoder.models.embedding import RARE_VECTORS, WordVectors
-from chartcoder.models.networks import Batch, Tensors, attend, network
+from chartcoder.models.networks import Batch, Tensors, attend, convolve, network
 from chartcoder.models.weights import UNKNOWN_VECTOR, Model
 
 # Attention weights this close to the largest, relative to it, count as equal to it.
@@ -61,14 +61,14 @@ def score_with_attention(sequences: DataFrame, model: Model, vectors: WordVector
     """Like ``score`` for the convolutional model, plus where each label's attention peaks and how high."""
 
     def peaks(_: str, weights: Tensors, batch: Batch) -> dict[str, np.ndarray]:
-        logits, positions, heights = [], [], []
-        for sequence in batch.sequences():
-            _, filtered, attention = attend(weights, sequence)
-            earliest = (attention >= attention.max(axis=1, keepdims=True) * (1 - ATTENTION_TIE)).argmax(axis=1)
-            logits.append((attention @ filtered * weights["output_weight"]).sum(axis=1))
-            positions.append(earliest.astype(np.int32))
-            heights.append(attention[np.arange(len(attention)), earliest])
-        return {"logits": np.stack(logits), "peak_positions": np.stack(positions), "peak_weights": np.stack(heights)}
+        shape = len(batch.lengths), len(weights["output_weight"])
+        logits, positions, heights = np.empty(shape), np.empty(shape, np.int32), np.empty(shape)
+        for row, filtered in enumerate(convolve(weights, batch)):
+            for labels, attention, _, block_logits in attend(weights, filtered):
+                logits[row, labels] = block_logits
+                earliest = (attention >= attention.max(axis=1, keepdims=True) * (1 - ATTENTION_TIE)).argmax(axis=1)
+                positions[row, labels], heights[row, labels] = earliest, attention[np.arange(len(attention)), earliest]
+        return {"logits": logits, "peak_positions": positions, "peak_weights": heights}
 
     adds = "logits array<double>, peak_positions array<int>, peak_weights array<double>"
     return _apply(sequences, [model], vectors, keep, peaks, adds)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartcoder.models.batches import (
+    ROWS_PER_CHUNK,
     as_matrix,
     bounded_chunks,
     members,
@@ -35,7 +36,6 @@ FINE_TUNING_STEPS = 3
 REFIT_STEPS = 10
 
 _MEASURED_SPLITS = ("train", "valid")
-_STATES_PER_CHUNK = 512
 _LOSS_SCHEMA = "model string, step int, train_loss double, valid_loss double"
 
 # Given one split's rows, the models' weights and whether to learn from the rows, a forward pass yields
@@ -71,8 +71,8 @@ def refit_output_layer(
     def forward(rows: pa.RecordBatch, weights: dict[str, Tensors], learn: bool):
         for name, tensors in weights.items():
             own = rows.filter(pc.equal(rows["model"], name))
-            for offset in range(0, len(own), _STATES_PER_CHUNK):
-                chunk = own.slice(offset, _STATES_PER_CHUNK)
+            for offset in range(0, len(own), ROWS_PER_CHUNK):
+                chunk = own.slice(offset, ROWS_PER_CHUNK)
                 targets = multi_hot_targets(chunk["label_ids"], len(tensors["output_bias"]))
                 logits, gradient = run_output_layer(tensors, as_matrix(chunk["state"]), targets if learn else None)
                 yield name, logits, targets, gradient

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartcoder.functions.scores import example_auc, score_band
+from chartcoder.functions.scores import COARSE_BANDS, FINE_BANDS, example_auc, score_band
 from chartcoder.operators.metrics import cells, truth_counts
 from chartcoder.session import materialize
 
@@ -37,7 +37,8 @@ def _as_auc(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
 def cell_auc(cell_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The exact ``auc`` of each group of cells, with its ``n_true`` and ``n_false``; null if either is 0."""
     ties = cell_rows.groupBy(*keys, "logit").agg(*truth_counts())
-    ties = ties.withColumns({"wins": _n_pairs() / 2, "band": score_band(F.col("logit"))})
+    resolution = COARSE_BANDS if dict(ties.dtypes)["logit"] == "float" else FINE_BANDS
+    ties = ties.withColumns({"wins": _n_pairs() / 2, "band": score_band(F.col("logit"), resolution)})
     return _as_auc(_merge_runs(_merge_runs(ties, [*keys, "band"], "logit"), keys, "band"), keys)
 
 
@@ -69,7 +70,7 @@ def approx_micro_auc(scores: DataFrame, keys: Sequence[str], tolerance: float =
     Pairs inside a band count as ties. Half of them, in the bands with more than one value, is all that the
     estimate can be off by. A group whose scores are too crowded for the tolerance is measured exactly.
     """
-    bands = cells(scores, keys).groupBy(*keys, score_band(F.col("logit")).alias("band")).agg(
+    bands = cells(scores, keys).groupBy(*keys, score_band(F.col("logit"), FINE_BANDS).alias("band")).agg(
         *truth_counts(), (F.min("logit") < F.max("logit")).alias("is_mixed")
     )
     doubt = F.sum(F.when(F.col("is_mixed"), _n_pairs() / 2).otherwise(0)).alias("doubt")

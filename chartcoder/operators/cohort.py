@@ -19,6 +19,11 @@ def is_summary() -> Column:
     return F.col("category").eqNullSafe(SUMMARY_CATEGORY)
 
 
+def all_summaries(notes: DataFrame) -> DataFrame:
+    """The ``(row_id, hadm_id, text)`` of every discharge summary, repeats included. Works on streams too."""
+    return notes.where(is_summary()).select("row_id", "hadm_id", "text")
+
+
 def normalize_codes(diagnoses: DataFrame, procedures: DataFrame) -> DataFrame:
     """Stack the assignments that have a code, with their ``kind`` and the dotted ``code``. Works on streams too."""
     raw = F.col("icd9_code")
@@ -85,25 +90,15 @@ def label_sets(codes: DataFrame) -> DataFrame:
     )
 
 
-def attach_labels(summaries: DataFrame, sets: DataFrame, how: str = "inner") -> DataFrame:
-    """Put beside each admission's summary the ``codes`` filed under the same admission and patient."""
-    sets = sets.select(F.col("hadm_id").alias("_admission"), F.col("subject_id").alias("_patient"), "codes")
-    # Written as a range, the patient check stays out of the join key. The summaries are already partitioned
-    # by admission, so their texts are not shuffled a second time.
-    same_patient = F.col("subject_id").between(F.col("_patient"), F.col("_patient"))
-    matched = summaries.join(sets, (F.col("hadm_id") == F.col("_admission")) & same_patient, how)
-    return matched.drop("_admission", "_patient")
-
-
-def to_examples(labelled_summaries: DataFrame) -> DataFrame:
-    """The modelling table's columns, with the text as tokens."""
-    return labelled_summaries.select("hadm_id", "subject_id", tokenize("text").alias("tokens"), "codes")
+def to_examples(summaries: DataFrame, sets: DataFrame, how: str = "inner") -> DataFrame:
+    """Each summary's tokens beside the codes that are filed under the same admission and patient."""
+    labelled = summaries.join(sets, ADMISSION_KEY, how)
+    return labelled.select("hadm_id", "subject_id", tokenize("text").alias("tokens"), "codes")
 
 
 def labelled_examples(notes: DataFrame, codes: DataFrame, filter_first: bool = False) -> DataFrame:
     """The modelling table: ``(hadm_id, subject_id, tokens, codes)`` for each kept summary that has codes."""
-    summaries = kept_summaries(notes, "subject_id", "text", filter_first=filter_first)
-    return to_examples(attach_labels(summaries, label_sets(codes)))
+    return to_examples(kept_summaries(notes, "subject_id", "text", filter_first=filter_first), label_sets(codes))
 
 
 def cohort_funnel(notes: DataFrame, diagnoses: DataFrame, procedures: DataFrame) -> DataFrame:

@@ -87,8 +87,7 @@ class Dictionary:
 
     @cached_property
     def _tail(self) -> DataFrame | None:
-        tail = self.pairs.where(~self._in_head)
-        return None if tail.isEmpty() else tail
+        return None if self._head.value.num_rows == self.size else self.pairs.where(~self._in_head)
 
     def _from_head(self, column: str, source: str, target: str, default: int | str | None) -> Column:
         head = self._head

@@ -77,16 +77,11 @@ def _micro_scores(tp: Column, fp: Column, fn: Column) -> list[Column]:
     ]
 
 
-def mean_loss(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The mean binary cross-entropy of all cells."""
-    totals = example_count(), F.count("*").alias("n_cells"), F.avg(cell_loss()).alias("loss")
-    return cells(scores, keys).groupBy(*keys).agg(*totals)
-
-
 def label_outcomes(scores: DataFrame, keys: Sequence[str], threshold: float = THRESHOLD) -> DataFrame:
-    """``tp``, ``fp``, ``fn`` and ``tn`` of each label."""
+    """``tp``, ``fp``, ``fn`` and ``tn`` of each label, and the ``total_loss`` of its cells."""
     decided = cells(scores, keys).withColumn("is_predicted", is_predicted(F.col("logit"), threshold))
-    return decided.groupBy(*keys, "label_index").agg(*outcome_counts(F.col("is_predicted")))
+    totals = *outcome_counts(F.col("is_predicted")), F.sum(cell_loss()).alias("total_loss")
+    return decided.groupBy(*keys, "label_index").agg(*totals)
 
 
 def confusion_counts(outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -106,17 +101,21 @@ def label_scores(outcomes: DataFrame) -> DataFrame:
             "label_recall": ratio(tp, tp + fn),
             "f1": f1(tp, fp, fn),
         }
-    ).drop(*OUTCOMES)
+    ).drop(*OUTCOMES, "total_loss")
 
 
-def threshold_metrics(outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Accuracy and F1 from ``label_outcomes``, over all cells together (micro) and averaged over labels (macro).
+def summarize_outcomes(outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Loss, accuracy and F1 from ``label_outcomes``, over all cells (micro) and averaged over labels (macro).
 
     ``macro_f1`` leaves out the labels without a true positive, which flatters a model; ``macro_f1_all`` does not.
+    Spark computes only the columns that are selected afterwards.
     """
     tp, fp, fn, tn = map(F.col, OUTCOMES)
     n_cells = tp + fp + fn + tn
     return outcomes.groupBy(*keys).agg(
+        F.max(n_cells).alias("n_examples"),
+        F.sum(n_cells).alias("n_cells"),
+        (F.sum("total_loss") / F.sum(n_cells)).alias("loss"),
         F.avg((tp + tn) / n_cells).alias("macro_accuracy"),
         (F.sum(tp + tn) / F.sum(n_cells)).alias("micro_accuracy"),
         *_micro_scores(F.sum(tp), F.sum(fp), F.sum(fn)),

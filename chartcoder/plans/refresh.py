@@ -69,7 +69,7 @@ def refresh_examples(store: Store, folder: str, notes: DataFrame, diagnoses: Dat
 
     summaries = only_affected(cohort.kept_summaries(notes, "subject_id", "text"))
     label_sets = only_affected(cohort.label_sets(cohort.normalize_codes(diagnoses, procedures)))
-    rebuilt = cohort.to_examples(cohort.attach_labels(summaries, label_sets))
+    rebuilt = cohort.to_examples(summaries, label_sets)
     table = examples_table(store)
     changes = corrections.example_changes(only_affected(table.read()), rebuilt)
     changes = materialize(changes.withColumn(DELETED, F.col("status") == "removed"))

@@ -36,6 +36,10 @@ class Inputs:
     def distinct_notes(self) -> DataFrame:
         return self.notes.dropDuplicates(NOTE_KEY)
 
+    @cached_property
+    def distinct_summaries(self) -> DataFrame:
+        return cohort.all_summaries(self.notes).dropDuplicates(NOTE_KEY)
+
     @cached_property
     def diagnoses(self) -> DataFrame:
         return self.table("diagnoses_icd")

@@ -11,9 +11,9 @@ from chartcoder.sources.tables import SCORE_KEY
 GROUP = ["model", "split"]
 
 
-def _threshold_metrics(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _summary(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     outcomes = metrics.label_outcomes(Inputs(spark, data_dir).scores, GROUP)
-    return metrics.threshold_metrics(outcomes, GROUP).select(*GROUP, *columns)
+    return metrics.summarize_outcomes(outcomes, GROUP).select(*GROUP, *columns)
 
 
 def top_k_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def threshold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_entropy_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's mean binary cross-entropy per split."""
-    return metrics.mean_loss(Inputs(spark, data_dir).scores, GROUP)
+    return _summary(spark, data_dir, "n_examples", "n_cells", "loss")
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,17 +38,17 @@ def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Macro and micro accuracy of the thresholded predictions."""
-    return _threshold_metrics(spark, data_dir, "macro_accuracy", "micro_accuracy")
+    return _summary(spark, data_dir, "macro_accuracy", "micro_accuracy")
 
 
 def micro_f1_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 over all cells together."""
-    return _threshold_metrics(spark, data_dir, "micro_precision", "micro_recall", "micro_f1")
+    return _summary(spark, data_dir, "micro_precision", "micro_recall", "micro_f1")
 
 
 def macro_f1_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """F1 averaged over the labels with a hit, and over all labels."""
-    return _threshold_metrics(spark, data_dir, "n_labels", "n_hit_labels", "macro_f1", "macro_f1_all")
+    return _summary(spark, data_dir, "n_labels", "n_hit_labels", "macro_f1", "macro_f1_all")
 
 
 def per_code_f1(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartcoder.functions.scores import probability
-from chartcoder.models.coding import distinct_summaries
 from chartcoder.models.networks import CNN, GRU, LSTM, MODEL_NAMES
 from chartcoder.models.scoring import score
 from chartcoder.operators.metrics import logit_cells
@@ -45,13 +44,13 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def code_new_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write five suggested codes for every discharge summary."""
     inputs = Inputs(spark, data_dir)
-    return Store.scratch(spark, "coding").write("suggestions", inputs.coder.suggest(distinct_summaries(inputs.notes)))
+    return Store.scratch(spark, "coding").write("suggestions", inputs.coder.suggest(inputs.distinct_summaries))
 
 
 def attention_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each suggested code, the words of the summary that the model attended to most."""
     inputs = Inputs(spark, data_dir)
-    return inputs.coder.evidence(distinct_summaries(inputs.notes))
+    return inputs.coder.evidence(inputs.distinct_summaries)
 
 
 def audit_assigned_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,16 +4,26 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from itertools import accumulate
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from chartcoder.sources import files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_LIMIT = "spark.chartcoder.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 
+# By default Spark cuts files into pieces between these sizes.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_LARGEST_SPLIT_BYTES = 128 * 2**20
+
+_MAX_CONCURRENT_JOBS = 16
+
 
 def session_builder(app_name: str = "chartcoder") -> SparkSession.Builder:
     """A builder with the settings that suit these jobs; master, memory and partitions are left to the caller."""
@@ -53,14 +63,33 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of an input that has too few files for that; larger inputs are not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows._jdf.inputFiles()) < cores else rows
+def spread(rows: DataFrame, heavy: bool = False) -> DataFrame:
+    """Give every core a share of an input that Spark would read with fewer tasks; larger inputs are not shuffled.
+
+    Before ``heavy`` work, such as running a model, this pays up to a far larger input.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    enough = cores * (_LARGEST_SPLIT_BYTES if heavy else _SMALLEST_SPLIT_BYTES)
+    paths = rows._jdf.inputFiles()
+    sizes = (files.total_size(spark, unquote(path)) for path in paths)
+    if len(paths) >= cores or any(total >= enough for total in accumulate(sizes)):
+        return rows
+    return rows.repartition(cores)
+
+
+class JobThreads(ThreadPoolExecutor):
+    """Threads that submit Spark jobs under their caller's job group, tags and scheduler pool."""
+
+    def __init__(self, spark: SparkSession, n_threads: int):
+        super().__init__(n_threads)
+        self._spark = spark
+
+    def submit(self, action: Callable[..., Any], /, *arguments: Any) -> Future:
+        return super().submit(inheritable_thread_target(self._spark)(action), *arguments)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+    with JobThreads(spark, _MAX_CONCURRENT_JOBS) as threads:
+        return [future.result() for future in [threads.submit(action) for action in actions]]

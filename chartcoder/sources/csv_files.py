@@ -2,50 +2,55 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from chartcoder.session import spread
+from chartcoder.operators.ordering import running_totals
+from chartcoder.session import materialize, spread
 from chartcoder.sources import files
+from chartcoder.sources.tables import column_names
 
-NOTE_COLUMNS = (
-    "row_id", "subject_id", "hadm_id", "chartdate", "charttime", "storetime", "category", "description", "text"
-)
-CODE_COLUMNS = ("row_id", "subject_id", "hadm_id", "seq_num", "icd9_code")
+NOTE_COLUMNS = column_names("note_events")
+CODE_COLUMNS = column_names("diagnoses_icd")
 COLUMNS_BY_KIND = {"notes": NOTE_COLUMNS, "diagnoses": CODE_COLUMNS, "procedures": CODE_COLUMNS}
 
+# Spark reads a file whose fields hold line breaks in one task. Beyond this size, sharing the file out pays.
+LARGEST_WHOLE_FILE = 2**30
+
 # A quoted field may hold commas, line breaks and doubled quotes; a backslash is an ordinary character.
-_DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
+_QUOTING = {"quote": '"', "escape": '"'}
+_READ_OPTIONS = _QUOTING | {"header": "true", "multiLine": "true", "recursiveFileLookup": "true"}
 
 # While null is spelled like this, a quoted empty field stays an empty string and an unquoted one is still null.
 _UNUSED_NULL_SPELLING = "\0null\0"
 
 
-def _string_schema(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
-
-
-def read_csv(spark: SparkSession, path: str, columns: Sequence[str], keep_empty: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    keep_empty: bool = False,
+    largest_whole_file: int = LARGEST_WHOLE_FILE,
+) -> DataFrame:
     """Read the named columns of a CSV file, or of all files under a folder, as unconverted strings.
 
     Header names match whatever their case, and other columns are ignored. All files must have the same header.
     Short records are filled with nulls and surplus fields are dropped. Empty fields are null, unless they are
-    quoted and ``keep_empty`` is set. In a file whose lines end with CR LF, a quoted CR LF is read as LF.
+    quoted and ``keep_empty`` is set. In a file whose lines end with CR LF, a quoted CR LF may be read as LF.
+    An uncompressed ``.csv`` file larger than ``largest_whole_file`` is read by many tasks.
     """
-    options = _DIALECT | {"multiLine": True, "recursiveFileLookup": True}
-    header = [name.lower() for name in spark.read.options(**options).csv(files.first_file(spark, path)).columns]
-    missing = [name for name in columns if name not in header]
-    if missing:
-        raise ValueError(f"the CSV header in {path} lacks the column(s) {', '.join(missing)}")
-    # Without enforceSchema, each task checks its own files' headers and fails with the name of a file that differs.
-    options |= {"enforceSchema": False, "nullValue": _UNUSED_NULL_SPELLING if keep_empty else ""}
-    return spark.read.schema(_string_schema(header)).options(**options).csv(path).select(*columns)
+    header, null_spelling = _read_header(spark, path, columns), _UNUSED_NULL_SPELLING if keep_empty else ""
+    records = _read_whole_files(spark, path, header, null_spelling)
+    if files.total_size(spark, path) > largest_whole_file:
+        is_large = (F.col("_metadata.file_size") > largest_whole_file) & F.col("_metadata.file_name").ilike("%.csv")
+        records = records.where(~is_large).union(_read_split_files(spark, path, is_large, header, null_spelling))
+    return records.select(*columns)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Export a table to a new folder so that ``read_csv`` with ``keep_empty`` returns every value unchanged."""
-    rows.write.options(**_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(folder)
+    rows.write.csv(folder, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_QUOTING)
 
 
 def land_uploads(uploads: DataFrame, folder: str) -> None:
@@ -57,9 +62,54 @@ def read_uploads(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     """The records of the landed files of one kind, with ``file_id`` and a ``record_no`` that rises in a file."""
     columns, path = COLUMNS_BY_KIND[kind], f"{folder}/kind={kind}"
     if files.exists(spark, path):
-        records = read_csv(spark, path, columns)
+        records = _read_whole_files(spark, path, _read_header(spark, path, columns), null_spelling="")
         file_id = F.regexp_extract("_metadata.file_path", r"/file_id=(-?\d+)/[^/]+$", 1)
     else:
         records, file_id = spark.createDataFrame([], _string_schema(columns)), F.lit(None)
-    # One task reads a multi-line file from start to end, so its row numbers follow the order of the records.
-    return records.select(file_id.cast("long").alias("file_id"), *columns, F.monotonically_increasing_id().alias("record_no"))
+    # One task reads a whole file from start to end, so its row numbers follow the order of the records.
+    record_no = F.monotonically_increasing_id()
+    return records.select(file_id.cast("long").alias("file_id"), *columns, record_no.alias("record_no"))
+
+
+def _string_schema(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _read_header(spark: SparkSession, path: str, needed: Sequence[str]) -> list[str]:
+    header = [name.lower() for name in spark.read.csv(files.first_file(spark, path), **_READ_OPTIONS).columns]
+    if missing := [name for name in needed if name not in header]:
+        raise ValueError(f"the CSV header in {path} lacks the column(s) {', '.join(missing)}")
+    return header
+
+
+def _read_whole_files(spark: SparkSession, path: str, header: list[str], null_spelling: str) -> DataFrame:
+    # Without enforceSchema, each task checks its own files' headers and fails with the name of a file that differs.
+    return spark.read.csv(path, _string_schema(header), enforceSchema=False, nullValue=null_spelling, **_READ_OPTIONS)
+
+
+def _read_split_files(
+    spark: SparkSession, path: str, is_chosen: Column, header: list[str], null_spelling: str
+) -> DataFrame:
+    """Read files as lines, and put each record together: a line starts one if the quotes before it are even."""
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_chosen)
+    lines = materialize(
+        text.select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line_no"),
+            F.regexp_count("value", F.lit('"')).alias("quotes"),
+            "value",
+        )
+    )
+    quoted = running_totals(lines, ["file"], ["line_no"], F.col("block"), {"quotes_so_far": F.col("quotes")})
+    starts_record = ((F.col("quotes_so_far") - F.col("quotes")) % 2 == 0).cast("int")
+    numbered = running_totals(quoted, ["file"], ["line_no"], F.col("block"), {"record_no": starts_record})
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "value")))["value"]
+    records = numbered.groupBy("file", "record_no").agg(
+        F.rtrim(F.array_join(in_order, "\n"), F.lit("\r")).alias("record")
+    )
+    names = F.split(F.regexp_replace(F.lower("record"), '"', ""), ",")
+    wrong_header = F.raise_error(F.concat(F.lit("the CSV header differs from the other files' in "), "file"))
+    is_data = F.when(F.col("record_no") > 1, F.col("record") != "").when(names != F.lit(header), wrong_header)
+    fields = F.from_csv("record", _string_schema(header).toDDL(), _QUOTING | {"nullValue": null_spelling})
+    return records.where(is_data).select(F.inline(F.array(fields)))

@@ -32,6 +32,10 @@ SCORE_KEY = ["example_id", "model"]
 LOG_KEY = ["run_id", "model", "epoch", "split", "batch_no"]
 
 
+def column_names(table: str) -> tuple[str, ...]:
+    return tuple(field.split()[0] for field in SCHEMAS[table].split(","))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

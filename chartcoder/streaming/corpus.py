@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartcoder.functions.text import tokenize
-from chartcoder.models.coding import Coder, distinct_summaries
+from chartcoder.models.coding import Coder
 from chartcoder.operators import cohort
 from chartcoder.operators.dictionaries import Dictionary, word_counts
 from chartcoder.settings import MIN_WORD_COUNT, TOP_K
 from chartcoder.sources.keyed_table import DELETED, KeyedTable
 from chartcoder.sources.store import Store
-from chartcoder.streaming.job import StreamJob, merge_batch
+from chartcoder.sources.tables import NOTE_KEY
+from chartcoder.streaming.job import StreamJob, first_arrivals, merge_batch
+
+
+def _new_summaries(notes: DataFrame) -> DataFrame:
+    return first_arrivals(cohort.all_summaries(notes), NOTE_KEY)
 
 
 def first_notes_job(store: Store, notes: DataFrame) -> StreamJob:
@@ -59,12 +64,16 @@ def labelled_examples_job(store: Store, notes: DataFrame, diagnoses: DataFrame,
     )
 
     def apply(batch: DataFrame, number: int) -> None:
-        touched = merge_batch(ingredients, batch, number).select("hadm_id")
-        held = ingredients.read().join(touched, "hadm_id", "left_semi")
-        first_notes = held.where("is_note").select("hadm_id", "note.subject_id", "note.row_id", "note.n_tokens")
-        sets = held.where(~F.col("is_note")).withColumnRenamed("patient", "subject_id")
-        is_no_example = F.col("n_tokens").isNull() | F.col("codes").isNull()
-        examples.merge(cohort.attach_labels(first_notes, sets, "left").withColumn(DELETED, is_no_example), number)
+        touched = merge_batch(ingredients, batch, number).select("hadm_id").distinct()
+        held = ingredients.read()
+        first_notes = (
+            held.where("is_note")
+            .join(touched, "hadm_id", "left_semi")
+            .select("hadm_id", "note.subject_id", "note.row_id", "note.n_tokens")
+        )
+        sets = held.where(~F.col("is_note")).select("hadm_id", F.col("patient").alias("subject_id"), "codes")
+        derived = first_notes.join(sets, ["hadm_id", "subject_id"], "left")
+        examples.merge(derived.withColumn(DELETED, F.col("n_tokens").isNull() | F.col("codes").isNull()), number)
 
     return StreamJob(store, updates, apply, examples.read)
 
@@ -72,7 +81,7 @@ def labelled_examples_job(store: Store, notes: DataFrame, diagnoses: DataFrame,
 def vocabulary_job(store: Store, notes: DataFrame, known: Dictionary, min_count: int = MIN_WORD_COUNT) -> StreamJob:
     """Word counts over the distinct discharge summaries. The result marks the frequent words that ``known`` lacks."""
     table = KeyedTable(store.child("word_counts"), ["word"])
-    counts = word_counts(distinct_summaries(notes).select(tokenize("text").alias("tokens")))
+    counts = word_counts(_new_summaries(notes).select(tokenize("text").alias("tokens")))
 
     def result() -> DataFrame:
         looked_up = table.read().where(F.col("n") >= min_count).join(known.pairs, "word", "left")
@@ -88,4 +97,4 @@ def code_suggestions_job(store: Store, notes: DataFrame, coder: Coder, k: int =
     def apply(batch: DataFrame, number: int) -> None:
         merge_batch(table, coder.suggest(batch, k), number)
 
-    return StreamJob(store, distinct_summaries(notes), apply, table.read)
+    return StreamJob(store, _new_summaries(notes), apply, table.read)

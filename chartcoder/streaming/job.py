@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,6 +36,19 @@ def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
+def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pass on each row of a stream once, however often it arrives. Rows with equal ``keys`` must be copies.
+
+    On a stream Spark sends all copies of a row to one task, so each input task first drops those that it sees.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(keys))
+
+
 def merge_batch(table: KeyedTable, changes: DataFrame, number: int) -> DataFrame:
     """Merge the changes that come from a batch exactly once, and return them as stored."""
     if table.version >= number:

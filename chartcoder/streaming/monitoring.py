@@ -11,13 +11,13 @@ from chartcoder.settings import PATIENCE, THRESHOLD
 from chartcoder.sources.keyed_table import KeyedTable
 from chartcoder.sources.store import Store
 from chartcoder.sources.tables import LOG_KEY, SCORE_KEY
-from chartcoder.streaming.job import StreamJob, merge_batch
+from chartcoder.streaming.job import StreamJob, first_arrivals, merge_batch
 
 
 def score_metrics_job(store: Store, scores: DataFrame, threshold: float = THRESHOLD) -> StreamJob:
     """Loss, confusion counts and micro F1 per model and split, counting each scored example once."""
     table = KeyedTable(store.child("score_metrics"), ["model", "split"])
-    cells = metrics.cells(metrics.measurable(scores).dropDuplicates(SCORE_KEY), table.keys)
+    cells = metrics.cells(first_arrivals(metrics.measurable(scores), SCORE_KEY), table.keys)
     totals = cells.groupBy(*table.keys).agg(
         metrics.example_count(),
         *metrics.outcome_counts(is_predicted(F.col("logit"), threshold)),
@@ -37,4 +37,5 @@ def early_stopping_job(store: Store, log: DataFrame, patience: int = PATIENCE) -
         epochs = curves.read().join(touched, history.TRAINING_KEY, "left_semi")
         verdicts.merge(history.early_stopping(epochs, patience), number)
 
-    return StreamJob(store, history.learning_curves(log.dropDuplicates(LOG_KEY)), apply, verdicts.read)
+    lines = first_arrivals(log.select(*LOG_KEY, "batch_size", "loss", "example_auc"), LOG_KEY)
+    return StreamJob(store, history.learning_curves(lines), apply, verdicts.read)

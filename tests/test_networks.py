@@ -2,19 +2,19 @@ import numpy as np
 import pytest
 
 from chartcoder.models.batches import total_loss
-from chartcoder.models.networks import CNN, MODEL_NAMES, Batch, network
+from chartcoder.models.networks import CNN, LABELS_PER_BLOCK, MODEL_NAMES, Batch, network
 from chartcoder.models.weights import random_model
 from tests import brute_force
 
 LENGTHS = np.array([3, 7, 1, 7, 2])
-DIMENSIONS, N_LABELS = 6, 4
+DIMENSIONS, N_LABELS = 6, LABELS_PER_BLOCK + 3
 
 
 @pytest.fixture
 def batch():
     generator = np.random.default_rng(0)
     targets = generator.integers(0, 2, (len(LENGTHS), N_LABELS)).astype(float)
-    return Batch(generator.normal(size=(LENGTHS.sum(), DIMENSIONS)), LENGTHS, targets)
+    return Batch(generator.normal(size=(9, DIMENSIONS)), generator.integers(0, 9, LENGTHS.sum()), LENGTHS, targets)
 
 
 def weights_of(name):
@@ -24,7 +24,7 @@ def weights_of(name):
 @pytest.mark.parametrize("name", MODEL_NAMES)
 def test_a_batch_scores_like_each_sequence_alone(name, batch):
     weights = weights_of(name)
-    expected = [brute_force.logits(name, weights, sequence) for sequence in batch.sequences()]
+    expected = [brute_force.logits(name, weights, batch.vectors[tokens]) for tokens in batch.sequences()]
     np.testing.assert_allclose(network(name).run(weights, batch)[0], expected, atol=1e-12)
 
 
@@ -44,7 +44,7 @@ def test_gradients_match_finite_differences(name, batch):
 
 @pytest.mark.parametrize("name", MODEL_NAMES)
 def test_single_precision_stays_single(name, batch):
-    single = Batch(batch.vectors.astype(np.float32), batch.lengths, batch.targets.astype(np.float32))
+    single = Batch(batch.vectors.astype(np.float32), batch.tokens, batch.lengths, batch.targets.astype(np.float32))
     logits, gradient = network(name).run(random_model(name, np.zeros(DIMENSIONS), N_LABELS).tensors, single)
     assert {values.dtype for values in (logits, *gradient.values())} == {np.dtype(np.float32)}
 

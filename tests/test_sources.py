@@ -52,6 +52,17 @@ def test_files_of_another_writer_are_read_exactly(spark, tmp_path, quoting, line
     assert_rows(read_csv(spark, str(tmp_path / "in.csv"), ["a", "b", "c"]), expected)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_is_read_exactly_in_many_pieces(spark, tmp_path, settings_for_test, line_end):
+    settings_for_test("spark.sql.files.maxPartitionBytes", 2000)
+    rows, text = [*random_fields(3000), ("longer than a piece", '"x",\n' * 2000, None)], io.StringIO()
+    csv.writer(text, quoting=csv.QUOTE_NOTNULL, lineterminator=line_end).writerows([("A", "b", "C"), *rows])
+    (tmp_path / "large.csv").write_bytes((text.getvalue() + line_end.join(["", " ", "1,2,3,4"])).encode())
+    (tmp_path / "small.csv").write_text("a,b,c\nread,as a,whole\n")
+    expected = [*rows, (" ", None, None), ("1", "2", "3"), ("read", "as a", "whole")]
+    assert_rows(read_csv(spark, str(tmp_path), ["a", "b", "c"], keep_empty=True, largest_whole_file=100), expected)
+
+
 def test_columns_are_found_by_name(spark, tmp_path):
     (tmp_path / "in.csv").write_text("CGID,TEXT,ROW_ID\n9,stable,007\n")
     assert_rows(read_csv(spark, str(tmp_path), ["row_id", "text"]), [("007", "stable")])
@@ -59,11 +70,12 @@ def test_columns_are_found_by_name(spark, tmp_path):
         read_csv(spark, str(tmp_path), ["row_id", "hadm_id"])
 
 
-def test_one_bad_header_among_many_files_fails_the_read(spark, tmp_path):
+@pytest.mark.parametrize("largest_whole_file", [1, 1000])
+def test_one_bad_header_among_many_files_fails_the_read(spark, tmp_path, largest_whole_file):
     for number in range(9):
         (tmp_path / f"{number}.csv").write_text("row_id\n1\n" if number == 4 else "row_id,text\n1,stable\n")
     with pytest.raises(Exception, match="(?s)4.csv.*header|header.*4.csv|lacks the column"):
-        read_csv(spark, str(tmp_path), ["row_id", "text"]).collect()
+        read_csv(spark, str(tmp_path), ["row_id", "text"], largest_whole_file=largest_whole_file).collect()
 
 
 def test_callers_choose_view_names_and_sql(spark, awkward_dir):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chartcoder.models import tuning
 from chartcoder.models.networks import CNN, GRU, LSTM, MODEL_NAMES, Batch, network
 from chartcoder.models.optimiser import Adam, TrainingError
-from chartcoder.models.training import STEPS_PER_WAVE, Dataset, Progress, shard_layout, train_epoch
+from chartcoder.models.training import SHARD_SIZE, Dataset, Progress, shard_layout, train_epoch
 from chartcoder.models.weights import Model, random_model
 from chartcoder.plans import train
 from chartcoder.plans.train import Training, compare_models
@@ -23,9 +23,9 @@ from tests import brute_force
 from tests.compare import assert_rows
 
 
-def dataset(spark, data_dir, change=lambda sequences: sequences):
+def dataset(spark, data_dir, change=lambda sequences: sequences, shard_size=SHARD_SIZE):
     inputs = Inputs(spark, data_dir)
-    return Dataset.of(change(inputs.sequences), inputs.vectors, inputs.unknown_vector, inputs.labels.size)
+    return Dataset.of(change(inputs.sequences), inputs.vectors, inputs.unknown_vector, inputs.labels.size, shard_size)
 
 
 def saved_tensors(store, names):
@@ -131,13 +131,15 @@ def test_an_epoch_ignores_partitioning_and_how_vectors_arrive(spark, sample, sam
         np.testing.assert_allclose(state.weights[name], values, atol=1e-7)
 
 
-@pytest.mark.parametrize("steps_per_wave", [STEPS_PER_WAVE, 2])
-def test_an_epoch_uses_every_example_once(sample, sample_dir, steps_per_wave):
+@pytest.mark.parametrize("shard_size", [SHARD_SIZE, 32])
+def test_an_epoch_uses_every_example_once(spark, sample_dir, shard_size):
+    sample = dataset(spark, sample_dir, shard_size=shard_size)
+    assert (len(sample.waves) > 1) == (shard_size == 32)
     model = random_model(CNN, sample.unknown_vector, sample.n_labels)
     # Enormous past gradients make every step vanish, so the gathered figures must be those of the starting weights.
     start = Adam.starting_from(model.tensors)
     frozen = replace(start, squares={name: values + 1e30 for name, values in start.squares.items()})
-    _, progress = train_epoch(CNN, frozen, sample, 0, 16, steps_per_wave)
+    _, progress = train_epoch(CNN, frozen, sample, 0, 16)
     z, y = brute_force.Saved(sample_dir).score_split("train", CNN, model.in_double_precision())
     assert (progress.loss, progress.auc) == pytest.approx((brute_force.loss(z, y), brute_force.example_auc(z, y)), rel=1e-5)
 
@@ -145,9 +147,9 @@ def test_an_epoch_uses_every_example_once(sample, sample_dir, steps_per_wave):
 @pytest.mark.parametrize("n_examples", [1, 33, 1000, 10**5, 10**10])
 @pytest.mark.parametrize("cores", [1, 8, 8000])
 def test_shards_are_bounded_at_any_scale(n_examples, cores):
-    n_shards, n_waves = shard_layout(n_examples, 32, cores)
+    n_shards, n_waves = shard_layout(n_examples, cores)
     assert 1 <= n_shards <= cores
-    assert n_examples / (n_shards * n_waves) <= 32 * STEPS_PER_WAVE
+    assert n_examples / (n_shards * n_waves) <= SHARD_SIZE
 
 
 def test_training_fails_clearly(spark, store, small, awkward_dir):
@@ -179,7 +181,8 @@ def test_fine_tuning_equals_whole_split_steps_on_one_machine(spark, awkward_dir,
     request.getfixturevalue(cluster)
     saved, expected = brute_force.Saved(awkward_dir), []
     sequences, truth = saved.split("train")
-    whole = Batch(np.concatenate(sequences), np.array([len(x) for x in sequences]), truth)
+    lengths = np.array([len(x) for x in sequences])
+    whole = Batch(np.concatenate(sequences), np.arange(lengths.sum()), lengths, truth)
     for model in MODEL_NAMES:
 
         def gradient_of(weights, model=model):
