@@ -36,7 +36,7 @@ def build_parser() -> argparse.ArgumentParser:
     for field in fields(RawFiles):
         parser.add_argument(f"--{field.name}", help=f"CSV file or folder (default: ROOT/input/{field.name})")
     parser.add_argument("--filter-first", action="store_true", help="also use summaries that follow another note")
-    parser.add_argument("--fit-on-train", action="store_true", help="fit dictionaries and vectors on the train split only")
+    parser.add_argument("--fit-on-train", action="store_true", help="keep held-out examples out of the dictionaries")
     for name, default in asdict(Settings()).items():
         option = "--" + name.replace("_", "-")
         parser.add_argument(option, type=int, default=default, help=f"{SETTING_HELP[name]} (default: {default})")

@@ -87,7 +87,8 @@ def prefixed(prefix: str, tensors: dict) -> dict:
 
 def members(prefix: str, tensors: Tensors) -> Tensors:
     """The group that ``prefixed`` made, under its plain names."""
-    return {name.removeprefix(f"{prefix}/"): values for name, values in tensors.items() if name.startswith(f"{prefix}/")}
+    start = f"{prefix}/"
+    return {name.removeprefix(start): values for name, values in tensors.items() if name.startswith(start)}
 
 
 def shapes_of(tensors: Tensors) -> dict[str, tuple[int, ...]]:

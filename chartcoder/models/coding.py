@@ -62,11 +62,11 @@ class Coder:
 
     def audit(self, examples: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """A ``status`` for every code that is assigned to a labelled example, predicted from its text, or both."""
-        encoded = self.labels.encode(examples, ["hadm_id"], "codes", "label_ids")
-        scores = score(self._sequences(encoded, ["hadm_id"]), [self.model], self.vectors, ["hadm_id", "codes", "label_ids"])
-        predicted = F.array_compact(F.transform("logits", lambda logit, label: F.when(is_predicted(logit, threshold), label)))
+        sequences = self.labels.encode(self._sequences(examples, ["hadm_id"]), ["hadm_id"], "codes", "label_ids")
+        scores = score(sequences, [self.model], self.vectors, ["hadm_id", "codes", "label_ids"])
+        if_predicted = F.transform("logits", lambda logit, label: F.when(is_predicted(logit, threshold), label))
         # Assigned labels come first, in the order of their codes, so a place beyond the codes is a suggestion.
-        candidates = F.concat("label_ids", F.array_except(predicted, "label_ids"))
+        candidates = F.concat("label_ids", F.array_except(F.array_compact(if_predicted), "label_ids"))
         findings = scores.select("*", F.posexplode(candidates).alias("place", "label_index")).select(
             "hadm_id",
             "label_index",
@@ -86,7 +86,8 @@ class Coder:
     def _sequences(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         read = spread(rows.withColumn("tokens", truncate("tokens", self.max_length)), heavy=True)
         encoded = self.vocabulary.encode(read, keys, "tokens", "token_ids")
-        return self.vectors.attach(encoded.withColumn("token_ids", remap_unknown("token_ids", self.vectors.n_words)), keys)
+        sequences = encoded.withColumn("token_ids", remap_unknown("token_ids", self.vectors.n_words))
+        return self.vectors.attach(sequences, keys)
 
 
 def _tokenized(notes: DataFrame) -> DataFrame:

@@ -122,7 +122,7 @@ def broadcast_capacity(table: DataFrame, dimensions: int) -> int:
 
 
 def embedding_matrix(vectors: WordVectors, seed: int = MODEL_SEED) -> DataFrame:
-    """``(word, token_id, vector)`` rows, plus zeros for padding at 0 and a random vector for unknown words at the end."""
+    """The words' vectors as ``(word, token_id, vector)``, between zeros for padding and a random unknown vector."""
 
     def extra_row(word: str, token_id: int, vector: Column) -> Column:
         return F.struct(F.lit(word).alias("word"), F.lit(token_id).alias("token_id"), vector.alias("vector"))

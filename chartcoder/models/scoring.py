@@ -15,14 +15,15 @@ from chartcoder.models.weights import UNKNOWN_VECTOR, Model
 # Attention weights this close to the largest, relative to it, count as equal to it.
 ATTENTION_TIE = 1e-9
 
+# Given a model's name and weights, a kernel turns a batch into named matrices with one row per sequence.
 Kernel = Callable[[str, Tensors, Batch], dict[str, np.ndarray]]
 
 
 def _apply(
     sequences: DataFrame, models: Sequence[Model], vectors: WordVectors, keep: Sequence[str], kernel: Kernel, adds: str
 ) -> DataFrame:
-    reader = vectors.reader
-    shared = sequences.sparkSession.sparkContext.broadcast({model.name: model.in_double_precision() for model in models})
+    reader, context = vectors.reader, sequences.sparkSession.sparkContext
+    shared = context.broadcast({model.name: model.in_double_precision() for model in models})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in bounded_chunks(batches):

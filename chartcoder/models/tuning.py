@@ -121,7 +121,7 @@ def _one_pass(
     shapes = {}
     for name, tensors in weights.items():
         shapes |= {f"{name}/{total}/{split}": () for total in ("loss", "cells") for split in _MEASURED_SPLITS}
-        shapes |= {f"{name}/gradient/{tensor}": values.shape for tensor, values in tensors.items() if is_trained(tensor)}
+        shapes |= {f"{name}/gradient/{tensor}": tensors[tensor].shape for tensor in filter(is_trained, tensors)}
     sums = sum_over_partitions(rows, measure, shapes)
     shared.destroy()
     return sums

@@ -66,6 +66,7 @@ def collect_tensors(weights: DataFrame, shapes: dict[str, dict[str, tuple[int, .
     """Fetch the tensors that ``shapes`` lists per model, and fail unless each has exactly that shape."""
     largest = max(math.prod(shape) for wanted in shapes.values() for shape in wanted.values())
     names = sorted({tensor for wanted in shapes.values() for tensor in wanted})
+    # One value more than any tensor may have is enough to tell an oversized one, and bounds what is fetched.
     found = (
         weights.where(F.col("model").isin(list(shapes)) & F.col("tensor").isin(names))
         .withColumn("weights", F.slice("weights", 1, largest + 1))
@@ -85,7 +86,8 @@ def collect_tensors(weights: DataFrame, shapes: dict[str, dict[str, tuple[int, .
         return values.reshape(shape)
 
     return {
-        model: {tensor: fetch(model, tensor, shape) for tensor, shape in wanted.items()} for model, wanted in shapes.items()
+        model: {tensor: fetch(model, tensor, shape) for tensor, shape in wanted.items()}
+        for model, wanted in shapes.items()
     }
 
 

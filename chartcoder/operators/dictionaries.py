@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,6 +27,14 @@ _LONGEST_BROADCAST_ENTRY = 120
 _BYTES_PER_ENTRY = _LONGEST_BROADCAST_ENTRY + 8
 
 
+class _Direction(NamedTuple):
+    """The column in which to look an item up, the column to take, and what to give if the item is not there."""
+
+    source: str
+    target: str
+    default: int | str | None
+
+
 @dataclass(frozen=True)
 class Dictionary:
     """A table that pairs the strings in column ``entry`` one to one with the integers in column ``index``.
@@ -70,11 +79,11 @@ class Dictionary:
 
     def encode(self, rows: DataFrame, keys: Sequence[str], column: str, output: str) -> DataFrame:
         """Add ``output``: the list in ``column`` as numbers, -1 for a missing entry. ``keys`` identify a row."""
-        return self._translate(rows, keys, column, output, self.entry, self.index, UNKNOWN)
+        return self._translate(rows, keys, column, output, _Direction(self.entry, self.index, UNKNOWN))
 
     def decode(self, rows: DataFrame, keys: Sequence[str], column: str, output: str) -> DataFrame:
         """Add ``output``: the list in ``column`` as entries, ``-`` for a missing number. ``keys`` identify a row."""
-        return self._translate(rows, keys, column, output, self.index, self.entry, NO_ENTRY)
+        return self._translate(rows, keys, column, output, _Direction(self.index, self.entry, NO_ENTRY))
 
     @cached_property
     def _in_head(self) -> Column:
@@ -89,8 +98,8 @@ class Dictionary:
     def _tail(self) -> DataFrame | None:
         return None if self._head.value.num_rows == self.size else self.pairs.where(~self._in_head)
 
-    def _from_head(self, column: str, source: str, target: str, default: int | str | None) -> Column:
-        head = self._head
+    def _from_head(self, column: str, direction: _Direction) -> Column:
+        head, (source, target, default) = self._head, direction
 
         # Spark searches a map value from start to end; Arrow looks a whole batch up in a hash table.
         @F.arrow_udf(ArrayType(self.table.schema[target].dataType))
@@ -102,20 +111,23 @@ class Dictionary:
         return look_up(column)
 
     def _translate(
-        self, rows: DataFrame, keys: Sequence[str], column: str, output: str, source: str, target: str, default: int | str
+        self, rows: DataFrame, keys: Sequence[str], column: str, output: str, direction: _Direction
     ) -> DataFrame:
         if self._tail is None:
-            return rows.withColumn(output, self._from_head(column, source, target, default))
-        partial = materialize(rows.withColumn("_found", self._from_head(column, source, target, None)))
+            return rows.withColumn(output, self._from_head(column, direction))
+        source, target, default = direction
+        begun = materialize(rows.withColumn("_found", self._from_head(column, direction._replace(default=None))))
         missed = F.array_compact(F.zip_with(column, "_found", lambda item, found: F.when(found.isNull(), item)))
-        wanted = partial.select(*keys, F.explode(F.array_distinct(missed)).alias(source))
-        row_tails = salted_join(wanted, self._tail, source).groupBy(*keys).agg(
-            F.map_from_entries(F.collect_list(F.struct(source, target))).alias("_tail")
+        wanted = begun.select(*keys, F.explode(F.array_distinct(missed)).alias(source))
+        row_tails = (
+            salted_join(wanted, self._tail, source)
+            .groupBy(*keys)
+            .agg(F.map_from_entries(F.collect_list(F.struct(source, target))).alias("_tail"))
         )
         complete = F.zip_with(
             column, "_found", lambda item, found: F.coalesce(found, F.try_element_at("_tail", item), F.lit(default))
         )
-        return partial.join(row_tails, list(keys), "left").withColumn(output, complete).drop("_found", "_tail")
+        return begun.join(row_tails, list(keys), "left").withColumn(output, complete).drop("_found", "_tail")
 
 
 def word_counts(texts: DataFrame) -> DataFrame:

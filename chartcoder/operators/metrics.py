@@ -126,7 +126,9 @@ def summarize_outcomes(outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def threshold_sweep(scores: DataFrame, keys: Sequence[str], percentages: Sequence[int] = SWEEP_PERCENTAGES) -> DataFrame:
+def threshold_sweep(
+    scores: DataFrame, keys: Sequence[str], percentages: Sequence[int] = SWEEP_PERCENTAGES
+) -> DataFrame:
     """Micro precision, recall and F1 at each threshold, from one count of the highest that each cell reaches."""
     reached = [F.when(F.col("probability") >= pct / 100, pct) for pct in sorted(percentages, reverse=True)]
     histogram = (
@@ -152,9 +154,8 @@ def best_cutoffs(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each label with a true cell, the ``cut_logit`` with the best ``f1``; on a tie, the highest."""
     label = [*keys, "label_index"]
     candidates = cells(scores, keys).groupBy(*label, "logit").agg(*truth_counts())
-    from_the_top = running_totals(
-        candidates, label, [F.desc("logit")], -score_band(F.col("logit")), {"tp": F.col("n_true"), "fp": F.col("n_false")}
-    )
+    predicted = {"tp": F.col("n_true"), "fp": F.col("n_false")}
+    from_the_top = running_totals(candidates, label, [F.desc("logit")], -score_band(F.col("logit")), predicted)
     true_cells = F.explode(scored_labels(F.col("logits"), F.col("true_labels"))).alias("label_index")
     support = scores.select(*keys, true_cells).groupBy(*label).agg(F.count("*").alias("support"))
     # Lowering the cut-off to a logit that only false cells have cannot raise F1.

@@ -33,10 +33,12 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     ordered = rows.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source")
     in_range = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
     ranged = materialize(ordered.select(*rows.columns, F.spark_partition_id().alias("_range"), in_range.alias(name)))
+    # What is collected and broadcast here is one row per shuffle partition.
     sizes = dict(sorted(ranged.groupBy("_range").count().collect()))
     starts = {"_range": list(sizes), "_start": list(accumulate(sizes.values(), initial=start))[:-1]}
     offsets = rows.sparkSession.createDataFrame(pa.table(starts), "_range int, _start bigint")
-    return ranged.join(F.broadcast(offsets), "_range").select(*rows.columns, (F.col(name) + F.col("_start")).alias(name))
+    number = F.col("_start") + F.col(name)
+    return ranged.join(F.broadcast(offsets), "_range").select(*rows.columns, number.alias(name))
 
 
 def running_totals(

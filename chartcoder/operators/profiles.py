@@ -21,7 +21,8 @@ def vocabulary_coverage(notes: DataFrame, vocabulary: Dictionary) -> DataFrame:
 
     Words are counted first, so the vocabulary is joined once per word and not once per occurrence.
     """
-    tokens = notes.dropDuplicates(NOTE_KEY).select("category", F.posexplode_outer(tokenize("text")).alias("pos", "word"))
+    notes = notes.dropDuplicates(NOTE_KEY)
+    tokens = notes.select("category", F.posexplode_outer(tokenize("text")).alias("pos", "word"))
     counts = tokens.groupBy("category", "word").agg(
         F.count("word").alias("n"), F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("n_notes_opened")
     )

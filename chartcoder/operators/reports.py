@@ -25,14 +25,14 @@ def align_predictions(
 ) -> DataFrame:
     """Every example's ``preview`` beside its true codes and each model's codes, null where a model has none."""
     decoded = labels.decode(predictions, SCORE_KEY, "top_labels", "codes")
-    by_example = decoded.groupBy(*EXAMPLE_KEY).agg(
-        *(F.max(F.when(F.col("model") == model, F.array_join("codes", ","))).alias(name) for model, name in MODEL_COLUMNS.items())
-    )
+    listed = F.array_join("codes", ",")
+    by_model = [F.max(F.when(F.col("model") == model, listed)).alias(name) for model, name in MODEL_COLUMNS.items()]
+    by_example = decoded.groupBy(*EXAMPLE_KEY).agg(*by_model)
     # The spaces between this many words fill a preview on their own.
     openings = sequences.withColumn("token_ids", F.slice("token_ids", 1, PREVIEW_CHARACTERS + 1))
     worded = vocabulary.decode(openings, EXAMPLE_KEY, "token_ids", "words")
     texts = labels.decode(worded, EXAMPLE_KEY, "label_ids", "codes").select(
-        "example_id", "split", preview("words").alias("preview"), F.array_join("codes", ",").alias("true_codes")
+        "example_id", "split", preview("words").alias("preview"), listed.alias("true_codes")
     )
     return texts.join(by_example, EXAMPLE_KEY, "left")
 

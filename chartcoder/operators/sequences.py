@@ -68,7 +68,8 @@ def padded_batches(sequences: DataFrame, batch_size: int = BATCH_SIZE, seed: int
 
     Places are worked out on ids and lengths alone; the sequences themselves move once, in the final join.
     """
-    draws = sequences.select("example_id", "split", "seq_length", seeded_fraction(F.col("example_id"), seed).alias("draw"))
+    described = ["example_id", "split", "seq_length"]
+    draws = sequences.select(*described, seeded_fraction(F.col("example_id"), seed).alias("draw"))
     band = F.floor(F.col("draw") * _SHUFFLE_BANDS)
     shuffled = running_totals(draws, ["split"], ["draw", "example_id"], band, {"place": F.lit(1)})
     batch = Window.partitionBy("split", "batch_no").orderBy(F.desc("seq_length"), "example_id")
@@ -78,9 +79,8 @@ def padded_batches(sequences: DataFrame, batch_size: int = BATCH_SIZE, seed: int
         (F.row_number().over(batch) - 1).alias("pos"),
         F.first("seq_length").over(batch).alias("width"),
     )
-    return sequences.join(places, EXAMPLE_KEY).select(
-        "example_id", "split", "seq_length", "batch_no", "pos", "width", pad("token_ids", F.col("width")).alias("padded_ids")
-    )
+    padded = pad("token_ids", F.col("width")).alias("padded_ids")
+    return sequences.join(places, EXAMPLE_KEY).select(*described, "batch_no", "pos", "width", padded)
 
 
 def decode_sequences(sequences: DataFrame, vocabulary: Dictionary, labels: Dictionary) -> DataFrame:

@@ -52,7 +52,9 @@ def upsert_notes(store: Store, folder: str) -> None:
     table.merge(winners.join(delivered, is_outdated, "left_anti"))
 
 
-def refresh_examples(store: Store, folder: str, notes: DataFrame, diagnoses: DataFrame, procedures: DataFrame) -> DataFrame:
+def refresh_examples(
+    store: Store, folder: str, notes: DataFrame, diagnoses: DataFrame, procedures: DataFrame
+) -> DataFrame:
     """Bring the stored examples up to date with the three tables as corrected by all files landed in ``folder``.
 
     Only the admissions that a record touches are rebuilt and compared, and only real changes are written.

@@ -40,7 +40,8 @@ def sql_over_code_tables(
 def sort_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every note's place in the order of the CSV exports: by admission as text, then by chart time and id."""
     notes = Inputs(spark, data_dir).notes.select("row_id", "hadm_id", "charttime", "category")
-    return number_rows(notes, [F.col("hadm_id").cast("string"), *cohort.NOTE_ORDER], "pos").select("pos", *notes.columns)
+    order = [F.col("hadm_id").cast("string"), *cohort.NOTE_ORDER]
+    return number_rows(notes, order, "pos").select("pos", *notes.columns)
 
 
 def first_note_per_admission(spark: SparkSession, data_dir: str) -> DataFrame:

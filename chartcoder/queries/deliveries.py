@@ -40,7 +40,8 @@ def load_code_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_uploaded_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the notes, merge the delivered note files into them, and return the merged table."""
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark, "notes")
-    folder, _ = concurrently(spark, partial(_land, inputs, store, "notes"), partial(refresh.store_notes, store, inputs.notes))
+    land = partial(_land, inputs, store, "notes")
+    folder, _ = concurrently(spark, land, partial(refresh.store_notes, store, inputs.notes))
     refresh.upsert_notes(store, folder)
     return refresh.notes_table(store).read()
 
@@ -49,7 +50,8 @@ def refresh_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the modelling table, refresh it from all delivered files, and say what became of each example."""
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark, "examples")
     table = refresh.examples_table(store)
-    folder, _ = concurrently(spark, partial(_land, inputs, store, "notes", *CODE_KINDS), partial(table.replace, inputs.examples))
+    land = partial(_land, inputs, store, "notes", *CODE_KINDS)
+    folder, _ = concurrently(spark, land, partial(table.replace, inputs.examples))
     changes = refresh.refresh_examples(store, folder, inputs.notes, inputs.diagnoses, inputs.procedures)
     refreshed = table.read().select("hadm_id", "subject_id", F.size("tokens").alias("n_tokens"), "codes")
     return changes.select("hadm_id", "status").join(refreshed, "hadm_id", "full").fillna({"status": "unchanged"})

@@ -28,7 +28,8 @@ records AS (
     FROM (SELECT file_id, kind, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM lines)),
 note_records AS (SELECT file_id, kind, place, {_named_fields(NOTE_COLUMNS)} FROM records WHERE kind = 'notes'),
 code_records AS (
-    SELECT file_id, kind, place, {_named_fields(CODE_COLUMNS)} FROM records WHERE kind IN ('diagnoses', 'procedures'))"""
+    SELECT file_id, kind, place, {_named_fields(CODE_COLUMNS)}
+    FROM records WHERE kind IN ('diagnoses', 'procedures'))"""
 
 _MERGED = f"""{_RECORDS},
 note_winners AS ({_winners("note_records")}),

@@ -23,13 +23,14 @@ def _kept_codes(inputs: Inputs) -> DataFrame:
     return cohort.admission_codes(inputs.codes, cohort.kept_summaries(inputs.notes))
 
 
-def _stacked(*both: Dictionary) -> DataFrame:
-    """A vocabulary and a label dictionary as one table, with ``dictionary``, ``entry`` and ``entry_index``."""
-    words, codes = (
-        each.table.withColumnsRenamed({each.entry: "entry", each.index: "entry_index"}).withColumn("dictionary", F.lit(each.entry))
-        for each in both
-    )
-    return words.unionByName(codes, allowMissingColumns=True)
+def _stacked(vocabulary: Dictionary, labels: Dictionary) -> DataFrame:
+    """Both dictionaries as one table, with ``dictionary``, ``entry`` and ``entry_index``."""
+
+    def renamed(each: Dictionary) -> DataFrame:
+        table = each.table.withColumnsRenamed({each.entry: "entry", each.index: "entry_index"})
+        return table.withColumn("dictionary", F.lit(each.entry))
+
+    return renamed(vocabulary).unionByName(renamed(labels), allowMissingColumns=True)
 
 
 def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,10 +105,11 @@ def extend_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     n_words, n_labels = inputs.dictionary_sizes
+    words, codes = dictionaries.frequent_words(inputs.examples), _kept_codes(inputs).select("code").distinct()
     extended = concurrently(
         spark,
-        partial(dictionaries.extend_dictionary, inputs.vocabulary, dictionaries.frequent_words(inputs.examples), n_words + 2),
-        partial(dictionaries.extend_dictionary, inputs.labels, _kept_codes(inputs).select("code").distinct(), n_labels),
+        partial(dictionaries.extend_dictionary, inputs.vocabulary, words, n_words + 2),
+        partial(dictionaries.extend_dictionary, inputs.labels, codes, n_labels),
     )
     index = F.col("entry_index")
     return _stacked(*save_dictionaries(Store.scratch(spark, "extended"), *extended)).select(

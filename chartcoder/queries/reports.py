@@ -16,7 +16,8 @@ def prediction_report(spark: SparkSession, data_dir: str, samples: int = REPORT_
 def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test text beside its true codes and the three models' predicted codes."""
     inputs = Inputs(spark, data_dir)
-    return reports.align_predictions(inputs.test_sequences, inputs.predictions, inputs.vocabulary, inputs.labels).drop("split")
+    aligned = reports.align_predictions(inputs.test_sequences, inputs.predictions, inputs.vocabulary, inputs.labels)
+    return aligned.drop("split")
 
 
 def most_predicted_codes(spark: SparkSession, data_dir: str) -> DataFrame:

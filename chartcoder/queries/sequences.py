@@ -50,9 +50,8 @@ def restart_from_saved_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_hot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each example's labels as the 0/1 vector that the models train on."""
     inputs = Inputs(spark, data_dir)
-    return inputs.sequences.select(
-        "example_id", "split", multi_hot("label_ids", inputs.labels.size).alias("targets"), F.size("label_ids").alias("n_labels")
-    )
+    targets = multi_hot("label_ids", inputs.labels.size).alias("targets")
+    return inputs.sequences.select("example_id", "split", targets, F.size("label_ids").alias("n_labels"))
 
 
 def padded_batches(spark: SparkSession, data_dir: str) -> DataFrame:

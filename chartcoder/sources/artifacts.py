@@ -69,5 +69,6 @@ def load_weights(store: Store, models: Sequence[str]) -> DataFrame:
     expected = F.aggregate("shape", F.lit(1).cast("long"), lambda product, length: product * length)
     damaged = weights.where(~expected.eqNullSafe(F.size("weights"))).select("model", "tensor", "shape").first()
     if damaged:
-        raise ValueError(f"the number of values in {damaged.model}.{damaged.tensor} does not match its shape {damaged.shape}")
+        model, tensor, shape = damaged
+        raise ValueError(f"the number of values in {model}.{tensor} does not match its shape {shape}")
     return weights

@@ -1,6 +1,6 @@
 """Keeping the corpus current from feeds of notes and code assignments."""
 
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,17 +21,16 @@ def _new_summaries(notes: DataFrame) -> DataFrame:
 
 
 def first_notes_job(store: Store, notes: DataFrame) -> StreamJob:
-    """Each admission's earliest note; an earlier one that arrives later replaces it."""
-    table = KeyedTable(store.child("first_notes"), ["hadm_id"])
-    headers = notes.where(F.col("hadm_id").isNotNull()).select("hadm_id", "row_id", "subject_id", "charttime", "category")
-    return StreamJob(store, cohort.first_notes(headers).withColumn("is_summary", cohort.is_summary()), partial(merge_batch, table), table.read)
+    """Each admission's earliest note; an earlier one that arrives later replaces it. No text is kept as state."""
+    headers = notes.select("hadm_id", "row_id", "subject_id", "charttime", "category").dropna(subset="hadm_id")
+    updates = cohort.first_notes(headers).withColumn("is_summary", cohort.is_summary())
+    return StreamJob.upserting(store, updates, "first_notes", ["hadm_id"])
 
 
 def label_sets_job(store: Store, diagnoses: DataFrame, procedures: DataFrame) -> StreamJob:
     """The set of codes of each patient and admission."""
-    table = KeyedTable(store.child("label_sets"), cohort.ADMISSION_KEY)
-    sets = cohort.label_sets(cohort.normalize_codes(diagnoses, procedures))
-    return StreamJob(store, sets.withColumn("n_codes", F.size("codes")), partial(merge_batch, table), table.read)
+    updates = cohort.label_sets(cohort.normalize_codes(diagnoses, procedures)).withColumn("n_codes", F.size("codes"))
+    return StreamJob.upserting(store, updates, "label_sets", cohort.ADMISSION_KEY)
 
 
 def labelled_examples_job(store: Store, notes: DataFrame, diagnoses: DataFrame, procedures: DataFrame) -> StreamJob:
@@ -80,14 +79,14 @@ def labelled_examples_job(store: Store, notes: DataFrame, diagnoses: DataFrame,
 
 def vocabulary_job(store: Store, notes: DataFrame, known: Dictionary, min_count: int = MIN_WORD_COUNT) -> StreamJob:
     """Word counts over the distinct discharge summaries. The result marks the frequent words that ``known`` lacks."""
-    table = KeyedTable(store.child("word_counts"), ["word"])
     counts = word_counts(_new_summaries(notes).select(tokenize("text").alias("tokens")))
+    counting = StreamJob.upserting(store, counts, "word_counts", ["word"])
 
     def result() -> DataFrame:
-        looked_up = table.read().where(F.col("n") >= min_count).join(known.pairs, "word", "left")
+        looked_up = counting.result().where(F.col("n") >= min_count).join(known.pairs, "word", "left")
         return looked_up.select("word", "n", F.col(known.index).isNull().alias("is_new"))
 
-    return StreamJob(store, counts, partial(merge_batch, table), result)
+    return replace(counting, result=result)
 
 
 def code_suggestions_job(store: Store, notes: DataFrame, coder: Coder, k: int = TOP_K) -> StreamJob:

@@ -1,10 +1,11 @@
 """Running a streaming job over folders of arriving Parquet files, and replaying stored tables through one."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
+from typing import Any, Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -83,12 +85,18 @@ class StreamJob:
     apply: Callable[[DataFrame, int], Any]
     result: Callable[[], DataFrame]
 
+    @classmethod
+    def upserting(cls, store: Store, updates: DataFrame, name: str, keys: list[str]) -> Self:
+        """A job whose result is the stored table ``name``, into which the updates are merged as they are."""
+        table = KeyedTable(store.child(name), keys)
+        return cls(store, updates, partial(merge_batch, table), table.read)
+
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start, or resume from the saved progress. Takes the arguments of ``DataStreamWriter.trigger``."""
         writer = self.updates.writeStream.outputMode("update").foreachBatch(self.apply)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _defaults(self.store.spark, _STATE_SETTINGS):
+        with _STARTING, _defaults(self.store.spark, _STATE_SETTINGS):
             return writer.option("checkpointLocation", self.store.path("progress")).start()
 
     def catch_up(self) -> None:

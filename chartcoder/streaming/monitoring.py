@@ -1,7 +1,5 @@
 """Keeping model metrics and stop signals current from feeds of scores and training logs."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +14,15 @@ from chartcoder.streaming.job import StreamJob, first_arrivals, merge_batch
 
 def score_metrics_job(store: Store, scores: DataFrame, threshold: float = THRESHOLD) -> StreamJob:
     """Loss, confusion counts and micro F1 per model and split, counting each scored example once."""
-    table = KeyedTable(store.child("score_metrics"), ["model", "split"])
-    cells = metrics.cells(first_arrivals(metrics.measurable(scores), SCORE_KEY), table.keys)
-    totals = cells.groupBy(*table.keys).agg(
+    keys = ["model", "split"]
+    cells = metrics.cells(first_arrivals(metrics.measurable(scores), SCORE_KEY), keys)
+    totals = cells.groupBy(*keys).agg(
         metrics.example_count(),
         *metrics.outcome_counts(is_predicted(F.col("logit"), threshold)),
         F.avg(metrics.cell_loss()).alias("loss"),
     )
     updates = totals.withColumn("micro_f1", f1(F.col("tp"), F.col("fp"), F.col("fn")))
-    return StreamJob(store, updates, partial(merge_batch, table), table.read)
+    return StreamJob.upserting(store, updates, "score_metrics", keys)
 
 
 def early_stopping_job(store: Store, log: DataFrame, patience: int = PATIENCE) -> StreamJob:

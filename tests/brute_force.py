@@ -86,7 +86,8 @@ def metrics(z, y):
     tp, wrong = (p & y).sum(axis=0), (p != y).sum(axis=0)
     per_label = [2 * hits / (2 * hits + misses) for hits, misses in zip(tp, wrong) if hits]
     micro_f1 = 2 * tp.sum() / (2 * tp.sum() + wrong.sum()) if tp.sum() else 0.0
-    return loss(z, y), np.mean(p == y), micro_f1, np.mean(per_label or [0]), auc(z.ravel(), y.ravel()), example_auc(z, y)
+    macro_f1 = np.mean(per_label or [0])
+    return loss(z, y), np.mean(p == y), micro_f1, macro_f1, auc(z.ravel(), y.ravel()), example_auc(z, y)
 
 
 def adam(weights, gradient_of, steps):

@@ -42,4 +42,8 @@ def assert_rows(frame, expected, tolerance: float = 1e-9) -> None:
 def assert_matches_sql(frame, statement: str, data_dir: str) -> None:
     expected = run_duckdb(statement, data_dir)
     assert frame.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    assert_rows(frame, _tuples(expected))
+    try:
+        assert_rows(frame, _tuples(expected))
+    except AssertionError as mismatch:
+        mismatch.add_note(f"on the tables in {data_dir}")
+        raise

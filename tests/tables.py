@@ -80,7 +80,7 @@ def _notes() -> list[tuple]:
         note(2, 1, 100, "stable", "Nursing", "2130-01-02 08:00:00"),
         note(3, 2, 200, "admitted", "Nursing", "2130-01-01 08:00:00"),
         note(4, 2, 200, "pain resolved", charttime="2130-01-05 08:00:00"),
-        note(5, 3, 300, "Café pain pain x_y 310K İLAÇ 1_000 １２３ 🙂"),
+        note(5, 3, 300, "Café pain pain x_y 310\N{KELVIN SIGN} İLAÇ 1_000 １２３ 🙂"),
         note(6, 3, 300, "addendum"),
         note(7, 4, None, "no admission"),
         note(8, 5, 500, "123 456"),
@@ -114,10 +114,11 @@ def _uploads() -> list[tuple]:
         "   ",
         ",,",
     ]
+    same_tokens = "CAFÉ pain pain x_y 310\N{KELVIN SIGN} İLAÇ 1_000 99"
     return [
         (1, "notes", "\n".join(first_notes)),
         (2, "notes", NOTE_HEADER.lower()),
-        (10, "notes", f"{NOTE_HEADER}\n5,3,300,,,,{SUMMARY},,CAFÉ pain pain x_y 310K İLAÇ 1_000 99\n16,1,1,,,,,,old\n\n"),
+        (10, "notes", f"{NOTE_HEADER}\n5,3,300,,,,{SUMMARY},,{same_tokens}\n16,1,1,,,,,,old\n\n"),
         (9, "notes", f"{NOTE_HEADER}\n5,3,300,,,,{SUMMARY},,loses to the later file\n"),
         (3, "diagnoses", f'{CODE_HEADER}\n100,11,1100,1,"0042"\n\n3,1,100,x, 42\n101,n/a,100,1,4019\n \n102,1\n'),
         (4, "procedures", f'{CODE_HEADER}\n1,1,100,1,""\n1,1,100,1,0040,surplus\n2,3,,1,966'),

@@ -3,14 +3,14 @@
 import math
 import random
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, batched
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from chartcoder.functions.draws import draw_split
-from chartcoder.functions.scores import score_band, top_labels
+from chartcoder.functions.scores import FINE_BANDS, score_band, top_labels
 from chartcoder.functions.text import drop_numeric, tokenize, words
 from chartcoder.operators import auc, evaluation, metrics
 from chartcoder.operators.joins import salted_join
@@ -31,7 +31,8 @@ def many_partitions(settings_for_test):
 
 
 def score_table(spark, z, y):
-    return spark.createDataFrame([("m", row.tolist(), np.flatnonzero(truth).tolist()) for row, truth in zip(z, y)], SCORES)
+    rows = [("m", logits.tolist(), np.flatnonzero(truth).tolist()) for logits, truth in zip(z, y)]
+    return spark.createDataFrame(rows, SCORES)
 
 
 def test_hand_worked_examples(spark, awkward_dir):
@@ -52,14 +53,21 @@ def test_hand_worked_metrics(spark):
     assert_rows(evaluation.evaluate(scores, ["model"]), [("m", 3, 0.706883, 8 / 12, 0.6, 0.75, 24 / 35, 2 / 3)], 1e-6)
     assert_rows(auc.label_auc(scores, ["model"]).select("label_index", "auc"), enumerate([0.5, 1.0, 0.0, None]))
     assert_rows(scores.select(top_labels(F.col("logits"), 2)), [([0, 2],), ([0, 1],), ([1, 2],)])
-    outcomes = metrics.label_outcomes(scores, []).orderBy("label_index")
-    assert_rows(outcomes, [(0, 1, 1, 1, 0), (1, 2, 0, 0, 1), (2, 0, 1, 1, 1), (3, 0, 0, 0, 3)])
+    assert_rows(
+        metrics.label_outcomes(scores, []),
+        [
+            (0, 1, 1, 1, 0, -math.log(0.9 * 0.4 * 0.1)),
+            (1, 2, 0, 0, 1, -math.log(0.9 * 0.2 * 0.7)),
+            (2, 0, 1, 1, 1, -math.log(0.7 * 0.1 * 0.85)),
+            (3, 0, 0, 0, 3, -math.log(0.95 * 0.95 * 0.85)),
+        ],
+    )
 
 
 def test_tokens_of_every_character(spark):
     # Made-up text that puts each character of the basic planes inside a word, beside digits and on its own.
     characters = [chr(point) for point in range(0x20000) if not 0xD800 <= point <= 0xDFFF]
-    texts = ["".join(f"a{c}1 7{c} {c} " for c in characters[start : start + 999]) for start in range(0, len(characters), 999)]
+    texts = ["".join(f"a{c}1 7{c} {c} " for c in some) for some in batched(characters, 999)]
     texts += [None, "", "9" * 300_000, "9" * 300_000 + "x"]
     frame = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
     expected = [(index, brute_force.tokenize(text)) for index, text in enumerate(texts)]
@@ -79,7 +87,8 @@ def test_splits_have_their_shares_in_every_range_of_ids(spark):
 def test_numbering_spans_partitions_and_a_large_group_of_copies(spark):
     generator = random.Random(1)
     values = [generator.choice([500, None, generator.randrange(1000)]) for _ in range(3000)]
-    numbered = number_rows(spark.createDataFrame([(value,) for value in values], "value int"), ["value"], "pos", start=7)
+    rows = spark.createDataFrame([(value,) for value in values], "value int")
+    numbered = number_rows(rows, ["value"], "pos", start=7)
     ordered = sorted(values, key=lambda value: -1 if value is None else value)
     assert_rows(numbered.select("pos", "value"), enumerate(ordered, 7))
 
@@ -114,8 +123,10 @@ def test_score_bands_never_fall(spark):
     magnitudes = [5e-324, 1e-300, 1e-45, *np.geomspace(1e-3, 1e3, 5000).tolist(), 1e38, 1.7e308]
     logits = sorted([-0.0, 0.0, *magnitudes, *(-value for value in magnitudes)])
     frame = spark.createDataFrame([(logit,) for logit in logits], "logit double")
-    bands = [band for _, band in sorted(frame.select("logit", score_band(F.col("logit"))).collect())]
-    assert bands == sorted(bands) and len(set(bands)) == len(logits) - 1
+    banded = frame.select("logit", score_band(F.col("logit")), score_band(F.col("logit"), FINE_BANDS))
+    _, coarse, fine = map(list, zip(*sorted(banded.collect())))
+    assert fine == sorted(fine) and len(set(fine)) == len(logits) - 1
+    assert coarse == sorted(coarse) and max(Counter(coarse).values()) <= 12
 
 
 @pytest.mark.usefixtures("many_partitions")

@@ -69,7 +69,8 @@ def test_evaluation_saves_the_best_labels(spark, store, awkward_dir):
 
 @pytest.mark.parametrize("query", [scoring.code_new_notes, streams.stream_code_notes])
 def test_suggested_codes(spark, data_dir, query):
-    expected = [(note["row_id"], rank, note["hadm_id"], code, p) for note, rank, code, p, *_ in scored_summaries(data_dir)]
+    scored = scored_summaries(data_dir)
+    expected = [(note["row_id"], rank, note["hadm_id"], code, p) for note, rank, code, p, *_ in scored]
     assert_rows(query(spark, data_dir), expected)
 
 

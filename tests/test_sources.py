@@ -107,7 +107,8 @@ def test_keyed_table_follows_a_dictionary_through_merges_and_snapshots(spark, st
     with pytest.raises(MissingTable):
         table.read()
     for step in range(9):
-        changes = [(key, generator.choice([step, None]), generator.random() < 0.3) for key in generator.sample(range(8), 4)]
+        keys = generator.sample(range(8), 4)
+        changes = [(key, generator.choice([step, None]), generator.random() < 0.3) for key in keys]
         table.merge(spark.createDataFrame(changes, "key int, value int, is_deleted boolean"))
         expected |= {key: (value, is_deleted) for key, value, is_deleted in changes}
         assert_rows(table.read(), [(key, value) for key, (value, is_deleted) in expected.items() if not is_deleted])
@@ -141,10 +142,8 @@ def test_rejected_records_are_kept_across_deliveries(spark, store, awkward_dir):
         land_uploads(inputs.table("csv_uploads").where(files), store.path(f"delivery-{number}"))
         refresh.accept_delivery(store, store.path(f"delivery-{number}"), "notes")
     reasons = refresh.quarantine_table(store, "notes").read().groupBy("file_id", "reason").count()
-    assert_rows(
-        reasons,
-        [(1, "missing row_id", 2), (1, "malformed row_id", 3), (1, "malformed subject_id", 1), (1, "malformed hadm_id", 2)],
-    )
+    expected = {"missing row_id": 2, "malformed row_id": 3, "malformed subject_id": 1, "malformed hadm_id": 2}
+    assert_rows(reasons, [(1, *count) for count in expected.items()])
 
 
 def test_refreshing_twice_changes_nothing(spark, store, awkward_dir):

@@ -60,8 +60,9 @@ def test_models_learn_and_their_saved_weights_reproduce_the_report(spark, store,
             name: values.shape for name, values in saved.weights[model].items()
         }
         np.testing.assert_array_equal(weights[model]["unknown_vector"], saved.weights[model]["unknown_vector"])
-        assert row.valid_auc == pytest.approx(brute_force.example_auc(*saved.score_split("valid", model, weights[model])))
-        assert row[-6:] == pytest.approx(brute_force.metrics(*saved.score_split("test", model, weights[model])))
+        valid, test = (saved.score_split(split, model, weights[model]) for split in ("valid", "test"))
+        assert row.valid_auc == pytest.approx(brute_force.example_auc(*valid))
+        assert row[-6:] == pytest.approx(brute_force.metrics(*test))
     assert load_model_table(store, MODEL_NAMES, PREDICTIONS).count() == 3 * report[CNN].n_test
 
 
@@ -141,7 +142,8 @@ def test_an_epoch_uses_every_example_once(spark, sample_dir, shard_size):
     frozen = replace(start, squares={name: values + 1e30 for name, values in start.squares.items()})
     _, progress = train_epoch(CNN, frozen, sample, 0, 16)
     z, y = brute_force.Saved(sample_dir).score_split("train", CNN, model.in_double_precision())
-    assert (progress.loss, progress.auc) == pytest.approx((brute_force.loss(z, y), brute_force.example_auc(z, y)), rel=1e-5)
+    assert progress.loss == pytest.approx(brute_force.loss(z, y), rel=1e-5)
+    assert progress.auc == pytest.approx(brute_force.example_auc(z, y), rel=1e-5)
 
 
 @pytest.mark.parametrize("n_examples", [1, 33, 1000, 10**5, 10**10])

@@ -26,7 +26,9 @@ def test_words_that_stand_together_get_like_vectors(spark, large_dir, settings_f
     mean, n_tokens = np.mean(list(vectors.values()), axis=0), counts.total()
     unit = {word: (vector - mean) / np.linalg.norm(vector - mean) for word, vector in vectors.items()}
     neighbours = Counter(pair for text in texts for pair in zip(text, text[1:]))
-    bound = [(a, b) for (a, b), n in neighbours.items() if a != b and n >= max(5, 10 * counts[a] * counts[b] / n_tokens)]
+    bound = [
+        (a, b) for (a, b), n in neighbours.items() if a != b and n >= max(5, 10 * counts[a] * counts[b] / n_tokens)
+    ]
     any_pair = np.sum(np.mean(list(unit.values()), axis=0) ** 2)
     frequent = dict(counts.most_common(2000))
     assert np.mean([unit[a] @ unit[b] for a, b in bound]) > any_pair + 0.2
