@@ -35,9 +35,11 @@ def read_csv(
 ) -> DataFrame:
     """Read the named columns of a CSV file, or of all files under a folder, as unconverted strings.
 
-    Header names match whatever their case, and other columns are ignored. All files must have the same header.
-    Short records are filled with nulls and surplus fields are dropped. Empty fields are null, unless they are
-    quoted and ``keep_empty`` is set. In a file whose lines end with CR LF, a quoted CR LF may be read as LF.
+    All files must have the same header. Its names match whatever their case, unless ``spark.sql.caseSensitive``
+    is on, and other columns are ignored. Short records are filled with nulls and surplus fields are dropped.
+    Empty fields are null, unless they are quoted and ``keep_empty`` is set. In a file whose lines end with CR LF,
+    a quoted CR LF may be read as LF.
+
     An uncompressed ``.csv`` file larger than ``largest_whole_file`` is read by many tasks.
     """
     header, null_spelling = _read_header(spark, path, columns), _UNUSED_NULL_SPELLING if keep_empty else ""

@@ -96,7 +96,10 @@ class StreamJob:
         writer = self.updates.writeStream.outputMode("update").foreachBatch(self.apply)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _STARTING, _defaults(self.store.spark, _STATE_SETTINGS):
+        spark = self.store.spark
+        # State partitions are fixed at the first start and never merged, so their default follows the cluster.
+        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with _STARTING, _defaults(spark, _STATE_SETTINGS | partitions):
             return writer.option("checkpointLocation", self.store.path("progress")).start()
 
     def catch_up(self) -> None:
