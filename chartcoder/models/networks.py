@@ -146,12 +146,12 @@ def _gru(weights: Tensors, batch: Batch, suffix: str = "") -> tuple[np.ndarray,
     recalled = np.empty_like(candidate)
     hidden = timeline.new_states(units, by_word.dtype)
     for rows, before, after in timeline.steps:
-        state = hidden[before]
+        state, proposal = hidden[before], candidate[rows]
         mixed = state.dot(recurrent.T) + recurrent_bias
         switches[rows] = sigmoid(switches[rows] + mixed[:, : 2 * units])
         recalled[rows] = memory = mixed[:, 2 * units :]
-        candidate[rows] = proposal = np.tanh(candidate[rows] + reset[rows] * memory)
-        hidden[after] = proposal + keep[rows] * (state - proposal)
+        np.tanh(proposal + reset[rows] * memory, out=proposal)
+        np.add(proposal, keep[rows] * (state - proposal), out=hidden[after])
 
     def backward(d_final: np.ndarray) -> Tensors:
         previous = hidden[timeline.state_before]
@@ -192,35 +192,38 @@ def _lstm(weights: Tensors, batch: Batch) -> tuple[np.ndarray, Backward]:
     timeline = _Timeline(batch)
     # sigmoid(x) = tanh(x / 2) / 2 + 1 / 2, so one tanh serves the three sigmoid gates and the candidate.
     scale = np.repeat([0.5, 0.5, 1, 0.5], units).astype(recurrent.dtype)
-    shift, scaled_recurrent = 1 - scale, recurrent.T * scale
+    shift, scaled_recurrent = 1 - scale, np.ascontiguousarray(recurrent.T * scale)
     by_word = (batch.vectors @ weights["weight_ih"].T + weights["bias_ih"] + weights["bias_hh"]) * scale
     gates = by_word[timeline.tokens]
     admit, keep, candidate, expose = np.split(gates, 4, axis=1)
     hidden, cell = timeline.new_states(units, by_word.dtype), timeline.new_states(units, by_word.dtype)
     for rows, before, after in timeline.steps:
-        gates[rows] = np.tanh(gates[rows] + hidden[before].dot(scaled_recurrent)) * scale + shift
-        cell[after] = memory = keep[rows] * cell[before] + admit[rows] * candidate[rows]
-        hidden[after] = expose[rows] * np.tanh(memory)
+        current = gates[rows]
+        current += hidden[before].dot(scaled_recurrent)
+        np.tanh(current, out=current)
+        current *= scale
+        current += shift
+        memory = np.add(keep[rows] * cell[before], admit[rows] * candidate[rows], out=cell[after])
+        np.multiply(expose[rows], np.tanh(memory), out=hidden[after])
 
     def backward(d_final: np.ndarray) -> Tensors:
         squashed = np.tanh(cell[timeline.size :])
         by_cell = expose * (1 - squashed**2)
-        d_gates = np.stack([candidate, cell[timeline.state_before], admit, squashed], axis=1)
-        flat = d_gates.reshape(len(timeline.tokens), -1)
-        flat *= scale**2 - (gates - shift) ** 2
+        d_gates = np.hstack([candidate, cell[timeline.state_before], admit, squashed])
+        d_gates *= scale**2 - (gates - shift) ** 2
         d_hidden, d_cell = np.zeros_like(hidden), np.zeros_like(cell)
         d_hidden[timeline.final_state] = d_final
         for rows, before, after in reversed(timeline.steps):
             d_state = d_hidden[after]
             d_memory = d_cell[after] + d_state * by_cell[rows]
-            d_gates[rows, :3] *= d_memory[:, None]
-            d_gates[rows, 3] *= d_state
-            d_hidden[before] = flat[rows].dot(recurrent)
-            d_cell[before] = d_memory * keep[rows]
-        d_bias = flat.sum(axis=0)
+            current = d_gates[rows]
+            current *= np.concatenate([d_memory, d_memory, d_memory, d_state], axis=1)
+            current.dot(recurrent, out=d_hidden[before])
+            np.multiply(d_memory, keep[rows], out=d_cell[before])
+        d_bias = d_gates.sum(axis=0)
         return {
-            "weight_ih": flat.T @ batch.vectors[timeline.tokens],
-            "weight_hh": flat.T @ hidden[timeline.state_before],
+            "weight_ih": d_gates.T @ batch.vectors[timeline.tokens],
+            "weight_hh": d_gates.T @ hidden[timeline.state_before],
             "bias_ih": d_bias,
             "bias_hh": d_bias,
         }

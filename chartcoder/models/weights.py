@@ -18,8 +18,8 @@ from chartcoder.sources.tables import SCHEMAS
 UNKNOWN_VECTOR = "unknown_vector"
 
 # Every task holds a whole model. Its size follows the code system and not the corpus: this allows for more than
-# 300,000 codes, where ICD-9 has fewer than 20,000.
-MAX_MODEL_VALUES = 2**25
+# 150,000 codes, where ICD-9 has fewer than 20,000.
+MAX_MODEL_VALUES = 2**24
 
 
 @dataclass(frozen=True)

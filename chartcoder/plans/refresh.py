@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartcoder.operators import cohort, corrections
+from chartcoder.operators.joins import salted_join
 from chartcoder.session import concurrently, materialize
 from chartcoder.sources.csv_files import read_uploads
 from chartcoder.sources.keyed_table import DELETED, KeyedTable
@@ -60,20 +61,18 @@ def refresh_examples(
     Only the admissions that a record touches are rebuilt and compared, and only real changes are written.
     Returns those changes, each with the ``status`` added, changed or removed.
     """
+    spark, table = store.spark, examples_table(store)
     tables = {"notes": notes, "diagnoses": diagnoses.drop("seq_num"), "procedures": procedures.drop("seq_num")}
-    winners = concurrently(store.spark, *(partial(accept_delivery, store, folder, kind) for kind in tables))
+    winners = concurrently(spark, *(partial(accept_delivery, store, folder, kind) for kind in tables))
     touched = reduce(DataFrame.union, map(corrections.affected_admissions, tables.values(), winners))
     affected = materialize(touched.distinct())
-    notes, diagnoses, procedures = map(corrections.apply_corrections, tables.values(), winners)
 
-    def only_affected(rows: DataFrame) -> DataFrame:
-        return rows.join(affected, "hadm_id", "left_semi")
+    def corrected(rows: DataFrame, won: DataFrame) -> DataFrame:
+        return corrections.apply_corrections(salted_join(rows, affected, "hadm_id", "left_semi"), won)
 
-    summaries = only_affected(cohort.kept_summaries(notes, "subject_id", "text"))
-    label_sets = only_affected(cohort.label_sets(cohort.normalize_codes(diagnoses, procedures)))
-    rebuilt = cohort.to_examples(summaries, label_sets)
-    table = examples_table(store)
-    changes = corrections.example_changes(only_affected(table.read()), rebuilt)
+    notes, *codes = concurrently(spark, *(partial(corrected, *pair) for pair in zip(tables.values(), winners)))
+    rebuilt = cohort.labelled_examples(notes, cohort.normalize_codes(*codes))
+    changes = corrections.example_changes(table.read().join(affected, "hadm_id", "left_semi"), rebuilt)
     changes = materialize(changes.withColumn(DELETED, F.col("status") == "removed"))
     table.merge(changes.drop("status"))
     return changes.drop(DELETED)

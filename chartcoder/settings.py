@@ -2,14 +2,18 @@
 
 from dataclasses import asdict, dataclass
 
+# The notes that become examples, the words that are kept, how examples are split, and when a label is predicted.
 SUMMARY_CATEGORY = "Discharge summary"
 MIN_WORD_COUNT = 3
 SPLIT_SHARES = {"train": 0.8, "test": 0.1, "valid": 0.1}
 SPLITS = tuple(SPLIT_SHARES)
+THRESHOLD = 0.2
+
+# Seeds of the split, and of the starting weights and batch order.
 SPLIT_SEED = 41
 MODEL_SEED = 1
-THRESHOLD = 0.2
 
+# Defaults of the tunable settings.
 EMBEDDING_SIZE = 100
 BATCH_SIZE = 32
 EPOCHS = 10

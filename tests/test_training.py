@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartcoder.models import tuning
+from chartcoder.models.embedding import WordVectors
 from chartcoder.models.networks import CNN, GRU, LSTM, MODEL_NAMES, Batch, network
 from chartcoder.models.optimiser import Adam, TrainingError
 from chartcoder.models.training import SHARD_SIZE, Dataset, Progress, shard_layout, train_epoch
@@ -16,7 +17,7 @@ from chartcoder.plans import train
 from chartcoder.plans.train import Training, compare_models
 from chartcoder.queries import training
 from chartcoder.queries.inputs import Inputs
-from chartcoder.settings import Settings
+from chartcoder.settings import SPLITS, Settings
 from chartcoder.sources.artifacts import HISTORY, PREDICTIONS, WEIGHTS, load_model_table, load_weights, model_store
 from chartcoder.sources.store import MANIFEST
 from tests import brute_force
@@ -66,6 +67,21 @@ def test_models_learn_and_their_saved_weights_reproduce_the_report(spark, store,
     assert load_model_table(store, MODEL_NAMES, PREDICTIONS).count() == 3 * report[CNN].n_test
 
 
+def test_models_learn_from_the_words_when_all_labels_are_equally_common(spark, store):
+    generator = np.random.default_rng(4)
+    words = [(token_id, generator.normal(size=8).tolist()) for token_id in range(1, 9)]
+    vectors = WordVectors.measured(spark.createDataFrame(words, "token_id int, vector array<float>"))
+    # Words 1 to 4 give the label away, and are never last; the other words are noise.
+    rows = [
+        (index, SPLITS[max(index % 10 - 7, 0)], [first, label + 1, last], [label])
+        for index, (label, first, last) in enumerate(generator.integers([0, 5, 5], [4, 9, 9], (3000, 3)).tolist())
+    ]
+    sequences = spark.createDataFrame(rows, "example_id long, split string, token_ids array<int>, label_ids array<int>")
+    data = Dataset.of(sequences, vectors, np.zeros(8), n_labels=4, shard_size=500)
+    report = compare_models(store, data, Settings(batch_size=4, epochs=3)).collect()
+    assert len(data.waves) > 1 and min(row.example_auc for row in report) > 0.99
+
+
 @pytest.mark.parametrize("query", [training.train_cnn_attention, training.train_bigru, training.train_lstm])
 def test_history_follows_the_stopping_rule(spark, awkward_dir, query):
     history = query(spark, awkward_dir).orderBy("epoch").collect()
