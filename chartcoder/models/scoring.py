@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from chartcoder.models.batches import as_lists, bounded_chunks
 from chartcoder.models.embedding import RARE_VECTORS, WordVectors
-from chartcoder.models.networks import Batch, Tensors, attend, convolve, network
+from chartcoder.models.networks import Batch, Tensors, network
+from chartcoder.models.networks.convolutional import attend, convolve
 from chartcoder.models.weights import UNKNOWN_VECTOR, Model
 
 # Attention weights this close to the largest, relative to it, count as equal to it.

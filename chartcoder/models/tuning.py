@@ -25,7 +25,8 @@ from chartcoder.models.batches import (
     total_loss,
 )
 from chartcoder.models.embedding import WordVectors
-from chartcoder.models.networks import Tensors, network, run_output_layer
+from chartcoder.models.networks import Tensors, network
+from chartcoder.models.networks.recurrent import run_output_layer
 from chartcoder.models.optimiser import Adam, TrainingError
 from chartcoder.models.scoring import final_states
 from chartcoder.models.weights import UNKNOWN_VECTOR, Model

@@ -19,7 +19,8 @@ COLUMNS_BY_KIND = {"notes": NOTE_COLUMNS, "diagnoses": CODE_COLUMNS, "procedures
 LARGEST_WHOLE_FILE = 2**30
 
 # A quoted field may hold commas, line breaks and doubled quotes; a backslash is an ordinary character.
-_QUOTING = {"quote": '"', "escape": '"'}
+# Left at its default, the third option makes the parser drop a NUL character that stands near a quote.
+_QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _READ_OPTIONS = _QUOTING | {"header": "true", "multiLine": "true", "recursiveFileLookup": "true"}
 
 # While null is spelled like this, a quoted empty field stays an empty string and an unquoted one is still null.

@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 
 from chartcoder.models.batches import total_loss
-from chartcoder.models.networks import CNN, LABELS_PER_BLOCK, MODEL_NAMES, Batch, network
+from chartcoder.models.networks import CNN, MODEL_NAMES, Batch, network
+from chartcoder.models.networks.convolutional import LABELS_PER_BLOCK
 from chartcoder.models.weights import random_model
 from tests import brute_force
 

@@ -26,6 +26,7 @@ def random_fields(n_rows):
     """Made-up records of three fields, dense with the characters that matter to a CSV parser."""
     generator = random.Random(5)
     pieces = ['"', '""', ",", "\n", "\r\n", "\r", "\\", " ", "\t", "a", "#", "é", "🙂", "null"]
+    pieces += ["\0", "\x1a", "\u2028", "\ufeff", "\uffff"]
     return [
         tuple("".join(generator.choices(pieces, k=generator.randrange(6))) for _ in range(3)) for _ in range(n_rows)
     ]

@@ -162,12 +162,13 @@ def test_an_epoch_uses_every_example_once(spark, sample_dir, shard_size):
     assert progress.auc == pytest.approx(brute_force.example_auc(z, y), rel=1e-5)
 
 
-@pytest.mark.parametrize("n_examples", [1, 33, 1000, 10**5, 10**10])
+@pytest.mark.parametrize("n_examples", [1, 33, 1000, 1536, 4000, 10**5, 10**10])
 @pytest.mark.parametrize("cores", [1, 8, 8000])
-def test_shards_are_bounded_at_any_scale(n_examples, cores):
+def test_shards_are_neither_too_large_nor_too_small_at_any_scale(n_examples, cores):
     n_shards, n_waves = shard_layout(n_examples, cores)
     assert 1 <= n_shards <= cores
     assert n_examples / (n_shards * n_waves) <= SHARD_SIZE
+    assert n_examples < 1000 or n_examples / n_shards >= 500
 
 
 def test_training_fails_clearly(spark, store, small, awkward_dir):
