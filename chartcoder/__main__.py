@@ -61,7 +61,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             filter_first=options["filter_first"],
             fit_on_train=options["fit_on_train"],
         )
-    except (FileNotFoundError, StaleModels, TrainingError, ValueError) as problem:
+    except (FileExistsError, FileNotFoundError, StaleModels, TrainingError, ValueError) as problem:
         print(f"chartcoder: {problem}", file=sys.stderr)
         return 1
     report.comparison.orderBy("model").show(ROWS_SHOWN, truncate=False)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -20,11 +22,12 @@ def total_size(spark: SparkSession, path: str) -> int:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it does not exist."""
+    """The sorted names, except hidden ones, directly inside a folder; none if it does not exist."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -55,6 +58,6 @@ def first_file(spark: SparkSession, path: str) -> str:
         listing = system.listFiles(location, True)
         while listing.hasNext():
             status = listing.next()
-            if status.getLen() and not status.getPath().getName().startswith(("_", ".")):
+            if status.getLen() and not status.getPath().getName().startswith(_HIDDEN):
                 return status.getPath().toString()
     raise FileNotFoundError(f"there are no data files at {path}")

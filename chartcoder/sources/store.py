@@ -1,12 +1,13 @@
 """Named Parquet tables under one root.
 
 A table counts as finished once its manifest exists. The manifest is written last, so output that a stopped
-job left behind is never read.
+job left behind is never read. Writing replaces a table that a store made earlier, and never any other folder.
 """
 
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from dataclasses import dataclass
 from typing import Any
@@ -70,6 +71,7 @@ class Store:
 
     def write(self, name: str, rows: DataFrame, **notes: Any) -> DataFrame:
         """Replace a table, and return it as read from its new files. ``notes`` go into the manifest."""
+        self._claim(name)
         self.retract(name)
         rows.write.mode("overwrite").parquet(self.path(name))
         self._mark_finished(name, rows.schema, notes)
@@ -77,6 +79,7 @@ class Store:
 
     def write_splits(self, name: str, rows: DataFrame) -> None:
         """Replace a table by one folder for each value of its ``split`` column, in a single pass."""
+        self._claim(name)
         for split in SPLITS:
             self.retract(split_table(name, split))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -102,6 +105,16 @@ class Store:
     def _scan(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
+    def _claim(self, name: str) -> None:
+        """Leave a mark beside a table's folder, by which even a half-written table is known to be the store's."""
+        folder = self.path(name)
+        mark = posixpath.join(posixpath.dirname(folder), f".{posixpath.basename(folder)}.claimed")
+        if files.exists(self.spark, mark):
+            return
+        if files.exists(self.spark, folder) and not files.exists(self.spark, f"{folder}/{MANIFEST}"):
+            raise FileExistsError(f"{folder} was not written by this library and will not be replaced")
+        files.write_text(self.spark, mark, "")
+
     def _mark_finished(self, name: str, schema: StructType, notes: dict[str, Any]) -> None:
         manifest = {"write_id": uuid.uuid4().hex, "schema": schema.jsonValue(), **notes}
         files.write_text(self.spark, self.path(f"{name}/{MANIFEST}"), json.dumps(manifest))

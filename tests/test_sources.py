@@ -101,6 +101,17 @@ def test_a_table_whose_write_was_stopped_is_not_read(spark, store):
         store.write("numbers", failing(spark.range(3)))
     with pytest.raises(MissingTable, match="numbers"):
         store.read("numbers")
+    assert store.write("numbers", spark.range(2)).count() == 2
+
+
+def test_a_folder_that_the_library_did_not_write_is_left_alone(spark, store):
+    foreign = Path(store.path("labels/mine.txt"))
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("keep")
+    for write in (store.write, store.write_splits):
+        with pytest.raises(FileExistsError, match="will not be replaced"):
+            write("labels", spark.range(1).withColumn("split", F.lit("train")))
+    assert foreign.read_text() == "keep"
 
 
 def test_keyed_table_follows_a_dictionary_through_merges_and_snapshots(spark, store):
