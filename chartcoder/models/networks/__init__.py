@@ -1,8 +1,8 @@
 """The arithmetic of the three classifiers on one batch, as it runs inside a Spark task.
 
 Every network maps the word vectors of a batch of sequences to one logit per label. Given targets it also
-returns the gradient of the binary cross-entropy summed over the batch. Sequences are never padded, so the
-scores of one do not depend on the others. Results have the precision of the vectors and weights passed in.
+returns the gradient of the binary cross-entropy summed over the batch. The scores of a sequence do not depend
+on the others in its batch. Results have the precision of the vectors and weights passed in.
 """
 
 from collections.abc import Callable

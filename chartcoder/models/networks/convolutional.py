@@ -7,6 +7,7 @@
 A name that starts with ``d_`` is the gradient of the loss with respect to the value so named.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,7 +19,10 @@ from chartcoder.models.networks.base import Batch, Layout, Parameter, Tensors, s
 FILTERS = 50
 WIDTH = 3
 
-LABELS_PER_BLOCK = 512
+LABELS_PER_BLOCK = 256
+
+# Up to this magnitude, two to the power of an attention score neither overflows nor vanishes.
+_LARGEST_SAFE_SCORE = 60
 
 
 def layout(dimensions: int, n_labels: int) -> Layout:
@@ -35,61 +39,73 @@ def layout(dimensions: int, n_labels: int) -> Layout:
 
 
 class Attention(NamedTuple):
-    """How a block of labels attends to one sequence."""
+    """How a block of labels attends to one sequence: a[l, t] = strengths[l, t] / totals[l]."""
 
     labels: slice
-    weights: np.ndarray  # labels x tokens
-    pooled: np.ndarray  # labels x filters
+    strengths: np.ndarray  # labels x tokens
+    totals: np.ndarray
+    pooled: np.ndarray  # labels x filters: the sum over t of strengths[l, t] h[t]
     logits: np.ndarray
 
 
 def convolve(weights: Tensors, batch: Batch) -> Iterator[np.ndarray]:
-    """The tokens x filters outputs of each sequence in turn."""
+    """The h of each sequence in turn. A last column of ones lets a product with it also sum over the tokens."""
     before, own, after = batch.vectors @ np.ascontiguousarray(weights["conv_weight"].transpose(2, 1, 0))
     own += weights["conv_bias"]
     for tokens in batch.sequences():
         sums = own[tokens]
         sums[1:] += before[tokens[:-1]]
         sums[:-1] += after[tokens[1:]]
-        yield np.tanh(sums)
+        yield np.column_stack([np.tanh(sums), np.ones(len(tokens), sums.dtype)])
+
+
+def attend(weights: Tensors, batch: Batch) -> Iterator[tuple[np.ndarray, Iterator[Attention]]]:
+    """Each sequence's h and its attention, a block of labels at a time, so that memory does not grow with them."""
+    # Powers of two are twice as fast as those of e.
+    in_base_two = weights["attention_weight"] / math.log(2)
+    # As every h lies between -1 and 1, no score exceeds the sum of its label's absolute weights.
+    may_overflow = np.abs(in_base_two).sum(axis=1).max() > _LARGEST_SAFE_SCORE
 
+    def blocks(filtered: np.ndarray) -> Iterator[Attention]:
+        for start in range(0, len(weights["attention_weight"]), LABELS_PER_BLOCK):
+            labels = slice(start, start + LABELS_PER_BLOCK)
+            scores = in_base_two[labels] @ filtered[:, :-1].T
+            if may_overflow:
+                scores -= scores.max(axis=1, keepdims=True)
+            strengths = np.exp2(scores, out=scores)
+            sums = strengths @ filtered
+            pooled, totals = sums[:, :-1], sums[:, -1]
+            logits = np.vecdot(pooled, weights["output_weight"][labels]) / totals
+            yield Attention(labels, strengths, totals, pooled, logits)
 
-def attend(weights: Tensors, filtered: np.ndarray) -> Iterator[Attention]:
-    """One sequence's attention, a block of labels at a time, so that memory does not grow with the code system."""
-    for start in range(0, len(weights["attention_weight"]), LABELS_PER_BLOCK):
-        labels = slice(start, start + LABELS_PER_BLOCK)
-        attention = weights["attention_weight"][labels] @ filtered.T
-        attention -= attention.max(axis=1, keepdims=True)
-        np.exp(attention, out=attention)
-        attention *= 1 / attention.sum(axis=1, keepdims=True)
-        pooled = attention @ filtered
-        yield Attention(labels, attention, pooled, np.einsum("lf,lf->l", pooled, weights["output_weight"][labels]))
+    return ((filtered, blocks(filtered)) for filtered in convolve(weights, batch))
 
 
 def run(weights: Tensors, batch: Batch) -> tuple[np.ndarray, Tensors]:
     """The batch's logits and, if it has targets, the gradient."""
     logits = np.empty((len(batch.lengths), len(weights["output_weight"])), batch.vectors.dtype)
     if batch.targets is None:
-        for row, filtered in enumerate(convolve(weights, batch)):
-            logits[row] = np.concatenate([block.logits for block in attend(weights, filtered)])
+        for row, (_, blocks) in enumerate(attend(weights, batch)):
+            logits[row] = np.concatenate([block.logits for block in blocks])
         return logits, {}
-    trained = ("conv_weight", "conv_bias", "attention_weight", "output_weight")
-    gradient = {name: np.zeros_like(weights[name]) for name in trained}
-    for row, (tokens, filtered) in enumerate(zip(batch.sequences(), convolve(weights, batch))):
-        d_conv = np.zeros_like(filtered)
-        for labels, attention, pooled, block_logits in attend(weights, filtered):
+    gradient = {name: np.zeros_like(weights[name]) for name in ("conv_bias", "attention_weight", "output_weight")}
+    d_before, d_own, d_after = np.zeros((WIDTH, FILTERS, batch.vectors.shape[1]), logits.dtype)
+    for row, (tokens, (filtered, blocks)) in enumerate(zip(batch.sequences(), attend(weights, batch))):
+        outputs = filtered[:, :-1]
+        d_conv = np.zeros_like(outputs)
+        for labels, strengths, totals, pooled, block_logits in blocks:
             logits[row, labels] = block_logits
-            error = (sigmoid(block_logits) - batch.targets[row, labels])[:, None]
-            d_pooled = error * weights["output_weight"][labels]
-            d_scores = d_pooled @ filtered.T
-            d_scores -= error * block_logits[:, None]
-            d_scores *= attention
-            d_conv += attention.T @ d_pooled + d_scores.T @ weights["attention_weight"][labels]
+            error = ((sigmoid(block_logits) - batch.targets[row, labels]) / totals)[:, None]
+            d_sums = error * np.column_stack([weights["output_weight"][labels], -block_logits])
+            d_scores = d_sums @ filtered.T
+            d_scores *= strengths
+            d_conv += strengths.T @ d_sums[:, :-1] + d_scores.T @ weights["attention_weight"][labels]
             gradient["output_weight"][labels] += error * pooled
-            gradient["attention_weight"][labels] += d_scores @ filtered
-        d_conv *= 1 - filtered**2
+            gradient["attention_weight"][labels] += d_scores @ outputs
+        d_conv *= 1 - outputs**2
         inputs = batch.vectors[tokens]
-        by_tap = [d_conv[1:].T @ inputs[:-1], d_conv.T @ inputs, d_conv[:-1].T @ inputs[1:]]
-        gradient["conv_weight"] += np.stack(by_tap, axis=2)
+        d_before += d_conv[1:].T @ inputs[:-1]
+        d_own += d_conv.T @ inputs
+        d_after += d_conv[:-1].T @ inputs[1:]
         gradient["conv_bias"] += d_conv.sum(axis=0)
-    return logits, gradient
+    return logits, gradient | {"conv_weight": np.stack([d_before, d_own, d_after], axis=2)}

@@ -1,11 +1,13 @@
 """Recurrent models: an encoder reduces each sequence to its final state, and a linear layer scores the labels.
 
-An encoder also returns a function that turns the gradient of those states into that of its weights. There,
-``by_`` names a local derivative, worked out for all tokens at once, and ``d_`` a gradient of the loss, so that
-the loop back through time only has to multiply.
+A batch's sequences are lined up at their last token and read together, a block of time steps at a time. Inside a
+block every array is steps x features x sequences. In the backward passes, ``by_`` names a local derivative,
+worked out for a whole block at once, and ``d_`` a gradient of the loss.
 """
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -15,9 +17,17 @@ from chartcoder.models.networks.base import Batch, Layout, Parameter, Tensors, s
 GRU_UNITS = 16
 LSTM_UNITS = 32
 
+STEPS_PER_BLOCK = 32
+
+# Stands for the token of a sequence that has not begun yet.
+_IDLE = -1
+
 Backward = Callable[[np.ndarray], Tensors]
 Encoder = Callable[[Tensors, Batch], tuple[np.ndarray, Backward]]
 
+# From the gradient of a block's last state to those of its first state, of its ``gates`` and of its ``mixed``.
+BlockBackward = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
 
 def _layout(dimensions: int, n_labels: int, units: int, n_gates: int, suffixes: tuple[str, ...]) -> Layout:
     rows, n_states = n_gates * units, len(suffixes) * units
@@ -36,140 +46,142 @@ def lstm_layout(dimensions: int, n_labels: int) -> Layout:
     return _layout(dimensions, n_labels, LSTM_UNITS, n_gates=4, suffixes=("",))
 
 
-class _Timeline:
-    """A batch rearranged by time step, so that a recurrent cell advances all its sequences at once.
-
-    Row ``r`` of the rearranged batch is token ``tokens[r]``. States are kept in an array that starts with
-    one zero row per sequence; the state after row ``r`` stands at ``r + size``.
-    """
-
-    def __init__(self, batch: Batch):
-        lengths = batch.lengths
-        self.size = len(lengths)
-        longest_first = np.argsort(-lengths, kind="stable")
-        step, lane = np.nonzero(np.arange(lengths.max())[:, None] < lengths[longest_first])
-        active = np.bincount(step)
-        first_row = np.cumsum(active) - active
-        first_state = np.concatenate([[0], first_row[:-1] + self.size])
-        self.tokens = batch.tokens[(np.cumsum(lengths) - lengths)[longest_first][lane] + step]
-        self.state_before = first_state[step] + lane
-        self.final_state = first_row[lengths - 1] + np.argsort(longest_first) + self.size
-        # Per time step: its rows, the states they start from and the states they produce.
-        self.steps = [
-            (slice(row, row + n), slice(state, state + n), slice(row + self.size, row + self.size + n))
-            for row, state, n in zip(first_row.tolist(), first_state.tolist(), active.tolist())
-        ]
-
-    def new_states(self, units: int, dtype: np.dtype) -> np.ndarray:
-        return np.zeros((self.size + len(self.tokens), units), dtype)
-
-
-def _gru(weights: Tensors, batch: Batch, suffix: str = "") -> tuple[np.ndarray, Backward]:
-    """One direction of a GRU. With a = weight_ih x + bias_ih and b = weight_hh h + bias_hh, each cut in three:
+def _advance_gru(recurrent: np.ndarray, gates: np.ndarray, states: np.ndarray) -> BlockBackward:
+    """With ``gates`` cut into the thirds a1 to a3, and ``mixed`` into b1 to b3:
 
     reset, keep = sigmoid(a1 + b1), sigmoid(a2 + b2)     (together, the switches)
-    candidate   = tanh(a3 + reset * b3)                  (b is ``mixed``, and b3 ``recalled``)
+    candidate   = tanh(a3 + reset * b3)                  (b3 is what is ``recalled``)
     new h       = (1 - keep) * candidate + keep * h
     """
-    recurrent, recurrent_bias = weights["weight_hh" + suffix], weights["bias_hh" + suffix]
-    units = recurrent.shape[1]
-    timeline = _Timeline(batch)
-    by_word = batch.vectors @ weights["weight_ih" + suffix].T + weights["bias_ih" + suffix]
-    switches, candidate = by_word[timeline.tokens, : 2 * units], by_word[timeline.tokens, 2 * units :]
-    reset, keep = switches[:, :units], switches[:, units:]
-    recalled = np.empty_like(candidate)
-    hidden = timeline.new_states(units, by_word.dtype)
-    for rows, before, after in timeline.steps:
-        state, proposal = hidden[before], candidate[rows]
-        mixed = state.dot(recurrent.T) + recurrent_bias
-        switches[rows] = sigmoid(switches[rows] + mixed[:, : 2 * units])
-        recalled[rows] = memory = mixed[:, 2 * units :]
-        np.tanh(proposal + reset[rows] * memory, out=proposal)
-        np.add(proposal, keep[rows] * (state - proposal), out=hidden[after])
-
-    def backward(d_final: np.ndarray) -> Tensors:
-        previous = hidden[timeline.state_before]
+    hidden, mixed, half = states[:, 1:], np.empty_like(gates), np.array(0.5, gates.dtype)
+    reset, keep, candidate = np.split(gates, 3, axis=1)
+    mixed_switches, recalled = np.split(mixed, [2 * GRU_UNITS], axis=1)
+    for t, (switches, proposal) in enumerate(zip(gates[:, : 2 * GRU_UNITS], candidate)):
+        recurrent.dot(states[t], out=mixed[t])
+        np.add(half, half * np.tanh(half * (switches + mixed_switches[t])), out=switches)
+        np.tanh(proposal + reset[t] * recalled[t], out=proposal)
+        np.add(proposal, keep[t] * (hidden[t] - proposal), out=hidden[t + 1])
+
+    def backward(d_last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         by_candidate = (1 - keep) * (1 - candidate**2)
         by_reset = by_candidate * recalled * reset * (1 - reset)
-        d_mixed = np.stack([by_reset, (previous - candidate) * keep * (1 - keep), by_candidate * reset], axis=1)
-        flat = d_mixed.reshape(len(timeline.tokens), -1)
-        d_hidden = np.zeros_like(hidden)
-        d_hidden[timeline.final_state] = d_final
-        for rows, before, after in reversed(timeline.steps):
-            d_state = d_hidden[after]
-            d_mixed[rows] *= d_state[:, None]
-            d_hidden[before] = flat[rows].dot(recurrent) + d_state * keep[rows]
-        d_gates = np.hstack([flat[:, : 2 * units], by_candidate * d_hidden[timeline.size :]])
-        return {
-            "weight_ih" + suffix: d_gates.T @ batch.vectors[timeline.tokens],
-            "bias_ih" + suffix: d_gates.sum(axis=0),
-            "weight_hh" + suffix: flat.T @ previous,
-            "bias_hh" + suffix: flat.sum(axis=0),
-        }
-
-    return hidden[timeline.final_state], backward
+        by_third = np.stack([by_reset, (hidden[:-1] - candidate) * keep * (1 - keep), by_candidate * reset], axis=1)
+        d_mixed, d_hidden, back = by_third.reshape(mixed.shape), np.empty_like(hidden), recurrent[:, 1:].T.copy()
+        d_hidden[-1] = d_last
+        for t in reversed(range(len(gates))):
+            by_third[t] *= d_hidden[t + 1]
+            np.add(back.dot(d_mixed[t]), d_hidden[t + 1] * keep[t], out=d_hidden[t])
+        return d_hidden[0], np.hstack([d_mixed[:, : 2 * GRU_UNITS], by_candidate * d_hidden[1:]]), d_mixed
 
-
-def bigru(weights: Tensors, batch: Batch) -> tuple[np.ndarray, Backward]:
-    """Both directions of a GRU at the last token, where the reverse one has seen that token alone."""
-    last_vectors = batch.vectors[batch.tokens[np.cumsum(batch.lengths) - 1]]
-    last_tokens = Batch(last_vectors, np.arange(len(last_vectors)), np.ones_like(batch.lengths))
-    ahead, ahead_backward = _gru(weights, batch)
-    reverse, reverse_backward = _gru(weights, last_tokens, "_reverse")
-    units = ahead.shape[1]
-    return np.hstack([ahead, reverse]), lambda d: ahead_backward(d[:, :units]) | reverse_backward(d[:, units:])
+    return backward
 
 
-def lstm(weights: Tensors, batch: Batch) -> tuple[np.ndarray, Backward]:
-    """An LSTM. With weight_ih x + bias_ih + weight_hh h + bias_hh cut into the quarters q1 to q4:
+def _advance_lstm(recurrent: np.ndarray, gates: np.ndarray, states: np.ndarray) -> BlockBackward:
+    """With the sum of ``gates`` and ``mixed`` cut into the quarters q1 to q4:
 
     admit, keep, candidate, expose = sigmoid(q1), sigmoid(q2), tanh(q3), sigmoid(q4)
     new cell = keep * cell + admit * candidate
     new h    = expose * tanh(new cell)
     """
-    recurrent = weights["weight_hh"]
-    units = recurrent.shape[1]
-    timeline = _Timeline(batch)
-    # sigmoid(x) = tanh(x / 2) / 2 + 1 / 2, so one tanh serves the three sigmoid gates and the candidate.
-    scale = np.repeat([0.5, 0.5, 1, 0.5], units).astype(recurrent.dtype)
-    shift, scaled_recurrent = 1 - scale, np.ascontiguousarray(recurrent.T * scale)
-    by_word = (batch.vectors @ weights["weight_ih"].T + weights["bias_ih"] + weights["bias_hh"]) * scale
-    gates = by_word[timeline.tokens]
+    biased, (hidden, cell) = states[:, : 1 + LSTM_UNITS], np.split(states[:, 1:], 2, axis=1)
     admit, keep, candidate, expose = np.split(gates, 4, axis=1)
-    hidden, cell = timeline.new_states(units, by_word.dtype), timeline.new_states(units, by_word.dtype)
-    for rows, before, after in timeline.steps:
-        current = gates[rows]
-        current += hidden[before].dot(scaled_recurrent)
-        np.tanh(current, out=current)
-        current *= scale
-        current += shift
-        memory = np.add(keep[rows] * cell[before], admit[rows] * candidate[rows], out=cell[after])
-        np.multiply(expose[rows], np.tanh(memory), out=hidden[after])
-
-    def backward(d_final: np.ndarray) -> Tensors:
-        squashed = np.tanh(cell[timeline.size :])
+    # sigmoid(x) = tanh(x / 2) / 2 + 1 / 2, so one tanh serves the three sigmoid gates and the candidate.
+    scale = np.array([0.5, 0.5, 1, 0.5], gates.dtype).repeat(admit[0].size).reshape(gates[0].shape)
+    shift = 1 - scale
+    for t, current in enumerate(gates):
+        current += recurrent.dot(biased[t])
+        np.add(shift, scale * np.tanh(scale * current), out=current)
+        memory = np.add(keep[t] * cell[t], admit[t] * candidate[t], out=cell[t + 1])
+        np.multiply(expose[t], np.tanh(memory), out=hidden[t + 1])
+
+    def backward(d_last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        squashed = np.tanh(cell[1:])
         by_cell = expose * (1 - squashed**2)
         # What each gate multiplies, times the slope of its activation.
-        d_gates = np.hstack([candidate, cell[timeline.state_before], admit, squashed])
-        d_gates *= scale**2 - (gates - shift) ** 2
-        d_hidden, d_cell = np.zeros_like(hidden), np.zeros_like(cell)
-        d_hidden[timeline.final_state] = d_final
-        for rows, before, after in reversed(timeline.steps):
-            d_state = d_hidden[after]
-            d_memory = d_cell[after] + d_state * by_cell[rows]
-            current = d_gates[rows]
-            current *= np.concatenate([d_memory, d_memory, d_memory, d_state], axis=1)
-            current.dot(recurrent, out=d_hidden[before])
-            np.multiply(d_memory, keep[rows], out=d_cell[before])
-        d_bias = d_gates.sum(axis=0)
-        return {
-            "weight_ih": d_gates.T @ batch.vectors[timeline.tokens],
-            "weight_hh": d_gates.T @ hidden[timeline.state_before],
-            "bias_ih": d_bias,
-            "bias_hh": d_bias,
-        }
-
-    return hidden[timeline.final_state], backward
+        d_gates = np.hstack([candidate, cell[:-1], admit, squashed]) * (scale**2 - (gates - shift) ** 2)
+        (d_hidden, d_cell), back = np.split(d_last, 2), recurrent[:, 1:].T.copy()
+        for t in reversed(range(len(gates))):
+            d_cell = d_cell + d_hidden * by_cell[t]
+            d_gates[t] *= np.concatenate([d_cell, d_cell, d_cell, d_hidden])
+            d_hidden, d_cell = back.dot(d_gates[t]), d_cell * keep[t]
+        return np.concatenate([d_hidden, d_cell]), d_gates, d_gates
+
+    return backward
+
+
+class _Cell(NamedTuple):
+    """A kind of recurrent cell.
+
+    ``advance`` fills in a block's ``states`` after the first. A state starts with a constant 1 and then h, so
+    that ``mixed`` = bias_hh + weight_hh h is a single product with ``recurrent``. ``gates`` comes in as
+    weight_ih x + bias_ih, or, before a sequence begins, as the ``idle_gates`` that hold its state at zero.
+    """
+
+    advance: Callable[[np.ndarray, np.ndarray, np.ndarray], BlockBackward]
+    units: int
+    state_size: int
+    idle_gates: tuple[float, ...]
+
+
+_GRU = _Cell(_advance_gru, GRU_UNITS, GRU_UNITS, (0, np.inf, 0))
+_LSTM = _Cell(_advance_lstm, LSTM_UNITS, 2 * LSTM_UNITS, (-np.inf, 0, 0, 0))
+
+
+def _blocks(batch: Batch, longest_first: np.ndarray) -> Iterator[np.ndarray]:
+    """The tokens of each block as steps x sequences, leaving out the sequences that begin in a later block."""
+    lengths, ends = batch.lengths[longest_first], np.cumsum(batch.lengths)[longest_first]
+    for after in reversed(range(0, lengths[0], STEPS_PER_BLOCK)):
+        unread = np.arange(min(after + STEPS_PER_BLOCK, lengths[0]), after, -1)[:, None]
+        begun = lengths > after
+        yield np.where(unread <= lengths[begun], batch.tokens[ends[begun] - unread], _IDLE)
+
+
+def _encode(cell: _Cell, weights: Tensors, batch: Batch, suffix: str = "") -> tuple[np.ndarray, Backward]:
+    """Each sequence's last h and, if the batch has targets, the way from their gradient to that of the weights."""
+    dtype, longest_first = batch.vectors.dtype, np.argsort(-batch.lengths, kind="stable")
+    by_word = batch.vectors @ weights["weight_ih" + suffix].T + weights["bias_ih" + suffix]
+    by_word = np.vstack([by_word, np.repeat(cell.idle_gates, cell.units)], dtype=dtype)
+    recurrent = np.column_stack([weights["bias_hh" + suffix], weights["weight_hh" + suffix]])
+    state, taken = np.zeros((cell.state_size, 0)), []
+    for tokens in _blocks(batch, longest_first):
+        states = np.zeros((len(tokens) + 1, 1 + cell.state_size, tokens.shape[1]), dtype)
+        states[:, 0] = 1
+        states[0, 1:, : state.shape[1]] = state
+        block_backward = cell.advance(recurrent, by_word[tokens].transpose(0, 2, 1).copy(), states)
+        state = states[-1, 1:]
+        if batch.targets is not None:
+            taken.append((tokens, states[:-1, 1 : 1 + cell.units], block_backward))
+
+    def backward(d_final: np.ndarray) -> Tensors:
+        d_state, gradient = np.zeros_like(state), defaultdict(int)
+        d_state[: cell.units] = d_final[longest_first].T
+        # A gradient that has faded this far below the rounding error adds nothing, but is very slow to multiply.
+        faded = np.abs(d_final).max() * np.finfo(dtype).eps ** 2
+        for tokens, previous, block_backward in reversed(taken):
+            d_state, d_gates, d_mixed = block_backward(d_state[:, : tokens.shape[1]])
+            for name, d_sums, inputs in (("ih", d_gates, batch.vectors[tokens].mT), ("hh", d_mixed, previous)):
+                gradient[f"weight_{name}{suffix}"] += np.tensordot(d_sums, inputs, [(0, 2), (0, 2)])
+                gradient[f"bias_{name}{suffix}"] += d_sums.sum(axis=0).sum(axis=1)
+            d_state[np.abs(d_state) < faded] = 0
+            if not d_state.any():
+                break
+        return dict(gradient)
+
+    return state[: cell.units].T[np.argsort(longest_first)], backward
+
+
+def bigru(weights: Tensors, batch: Batch) -> tuple[np.ndarray, Backward]:
+    """Both directions of a GRU at the last token, where the reverse one has seen that token alone."""
+    last_vectors = batch.vectors[batch.tokens[np.cumsum(batch.lengths) - 1]]
+    last_tokens = Batch(last_vectors, np.arange(len(last_vectors)), np.ones_like(batch.lengths), batch.targets)
+    ahead, ahead_backward = _encode(_GRU, weights, batch)
+    reverse, reverse_backward = _encode(_GRU, weights, last_tokens, "_reverse")
+    return np.hstack([ahead, reverse]), lambda d: ahead_backward(d[:, :GRU_UNITS]) | reverse_backward(d[:, GRU_UNITS:])
+
+
+def lstm(weights: Tensors, batch: Batch) -> tuple[np.ndarray, Backward]:
+    """An LSTM at the last token."""
+    return _encode(_LSTM, weights, batch)
 
 
 def run_output_layer(weights: Tensors, states: np.ndarray, targets: np.ndarray | None) -> tuple[np.ndarray, Tensors]:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from chartcoder.models.batches import as_lists, bounded_chunks
 from chartcoder.models.embedding import RARE_VECTORS, WordVectors
 from chartcoder.models.networks import Batch, Tensors, network
-from chartcoder.models.networks.convolutional import attend, convolve
+from chartcoder.models.networks.convolutional import attend
 from chartcoder.models.weights import UNKNOWN_VECTOR, Model
 
 # Attention weights this close to the largest, relative to it, count as equal to it.
@@ -65,11 +65,11 @@ def score_with_attention(sequences: DataFrame, model: Model, vectors: WordVector
     def peaks(_: str, weights: Tensors, batch: Batch) -> dict[str, np.ndarray]:
         shape = len(batch.lengths), len(weights["output_weight"])
         logits, positions, heights = np.empty(shape), np.empty(shape, np.int32), np.empty(shape)
-        for row, filtered in enumerate(convolve(weights, batch)):
-            for labels, attention, _, block_logits in attend(weights, filtered):
-                logits[row, labels] = block_logits
-                earliest = (attention >= attention.max(axis=1, keepdims=True) * (1 - ATTENTION_TIE)).argmax(axis=1)
-                positions[row, labels], heights[row, labels] = earliest, attention[np.arange(len(attention)), earliest]
+        for row, (_, blocks) in enumerate(attend(weights, batch)):
+            for labels, strengths, totals, _, block_logits in blocks:
+                earliest = (strengths >= strengths.max(axis=1, keepdims=True) * (1 - ATTENTION_TIE)).argmax(axis=1)
+                logits[row, labels], positions[row, labels] = block_logits, earliest
+                heights[row, labels] = strengths[np.arange(len(strengths)), earliest] / totals
         return {"logits": logits, "peak_positions": positions, "peak_weights": heights}
 
     adds = "logits array<double>, peak_positions array<int>, peak_weights array<double>"

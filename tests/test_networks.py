@@ -2,20 +2,24 @@ import numpy as np
 import pytest
 
 from chartcoder.models.batches import total_loss
-from chartcoder.models.networks import CNN, MODEL_NAMES, Batch, network
+from chartcoder.models.networks import CNN, GRU, LSTM, MODEL_NAMES, Batch, network
 from chartcoder.models.networks.convolutional import LABELS_PER_BLOCK
+from chartcoder.models.networks.recurrent import STEPS_PER_BLOCK
 from chartcoder.models.weights import random_model
 from tests import brute_force
 
-LENGTHS = np.array([3, 7, 1, 7, 2])
+LENGTHS = {
+    "short": np.array([3, 7, 1, 7, 2]),
+    "across_blocks": np.array([STEPS_PER_BLOCK + 1, 1, 9 * STEPS_PER_BLOCK + 5, STEPS_PER_BLOCK]),
+}
 DIMENSIONS, N_LABELS = 6, LABELS_PER_BLOCK + 3
 
 
-@pytest.fixture
-def batch():
-    generator = np.random.default_rng(0)
-    targets = generator.integers(0, 2, (len(LENGTHS), N_LABELS)).astype(float)
-    return Batch(generator.normal(size=(9, DIMENSIONS)), generator.integers(0, 9, LENGTHS.sum()), LENGTHS, targets)
+@pytest.fixture(params=LENGTHS)
+def batch(request):
+    generator, lengths = np.random.default_rng(0), LENGTHS[request.param]
+    targets = generator.integers(0, 2, (len(lengths), N_LABELS)).astype(float)
+    return Batch(generator.normal(size=(9, DIMENSIONS)), generator.integers(0, 9, lengths.sum()), lengths, targets)
 
 
 def weights_of(name):
@@ -43,6 +47,26 @@ def test_gradients_match_finite_differences(name, batch):
             assert np.sum(gradient.get(tensor, 0) * direction) == pytest.approx(slope, abs=1e-6), tensor
 
 
+@pytest.mark.parametrize("name", [GRU, LSTM])
+def test_a_long_memory_carries_the_gradient_back_to_the_first_token(name):
+    weights = weights_of(name)
+    units = weights["weight_hh"].shape[1]
+    weights["bias_ih"][units : 2 * units] = 7
+    weights["weight_hh"] *= 0.001
+    weights["bias_ih"][2 * units : 3 * units] = weights["bias_hh"][2 * units : 3 * units] = 0
+    # Only the first of the thousand tokens has a vector other than zero, so only it reaches weight_ih.
+    tokens = np.array([1] + [0] * 999)
+    batch = Batch(np.outer([0, 1], np.ones(DIMENSIONS)), tokens, np.array([1000]), np.ones((1, N_LABELS)))
+
+    def loss_with(change):
+        changed = weights | {"weight_ih": weights["weight_ih"] + change}
+        return total_loss(network(name).run(changed, batch)[0], batch.targets)
+
+    slope = (loss_with(1e-4) - loss_with(-1e-4)) / 2e-4
+    assert abs(slope) > 1e-4
+    assert network(name).run(weights, batch)[1]["weight_ih"].sum() == pytest.approx(slope, rel=1e-5)
+
+
 @pytest.mark.parametrize("name", MODEL_NAMES)
 def test_single_precision_stays_single(name, batch):
     single = Batch(batch.vectors.astype(np.float32), batch.tokens, batch.lengths, batch.targets.astype(np.float32))
