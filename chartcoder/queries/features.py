@@ -62,10 +62,9 @@ def embedding_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and write a skip-gram vector for each vocabulary word of the labelled summaries."""
-    texts = materialize(Inputs(spark, data_dir).examples.select("hadm_id", "tokens"))
+    texts = materialize(Inputs(spark, data_dir).examples.select(F.col("hadm_id").alias("example_id"), "tokens"))
     vocabulary = dictionaries.build_vocabulary(texts)
-    encoded = materialize(vocabulary.encode(texts, ["hadm_id"], "tokens", "token_ids").select("token_ids"))
-    vectors = learn_word_vectors(encoded, vocabulary)
+    vectors = learn_word_vectors(vocabulary.encode(texts, EXAMPLE_KEY, "tokens", "token_ids"), vocabulary)
     return Store.scratch(spark, "word-vectors").write(WORD_VECTORS, vectors.table.select("word", "n", "vector"))
 
 

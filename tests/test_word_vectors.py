@@ -3,9 +3,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from chartcoder.models.word2vec import learn_word_vectors, sentences
+from chartcoder.operators.dictionaries import build_vocabulary
 from chartcoder.queries import cohort_sql, features
 from chartcoder.session import BROADCAST_LIMIT
-from tests.compare import run_duckdb
+from tests.compare import assert_rows, run_duckdb
 
 
 def learned(spark, data_dir):
@@ -43,3 +45,24 @@ def test_a_tiny_corpus_gets_usable_vectors(spark, awkward_dir, request, cluster)
 
 def test_a_corpus_without_words_gets_none(spark, empty_dir):
     assert not learned(spark, empty_dir)[2]
+
+
+def test_a_long_text_is_cut_into_sentences_without_losing_a_word(spark):
+    rows = [(1, [1, -1, 2, 3, 4, 5, -1, 6, 7]), (2, [-1]), (3, []), (4, [7, 8, 9])]
+    cut = sentences(spark.createDataFrame(rows, "example_id long, token_ids array<int>"), length=3)
+    assert_rows(cut, [(1, 1, [1, 2, 3]), (1, 4, [4, 5, 6]), (1, 7, [7]), (4, 1, [7, 8, 9])])
+
+
+def test_averaged_shards_tell_topics_apart_whatever_the_partitioning(spark):
+    # Made-up texts, each of which draws its words from one of ten topics.
+    generator = np.random.default_rng(2)
+    rows = [(index, [f"{index % 10}_{word}" for word in generator.integers(0, 20, 100)]) for index in range(2500)]
+    texts = spark.createDataFrame(rows, "example_id long, tokens array<string>")
+    vocabulary = build_vocabulary(texts)
+    encoded = vocabulary.encode(texts, ["example_id"], "tokens", "token_ids")
+    words = learn_word_vectors(encoded, vocabulary, dimensions=25).table.collect()
+    unit = np.array([row.vector / np.linalg.norm(row.vector) for row in words])
+    topics = np.array([row.word[0] for row in words])
+    cosines, same_topic = unit @ unit.T, topics[:, None] == topics
+    assert len(words) == 200 and cosines[same_topic].min() > cosines[~same_topic].max()
+    assert_rows(learn_word_vectors(encoded.repartition(3), vocabulary, dimensions=25).table, words)
