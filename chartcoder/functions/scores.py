@@ -1,6 +1,7 @@
 """Expressions on logits. A list of logits holds the score of label ``j`` at position ``j``."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -68,29 +69,34 @@ def scored_labels(logits: Column, labels: Column) -> Column:
     return F.filter(F.array_distinct(labels), lambda label: label.between(0, F.size(logits) - 1))
 
 
+def true_logits(logits: Column, true_labels: Column) -> Column:
+    """The logit of each true label that has one."""
+    return F.transform(scored_labels(logits, true_labels), lambda label: logits[label])
+
+
 def example_auc(logits: Column, true_labels: Column) -> Column:
     """The share of one example's (true, false) label pairs that are in the right order, ties counting half.
 
     Null if its labels are all true or all false. Works inside the row, so no cell is ever shuffled.
     """
+    true = true_logits(logits, true_labels)
 
-    def from_sorted(example: Column) -> Column:
+    def lead(rising: Column, falling: Column) -> Column:
         # Lower cells minus higher cells, summed over the true ones; pairs of two true cells cancel out.
-        lead = F.aggregate(
-            example["true"],
+        return F.aggregate(
+            true,
             F.lit(0).cast("long"),
-            lambda total, z: total + F.array_position(example["rising"], z) - F.array_position(example["falling"], z),
+            lambda total, logit: total + F.array_position(rising, logit) - F.array_position(falling, logit),
         )
-        n_true = F.size(example["true"]).cast("long")
-        return 0.5 + F.try_divide(lead, 2 * n_true * (F.size(logits) - n_true))
 
-    example = F.struct(
-        F.transform(scored_labels(logits, true_labels), lambda label: logits[label]).alias("true"),
-        F.sort_array(logits).alias("rising"),
-        F.sort_array(logits, asc=False).alias("falling"),
-    )
-    # The one-element list makes Spark sort once per row instead of once per true label.
-    return F.transform(F.array(example), from_sorted)[0]
+    margin = _once(F.sort_array(logits), lambda rising: _once(F.reverse(rising), lambda falling: lead(rising, falling)))
+    n_true = F.size(true).cast("long")
+    return 0.5 + F.try_divide(margin, 2 * n_true * (F.size(logits) - n_true))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once per row and not wherever a lambda refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def score_band(logit: Column, resolution: int = COARSE_BANDS) -> Column:

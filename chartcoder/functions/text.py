@@ -4,8 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A word is a longest run of ASCII letters, digits and underscores; a token is a word that is not all digits.
+# A run of digits is tried only from its first one, so that a long number is not scanned again and again.
 WORD_PATTERN = r"\w+"
-TOKEN_PATTERN = r"(?<!\w)\d*+\w+"
+TOKEN_PATTERN = r"[a-z_]\w*|\d(?<!\d\d)\d*+\w+"
 
 PREVIEW_CHARACTERS = 100
 

@@ -1,11 +1,13 @@
 """Moving between Arrow batches and NumPy inside a task, and adding up what the tasks computed."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chartcoder.models.networks import Tensors
 
@@ -13,6 +15,8 @@ from chartcoder.models.networks import Tensors
 TOKENS_PER_CHUNK = 2**15
 ROWS_PER_CHUNK = 2**9
 
+_VALUES_PER_BLOCK = 2**12
+
 
 def list_lengths(lists: pa.Array) -> np.ndarray:
     return lists.value_lengths().to_numpy()
@@ -56,27 +60,30 @@ def sum_over_partitions(
 ) -> Tensors:
     """Run ``task`` on every partition and add up the named tensors that it yields; ``shapes`` lists them all.
 
-    Each partition sends one vector, and a shuffle by position adds the vectors. A single copy of the sum is
+    Each partition sends one vector, and a shuffle adds the vectors block by block. A single copy of the sum is
     collected, however many partitions there are.
     """
     bounds = np.cumsum([0, *(np.prod(shape, dtype=int) for shape in shapes.values())])
+    n_blocks = math.ceil(bounds[-1] / _VALUES_PER_BLOCK)
 
-    def unpack(vector: np.ndarray) -> Tensors:
-        return {name: part.reshape(shapes[name]) for name, part in zip(shapes, np.split(vector, bounds[1:-1]))}
+    def unpack(blocks: np.ndarray) -> Tensors:
+        return {name: part.reshape(shapes[name]) for name, part in zip(shapes, np.split(blocks.ravel(), bounds[1:]))}
 
     def partition_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = np.zeros(bounds[-1])
-        totals = unpack(vector)
+        blocks = np.zeros((n_blocks, _VALUES_PER_BLOCK))
+        totals = unpack(blocks)
         for tensors in task(batches):
             for name, values in tensors.items():
                 totals[name] += values
-        positions = np.flatnonzero(vector)
-        yield pa.record_batch({"position": positions, "value": vector[positions]})
-
-    partial = rows.mapInArrow(partition_sum, "position bigint, value double")
-    sums = partial.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
-    result = np.zeros(bounds[-1])
-    result[sums["position"].to_numpy()] = sums["value"].to_numpy()
+        used = np.flatnonzero(blocks.any(axis=1))
+        yield pa.record_batch({"block": used, "values": as_lists(blocks[used])})
+
+    partial = rows.mapInArrow(partition_sum, "block bigint, values array<double>")
+    total = vector_to_array(Summarizer.sum(array_to_vector("values")))
+    sums = partial.groupBy("block").agg(total.alias("values")).toArrow()
+    result = np.zeros((n_blocks, _VALUES_PER_BLOCK))
+    for block, values in zip(sums["block"].to_pylist(), sums["values"]):
+        result[block] = values.values.to_numpy()
     return unpack(result)
 
 

@@ -7,10 +7,12 @@ band, then the whole group. No task sorts more than one band's logits or one gro
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartcoder.functions.scores import COARSE_BANDS, FINE_BANDS, example_auc, score_band
+from chartcoder.functions.scores import COARSE_BANDS, FINE_BANDS, example_auc, score_band, true_logits
 from chartcoder.operators.metrics import cells, truth_counts
 from chartcoder.session import materialize
 
@@ -39,7 +41,7 @@ def cell_auc(cell_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     ties = cell_rows.groupBy(*keys, "logit").agg(*truth_counts())
     resolution = COARSE_BANDS if dict(ties.dtypes)["logit"] == "float" else FINE_BANDS
     ties = ties.withColumns({"wins": _n_pairs() / 2, "band": score_band(F.col("logit"), resolution)})
-    return _as_auc(_merge_runs(_merge_runs(ties, [*keys, "band"], "logit"), keys, "band"), keys)
+    return _as_auc(_merge_runs(_merge_runs(ties, ["band", *keys], "logit"), keys, "band"), keys)
 
 
 def micro_auc(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -47,6 +49,24 @@ def micro_auc(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     return cell_auc(cells(scores, keys), keys)
 
 
+def rank_auc(logits: np.ndarray, true: np.ndarray) -> float | None:
+    """The AUC of cells that one task holds, given all their logits and those of the true ones."""
+    n_pairs = len(true) * (len(logits) - len(true))
+    rising = np.sort(logits)
+    lower, not_higher = (np.searchsorted(rising, true, side).sum() for side in ("left", "right"))
+    return (lower + not_higher - len(true) ** 2) / (2 * n_pairs) if n_pairs else None
+
+
+def small_group_auc(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``auc`` of ``micro_auc``, far faster, for groups that are known to fit into a task."""
+
+    @F.arrow_udf("double")
+    def auc(logits: pa.Array, true: pa.Array) -> float:
+        return rank_auc(logits.flatten().to_numpy(), true.flatten().to_numpy())
+
+    return scores.groupBy(*keys).agg(auc("logits", true_logits(F.col("logits"), F.col("true_labels"))).alias("auc"))
+
+
 def label_auc(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The AUC of each label across examples, beside the mean ``macro_auc`` of the labels that have one."""
     labels = cell_auc(cells(scores, keys), [*keys, "label_index"])

@@ -27,6 +27,7 @@ from chartcoder.settings import THRESHOLD, TOP_K
 
 OUTCOMES = ("tp", "fp", "fn", "tn")
 SWEEP_PERCENTAGES = tuple(range(5, 100, 5))
+LABELS_PER_TILE = 256
 
 
 def with_finite_logits(scores: DataFrame) -> DataFrame:
@@ -208,11 +209,11 @@ def precision_recall_at_k(scores: DataFrame, keys: Sequence[str], max_k: int = T
     )
 
 
-def confusion_matrix(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+def confusion_matrix(scores: DataFrame, keys: Sequence[str], labels_per_tile: int = LABELS_PER_TILE) -> DataFrame:
     """Count examples by principal (first true) and best predicted label; ``share`` is of the predicted label.
 
-    The matrix is dense over the classes that occur. Its zeros are filled in after counting, so they depend on
-    the size of the label dictionary and not on the number of examples.
+    The matrix is dense over the classes that occur. Its zeros are filled in after counting, so they follow the
+    label dictionary and not the examples, and in square tiles, so that no task lays out a whole matrix.
     """
     pair = ["true_label", "predicted_label"]
     counts = (
@@ -225,11 +226,14 @@ def confusion_matrix(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys, *pair)
         .agg(F.count("*").alias("n"))
     )
-    classes = counts.select(*keys, F.explode(F.array(*pair)).alias("label")).groupBy(*keys).agg(
-        F.collect_set("label").alias("classes")
+    observed = counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(*keys, "predicted_label")))
+    sides = (
+        counts.select(*keys, F.explode(F.array(*pair)).alias("label"))
+        .groupBy(*keys, F.floor(F.col("label") / labels_per_tile))
+        .agg(F.collect_set("label").alias("labels"))
     )
-    zeros = classes.withColumn("true_label", F.explode("classes")).select(
-        *keys, "true_label", F.explode("classes").alias("predicted_label"), F.lit(0).alias("n")
-    )
-    matrix = counts.unionByName(zeros).groupBy(*keys, *pair).agg(F.sum("n").alias("n"))
-    return matrix.withColumn("share", ratio(F.col("n"), F.sum("n").over(Window.partitionBy(*keys, "predicted_label"))))
+    rows, columns = (sides.select(*keys, F.col("labels").alias(name)) for name in pair)
+    grid = rows.join(columns, list(keys)).repartition(*keys, *(F.array_min(name) for name in pair))
+    for name in pair:
+        grid = grid.withColumn(name, F.explode(name))
+    return grid.join(observed, [*keys, *pair], "left").fillna(0, ["n", "share"])

@@ -53,7 +53,8 @@ def running_totals(
     band_totals = entries.groupBy(*keys, "_band").agg(*(F.sum(name).alias(name) for name in amounts))
     earlier_bands = Window.partitionBy(*keys).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
     carried = band_totals.withColumns({name: F.sum(name).over(earlier_bands) for name in amounts})
-    so_far = Window.partitionBy(*keys, "_band").orderBy("_is_entry", *order).rowsBetween(Window.unboundedPreceding, 0)
+    # Spark's sort is fastest when its first column tells most rows apart.
+    so_far = Window.partitionBy("_band", *keys).orderBy("_is_entry", *order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         entries.unionByName(carried.withColumn("_is_entry", F.lit(False)), allowMissingColumns=True)
         .withColumns({name: F.sum(name).over(so_far) for name in amounts})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartcoder.functions.draws import draw_split
 from chartcoder.functions.text import drop_numeric, words
-from chartcoder.operators import cohort, profiles
+from chartcoder.operators import cohort, diagnostics, profiles
 from chartcoder.operators.ordering import number_rows
 from chartcoder.queries.inputs import Inputs
 from chartcoder.session import spread
@@ -87,6 +87,11 @@ def split_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_examples(spark, data_dir).drop("tokens", "codes").withColumn("split", draw_split(F.col("hadm_id")))
 
 
+def patient_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each split's examples come from patients who are also in the training split."""
+    return diagnostics.patient_overlap(split_examples(spark, data_dir))
+
+
 def cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """What survives each preparation step, to see where notes, admissions and codes are lost."""
     inputs = Inputs(spark, data_dir)

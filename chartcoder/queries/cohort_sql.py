@@ -69,3 +69,10 @@ SELECT category, count(DISTINCT row_id) AS n_notes, count(word) AS n_tokens,
        count(DISTINCT word) FILTER (token_index IS NULL) AS n_unknown_words,
        n_unknown / nullif(n_tokens, 0) AS unknown_share
 FROM occurrences LEFT JOIN saved_vocab USING (word) GROUP BY category"""
+
+PATIENT_OVERLAP = f"""
+WITH {EXAMPLES}
+SELECT split, count(*) AS n_examples, count(DISTINCT subject_id) AS n_patients,
+       count(*) FILTER (shared) AS n_shared_examples, count(DISTINCT subject_id) FILTER (shared) AS n_shared_patients
+FROM (SELECT *, subject_id IN (SELECT subject_id FROM examples WHERE split = 'train') AS shared FROM examples)
+GROUP BY split"""

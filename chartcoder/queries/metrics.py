@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartcoder.operators import auc, evaluation, metrics
+from chartcoder.operators import auc, diagnostics, evaluation, metrics
 from chartcoder.operators.reports import with_codes
 from chartcoder.queries.inputs import Inputs
 from chartcoder.sources.tables import SCORE_KEY
@@ -92,6 +92,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.threshold_sweep(Inputs(spark, data_dir).scores, GROUP)
 
 
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether labels that get a probability of about p are true about that often, in steps of ten percent."""
+    return diagnostics.calibration(Inputs(spark, data_dir).scores, GROUP)
+
+
 def precision_recall_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the best one to five labels."""
     return metrics.precision_recall_at_k(Inputs(spark, data_dir).scores, GROUP)

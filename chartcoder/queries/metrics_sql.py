@@ -153,3 +153,9 @@ WITH {_CELLS}
 SELECT *, {_F1} AS micro_f1
 FROM (SELECT model, split, count(DISTINCT example_id) AS n_examples, {_OUTCOMES}, avg(loss) AS loss
       FROM cells GROUP BY ALL)"""
+
+CALIBRATION = f"""
+WITH {_CELLS}
+SELECT model, split, CAST(least(floor(probability * 10), 9) * 10 AS INT) AS from_pct, count(*) AS n_cells,
+       avg(probability) AS mean_probability, avg(CAST(y AS INT)) AS true_share
+FROM cells GROUP BY ALL"""

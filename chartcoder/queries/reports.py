@@ -48,7 +48,8 @@ def running_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training's best epoch, and where early stopping ends it."""
-    return history.early_stopping(learning_curves(spark, data_dir))
+    span = history.epoch_span(Inputs(spark, data_dir).table("batch_log"))
+    return history.early_stopping(learning_curves(spark, data_dir), max_epochs=span)
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chartcoder.functions.scores import probability
 from chartcoder.models.networks import CNN, GRU, LSTM, MODEL_NAMES
 from chartcoder.models.scoring import score
+from chartcoder.operators import diagnostics
 from chartcoder.operators.metrics import logit_cells
 from chartcoder.operators.sequences import EXAMPLE_KEY
 from chartcoder.plans.train import evaluate_models
@@ -41,6 +42,14 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_models(Store.scratch(spark, "evaluation"), sequences, inputs.models(MODEL_NAMES), inputs.vectors)
 
 
+def metrics_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved model's test metrics by length of text, to see what short notes and the length limit cost."""
+    inputs = Inputs(spark, data_dir)
+    sequences = inputs.vectors.attach(inputs.test_sequences, EXAMPLE_KEY).withColumnRenamed("label_ids", "true_labels")
+    scores = score(sequences, inputs.models(MODEL_NAMES), inputs.vectors, ["seq_length", "true_labels"])
+    return diagnostics.metrics_by_length(scores, ["model"])
+
+
 def code_new_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write five suggested codes for every discharge summary."""
     inputs = Inputs(spark, data_dir)

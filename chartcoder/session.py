@@ -2,9 +2,11 @@
 
 import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from itertools import accumulate
 from typing import Any
 from urllib.parse import unquote
@@ -23,6 +25,7 @@ _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _LARGEST_SPLIT_BYTES = 128 * 2**20
 
 _MAX_CONCURRENT_JOBS = 16
+_CHANGING_SETTINGS = threading.Lock()
 
 
 def session_builder(app_name: str = "chartcoder") -> SparkSession.Builder:
@@ -38,6 +41,20 @@ def session_builder(app_name: str = "chartcoder") -> SparkSession.Builder:
     )
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str | int]) -> Iterator[None]:
+    """Apply the settings that the session has no value for, until the block ends. Threads take turns."""
+    with _CHANGING_SETTINGS:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes of a dictionary or an embedding that are sent to every executor; the rest is joined."""
     return int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from chartcoder.operators.ordering import running_totals
-from chartcoder.session import materialize, spread
+from chartcoder.session import default_settings, materialize, spread
 from chartcoder.sources import files
 from chartcoder.sources.tables import column_names
 
@@ -26,6 +26,8 @@ _READ_OPTIONS = _QUOTING | {"header": "true", "multiLine": "true", "recursiveFil
 # While null is spelled like this, a quoted empty field stays an empty string and an unquoted one is still null.
 _UNUSED_NULL_SPELLING = "\0null\0"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def read_csv(
     spark: SparkSession,
@@ -87,7 +89,10 @@ def _read_header(spark: SparkSession, path: str, needed: Sequence[str]) -> list[
 
 def _read_whole_files(spark: SparkSession, path: str, header: list[str], null_spelling: str) -> DataFrame:
     # Without enforceSchema, each task checks its own files' headers and fails with the name of a file that differs.
-    return spark.read.csv(path, _string_schema(header), enforceSchema=False, nullValue=null_spelling, **_READ_OPTIONS)
+    options = _READ_OPTIONS | {"enforceSchema": False, "nullValue": null_spelling}
+    # Left alone, Spark starts a task for every folder that it lists.
+    with default_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+        return spark.read.csv(path, _string_schema(header), **options)
 
 
 def _read_split_files(

@@ -15,6 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def total_size(spark: SparkSession, path: str) -> int:
     """The bytes of a file, or of all files under a folder."""
     system, location = _locate(spark, path)

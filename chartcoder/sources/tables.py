@@ -36,6 +36,10 @@ def column_names(table: str) -> tuple[str, ...]:
     return tuple(field.split()[0] for field in SCHEMAS[table].split(","))
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as one file or as a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -1,8 +1,6 @@
 """Running a streaming job over folders of arriving Parquet files, and replaying stored tables through one."""
 
-import threading
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, Self
@@ -12,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chartcoder.session import concurrently
+from chartcoder.session import concurrently, default_settings
+from chartcoder.sources import files
 from chartcoder.sources.keyed_table import KeyedTable
 from chartcoder.sources.store import Store
-from chartcoder.sources.tables import SCHEMAS, read_table
+from chartcoder.sources.tables import SCHEMAS, read_table, table_path
 
 # However large the backlog, a batch takes at most this much input per core.
 BATCH_BYTES_PER_CORE = 128 * 2**20
@@ -29,13 +28,15 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_STARTING = threading.Lock()
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
 def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Follow a folder into which Parquet files with the rows of one of the input tables are delivered."""
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", _batch_bytes(spark)).parquet(folder)
 
 
 def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -59,19 +60,6 @@ def merge_batch(table: KeyedTable, changes: DataFrame, number: int) -> DataFrame
     return table.merge(changes, number)
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has no value for, until the block ends."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A stream of changed rows, the step that applies one batch of them to stored tables, and the result so far.
@@ -98,8 +86,8 @@ class StreamJob:
             writer = writer.trigger(**trigger)
         spark = self.store.spark
         # State partitions are fixed at the first start and never merged, so their default follows the cluster.
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with _STARTING, _defaults(spark, _STATE_SETTINGS | partitions):
+        partitions = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+        with default_settings(spark, _STATE_SETTINGS | partitions):
             return writer.option("checkpointLocation", self.store.path("progress")).start()
 
     def catch_up(self) -> None:
@@ -107,6 +95,10 @@ class StreamJob:
         self.start(availableNow=True).awaitTermination()
 
 
+def _fills_several_batches(spark: SparkSession, path: str) -> bool:
+    return files.is_folder(spark, path) and files.total_size(spark, path) > _batch_bytes(spark)
+
+
 def replay(
     store: Store,
     data_dir: str,
@@ -116,18 +108,21 @@ def replay(
 ) -> DataFrame:
     """Backfill a job from stored tables, and return its result.
 
-    The rows arrive scattered over several deliveries. For each one the job is made anew, as
-    ``make_job(store, *feeds)``, resumes from its saved progress, and stops when it has caught up.
+    A table whose files fill several batches is followed where it lies. The rows of a smaller one are scattered
+    over several deliveries. For each delivery the job is made anew, as ``make_job(store, *feeds)``, resumes from
+    its saved progress, and stops when it has caught up.
     """
     spark = store.spark
-    folders = {table: store.path(f"feeds/{table}") for table in tables}
+    folders = {table: table_path(data_dir, table) for table in tables}
+    scattered = [table for table, path in folders.items() if not _fills_several_batches(spark, path)]
+    folders |= {table: store.path(f"feeds/{table}") for table in scattered}
     due = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(deliveries))
 
     def deliver(table: str, number: int) -> None:
         read_table(spark, data_dir, table).where(due == number).write.mode("append").parquet(folders[table])
 
     for number in range(deliveries):
-        concurrently(spark, *(partial(deliver, table, number) for table in tables))
+        concurrently(spark, *(partial(deliver, table, number) for table in scattered))
         job = make_job(store, *(read_feed(spark, folder, table) for table, folder in folders.items()))
         job.catch_up()
     return job.result()

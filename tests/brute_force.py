@@ -90,6 +90,18 @@ def metrics(z, y):
     return loss(z, y), np.mean(p == y), micro_f1, macro_f1, auc(z.ravel(), y.ravel()), example_auc(z, y)
 
 
+def early_stopping(scored_epochs, patience):
+    """The best epoch, its score, the last epoch and whether patience ran out."""
+    best_epoch, best, waited = None, None, 0
+    for epoch, score in scored_epochs:
+        waited += 1
+        if score is not None and score - (best or 0) > 1e-9:
+            best_epoch, best, waited = epoch, score, 0
+        if waited == patience:
+            break
+    return best_epoch, best, epoch, waited == patience
+
+
 def adam(weights, gradient_of, steps):
     """The weights before and after each step."""
     path, mean, square = [weights], {}, {}

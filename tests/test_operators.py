@@ -3,16 +3,18 @@
 import math
 import random
 from collections import Counter
-from itertools import accumulate, batched
+from functools import reduce
+from itertools import accumulate, batched, chain
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartcoder.functions.draws import draw_split
 from chartcoder.functions.scores import FINE_BANDS, score_band, top_labels
 from chartcoder.functions.text import drop_numeric, tokenize, words
-from chartcoder.operators import auc, evaluation, metrics
+from chartcoder.operators import auc, evaluation, history, metrics
 from chartcoder.operators.joins import salted_join
 from chartcoder.operators.ordering import number_rows, running_totals
 from chartcoder.queries import cohort, metrics_sql, reports, reports_sql
@@ -153,6 +155,42 @@ def test_approximate_auc_is_within_its_tolerance(spark, request, folder):
     assert_rows(approx_micro_auc(spark, data_dir), exact, auc.AUC_TOLERANCE)
 
 
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("cells_per_task", [100, 1000], ids=["one_batch_too_large", "all_batches_fit"])
+def test_batch_averages_equal_brute_force(spark, cells_per_task):
+    generator = np.random.default_rng(5)
+    y = generator.random((60, 12)) < 0.3
+    z, batches = np.rint(generator.normal(size=y.shape) + y - 1), [slice(0, 40), slice(40, 55), slice(55, 60)]
+    tables = [score_table(spark, z[rows], y[rows]).withColumn("batch_id", F.lit(rows.start)) for rows in batches]
+    means = np.average([brute_force.metrics(z[rows], y[rows]) for rows in batches], axis=0, weights=[40, 15, 5])
+    averaged = evaluation.evaluate_by_batch(reduce(DataFrame.union, tables), ["model"], cells_per_task=cells_per_task)
+    assert_rows(averaged, [("m", 3, 60, *means)])
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_confusion_matrix_is_whole_across_tiles(spark):
+    pairs = np.random.default_rng(6).choice([0, 1, 4, 5, 9, 17], (25, 2)).tolist()
+    counts, classes = Counter(map(tuple, pairs)), set(chain(*pairs))
+    predicted = Counter(label for _, label in pairs)
+    y, z = np.eye(20)[np.transpose(pairs)]
+    expected = [("m", t, p, counts[t, p], counts[t, p] / (predicted[p] or 1)) for t in classes for p in classes]
+    assert_rows(metrics.confusion_matrix(score_table(spark, z, y), ["model"], labels_per_tile=4), expected)
+
+
+@pytest.mark.parametrize("patience", [1, 2, 5])
+@pytest.mark.parametrize("stretch", [1, 4, 100])
+def test_early_stopping_equals_a_loop_however_the_epochs_are_cut(spark, patience, stretch):
+    generator, rows, expected = random.Random(patience), [], []
+    for run in range(200):
+        epochs = sorted(generator.sample(range(-5, 40), generator.randrange(1, 30)))
+        changes = generator.choices([0.01, 7e-10, 0.0, -0.004], [12, 3, 1, 1], k=len(epochs))
+        scores = [score if generator.random() > 0.03 else None for score in accumulate(changes)]
+        rows += [(run, "m", *scored) for scored in zip(epochs, scores)]
+        expected.append((run, "m", *brute_force.early_stopping(zip(epochs, scores), patience)))
+    curves = spark.createDataFrame(rows, "run_id long, model string, epoch int, valid_auc double")
+    assert_rows(history.early_stopping(curves, patience, history.epoch_span(curves), stretch), expected, 0)
+
+
 def notes_by_category(data_dir):
     categories = {}
     for note in brute_force.read(data_dir, "note_events"):

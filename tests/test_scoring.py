@@ -1,5 +1,7 @@
 """Applying saved models, against literal implementations of the same formulas."""
 
+from itertools import pairwise
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +56,17 @@ def test_metrics_on_the_test_split(spark, data_dir):
     assert_rows(scoring.evaluate_saved_models(spark, data_dir), expected)
 
 
+def test_metrics_by_length_of_text(spark, data_dir):
+    saved, expected = brute_force.Saved(data_dir), []
+    lengths = np.array([len(tokens) for _, split, tokens, _ in saved.examples if split == "test"])
+    for model in MODEL_NAMES:
+        z, y = saved.score_split("test", model, saved.weights[model])
+        for shortest, too_long in pairwise([0, 100, 250, 500, 1000, np.inf]):
+            if (chosen := (lengths >= shortest) & (lengths < too_long)).any():
+                expected.append((model, shortest, int(chosen.sum()), *brute_force.metrics(z[chosen], y[chosen])))
+    assert_rows(scoring.metrics_by_length(spark, data_dir), expected)
+
+
 def test_evaluation_saves_the_best_labels(spark, store, awkward_dir):
     inputs, saved = Inputs(spark, awkward_dir), brute_force.Saved(awkward_dir)
     sequences = inputs.vectors.attach(inputs.test_sequences, ["example_id"])

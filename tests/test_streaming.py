@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from chartcoder.queries import streams_sql
 from chartcoder.queries.inputs import Inputs
 from chartcoder.streaming import corpus, monitoring
-from chartcoder.streaming.job import read_feed
-from tests.compare import assert_rows
-from tests.tables import arrow_table, assignments, log_line, note
+from chartcoder.streaming.job import read_feed, replay
+from tests.compare import assert_matches_sql, assert_rows
+from tests.tables import arrow_table, assignments, awkward_tables, log_line, note
 
 
 class Feeds:
@@ -94,3 +95,15 @@ def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark
         query.stop()
     assert_rows(job.result(), [(100, 1, 1, None, None, False)])
     assert spark.conf.getAll == settings
+
+
+def test_a_large_table_is_backfilled_in_batches_without_being_copied(store, tmp_path, awkward_dir, monkeypatch):
+    notes, folder = arrow_table("note_events", awkward_tables()["note_events"]), tmp_path / "note_events.parquet"
+    folder.mkdir()
+    for start in range(0, len(notes), 6):
+        pq.write_table(notes.slice(start, 6), folder / f"{start}.parquet")
+    monkeypatch.setattr("chartcoder.streaming.job.BATCH_BYTES_PER_CORE", 1)
+    result = replay(store, str(tmp_path), ["note_events"], corpus.first_notes_job)
+    assert_matches_sql(result, streams_sql.FIRST_NOTE_HEADERS, awkward_dir)
+    assert len(list(Path(store.path("first_notes")).glob("*-changes"))) == 3
+    assert not Path(store.path("feeds")).exists()
