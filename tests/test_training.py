@@ -11,7 +11,7 @@ from chartcoder.models import tuning
 from chartcoder.models.embedding import WordVectors
 from chartcoder.models.networks import CNN, GRU, LSTM, MODEL_NAMES, Batch, network
 from chartcoder.models.optimiser import Adam, TrainingError
-from chartcoder.models.training import SHARD_SIZE, Dataset, Progress, shard_layout, train_epoch
+from chartcoder.models.training import SHARD_SIZE, Dataset, Progress, shard_layout, train_epoch, validate
 from chartcoder.models.weights import Model, random_model
 from chartcoder.plans import train
 from chartcoder.plans.train import Training, compare_models
@@ -67,6 +67,17 @@ def test_models_learn_and_their_saved_weights_reproduce_the_report(spark, store,
     assert load_model_table(store, MODEL_NAMES, PREDICTIONS).count() == 3 * report[CNN].n_test
 
 
+def test_shards_side_by_side_learn_about_as_much_as_one_alone(sample):
+    def loss_after_training(n_shards):
+        data = replace(sample, n_shards=n_shards)
+        state = Adam.starting_from(random_model(GRU, data.unknown_vector, data.n_labels).tensors)
+        for epoch in range(10):
+            state, _ = train_epoch(GRU, state, data, epoch, 4)
+        return validate(Model(GRU, state.weights), data).loss
+
+    assert loss_after_training(3) == pytest.approx(loss_after_training(1), rel=0.1)
+
+
 def test_models_learn_from_the_words_when_all_labels_are_equally_common(spark, store):
     generator = np.random.default_rng(4)
     words = [(token_id, generator.normal(size=8).tolist()) for token_id in range(1, 9)]
