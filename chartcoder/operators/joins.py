@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 50_000
+ROWS_PER_SALT = 10_000
 
-# Any key outside the thousand largest holds less than 0.1% of the rows, and is joined without a salt.
-_MAX_SALTED_KEYS = 1000
+# Keys are cut until no piece exceeds 1/8 of a task's even share. This bounds the salted keys and the salts of each.
+_PIECES_PER_TASK = 8
 
 
 def salted_join(
@@ -17,11 +17,14 @@ def salted_join(
     Adaptive execution does not split a skewed partition when the other side comes straight from an aggregate,
     so the hot keys are counted first, and only their lookup rows are copied.
     """
+    spark = rows.sparkSession
+    n_pieces = _PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
     sizes = rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > rows_per_salt)
-    hottest = sizes.orderBy(F.desc("count")).limit(_MAX_SALTED_KEYS).toArrow()
+    hottest = sizes.orderBy(F.desc("count")).limit(n_pieces).toArrow()
     if not hottest.num_rows:
         return rows.join(lookup, key, how)
-    hot = rows.sparkSession.createDataFrame(hottest).select(key, F.ceil(F.col("count") / rows_per_salt).alias("_salts"))
+    needed = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(n_pieces))
+    hot = spark.createDataFrame(hottest).select(key, needed.alias("_salts"))
     n_salts = F.coalesce("_salts", F.lit(1))
     # Unlike a random salt, this one is the same when a task is retried; the partition tells copies apart.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_salts)

@@ -156,14 +156,14 @@ def test_approximate_auc_is_within_its_tolerance(spark, request, folder):
 
 
 @pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("cells_per_task", [100, 1000], ids=["one_batch_too_large", "all_batches_fit"])
-def test_batch_averages_equal_brute_force(spark, cells_per_task):
+@pytest.mark.parametrize("limit", [100, 1000], ids=["one_batch_too_large", "all_batches_fit"])
+def test_batch_averages_equal_brute_force(spark, limit):
     generator = np.random.default_rng(5)
     y = generator.random((60, 12)) < 0.3
     z, batches = np.rint(generator.normal(size=y.shape) + y - 1), [slice(0, 40), slice(40, 55), slice(55, 60)]
     tables = [score_table(spark, z[rows], y[rows]).withColumn("batch_id", F.lit(rows.start)) for rows in batches]
     means = np.average([brute_force.metrics(z[rows], y[rows]) for rows in batches], axis=0, weights=[40, 15, 5])
-    averaged = evaluation.evaluate_by_batch(reduce(DataFrame.union, tables), ["model"], cells_per_task=cells_per_task)
+    averaged = evaluation.evaluate_by_batch(reduce(DataFrame.union, tables), ["model"], small_batch_cells=limit)
     assert_rows(averaged, [("m", 3, 60, *means)])
 
 

@@ -56,6 +56,17 @@ def test_metrics_on_the_test_split(spark, data_dir):
     assert_rows(scoring.evaluate_saved_models(spark, data_dir), expected)
 
 
+def test_frequency_baseline_scores_every_example_by_the_training_shares(spark, data_dir):
+    saved, expected = brute_force.Saved(data_dir), []
+    _, trained = saved.split("train")
+    shares = (trained.sum(axis=0) + 1) / (len(trained) + 2)
+    for split in ("valid", "test"):
+        if len(y := saved.split(split)[1]):
+            z = np.tile(np.log(shares / (1 - shares)), (len(y), 1))
+            expected.append((split, len(y), *brute_force.metrics(z, y)))
+    assert_rows(scoring.frequency_baseline(spark, data_dir), expected)
+
+
 def test_metrics_by_length_of_text(spark, data_dir):
     saved, expected = brute_force.Saved(data_dir), []
     lengths = np.array([len(tokens) for _, split, tokens, _ in saved.examples if split == "test"])
