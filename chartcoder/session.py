@@ -7,8 +7,9 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from itertools import accumulate
-from typing import Any
+from typing import Any, Self
 from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
@@ -26,6 +27,7 @@ _LARGEST_SPLIT_BYTES = 128 * 2**20
 
 _MAX_CONCURRENT_JOBS = 16
 _CHANGING_SETTINGS = threading.Lock()
+_SCOPED_FOLDERS: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
 
 def session_builder(app_name: str = "chartcoder") -> SparkSession.Builder:
@@ -69,7 +71,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can read and write")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="chartcoder-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    if (scoped := _SCOPED_FOLDERS.get()) is not None:
+        scoped.append(folder)
+    return folder
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -80,6 +85,32 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+class ScratchScope:
+    """A ``with`` block at whose end the scratch folders that were made inside it, and no others, are removed.
+
+    Rows that are needed afterwards have to be saved inside the block, or passed through ``keep``.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: list[str] = []
+
+    def __enter__(self) -> Self:
+        self._outside = copy_context()
+        self._token = _SCOPED_FOLDERS.set(self._folders)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        _SCOPED_FOLDERS.reset(self._token)
+        for folder in self._folders:
+            system, location = files.locate(self._spark, folder)
+            system.delete(location, True)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` into a scratch table that belongs to the surrounding scope, if there is one."""
+        return self._outside.run(materialize, rows)
+
+
 def spread(rows: DataFrame, heavy: bool = False) -> DataFrame:
     """Give every core a share of an input that Spark would read with fewer tasks; larger inputs are not shuffled.
 
@@ -96,14 +127,14 @@ def spread(rows: DataFrame, heavy: bool = False) -> DataFrame:
 
 
 class JobThreads(ThreadPoolExecutor):
-    """Threads that submit Spark jobs under their caller's job group, tags and scheduler pool."""
+    """Threads that submit Spark jobs under their caller's job group, tags, scheduler pool and scratch scope."""
 
     def __init__(self, spark: SparkSession, n_threads: int):
         super().__init__(n_threads)
         self._spark = spark
 
     def submit(self, action: Callable[..., Any], /, *arguments: Any) -> Future:
-        return super().submit(inheritable_thread_target(self._spark)(action), *arguments)
+        return super().submit(copy_context().run, inheritable_thread_target(self._spark)(action), *arguments)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
