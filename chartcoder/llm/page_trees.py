@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 TEXT = "#text"
@@ -16,9 +16,7 @@ _INLINE = frozenset(
     "source span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_INVISIBLE = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
+_INVISIBLE = frozenset("audio button canvas iframe noscript object select svg template video".split())
 # Pages may leave these out, so they never become nodes.
 _IMPLIED = frozenset("html head body tbody".split())
 
@@ -43,6 +41,16 @@ _FURNITURE_WORDS = frozenset(
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
+# Markup that is never closed runs to the end of the page, as in browsers, so reading takes linear time.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
+    | <(?P<raw>script|style|textarea|title)(?=[\s/>]).*?(?:</(?P=raw)[^>]*>?|\Z)
+    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>?""",
+    re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 # As in browsers, elements nested deeper than a limit are dissolved into their ancestor. Their text stays.
 _MAX_DEPTH = 64
 
@@ -109,19 +117,19 @@ def _is_furniture(element: _Open) -> bool:
     return not ("main" in tags or {"h1", "p"} <= tags)
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self._open = [_Open("body", Node("body"))]
         self._pieces: list[str] = []
         self._linked = self._n_blocks = 0
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].hidden:
-            self._pieces.append(data)
-            self._linked += len(data.strip()) * self._open[-1].in_link
+    def add_text(self, source: str) -> None:
+        if source and not self._open[-1].hidden:
+            text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", source))
+            self._pieces.append(text)
+            self._linked += len(text.strip()) * self._open[-1].in_link
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attribute_source: str) -> None:
         if tag in _IMPLIED:
             return
         is_block = tag not in _INLINE and tag not in _INVISIBLE
@@ -133,7 +141,8 @@ class _TreeBuilder(HTMLParser):
             self._end_implied(tag)
         if len(self._open) >= _MAX_DEPTH + (tag in _INVISIBLE):
             return
-        attributes, parent = {name: value or "" for name, value in attrs}, self._open[-1]
+        attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(attribute_source)}
+        parent = self._open[-1]
         naming = " ".join(attributes.get(name, "") for name in ("id", "class", "role"))
         names = tuple(sorted({word.lower() for word in _NAME_WORD.findall(naming)}))
         hidden = tag in _INVISIBLE or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
@@ -141,7 +150,7 @@ class _TreeBuilder(HTMLParser):
         in_link, in_article = parent.in_link or "href" in attributes, parent.in_article or tag == "article"
         self._open.append(_Open(tag, node, parent.hidden or hidden, in_link, in_article))
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if tag not in _INLINE and tag not in _INVISIBLE:
             self._end_block()
         for depth in range(len(self._open) - 1, 0, -1):
@@ -150,7 +159,6 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def finish(self) -> Node:
-        self.close()
         self._end_block()
         self._end_from(1)
         return self._open[0].node
@@ -187,6 +195,14 @@ def parse_page(html: str | None) -> Node:
 
     Character references are decoded and white space is squeezed. Block elements and line breaks end a block.
     """
-    builder = _TreeBuilder()
-    builder.feed(html or "")
+    builder, html, read = _TreeBuilder(), html or "", 0
+    for markup in _MARKUP.finditer(html):
+        builder.add_text(html[read : markup.start()])
+        read = markup.end()
+        if tag := (markup["tag"] or "").lower():
+            if not markup["end"]:
+                builder.start(tag, markup["attributes"])
+            if markup["end"] or (tag in _INVISIBLE and markup["attributes"].endswith("/")):
+                builder.end(tag)
+    builder.add_text(html[read:])
     return builder.finish()

@@ -104,26 +104,27 @@ def induce_wrapper(trees: Sequence[Node]) -> Slot:
     return wrapper
 
 
-def _article_body(wrapper: Slot) -> Slot | None:
-    """The largest node inside an element that the pages themselves call their article."""
-    articles = (slot for slot in wrapper.walk() if slot.tag == "article")
-    return max((slot for article in articles for slot in article.walk() if slot.fills), key=Slot.weight, default=None)
-
-
-def _strip_template(wrapper: Slot) -> None:
-    """Empty the constant nodes, and take the constant lines out of the others."""
-    body = _article_body(wrapper)
-    for slot in wrapper.walk():
-        n_pages = Counter(text for blocks in slot.fills.values() for text in {block.text for block in blocks})
-        constant = {text for text, n in n_pages.items() if n >= max(2, _CONSTANT_SHARE * len(slot.fills))}
-        lengths = {text: len(text) * n for text, n in n_pages.items()}
-        if 2 * sum(lengths[text] for text in constant) <= sum(lengths.values()):
-            constant = {text for text in constant if n_pages[text] >= _SURE_PAGES}
-        elif slot is body:
-            # A constant article means that the pages are versions of one page.
-            continue
-        if constant:
-            slot.fills = {page: [b for b in blocks if b.text not in constant] for page, blocks in slot.fills.items()}
+def _constant_texts(slot: Slot) -> tuple[set[str], bool]:
+    """The lines of a node that belong to the template, and whether they make up most of the node."""
+    n_pages = Counter(text for blocks in slot.fills.values() for text in {block.text for block in blocks})
+    constant = {text for text, n in n_pages.items() if n >= max(2, _CONSTANT_SHARE * len(slot.fills))}
+    lengths = {text: len(text) * n for text, n in n_pages.items()}
+    if 2 * sum(lengths[text] for text in constant) > sum(lengths.values()):
+        return constant, True
+    return {text for text in constant if n_pages[text] >= _SURE_PAGES}, False
+
+
+def _strip_template(slot: Slot) -> None:
+    """Take the constant lines out of all nodes, except in an article that is itself constant.
+
+    Such an article means that the pages are versions of one page.
+    """
+    if slot.tag == "article" and _constant_texts(max((leaf for leaf in slot.walk() if leaf.fills), key=Slot.weight))[1]:
+        return
+    if constant := _constant_texts(slot)[0]:
+        slot.fills = {page: [b for b in blocks if b.text not in constant] for page, blocks in slot.fills.items()}
+    for child in slot.children:
+        _strip_template(child)
 
 
 def _main_region(slot: Slot) -> list[Slot]:
