@@ -58,9 +58,13 @@ class Hits(NamedTuple):
     def take(self, selection: np.ndarray) -> Self:
         return Hits(*(values[selection] for values in self))
 
+    def nearest(self) -> np.ndarray:
+        """For each hit, the place of its point's first hit."""
+        return np.arange(len(self.point)) - ranks_in_runs(self.point)
+
     def ratios(self) -> np.ndarray:
         """Each distance as a multiple of the distance to the point's nearest centroid."""
-        return self.distance / self.distance[np.arange(len(self.point)) - ranks_in_runs(self.point)]
+        return self.distance / self.distance[self.nearest()]
 
 
 def _diverse(centroids: np.ndarray, candidates: np.ndarray, distances: np.ndarray) -> np.ndarray:
@@ -112,11 +116,19 @@ class CentroidGraph:
         products = np.concatenate([np.einsum("ij,ij->i", points[p], self.centroids[c]) for p, c in pieces])
         return Hits(point, centroid, np.maximum(2 - 2 * products, 0) + self.floor)
 
-    def search(self, points: np.ndarray, ratio: float) -> Hits:
+    def search(self, points: np.ndarray, ratio: float, sizes: np.ndarray | None = None, enough: int = 0) -> Hits:
         """Walk the graph for many unit points at once, to the centroids within ``ratio`` of each one's nearest.
 
-        The walk goes on from every centroid that is within the ratio or among the point's best few.
+        Given the ``sizes`` of the centroids' lists, farther ones are added until a point has ``enough`` vectors. The
+        walk goes on from every centroid that is selected or among the point's best few.
         """
+
+        def selected(found: Hits) -> np.ndarray:
+            if sizes is None:
+                return found.ratios() <= ratio
+            before = np.cumsum(sizes[found.centroid]) - sizes[found.centroid]
+            return (found.ratios() <= ratio) | (before - before[found.nearest()] < enough)
+
         n_centroids = len(self.centroids)
         entries = np.unique(np.linspace(0, n_centroids - 1, _BEAM).astype(np.int64))
         cells = (np.arange(len(points))[:, None] * n_centroids + entries).ravel()
@@ -128,12 +140,12 @@ class CentroidGraph:
             hits = Hits(*map(np.concatenate, zip(hits, self._measure(points, cells))))
             order = np.lexsort((hits.distance, hits.point))
             hits = hits.take(order)
-            good = (ranks_in_runs(hits.point) < _BEAM) | (hits.ratios() <= ratio)
+            good = (ranks_in_runs(hits.point) < _BEAM) | selected(hits)
             frontier, hits = hits.take(good & (order >= n_old)), hits.take(good)
             cells = (frontier.point[:, None] * n_centroids + self.edges[frontier.centroid]).ravel()
             cells = np.sort(cells[~seen[cells]])
             cells = cells[run_starts(cells)]
-        return hits.take(hits.ratios() <= ratio)
+        return hits.take(selected(hits))
 
     def assign(self, points: np.ndarray, ratio: float, max_replicas: int) -> Hits:
         """The lists of each point: its nearest centroid's and, near a boundary, those of others in other directions."""

@@ -179,6 +179,13 @@ def _calibrate(postings: DataFrame, queries: DataFrame, head: _Head, k: int, set
     return math.inf, 1.0
 
 
+def _list_sizes(postings: DataFrame, n_lists: int) -> np.ndarray:
+    """The vectors of each list, not counting replicas."""
+    counts, sizes = postings.groupBy(F.col("lists")[0]).count().toArrow(), np.zeros(n_lists, np.int64)
+    sizes[counts[0].to_numpy()] = counts[1].to_numpy()
+    return sizes
+
+
 def _search_lists(postings: DataFrame, probes: DataFrame, k: int, cell_vectors: int) -> DataFrame:
     """Let each piece of a list meet each piece of the queries that read the list."""
 
@@ -240,7 +247,8 @@ def nearest_neighbours(
 
         postings = stored(usable.where(fits).select("id", "vector", _lists(head, post).alias("lists")))
         ratio, recall = _calibrate(postings, asked, head.value, k, settings)
-        probe = _lists(head, lambda index, rows: index.graph.search(_lift_queries(rows), ratio))
+        sizes = _list_sizes(postings, len(head.value.graph.centroids))
+        probe = _lists(head, lambda index, rows: index.graph.search(_lift_queries(rows), ratio, sizes, k + 1))
         best = _search_lists(postings, stored(asked.withColumn("lists", probe)), k, settings.cell_vectors)
         ranked = best.select("query_id", F.posexplode(F.arrays_zip("ids", "scores")))
         columns = ranked.select("query_id", F.col("pos") + 1, "col.ids", "col.scores", F.lit(recall))
