@@ -108,13 +108,12 @@ class _Open(NamedTuple):
 
 
 def _is_furniture(element: _Open) -> bool:
-    if element.tag in _FURNITURE_TAGS:
-        return True
-    if element.tag != "form" and _FURNITURE_WORDS.isdisjoint(element.node.names):
+    is_tagged = element.tag in _FURNITURE_TAGS
+    if not is_tagged and element.tag != "form" and _FURNITURE_WORDS.isdisjoint(element.node.names):
         return False
-    # A wrapper of the whole layout may carry a name such as "with-sidebar".
+    # A menu that is never closed takes in the article, and so does a layout with a name such as "with-sidebar".
     tags = {node.tag for node in element.node.walk()}
-    return not ("main" in tags or {"h1", "p"} <= tags)
+    return not ("main" in tags or ({"article", "h1", "p"} if is_tagged else {"h1", "p"}) <= tags)
 
 
 class _TreeBuilder:

@@ -69,6 +69,8 @@ def test_versions_of_one_article_keep_it():
         ("<p>shown<span hidden>no</span><!-- no --><style>p{}</style><p style='display: none'>no", "shown"),
         ("no markup 1 < 2", "no markup 1 < 2"),
         ("<nav>only a menu</nav>", ""),
+        ("<nav><a href=/>menu</a><article><h1>a</h1><p>b</p></article><a href='cut off", "a\nb"),
+        pytest.param("<svg/><p>&#" + "9" * 5000 + ";" + "<!--" * 100_000, "\ufffd", id="hostile"),
         pytest.param("<div>" * 5000 + "deep<script>no</script>", "deep", id="deep"),
         pytest.param("<h2>a</h2><p>b</p>" * 5000, "\n".join("ab" * 5000), id="wide"),
     ],
@@ -83,10 +85,10 @@ def test_tree_matching_keeps_order_and_ancestry():
     assert [node.tag for _, node in pairs] == ["body", "div", "p", "#text"]
 
 
-PIECES = "<p>|</p>|<div>|</div>|<article>|<main>|<h1>|<li>|<td>|<a href=x>|<b>|<![x|<!--|<|&#|&#xD800;|a|bb| ".split("|")
+SOUP = "<p>|</p>|<div>|</div>|<article>|<main>|<h1>|<li>|<td>|<a href=x>|<b>|<![x|<!--|<|&#|&#xD800;|a|bb| ".split("|")
 
 
-@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=1, max_size=5))
+@given(st.lists(st.lists(st.sampled_from(SOUP), max_size=25).map("".join), min_size=1, max_size=5))
 @settings(deadline=None, database=None, max_examples=400)
 def test_tag_soup_gives_clean_lines(pages):
     for text in extract_cohort(pages):
@@ -97,7 +99,8 @@ def test_hosts_are_cut_into_cohorts_and_odd_rows_get_a_row_each(spark, nothing_f
     pages, articles = site(UNMARKED_LAYOUT, 150)
     rows = [(i, f"https://Big.example:80/{i}", page, text) for i, (page, text) in enumerate(zip(pages, articles))]
     rows += [rows[0], (200, None, "<p>alone", "alone"), (None, "not a url", None, ""), (201, "", "", "")]
-    table = spark.createDataFrame(rows, "page_id long, url string, html string, text string").withColumn("host", F.lit(1))
+    table = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    table = table.withColumn("host", F.lit(1))
     assert_rows(extract_main_text(table, cohort_pages=40), [(page_id, url, text) for page_id, url, _, text in rows])
     assert extract_main_text(table.limit(0)).isEmpty()
 
