@@ -11,17 +11,21 @@ PERMISSIVE, COPYLEFT, RESTRICTED, PROPRIETARY = "permissive", "copyleft", "restr
 # From the most to the least permissive.
 CATEGORIES = (PERMISSIVE, COPYLEFT, RESTRICTED, PROPRIETARY)
 
-# A sentence is legal language if it holds one of these, in lower case. Every known sentence does.
+# Only sentences that hold one of these, in lower case, are looked at. Every known sentence does.
 LEGAL_WORDS = (
     "advertising", "cc by", "cc-by", "cc0", "commons", "copyright", "domain", "gpl", "liable", "licen", "misrepresent",
     "permission", "redistribut", "reserved", "warrant", "©",
 )
 
+# A sentence that is not a known one still counts as legal language if it matches this.
+LEGAL_LANGUAGE = r"licens|copyright|©|warrant(?:y|ies)|redistribution|creative commons|public domain|gpl\b|\bcc by\b"
+
+_GRANTED = "licensed|released|distributed|published|available|provided|shared"
 _GRANT = (
-    r"\b(?:(?:licensed|released|distributed|published|available|provided|shared|modify it)(?: \S+){0,4} under"
+    rf"\b(?:(?:{_GRANTED}|modify it)(?: \S+){{0,4}} under"
     r"|governed by|covered by|subject to|spdx license identifier|^license)\b.{0,120}?"
 )
-_DENIAL = r"\b(?:not|never|no longer) (?:\S+ )?(?:licensed|released|distributed|published|available|covered) (?:under|by)\b"
+_DENIAL = rf"\b(?:not|never|no longer) (?:\S+ )?(?:{_GRANTED}|covered) (?:under|by)\b"
 _VERSION = r"(?:.{0,80}?\b(?:version |v ?)| ?v?)"
 _GPL = r"(?<!lesser )(?<!library )(?<!affero )\b(?:general public license|gpl)"
 _LGPL = r"\b(?:(?:lesser|library) general public license|lgpl)"

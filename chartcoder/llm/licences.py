@@ -11,7 +11,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartcoder.llm.licence_rules import CATEGORIES, DENIAL, LEGAL_WORDS, RULES, SENTENCES, Rule, Sentence
+from chartcoder.llm.licence_rules import (
+    CATEGORIES,
+    DENIAL,
+    LEGAL_LANGUAGE,
+    LEGAL_WORDS,
+    RULES,
+    SENTENCES,
+    Rule,
+    Sentence,
+)
 from chartcoder.llm.tables import column
 from chartcoder.session import spread
 
@@ -43,14 +52,16 @@ def _identify(normalised: Column, sentences: Sequence[Sentence]) -> Column:
         return F.concat(F.lit(known.identifier), F.regexp_replace(version, r"^.", "-$0"))
 
     found = F.concat_ws(" ", *(F.when(normalised.rlike(known.pattern), identifier(known)) for known in sentences))
-    return F.when(normalised.rlike(DENIAL.pattern), DENIAL.identifier).otherwise(F.regexp_replace(found, "^$", UNKNOWN))
+    or_unknown = F.regexp_replace(found, "^$", F.when(normalised.rlike(LEGAL_LANGUAGE), UNKNOWN).otherwise(""))
+    return F.when(normalised.rlike(DENIAL.pattern), DENIAL.identifier).otherwise(or_unknown)
 
 
 def licence_sentences(text: Column, sentences: Sequence[Sentence] = SENTENCES) -> Column:
     """The identifiers of a text's legal sentences in order, with ``unknown`` for each that is not a known one."""
     legal = F.filter(F.split(F.lower(text), _SENTENCE_END), _is_legal)
-    identified = F.transform(F.transform(legal, _normalise), lambda sentence: F.split(_identify(sentence, sentences), " "))
-    return F.when(_is_legal(F.lower(text)), F.flatten(identified)).otherwise(F.array().cast("array<string>"))
+    identified = F.transform(F.transform(legal, _normalise), lambda sentence: _identify(sentence, sentences))
+    identifiers = F.array_remove(F.split(F.array_join(identified, " "), " "), "")
+    return F.when(_is_legal(F.lower(text)), identifiers).otherwise(F.array().cast("array<string>"))
 
 
 def _apply_rule(sequence: Column, rule: Rule) -> Column:
@@ -60,7 +71,8 @@ def _apply_rule(sequence: Column, rule: Rule) -> Column:
     for term in rule.sentences.split():
         step = term.rstrip("?").replace("*", r"(-\d\.\d|)")
         pattern += f"(?: {step}(?= ))" + "?" * term.endswith("?")
-    return F.regexp_replace(sequence, pattern, f" [{rule.licence.replace('*', '$1')}|{CATEGORIES.index(rule.category)}]")
+    licence, strictness = rule.licence.replace("*", "$1"), CATEGORIES.index(rule.category)
+    return F.regexp_replace(sequence, pattern, f" [{licence}|{strictness}]")
 
 
 def match_rules(identifiers: Column, rules: Sequence[Rule] = RULES) -> Column:
@@ -89,7 +101,7 @@ def scan_licences(
     """The id of each document with its ``licences``, their strictest ``category`` and its legal ``sentences``.
 
     The category is ``unknown`` if a text has legal language that satisfies no rule, and ``none`` if it has none or
-    is null or empty; both lists are then empty or explain why. Merely naming a licence, or denying it, does not
+    is null or empty; it has no licences in either case. Merely naming a licence, or denying it, does not
     grant it. Each row gives one row, repeated or not. Other columns are ignored.
     """
     identifiers = licence_sentences(column(text_column).cast("string"), sentences)

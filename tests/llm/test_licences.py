@@ -47,6 +47,7 @@ CASES = [
     ("A story. All rights reserved.", ["LicenseRef-all-rights-reserved"], "proprietary"),
     ("This file is not licensed under the MIT License.", [], "unknown"),
     ("We talked about the Apache License, version 2.0.", [], "unknown"),
+    ("With permission we reserved a table near the commons.", [], "none"),
     *((text, [], "none") for text in ODD_TEXTS),
 ]
 
