@@ -87,7 +87,7 @@ def _roots(edges: DataFrame, edges_per_task: int, depth: int = 0) -> DataFrame:
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """The columns ``node`` and ``component``, the smallest node that it reaches, for edges of two long columns.
 
-    No task holds more than about ``edges_per_task`` edges, and nothing passes through the driver.
+    No task holds more than about ``edges_per_task`` edges, and nothing is collected.
     """
     roots = _roots(edges.toDF("node", "other"), edges_per_task)
     smallest = stored(roots.groupBy("root").agg(F.min("node").alias("component")))

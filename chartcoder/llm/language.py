@@ -74,7 +74,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count the n-grams of every document that has a text and a label; repeated rows count again.
 
-    Only the totals, ``2**bits`` per language, reach the driver, and they must fit the broadcast limit. Each
+    Only the totals, ``2**bits`` per language, are collected, and they must fit the broadcast limit. Each
     language gives the share ``smoothing`` of its probability to all buckets evenly, so that an n-gram that no
     language has seen favours none of them, however unequal their amounts of text. Without labelled documents the
     model knows no language.

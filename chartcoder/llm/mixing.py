@@ -153,8 +153,8 @@ def plan_mix(
         sources = _with_targets(stored(totals.where(F.col("n_blocks") > 0)), budget, max_copies)
         name_bytes = F.coalesce(F.octet_length("name"), F.lit(0))
         rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-        units = sized.join(lookup(sources, name_bytes), F.col("source").eqNullSafe(F.col("name"))).drop("name", "weight")
-        drawn = _draw(units.withColumn("chance", rate - F.floor(rate)), block_documents, seed)
+        units = sized.join(lookup(sources, name_bytes), F.col("source").eqNullSafe(F.col("name")))
+        drawn = _draw(units.drop("name", "weight").withColumn("chance", rate - F.floor(rate)), block_documents, seed)
         copies = (F.floor(rate) + F.col("chance")).cast("int")
         plan = keep(drawn.select("id", "size", "source_size", "target", copies.alias("copies")))
     return plan.withColumnRenamed("id", id_column)

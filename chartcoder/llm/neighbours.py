@@ -87,12 +87,15 @@ def _best(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> p
     order = np.lexsort((ids, -scores, queries))
     order = order[run_starts(queries[order]) | run_starts(ids[order])]
     order = order[ranks_in_runs(queries[order]) < k]
-    firsts = np.flatnonzero(run_starts(queries[order]))
+    queries, ids, scores = queries[order], ids[order], scores[order]
+    firsts = np.flatnonzero(run_starts(queries))
     lists = partial(pa.ListArray.from_arrays, np.append(firsts, len(order)))
-    return pa.record_batch({"query_id": queries[order][firsts], "ids": lists(ids[order]), "scores": lists(scores[order])})
+    return pa.record_batch({"query_id": queries[firsts], "ids": lists(ids), "scores": lists(scores)})
 
 
-def _scan(query_ids: np.ndarray, queries: np.ndarray, rows: pa.Table | pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
+def _scan(
+    query_ids: np.ndarray, queries: np.ndarray, rows: pa.Table | pa.RecordBatch, k: int
+) -> Iterator[pa.RecordBatch]:
     """Each query's best among ``rows``, other than the row with its own id."""
     ids, vectors = rows["id"].to_numpy(), _matrix(rows["vector"])
     step, longest = max(_SCORES_AT_ONCE // len(ids), 1), np.linalg.norm(vectors, axis=1).max()
@@ -148,7 +151,9 @@ def _fit_head(vectors: DataFrame, count: int, dimensions: int, largest_norm: flo
     return _Head(CentroidGraph.build(centroids), largest_norm)
 
 
-def _calibrate(postings: DataFrame, queries: DataFrame, head: _Head, k: int, settings: IndexSettings) -> tuple[float, float]:
+def _calibrate(
+    postings: DataFrame, queries: DataFrame, head: _Head, k: int, settings: IndexSettings
+) -> tuple[float, float]:
     """The smallest pruning ratio at which sampled queries reach the target recall, and the recall that they reach."""
     sample = queries.orderBy(F.xxhash64("id"), "id").limit(settings.calibration_queries).toArrow().sort_by("id")
     query_ids, vectors = sample["id"].to_numpy(), _matrix(sample["vector"])

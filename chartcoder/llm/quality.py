@@ -92,7 +92,8 @@ def _descend(shard: pa.Table, start: Broadcast, epoch: int, settings: Classifier
     model = start.value.with_values(start.value.flat())
     bags, labels = list(_bags(shard["text"].combine_chunks(), model.bits)), shard["label"].to_pylist()
     random = np.random.default_rng([settings.seed, epoch, shard["shard"][0].as_py()])
-    order = np.concatenate([random.permutation(len(bags)) for _ in range(max(settings.min_shard_steps // len(bags), 1))])
+    n_passes = max(settings.min_shard_steps // len(bags), 1)
+    order = np.concatenate([random.permutation(len(bags)) for _ in range(n_passes)])
     for step, example in enumerate(order):
         rate = settings.learning_rate * (1 - (epoch + step / len(order)) / settings.epochs)
         buckets, shares = bags[example]
@@ -113,7 +114,7 @@ def _training_sample(texts: DataFrame, labels: DataFrame, settings: ClassifierSe
     """The sampled examples, each in a shard. Only the ids of the other documents are shuffled."""
     usable = labels.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.min("label").alias("label"))
     known = stored(usable.join(texts.select("id").distinct(), "id"))
-    # The hash leaves a little more than the bound, so that the exact cut has few rows to choose from.
+    # The hash leaves about twice the bound, so that the exact cut has few rows to choose from.
     enough = hash_sample(known, F.col("id"), n_known := known.count(), 2 * settings.max_examples)
     chosen = stored(enough.orderBy(F.xxhash64("id"), "id").limit(settings.max_examples))
     n_shards = max(-(-min(n_known, settings.max_examples) // settings.shard_examples), 1)

@@ -97,5 +97,5 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _in_fold(5, 0)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)

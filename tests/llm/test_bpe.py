@@ -27,7 +27,8 @@ def tiktoken_encoder(name):
 @pytest.mark.parametrize("name", [RANK_FILE, "byte_bpe_multi_50k.tiktoken"])
 def test_ids_equal_tiktokens_and_decode_to_the_text(spark, name):
     generator = random.Random(1)
-    pieces = [*" \n\t\r\x0b\x1c\x1f\x85\xa0\u180e\u2003\ufeff\0▁\ufffdaZé漢🙂٣²7.!", "'s", "'LL", " the", "<|endoftext|>", "<unk>"]
+    pieces = [*" \n\t\r\x0b\x1c\x1f\x85\xa0\u180e\u2003\ufeff\0▁\ufffdaZé漢🙂٣²7.!"]
+    pieces += ["'s", "'LL", " the", "<|endoftext|>", "<unk>"]
     texts = [*ODD_TEXTS, *("".join(generator.choices(pieces, k=30)) for _ in range(500)), " " * 999 + "=" * 999]
     texts.append("".join(chr(point) for point in range(0, 0x11000, 7) if not 0xD800 <= point < 0xE000))
     tokenizer, encode = ByteTokenizer.from_rank_file(spark, rank_path(name)), tiktoken_encoder(name)

@@ -31,7 +31,8 @@ def test_shards_of_a_bounded_sample_learn_the_same_model_on_any_partitioning(spa
     model = fit_quality_model(docs, labels, settings=settings)
     held_out = score_quality(docs.where("doc_id >= 600"), model).collect()
     assert np.mean([(row.score > 0.5) == (row.doc_id % 2 == 0) for row in held_out]) > 0.97
-    np.testing.assert_array_equal(fit_quality_model(docs.repartition(3), labels, settings=settings).flat(), model.flat())
+    again = fit_quality_model(docs.repartition(3), labels, settings=settings)
+    np.testing.assert_array_equal(again.flat(), model.flat())
 
 
 def test_odd_texts_and_labels(spark):
