@@ -1,31 +1,28 @@
 """Notes and code assignments as CSV files."""
 
+import csv
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from chartcoder.operators.ordering import running_totals
-from chartcoder.session import default_settings, materialize, spread
+from chartcoder.session import default_settings, spread
 from chartcoder.sources import files
+from chartcoder.sources.csv_records import read_records
 from chartcoder.sources.tables import column_names
 
 NOTE_COLUMNS = column_names("note_events")
 CODE_COLUMNS = column_names("diagnoses_icd")
 COLUMNS_BY_KIND = {"notes": NOTE_COLUMNS, "diagnoses": CODE_COLUMNS, "procedures": CODE_COLUMNS}
 
-# Spark reads a file whose fields hold line breaks in one task. Beyond this size, sharing the file out pays.
-LARGEST_WHOLE_FILE = 2**30
+MAX_RECORD_BYTES = 2**25
 
 # A quoted field may hold commas, line breaks and doubled quotes; a backslash is an ordinary character.
 # Left at its default, the third option makes the parser drop a NUL character that stands near a quote.
 _QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _READ_OPTIONS = _QUOTING | {"header": "true", "multiLine": "true", "recursiveFileLookup": "true"}
 
-# While null is spelled like this, a quoted empty field stays an empty string and an unquoted one is still null.
-_UNUSED_NULL_SPELLING = "\0null\0"
-
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -34,23 +31,19 @@ def read_csv(
     path: str,
     columns: Sequence[str],
     keep_empty: bool = False,
-    largest_whole_file: int = LARGEST_WHOLE_FILE,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> DataFrame:
     """Read the named columns of a CSV file, or of all files under a folder, as unconverted strings.
 
-    All files must have the same header. Its names match whatever their case, unless ``spark.sql.caseSensitive``
-    is on, and other columns are ignored. Short records are filled with nulls and surplus fields are dropped.
-    Empty fields are null, unless they are quoted and ``keep_empty`` is set. In a file whose lines end with CR LF,
-    a quoted CR LF may be read as LF.
+    All files must have the same header, on one line. Its names match whatever their case, and other columns are
+    ignored. Lines end with LF or CR LF; inside quotes both are kept as they are. A quote opens a field only at the
+    field's start, so a stray one in a value is just a character. Short records are filled with nulls and surplus
+    fields are dropped. Empty fields are null, unless they are quoted and ``keep_empty`` is set.
 
-    An uncompressed ``.csv`` file larger than ``largest_whole_file`` is read by many tasks.
+    Large files are shared among many tasks, with the same result. The files are parsed once, during this call. It
+    fails if a quoted field is never closed or a record is longer than ``max_record_bytes``.
     """
-    header, null_spelling = _read_header(spark, path, columns), _UNUSED_NULL_SPELLING if keep_empty else ""
-    records = _read_whole_files(spark, path, header, null_spelling)
-    if files.total_size(spark, path) > largest_whole_file:
-        is_large = (F.col("_metadata.file_size") > largest_whole_file) & F.col("_metadata.file_name").ilike("%.csv")
-        records = records.where(~is_large).union(_read_split_files(spark, path, is_large, header, null_spelling))
-    return records.select(*columns)
+    return read_records(spark, path, _read_header(spark, path, columns), columns, keep_empty, max_record_bytes)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -67,7 +60,7 @@ def read_uploads(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     """The records of the landed files of one kind, with ``file_id`` and a ``record_no`` that rises in a file."""
     columns, path = COLUMNS_BY_KIND[kind], f"{folder}/kind={kind}"
     if files.exists(spark, path):
-        records = _read_whole_files(spark, path, _read_header(spark, path, columns), null_spelling="")
+        records = _read_whole_files(spark, path, _read_header(spark, path, columns))
         file_id = F.regexp_extract("_metadata.file_path", r"/file_id=(-?\d+)/[^/]+$", 1)
     else:
         records, file_id = spark.createDataFrame([], _string_schema(columns)), F.lit(None)
@@ -81,43 +74,19 @@ def _string_schema(names: Sequence[str]) -> StructType:
 
 
 def _read_header(spark: SparkSession, path: str, needed: Sequence[str]) -> list[str]:
-    header = [name.lower() for name in spark.read.csv(files.first_file(spark, path), **_READ_OPTIONS).columns]
+    lines = spark.read.text(files.first_file(spark, path), lineSep="\n")
+    [line] = lines.select(F.rtrim("value", F.lit("\r")).alias("line")).where(F.col("line") != "").first() or [""]
+    if "\r" in line:
+        raise ValueError(f"the lines of the CSV files in {path} must end with LF or CR LF")
+    header = next(csv.reader([line.lower()]))
     if missing := [name for name in needed if name not in header]:
         raise ValueError(f"the CSV header in {path} lacks the column(s) {', '.join(missing)}")
     return header
 
 
-def _read_whole_files(spark: SparkSession, path: str, header: list[str], null_spelling: str) -> DataFrame:
+def _read_whole_files(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
     # Without enforceSchema, each task checks its own files' headers and fails with the name of a file that differs.
-    options = _READ_OPTIONS | {"enforceSchema": False, "nullValue": null_spelling}
+    options = _READ_OPTIONS | {"enforceSchema": False}
     # Left alone, Spark starts a task for every folder that it lists.
     with default_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
         return spark.read.csv(path, _string_schema(header), **options)
-
-
-def _read_split_files(
-    spark: SparkSession, path: str, is_chosen: Column, header: list[str], null_spelling: str
-) -> DataFrame:
-    """Read files as lines, and put each record together: a line starts one if the quotes before it are even."""
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_chosen)
-    lines = materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.regexp_count("value", F.lit('"')).alias("quotes"),
-            "value",
-        )
-    )
-    quoted = running_totals(lines, ["file"], ["line_no"], F.col("block"), {"quotes_so_far": F.col("quotes")})
-    starts_record = ((F.col("quotes_so_far") - F.col("quotes")) % 2 == 0).cast("int")
-    numbered = running_totals(quoted, ["file"], ["line_no"], F.col("block"), {"record_no": starts_record})
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "value")))["value"]
-    records = numbered.groupBy("file", "record_no").agg(
-        F.rtrim(F.array_join(in_order, "\n"), F.lit("\r")).alias("record")
-    )
-    names = F.split(F.regexp_replace(F.lower("record"), '"', ""), ",")
-    wrong_header = F.raise_error(F.concat(F.lit("the CSV header differs from the other files' in "), "file"))
-    is_data = F.when(F.col("record_no") > 1, F.col("record") != "").when(names != F.lit(header), wrong_header)
-    fields = F.from_csv("record", _string_schema(header).toDDL(), _QUOTING | {"nullValue": null_spelling})
-    return records.where(is_data).select(F.inline(F.array(fields)))
