@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from chartcoder.settings import THRESHOLD
 
-COARSE_BANDS = 32
-FINE_BANDS = 1024
+BAND_RESOLUTION = 1024
 
 # Below the natural logarithm of every positive double.
 _SMALLEST_LOG = -746
@@ -99,8 +98,8 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def score_band(logit: Column, resolution: int = COARSE_BANDS) -> Column:
-    """A band number that never falls as the logit rises. Sorting band by band replaces sorting a whole split.
+def score_band(logit: Column, resolution: int = BAND_RESOLUTION) -> Column:
+    """A band number that never falls as the logit rises. Counts per band are a histogram of the scores.
 
     A band spans 1/``resolution`` of its logits' magnitude, so however the scores are distributed, it holds at
     most 2^24/``resolution`` different single-precision values.

@@ -4,24 +4,60 @@ A few codes are on most admissions, so this alone reaches a high AUC. A trained
 only as far as it does better.
 """
 
-import json
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartcoder.models.weights import MAX_MODEL_VALUES
+from chartcoder.functions.scores import cross_entropy, is_predicted
+from chartcoder.operators.auc import counted_auc
 from chartcoder.operators.dictionaries import Dictionary
+from chartcoder.operators.evaluation import metric_table
 from chartcoder.operators.sequences import label_support
+from chartcoder.session import materialize
+
+_HELD_OUT = ("valid", "test")
 
 
-def frequency_scores(sequences: DataFrame, labels: Dictionary) -> DataFrame:
-    """``(split, logits, true_labels)`` for the held-out examples. ``sequences`` is read several times."""
-    if labels.size > MAX_MODEL_VALUES:
-        raise ValueError(f"{labels.size} labels are too many for a model; check the codes for stray values")
-    n_examples = sequences.where(F.col("split") == "train").count()
+def _scored_labels(sequences: DataFrame, labels: Dictionary) -> DataFrame:
+    """For each held-out split and label, its ``logit``, that logit's mean ``rank``, and its true and false cells."""
+    sizes = sequences.agg(*(F.count_if(F.col("split") == name).alias(name) for name in ("train", *_HELD_OUT))).first()
     # One more example on either side keeps the odds of an unseen label finite.
-    log_odds = F.log((F.col("n_train") + 1) / (n_examples - F.col("n_train") + 1))
-    model = label_support(sequences, labels).select("label_id", log_odds.alias("logit")).toArrow().sort_by("label_id")
-    logits = F.from_json(F.lit(json.dumps(model["logit"].to_pylist())), "array<double>")
-    held_out = sequences.where(F.col("split") != "train")
-    return held_out.select("split", logits.alias("logits"), F.col("label_ids").alias("true_labels"))
+    log_odds = F.log((F.col("n_train") + 1) / (sizes["train"] - F.col("n_train") + 1))
+    cells = [
+        F.struct(F.lit(name).alias("split"), n_true.alias("n_true"), (sizes[name] - n_true).alias("n_false"))
+        for name, n_true in ((name, F.col(f"n_{name}")) for name in _HELD_OUT)
+    ]
+    scored = label_support(sequences, labels).select("label_id", log_odds.alias("logit"), F.inline(F.array(*cells)))
+    by_score = Window.partitionBy("split").orderBy("logit")
+    rank = (F.rank().over(by_score) + F.count("*").over(by_score)) / 2
+    return scored.where(F.col("n_true") + F.col("n_false") > 0).withColumn("rank", rank)
+
+
+def _mean_example_auc(sequences: DataFrame, scored: DataFrame, n_labels: int) -> DataFrame:
+    """An example's AUC is a sum over the ranks of its k true labels, so examples can be counted by label and k."""
+    k, n = F.col("k"), F.col("count")
+    true_cells = sequences.select("split", F.size("label_ids").alias("k"), F.explode("label_ids").alias("label_id"))
+    counts = true_cells.where(k < n_labels).groupBy("split", "label_id", "k").count()
+    total = F.sum(n * (F.col("rank") - (k + 1) / 2) / k / (n_labels - k))
+    by_split = scored.join(counts, ["split", "label_id"], "left").groupBy("split")
+    return by_split.agg((total / F.sum(n / k)).alias("auc"))
+
+
+def frequency_metrics(sequences: DataFrame, labels: Dictionary) -> DataFrame:
+    """The metrics of each held-out split. All examples get the same scores, so counts per label are enough.
+
+    ``sequences`` is read several times.
+    """
+    scored = materialize(_scored_labels(sequences, labels))
+    logit, n_true, n_false = F.col("logit"), F.col("n_true"), F.col("n_false")
+    predicted = is_predicted(logit).cast("int")
+    outcomes = scored.withColumns(
+        {
+            "tp": predicted * n_true,
+            "fp": predicted * n_false,
+            "fn": (1 - predicted) * n_true,
+            "tn": (1 - predicted) * n_false,
+            "total_loss": n_true * cross_entropy(logit, F.lit(True)) + n_false * cross_entropy(logit, F.lit(False)),
+        }
+    )
+    example_aucs = _mean_example_auc(sequences, scored, labels.size)
+    return metric_table(outcomes, counted_auc(scored, ["split"]), example_aucs, ["split"])

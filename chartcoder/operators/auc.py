@@ -8,12 +8,12 @@ band, then the whole group. No task sorts more than one band's logits or one gro
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartcoder.functions.scores import COARSE_BANDS, FINE_BANDS, example_auc, score_band, true_logits
+from chartcoder.functions.scores import example_auc, score_band
 from chartcoder.operators.metrics import cells, truth_counts
+from chartcoder.operators.rankings import score_bands
 from chartcoder.session import materialize
 
 AUC_TOLERANCE = 0.001
@@ -36,17 +36,18 @@ def _as_auc(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     return groups.select(*keys, "n_true", "n_false", F.try_divide("wins", _n_pairs()).alias("auc"))
 
 
-def cell_auc(cell_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The exact ``auc`` of each group of cells, with its ``n_true`` and ``n_false``; null if either is 0."""
-    ties = cell_rows.groupBy(*keys, "logit").agg(*truth_counts())
-    resolution = COARSE_BANDS if dict(ties.dtypes)["logit"] == "float" else FINE_BANDS
-    ties = ties.withColumns({"wins": _n_pairs() / 2, "band": score_band(F.col("logit"), resolution)})
-    return _as_auc(_merge_runs(_merge_runs(ties, ["band", *keys], "logit"), keys, "band"), keys)
+def counted_auc(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``auc`` of groups that are given as a few ``(logit, n_true, n_false)`` rows, such as one per label."""
+    ties = counts.groupBy(*keys, "logit").agg(*(F.sum(name).alias(name) for name in ("n_true", "n_false")))
+    return _as_auc(_merge_runs(ties.withColumn("wins", _n_pairs() / 2), keys, "logit"), keys)
 
 
-def micro_auc(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The AUC over all cells, across examples and labels."""
-    return cell_auc(cells(scores, keys), keys)
+def micro_auc(scores: DataFrame, keys: Sequence[str], many_groups: bool = False) -> DataFrame:
+    """The exact ``auc`` over all cells, with their ``n_true`` and ``n_false``; null if either is 0.
+
+    ``many_groups`` only tunes the plan: each group is then cut into fewer bands.
+    """
+    return _as_auc(_merge_runs(score_bands(scores, keys, narrow=not many_groups), keys, "band"), keys)
 
 
 def rank_auc(logits: np.ndarray, true: np.ndarray) -> float | None:
@@ -57,19 +58,10 @@ def rank_auc(logits: np.ndarray, true: np.ndarray) -> float | None:
     return (lower + not_higher - len(true) ** 2) / (2 * n_pairs) if n_pairs else None
 
 
-def small_group_auc(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``auc`` of ``micro_auc``, far faster, for groups that are known to fit into a task."""
-
-    @F.arrow_udf("double")
-    def auc(logits: pa.Array, true: pa.Array) -> float:
-        return rank_auc(logits.flatten().to_numpy(), true.flatten().to_numpy())
-
-    return scores.groupBy(*keys).agg(auc("logits", true_logits(F.col("logits"), F.col("true_labels"))).alias("auc"))
-
-
 def label_auc(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The AUC of each label across examples, beside the mean ``macro_auc`` of the labels that have one."""
-    labels = cell_auc(cells(scores, keys), [*keys, "label_index"])
+    label = [*keys, "label_index"]
+    labels = _as_auc(_merge_runs(score_bands(scores, keys, by_label=True, narrow=False), label, "band"), label)
     return labels.withColumn("macro_auc", F.avg("auc").over(Window.partitionBy(*keys)))
 
 
@@ -90,7 +82,7 @@ def approx_micro_auc(scores: DataFrame, keys: Sequence[str], tolerance: float =
     Pairs inside a band count as ties. Half of them, in the bands with more than one value, is all that the
     estimate can be off by. A group whose scores are too crowded for the tolerance is measured exactly.
     """
-    bands = cells(scores, keys).groupBy(*keys, score_band(F.col("logit"), FINE_BANDS).alias("band")).agg(
+    bands = cells(scores, keys).groupBy(*keys, score_band(F.col("logit")).alias("band")).agg(
         *truth_counts(), (F.min("logit") < F.max("logit")).alias("is_mixed")
     )
     doubt = F.sum(F.when(F.col("is_mixed"), _n_pairs() / 2).otherwise(0)).alias("doubt")

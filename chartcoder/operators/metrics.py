@@ -17,11 +17,11 @@ from chartcoder.functions.scores import (
     is_predicted,
     probability,
     ratio,
-    score_band,
     scored_labels,
     top_labels,
 )
-from chartcoder.operators.ordering import first_per_key, running_totals
+from chartcoder.operators.ordering import first_per_key
+from chartcoder.operators.rankings import score_bands
 from chartcoder.session import materialize
 from chartcoder.settings import THRESHOLD, TOP_K
 
@@ -154,17 +154,18 @@ def threshold_sweep(
 def best_cutoffs(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each label with a true cell, the ``cut_logit`` with the best ``f1``; on a tie, the highest."""
     label = [*keys, "label_index"]
-    candidates = cells(scores, keys).groupBy(*label, "logit").agg(*truth_counts())
-    predicted = {"tp": F.col("n_true"), "fp": F.col("n_false")}
-    from_the_top = running_totals(candidates, label, [F.desc("logit")], -score_band(F.col("logit")), predicted)
-    true_cells = F.explode(scored_labels(F.col("logits"), F.col("true_labels"))).alias("label_index")
-    support = scores.select(*keys, true_cells).groupBy(*label).agg(F.count("*").alias("support"))
-    # Lowering the cut-off to a logit that only false cells have cannot raise F1.
-    rated = from_the_top.where(F.col("n_true") > 0).join(support, label).select(
+    bands = materialize(score_bands(scores, keys, by_label=True, narrow=False))
+    higher = Window.partitionBy(*label).orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    above = bands.select(
         *label,
-        F.col("logit").cast("double").alias("cut_logit"),
-        f1(F.col("tp"), F.col("fp"), F.col("support") - F.col("tp")).alias("f1"),
+        "band",
+        *(F.coalesce(F.sum(f"n_{kind}").over(higher), F.lit(0)).alias(f"{kind}_above") for kind in ("true", "false")),
+        F.sum("n_true").over(Window.partitionBy(*label)).alias("support"),
     )
+    # Lowering the cut-off to a logit that only false cells have cannot raise F1.
+    cuts = bands.join(above, [*label, "band"]).select(*above.columns, F.inline("cuts"))
+    tp, fp = F.col("tp") + F.col("true_above"), F.col("fp") + F.col("false_above")
+    rated = cuts.select(*label, F.col("logit").alias("cut_logit"), f1(tp, fp, F.col("support") - tp).alias("f1"))
     return first_per_key(rated, label, [-F.col("f1"), -F.col("cut_logit")])
 
 

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartcoder.functions.scores import probability
-from chartcoder.models.baseline import frequency_scores
+from chartcoder.models.baseline import frequency_metrics
 from chartcoder.models.networks import CNN, GRU, LSTM, MODEL_NAMES
 from chartcoder.models.scoring import score
 from chartcoder.operators import diagnostics
-from chartcoder.operators.evaluation import evaluate
 from chartcoder.operators.metrics import logit_cells
 from chartcoder.operators.sequences import EXAMPLE_KEY
 from chartcoder.plans.train import evaluate_models
@@ -49,7 +48,7 @@ def frequency_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out metrics of always suggesting the commonest training labels: what a model has to beat."""
     inputs = Inputs(spark, data_dir)
     labelled = materialize(inputs.sequences.select("split", "label_ids"))
-    return evaluate(frequency_scores(labelled, inputs.labels), ["split"])
+    return frequency_metrics(labelled, inputs.labels)
 
 
 def metrics_by_length(spark: SparkSession, data_dir: str) -> DataFrame:

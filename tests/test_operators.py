@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartcoder.functions.draws import draw_split
-from chartcoder.functions.scores import FINE_BANDS, score_band, top_labels
+from chartcoder.functions.scores import score_band, top_labels
 from chartcoder.functions.text import drop_numeric, tokenize, words
 from chartcoder.operators import auc, evaluation, history, metrics
 from chartcoder.operators.joins import salted_join
@@ -125,7 +125,7 @@ def test_score_bands_never_fall(spark):
     magnitudes = [5e-324, 1e-300, 1e-45, *np.geomspace(1e-3, 1e3, 5000).tolist(), 1e38, 1.7e308]
     logits = sorted([-0.0, 0.0, *magnitudes, *(-value for value in magnitudes)])
     frame = spark.createDataFrame([(logit,) for logit in logits], "logit double")
-    banded = frame.select("logit", score_band(F.col("logit")), score_band(F.col("logit"), FINE_BANDS))
+    banded = frame.select("logit", score_band(F.col("logit"), 32), score_band(F.col("logit")))
     _, coarse, fine = map(list, zip(*sorted(banded.collect())))
     assert fine == sorted(fine) and len(set(fine)) == len(logits) - 1
     assert coarse == sorted(coarse) and max(Counter(coarse).values()) <= 12
@@ -148,6 +148,23 @@ def test_auc_equals_counting_pairs(spark, reshape):
     assert_rows(auc.mean_example_auc(scores, ["model"]).select("auc"), [(brute_force.example_auc(z, y),)])
 
 
+@pytest.mark.parametrize("precision", ["float", "double"])
+def test_bands_that_span_many_arrow_batches_are_merged_exactly(spark, settings_for_test, precision):
+    settings_for_test("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    generator = np.random.default_rng(8)
+    y = generator.random((90, 3)) < 0.4
+    z = np.rint(8 * (generator.normal(size=y.shape) + y)) / 8
+    scores = score_table(spark, z, y).withColumn("logits", F.col("logits").cast(f"array<{precision}>"))
+    by_label = auc.label_auc(scores, ["model"]).select("label_index", "auc")
+    assert_rows(by_label, enumerate(map(brute_force.auc, z.T, y.T)))
+
+    def best_cut(logits, true):
+        return max((2 * (true & (logits >= cut)).sum() / (true.sum() + (logits >= cut).sum()), cut) for cut in logits)
+
+    cuts = metrics.best_cutoffs(scores, ["model"]).select("label_index", "f1", "cut_logit")
+    assert_rows(cuts, [(label, *best_cut(z[:, label], y[:, label])) for label in range(3)])
+
+
 @pytest.mark.parametrize("folder", ["large_dir", "awkward_dir", "empty_dir"])
 def test_approximate_auc_is_within_its_tolerance(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -156,14 +173,15 @@ def test_approximate_auc_is_within_its_tolerance(spark, request, folder):
 
 
 @pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("limit", [100, 1000], ids=["one_batch_too_large", "all_batches_fit"])
-def test_batch_averages_equal_brute_force(spark, limit):
+@pytest.mark.parametrize("task_bytes", [500, 10**6], ids=["one_batch_too_large", "all_batches_fit"])
+def test_batch_averages_equal_brute_force(spark, settings_for_test, task_bytes):
+    settings_for_test("spark.sql.adaptive.advisoryPartitionSizeInBytes", task_bytes)
     generator = np.random.default_rng(5)
     y = generator.random((60, 12)) < 0.3
     z, batches = np.rint(generator.normal(size=y.shape) + y - 1), [slice(0, 40), slice(40, 55), slice(55, 60)]
     tables = [score_table(spark, z[rows], y[rows]).withColumn("batch_id", F.lit(rows.start)) for rows in batches]
     means = np.average([brute_force.metrics(z[rows], y[rows]) for rows in batches], axis=0, weights=[40, 15, 5])
-    averaged = evaluation.evaluate_by_batch(reduce(DataFrame.union, tables), ["model"], small_batch_cells=limit)
+    averaged = evaluation.evaluate_by_batch(reduce(DataFrame.union, tables), ["model"])
     assert_rows(averaged, [("m", 3, 60, *means)])
 
 
@@ -198,6 +216,23 @@ def notes_by_category(data_dir):
     return categories
 
 
+@pytest.mark.parametrize("precision", ["float", "double"])
+def test_bands_that_span_many_arrow_batches_are_merged_exactly(spark, settings_for_test, precision):
+    settings_for_test("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    generator = np.random.default_rng(8)
+    y = generator.random((90, 3)) < 0.4
+    z = np.rint(8 * (generator.normal(size=y.shape) + y)) / 8
+    scores = score_table(spark, z, y).withColumn("logits", F.col("logits").cast(f"array<{precision}>"))
+    by_label = auc.label_auc(scores, ["model"]).select("label_index", "auc")
+    assert_rows(by_label, enumerate(map(brute_force.auc, z.T, y.T)))
+
+    def best_cut(logits, true):
+        return max((2 * (true & (logits >= cut)).sum() / (true.sum() + (logits >= cut).sum()), cut) for cut in logits)
+
+    cuts = metrics.best_cutoffs(scores, ["model"]).select("label_index", "f1", "cut_logit")
+    assert_rows(cuts, [(label, *best_cut(z[:, label], y[:, label])) for label in range(3)])
+
+
 @pytest.mark.parametrize("folder", ["large_dir", "awkward_dir", "empty_dir"])
 def test_approximate_counts_are_within_five_percent(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -211,6 +246,23 @@ def test_approximate_counts_are_within_five_percent(spark, request, folder):
         assert [row.n_patients, row.n_admissions, row.n_words] == pytest.approx(list(map(len, distinct)), rel=0.05)
 
 
+@pytest.mark.parametrize("precision", ["float", "double"])
+def test_bands_that_span_many_arrow_batches_are_merged_exactly(spark, settings_for_test, precision):
+    settings_for_test("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    generator = np.random.default_rng(8)
+    y = generator.random((90, 3)) < 0.4
+    z = np.rint(8 * (generator.normal(size=y.shape) + y)) / 8
+    scores = score_table(spark, z, y).withColumn("logits", F.col("logits").cast(f"array<{precision}>"))
+    by_label = auc.label_auc(scores, ["model"]).select("label_index", "auc")
+    assert_rows(by_label, enumerate(map(brute_force.auc, z.T, y.T)))
+
+    def best_cut(logits, true):
+        return max((2 * (true & (logits >= cut)).sum() / (true.sum() + (logits >= cut).sum()), cut) for cut in logits)
+
+    cuts = metrics.best_cutoffs(scores, ["model"]).select("label_index", "f1", "cut_logit")
+    assert_rows(cuts, [(label, *best_cut(z[:, label], y[:, label])) for label in range(3)])
+
+
 @pytest.mark.parametrize("folder", ["large_dir", "awkward_dir", "empty_dir"])
 def test_approximate_percentiles_are_within_half_a_percent(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
