@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from chartcoder.functions.scores import is_predicted, probability, top_labels
 from chartcoder.functions.text import tokenize
 from chartcoder.models.embedding import WordVectors
 from chartcoder.models.networks import CNN
-from chartcoder.models.scoring import score, score_with_attention
+from chartcoder.models.scoring import score, score_with_attention, share
 from chartcoder.models.weights import Model
 from chartcoder.operators.dictionaries import Dictionary
 from chartcoder.operators.metrics import ranked_labels
@@ -33,7 +35,7 @@ class Coder:
 
     def suggest(self, notes: DataFrame, k: int = TOP_K) -> DataFrame:
         """The ``k`` likeliest codes for each of the distinct notes, with ``rank`` and ``probability``."""
-        scores = score(self._sequences(_tokenized(notes), NOTE_KEY), [self.model], self.vectors, ["row_id", "hadm_id"])
+        scores = score(self._sequences(_tokenized(notes), NOTE_KEY), self._shared, self.vectors, ["row_id", "hadm_id"])
         best = with_codes(ranked_labels(scores, ["row_id", "hadm_id"], k), self.labels)
         return best.select("row_id", "rank", "hadm_id", "code", probability(F.col("logit")).alias("probability"))
 
@@ -63,7 +65,7 @@ class Coder:
     def audit(self, examples: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """A ``status`` for every code that is assigned to a labelled example, predicted from its text, or both."""
         sequences = self.labels.encode(self._sequences(examples, ["hadm_id"]), ["hadm_id"], "codes", "label_ids")
-        scores = score(sequences, [self.model], self.vectors, ["hadm_id", "codes", "label_ids"])
+        scores = score(sequences, self._shared, self.vectors, ["hadm_id", "codes", "label_ids"])
         if_predicted = F.transform("logits", lambda logit, label: F.when(is_predicted(logit, threshold), label))
         # Assigned labels come first, in the order of their codes, so a place beyond the codes is a suggestion.
         candidates = F.concat("label_ids", F.array_except(F.array_compact(if_predicted), "label_ids"))
@@ -83,6 +85,10 @@ class Coder:
             "hadm_id", F.coalesce("assigned", "code").alias("code"), status.alias("status"), "probability"
         )
 
+    @cached_property
+    def _shared(self) -> Broadcast:
+        return share(self.labels.table.sparkSession, [self.model])
+
     def _sequences(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         read = spread(rows.withColumn("tokens", truncate("tokens", self.max_length)), heavy=True)
         encoded = self.vocabulary.encode(read, keys, "tokens", "token_ids")

@@ -4,7 +4,8 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chartcoder.models.batches import as_lists, bounded_chunks
@@ -19,12 +20,20 @@ ATTENTION_TIE = 1e-9
 # Given a model's name and weights, a kernel turns a batch into named matrices with one row per sequence.
 Kernel = Callable[[str, Tensors, Batch], dict[str, np.ndarray]]
 
+# Models, or what ``share`` made of them.
+Models = Sequence[Model] | Broadcast
+
+
+def share(spark: SparkSession, models: Sequence[Model]) -> Broadcast:
+    """Send models to the executors once, for a caller that scores many tables with them."""
+    return spark.sparkContext.broadcast({model.name: model.in_double_precision() for model in models})
+
 
 def _apply(
-    sequences: DataFrame, models: Sequence[Model], vectors: WordVectors, keep: Sequence[str], kernel: Kernel, adds: str
+    sequences: DataFrame, models: Models, vectors: WordVectors, keep: Sequence[str], kernel: Kernel, adds: str
 ) -> DataFrame:
-    reader, context = vectors.reader, sequences.sparkSession.sparkContext
-    shared = context.broadcast({model.name: model.in_double_precision() for model in models})
+    reader = vectors.reader
+    shared = models if isinstance(models, Broadcast) else share(sequences.sparkSession, models)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in bounded_chunks(batches):
@@ -38,7 +47,7 @@ def _apply(
     return sequences.select(*needed).mapInArrow(run, StructType([*(sequences.schema[name] for name in keep), *added]))
 
 
-def score(sequences: DataFrame, models: Sequence[Model], vectors: WordVectors, keep: Sequence[str]) -> DataFrame:
+def score(sequences: DataFrame, models: Models, vectors: WordVectors, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns, ``model`` and ``logits`` for each model and each row of ``vectors.attach``."""
 
     def logits(name: str, weights: Tensors, batch: Batch) -> dict[str, np.ndarray]:

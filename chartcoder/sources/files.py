@@ -16,9 +16,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
+def make_folder(spark: SparkSession, path: str) -> None:
     system, location = locate(spark, path)
-    return system.getFileStatus(location).isDirectory()
+    system.mkdirs(location)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not yet taken, on the same file system."""
+    system, location = locate(spark, path)
+    if exists(spark, new_path) or not system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"cannot move {path} to {new_path}")
 
 
 def total_size(spark: SparkSession, path: str) -> int:

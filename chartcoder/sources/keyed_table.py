@@ -1,14 +1,16 @@
 """A stored table whose rows are inserted, updated and deleted by key.
 
 A merge writes only the changed rows, as a new numbered folder, so its cost follows the change and not the
-table. Reading lays the changes over the last snapshot. Finished folders are never altered, so a stop during a
-merge leaves the earlier table readable.
+table. Reading lays the changes over the last snapshot. When folders pile up, the newest are folded into one, and
+an older folder is taken along only once they outweigh it; so small changes never make a large table be rewritten.
+Finished folders are never altered, so a stop during a merge leaves the earlier table readable.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartcoder.operators.ordering import first_per_key
@@ -16,40 +18,51 @@ from chartcoder.sources import files
 from chartcoder.sources.store import MissingTable, Store
 
 DELETED = "is_deleted"
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+
+# Of the folders of one version, the one whose kind sorts last holds.
+_CHANGES, _FOLDED, _SNAPSHOT = "changes", "folded", "snapshot"
+_BUCKET, _N_BUCKETS = "_bucket", 4096
 
 
 def _folder(version: int, kind: str) -> str:
     return f"{version:010d}-{kind}"
 
 
+def _version(folder: str) -> int:
+    return int(folder.partition("-")[0])
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table in ``store``, with one row for each combination of the non-null ``keys``."""
+    """The table in ``store``, with one row for each combination of the non-null ``keys``.
+
+    If ``lookup_keys`` names some of the keys, files are sorted by a hash bucket of those, and ``read_matching``
+    skips the parts of the files that hold other buckets.
+    """
 
     store: Store
     keys: list[str]
-    changes_per_snapshot: int = 32
+    lookup_keys: Sequence[str] = ()
+    max_folders: int = 32
 
     @property
     def version(self) -> int:
         """The number of the last finished write; -1 before the first."""
         folders = self.live_folders()
-        return int(folders[-1].partition("-")[0]) if folders else -1
+        return _version(folders[-1]) if folders else -1
 
     def live_folders(self) -> list[str]:
-        """The last snapshot and the changes since, oldest first. Older folders can be expired."""
-        folders = []
+        """The folders that make up the table, oldest first. The others can be expired."""
+        folders, covered_from = [], None
         for name in reversed(files.list_names(self.store.spark, self.store.root)):
-            if self.store.manifest(name):
+            if (covered_from is None or _version(name) < covered_from) and self.store.manifest(name):
                 folders.insert(0, name)
-                if name.endswith(_SNAPSHOT):
-                    break
+                covered_from = self._first_version(name)
         return folders
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self.store.write(_folder(self.version + 1, _SNAPSHOT), rows)
+        self._write(_folder(self.version + 1, _SNAPSHOT), rows)
 
     def merge(self, changes: DataFrame, version: int | None = None) -> DataFrame:
         """Upsert one row per key; a row whose optional ``is_deleted`` column is true deletes its key instead.
@@ -57,29 +70,64 @@ class KeyedTable:
         A caller that may repeat itself numbers its merges: a ``version`` that is already there is not written
         again. Returns the changes as stored.
         """
-        version = self.version + 1 if version is None else version
-        folder = _folder(version, _CHANGES)
-        if self.store.manifest(folder):
-            return self.store.read(folder)
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        stored = self.store.write(folder, changes)
-        if len(self.live_folders()) > self.changes_per_snapshot:
-            self.store.write(_folder(version, _SNAPSHOT), self.read())
-        return stored
+        folder = _folder(self.version + 1 if version is None else version, _CHANGES)
+        if not self.store.manifest(folder):
+            self._write(folder, changes if DELETED in changes.columns else changes.withColumn(DELETED, F.lit(False)))
+            if len(folders := self.live_folders()) > self.max_folders:
+                self._fold_newest(folders)
+        return self.store.read(folder).drop(_BUCKET)
 
     def read(self) -> DataFrame:
         """The table as it is now; later merges do not change the returned rows."""
+        return self._read_where(F.lit(True))
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose ``lookup_keys`` occur in the stored table ``wanted``."""
+        buckets = [bucket for (bucket,) in wanted.select(self._bucket).distinct().collect()]
+        in_buckets = F.expr(f"{_BUCKET} IN ({', '.join(map(str, buckets))})") if buckets else F.lit(False)
+        keys = wanted.select(*self.lookup_keys).distinct()
+        return self._read_where(in_buckets).join(keys, keys.columns, "left_semi")
+
+    @property
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.lookup_keys), F.lit(_N_BUCKETS))
+
+    def _first_version(self, folder: str) -> int:
+        return 0 if folder.endswith(_SNAPSHOT) else self.store.manifest(folder).get("since", _version(folder))
+
+    def _write(self, folder: str, rows: DataFrame, **notes: int) -> None:
+        if self.lookup_keys:
+            rows = rows.withColumn(_BUCKET, self._bucket)
+            rows = rows.sortWithinPartitions(_BUCKET) if folder.endswith(_CHANGES) else rows.sort(_BUCKET, *self.keys)
+        self.store.write(folder, rows, **notes)
+
+    def _fold_newest(self, folders: list[str]) -> None:
+        sizes = [files.total_size(self.store.spark, self.store.path(name)) for name in folders]
+        first, version = len(folders) - 2, _version(folders[-1])
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        if first:
+            folded = self._newest_changes([self.store.read(name).drop(_BUCKET) for name in folders[first:]])
+            self._write(_folder(version, _FOLDED), folded, since=self._first_version(folders[first]))
+        else:
+            self._write(_folder(version, _SNAPSHOT), self.read())
+
+    def _newest_changes(self, layers: list[DataFrame]) -> DataFrame:
+        if len(layers) == 1:
+            return layers[0]
+        aged = [layer.withColumn("_age", F.lit(age)) for age, layer in enumerate(reversed(layers))]
+        return first_per_key(reduce(DataFrame.unionByName, aged), self.keys, ["_age"]).drop("_age")
+
+    def _read_where(self, condition: Column) -> DataFrame:
         folders = self.live_folders()
         if not folders:
             raise MissingTable(f"nothing has been written to {self.store.root}")
-        snapshot = self.store.read(folders.pop(0)) if folders[0].endswith(_SNAPSHOT) else None
-        if not folders:
+        layers = [self.store.read(name).where(condition).drop(_BUCKET) for name in folders]
+        snapshot = layers.pop(0) if folders[0].endswith(_SNAPSHOT) else None
+        if not layers:
             return snapshot
-        aged = [self.store.read(name).withColumn("_age", F.lit(age)) for age, name in enumerate(reversed(folders))]
-        changes = reduce(DataFrame.unionByName, aged)
-        newest = first_per_key(changes, self.keys, ["_age"]) if len(aged) > 1 else changes
-        upserts = newest.where(~F.col(DELETED)).drop(DELETED, "_age")
+        changes = self._newest_changes(layers)
+        upserts = changes.where(~F.col(DELETED)).drop(DELETED)
         if snapshot is None:
             return upserts
         untouched = snapshot.join(changes.select(*self.keys), self.keys, "left_anti")

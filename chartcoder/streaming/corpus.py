@@ -41,7 +41,7 @@ def labelled_examples_job(store: Store, notes: DataFrame, diagnoses: DataFrame,
     those that changed and derives the examples of their admissions again.
     """
     keys = ["hadm_id", "is_note", "patient"]
-    ingredients = KeyedTable(store.child("ingredients"), keys)
+    ingredients = KeyedTable(store.child("ingredients"), keys, lookup_keys=["hadm_id"])
     examples = KeyedTable(store.child("examples"), ["hadm_id"])
 
     summary_tokens = F.when(cohort.is_summary(), F.size(tokenize("text"))).alias("n_tokens")
@@ -63,13 +63,8 @@ def labelled_examples_job(store: Store, notes: DataFrame, diagnoses: DataFrame,
     )
 
     def apply(batch: DataFrame, number: int) -> None:
-        touched = merge_batch(ingredients, batch, number).select("hadm_id").distinct()
-        held = ingredients.read()
-        first_notes = (
-            held.where("is_note")
-            .join(touched, "hadm_id", "left_semi")
-            .select("hadm_id", "note.subject_id", "note.row_id", "note.n_tokens")
-        )
+        held = ingredients.read_matching(merge_batch(ingredients, batch, number))
+        first_notes = held.where("is_note").select("hadm_id", "note.subject_id", "note.row_id", "note.n_tokens")
         sets = held.where(~F.col("is_note")).select("hadm_id", F.col("patient").alias("subject_id"), "codes")
         derived = first_notes.join(sets, ["hadm_id", "subject_id"], "left")
         examples.merge(derived.withColumn(DELETED, F.col("n_tokens").isNull() | F.col("codes").isNull()), number)

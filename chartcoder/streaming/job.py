@@ -1,26 +1,27 @@
 """Running a streaming job over folders of arriving Parquet files, and replaying stored tables through one."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, Self
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chartcoder.session import concurrently, default_settings
+from chartcoder.session import ScratchScope, concurrently, default_settings
 from chartcoder.sources import files
 from chartcoder.sources.keyed_table import KeyedTable
 from chartcoder.sources.store import Store
-from chartcoder.sources.tables import SCHEMAS, read_table, table_path
+from chartcoder.sources.tables import SCHEMAS, read_table
 
 # However large the backlog, a batch takes at most this much input per core.
 BATCH_BYTES_PER_CORE = 128 * 2**20
 
 REPLAY_DELIVERIES = 3
 
+_COPY_SALTS = 256
+
 # No row is ever too late, so state is never dropped. RocksDB keeps it on disk instead of on the executors' heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,26 +31,21 @@ _STATE_SETTINGS = {
 }
 
 
-def _batch_bytes(spark: SparkSession) -> int:
-    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-
-
 def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Follow a folder into which Parquet files with the rows of one of the input tables are delivered."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", _batch_bytes(spark)).parquet(folder)
+    """Follow a folder under which Parquet files with the rows of one of the input tables are delivered."""
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass on each row of a stream once, however often it arrives. Rows with equal ``keys`` must be copies.
 
-    On a stream Spark sends all copies of a row to one task, so each input task first drops those that it sees.
+    On a stream Spark sends all copies of a row to one task. So copies from different input partitions are first
+    thinned out in different tasks, and only one of each meets the others.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
-
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(keys))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _COPY_SALTS)
+    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
 
 
 def merge_batch(table: KeyedTable, changes: DataFrame, number: int) -> DataFrame:
@@ -81,7 +77,7 @@ class StreamJob:
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start, or resume from the saved progress. Takes the arguments of ``DataStreamWriter.trigger``."""
-        writer = self.updates.writeStream.outputMode("update").foreachBatch(self.apply)
+        writer = self.updates.writeStream.outputMode("update").foreachBatch(self._apply_batch)
         if trigger:
             writer = writer.trigger(**trigger)
         spark = self.store.spark
@@ -94,9 +90,9 @@ class StreamJob:
         """Process everything that has arrived since the last run, then stop."""
         self.start(availableNow=True).awaitTermination()
 
-
-def _fills_several_batches(spark: SparkSession, path: str) -> bool:
-    return files.is_folder(spark, path) and files.total_size(spark, path) > _batch_bytes(spark)
+    def _apply_batch(self, batch: DataFrame, number: int) -> None:
+        with ScratchScope(self.store.spark):
+            self.apply(batch, number)
 
 
 def replay(
@@ -108,21 +104,29 @@ def replay(
 ) -> DataFrame:
     """Backfill a job from stored tables, and return its result.
 
-    A table whose files fill several batches is followed where it lies. The rows of a smaller one are scattered
-    over several deliveries. For each delivery the job is made anew, as ``make_job(store, *feeds)``, resumes from
-    its saved progress, and stops when it has caught up.
+    One pass scatters each table's rows over several deliveries, whatever its size and number of files. For each
+    delivery the job is made anew, as ``make_job(store, *feeds)``, resumes from its saved progress, and stops when
+    it has caught up. To follow a folder where it lies instead, give the job ``read_feed`` of that folder.
     """
     spark = store.spark
-    folders = {table: table_path(data_dir, table) for table in tables}
-    scattered = [table for table, path in folders.items() if not _fills_several_batches(spark, path)]
-    folders |= {table: store.path(f"feeds/{table}") for table in scattered}
     due = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(deliveries))
 
+    def scatter(table: str) -> None:
+        rows = read_table(spark, data_dir, table).withColumn("due", due)
+        rows.write.partitionBy("due").parquet(store.path(f"undelivered/{table}"))
+        files.make_folder(spark, store.path(f"feeds/{table}"))
+
     def deliver(table: str, number: int) -> None:
-        read_table(spark, data_dir, table).where(due == number).write.mode("append").parquet(folders[table])
+        waiting, delivered = store.path(f"undelivered/{table}/due={number}"), store.path(f"feeds/{table}/{number}")
+        if files.exists(spark, waiting):
+            files.move(spark, waiting, delivered)
+        else:
+            read_table(spark, data_dir, table).limit(0).write.parquet(delivered)
 
+    concurrently(spark, *(partial(scatter, table) for table in tables))
     for number in range(deliveries):
-        concurrently(spark, *(partial(deliver, table, number) for table in scattered))
-        job = make_job(store, *(read_feed(spark, folder, table) for table, folder in folders.items()))
+        for table in tables:
+            deliver(table, number)
+        job = make_job(store, *(read_feed(spark, store.path(f"feeds/{table}"), table) for table in tables))
         job.catch_up()
     return job.result()

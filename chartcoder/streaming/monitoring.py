@@ -27,12 +27,11 @@ def score_metrics_job(store: Store, scores: DataFrame, threshold: float = THRESH
 
 def early_stopping_job(store: Store, log: DataFrame, patience: int = PATIENCE) -> StreamJob:
     """Each training's best epoch and stop signal. A late line changes its epoch's score and revises the verdict."""
-    curves = KeyedTable(store.child("learning_curves"), history.EPOCH_KEY)
+    curves = KeyedTable(store.child("learning_curves"), history.EPOCH_KEY, lookup_keys=history.TRAINING_KEY)
     verdicts = KeyedTable(store.child("early_stopping"), history.TRAINING_KEY)
 
     def apply(batch: DataFrame, number: int) -> None:
-        touched = merge_batch(curves, batch, number).select(*history.TRAINING_KEY)
-        epochs = curves.read().join(touched, history.TRAINING_KEY, "left_semi")
+        epochs = curves.read_matching(merge_batch(curves, batch, number))
         verdicts.merge(history.early_stopping(epochs, patience), number)
 
     lines = first_arrivals(log.select(*LOG_KEY, "batch_size", "loss", "example_auc"), LOG_KEY)

@@ -1,5 +1,6 @@
 """Late, repeated and interrupted deliveries. The notes and codes are made up for the tests."""
 
+import re
 import uuid
 from dataclasses import replace
 from pathlib import Path
@@ -11,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from chartcoder.queries import streams_sql
 from chartcoder.queries.inputs import Inputs
 from chartcoder.streaming import corpus, monitoring
-from chartcoder.streaming.job import read_feed, replay
+from chartcoder.streaming.job import first_arrivals, read_feed, replay
 from tests.compare import assert_matches_sql, assert_rows
 from tests.tables import arrow_table, assignments, awkward_tables, log_line, note
 
@@ -97,13 +98,25 @@ def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark
     assert spark.conf.getAll == settings
 
 
-def test_a_large_table_is_backfilled_in_batches_without_being_copied(store, tmp_path, awkward_dir, monkeypatch):
+def test_a_backfill_of_many_files_stops_with_input_unread_and_resumes(store, tmp_path, awkward_dir, monkeypatch):
     notes, folder = arrow_table("note_events", awkward_tables()["note_events"]), tmp_path / "note_events.parquet"
     folder.mkdir()
     for start in range(0, len(notes), 6):
         pq.write_table(notes.slice(start, 6), folder / f"{start}.parquet")
     monkeypatch.setattr("chartcoder.streaming.job.BATCH_BYTES_PER_CORE", 1)
-    result = replay(store, str(tmp_path), ["note_events"], corpus.first_notes_job)
+    batches_before_start = []
+
+    def make_job(*arguments):
+        batches_before_start.append(len(list(Path(store.path("first_notes")).glob("*-changes"))))
+        return corpus.first_notes_job(*arguments)
+
+    result = replay(store, str(tmp_path), ["note_events"], make_job)
     assert_matches_sql(result, streams_sql.FIRST_NOTE_HEADERS, awkward_dir)
-    assert len(list(Path(store.path("first_notes")).glob("*-changes"))) == 3
-    assert not Path(store.path("feeds")).exists()
+    first, second, third = batches_before_start
+    assert 0 == first < second < third < len(list(Path(store.path("first_notes")).glob("*-changes")))
+
+
+def test_repeats_are_dropped_without_leaving_the_jvm(spark, tmp_path, capsys):
+    first_arrivals(read_feed(spark, str(tmp_path), "note_events"), ["row_id"]).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("StreamingDeduplicate") == 2 and not re.search("Python|Arrow|Pandas", plan)
