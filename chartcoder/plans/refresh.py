@@ -1,4 +1,4 @@
-"""Applying delivered CSV files to the stored notes and to the stored modelling table."""
+"""Applying delivered CSV files to the stored notes and codes, and to the stored modelling table."""
 
 from functools import partial, reduce
 
@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from chartcoder.operators import cohort, corrections
 from chartcoder.operators.joins import salted_join
-from chartcoder.session import concurrently, materialize
-from chartcoder.sources.csv_files import read_uploads
+from chartcoder.session import ScratchScope, concurrently, materialize
+from chartcoder.sources.csv_files import COLUMNS_BY_KIND, read_uploads
 from chartcoder.sources.keyed_table import DELETED, KeyedTable
 from chartcoder.sources.store import Store
-from chartcoder.sources.tables import NOTE_KEY
 
 
-def notes_table(store: Store) -> KeyedTable:
-    """The stored notes. ``file_id`` names the delivery that a note last came from, if any."""
-    return KeyedTable(store.child("notes"), NOTE_KEY)
+def input_table(store: Store, kind: str) -> KeyedTable:
+    """The stored notes, diagnoses or procedures. ``file_id`` names the file that a row last came from, if any."""
+    return KeyedTable(store.child(kind), ["row_id"])
 
 
 def examples_table(store: Store) -> KeyedTable:
@@ -29,9 +28,9 @@ def quarantine_table(store: Store, kind: str) -> KeyedTable:
     return KeyedTable(store.child(f"quarantined_{kind}"), ["file_id", "record_no"])
 
 
-def store_notes(store: Store, notes: DataFrame) -> None:
-    """Start the stored notes from a table that may have repeated rows."""
-    notes_table(store).replace(notes.dropDuplicates(NOTE_KEY).withColumn("file_id", F.lit(None).cast("long")))
+def store_input(store: Store, kind: str, rows: DataFrame) -> None:
+    """Start a stored input from a table that may have repeated rows."""
+    input_table(store, kind).replace(rows.dropDuplicates(["row_id"]).withColumn("file_id", F.lit(None).cast("long")))
 
 
 def accept_delivery(store: Store, folder: str, kind: str) -> DataFrame:
@@ -41,38 +40,48 @@ def accept_delivery(store: Store, folder: str, kind: str) -> DataFrame:
     return corrections.winning_records(records)
 
 
-def upsert_notes(store: Store, folder: str) -> None:
-    """Merge the note files landed in ``folder`` into the stored notes.
+def _fresh_records(store: Store, folder: str, kind: str) -> DataFrame:
+    """The winning records of a delivery, except those whose row is already held from the same or a later file."""
+    held = input_table(store, kind).read()
+    winners = accept_delivery(store, folder, kind).select(*(F.col(name).try_cast(to) for name, to in held.dtypes))
+    delivered = held.where(F.col("file_id").isNotNull()).alias("held")
+    is_outdated = (F.col("new.row_id") == F.col("held.row_id")) & (F.col("new.file_id") <= F.col("held.file_id"))
+    return winners.alias("new").join(delivered, is_outdated, "left_anti")
+
+
+def upsert_records(store: Store, folder: str, kind: str) -> None:
+    """Merge the files of one kind landed in ``folder`` into a stored input. Files may come again or out of order.
 
-    A record does not replace a note from the same or a later file, so files can be applied again or out of order.
+    In a store that also has a modelling table, use ``refresh_examples`` instead, which keeps both in step.
     """
-    table = notes_table(store)
-    winners = accept_delivery(store, folder, "notes").alias("new")
-    delivered = table.read().where(F.col("file_id").isNotNull()).alias("held")
-    is_outdated = (F.col("new.row_id") == F.col("held.row_id")) & (F.col("new.file_id") <= F.col("held.file_id"))
-    table.merge(winners.join(delivered, is_outdated, "left_anti"))
+    with ScratchScope(store.spark):
+        input_table(store, kind).merge(_fresh_records(store, folder, kind))
 
 
-def refresh_examples(
-    store: Store, folder: str, notes: DataFrame, diagnoses: DataFrame, procedures: DataFrame
-) -> DataFrame:
-    """Bring the stored examples up to date with the three tables as corrected by all files landed in ``folder``.
+def refresh_examples(store: Store, folder: str) -> DataFrame:
+    """Apply the files landed in ``folder`` to the three stored inputs and to the stored examples.
 
     Only the admissions that a record touches are rebuilt and compared, and only real changes are written.
-    Returns those changes, each with the ``status`` added, changed or removed.
+    Returns those changes, each with the ``status`` added, changed or removed. Deliveries may come again or out of
+    order: the examples always equal a full rebuild from all files so far. Repeat a call that was stopped.
     """
-    spark, table = store.spark, examples_table(store)
-    tables = {"notes": notes, "diagnoses": diagnoses.drop("seq_num"), "procedures": procedures.drop("seq_num")}
-    winners = concurrently(spark, *(partial(accept_delivery, store, folder, kind) for kind in tables))
-    touched = reduce(DataFrame.union, map(corrections.affected_admissions, tables.values(), winners))
-    affected = materialize(touched.distinct())
+    spark, examples = store.spark, examples_table(store)
+    inputs = [input_table(store, kind) for kind in COLUMNS_BY_KIND]
+    held = [table.read() for table in inputs]
+
+    def fresh_records(kind: str) -> DataFrame:
+        return materialize(_fresh_records(store, folder, kind))
 
     def corrected(rows: DataFrame, won: DataFrame) -> DataFrame:
         return corrections.apply_corrections(salted_join(rows, affected, "hadm_id", "left_semi"), won)
 
-    notes, *codes = concurrently(spark, *(partial(corrected, *pair) for pair in zip(tables.values(), winners)))
-    rebuilt = cohort.labelled_examples(notes, cohort.normalize_codes(*codes))
-    changes = corrections.example_changes(table.read().join(affected, "hadm_id", "left_semi"), rebuilt)
-    changes = materialize(changes.withColumn(DELETED, F.col("status") == "removed"))
-    table.merge(changes.drop("status"))
-    return changes.drop(DELETED)
+    with ScratchScope(spark) as scope:
+        winners = concurrently(spark, *(partial(fresh_records, kind) for kind in COLUMNS_BY_KIND))
+        affected = materialize(reduce(DataFrame.union, map(corrections.affected_admissions, held, winners)).distinct())
+        notes, *codes = concurrently(spark, *(partial(corrected, *pair) for pair in zip(held, winners)))
+        rebuilt = cohort.labelled_examples(notes, cohort.normalize_codes(*codes))
+        changes = scope.keep(corrections.example_changes(examples.read().join(affected, "hadm_id", "semi"), rebuilt))
+        examples.merge(changes.withColumn(DELETED, F.col("status") == "removed").drop("status"))
+        # The inputs come last: once a record is stored, it no longer tells which admission it was moved from.
+        concurrently(spark, *(partial(table.merge, won) for table, won in zip(inputs, winners)))
+    return changes

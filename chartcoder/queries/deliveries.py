@@ -41,17 +41,19 @@ def upsert_uploaded_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the notes, merge the delivered note files into them, and return the merged table."""
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark, "notes")
     land = partial(_land, inputs, store, "notes")
-    folder, _ = concurrently(spark, land, partial(refresh.store_notes, store, inputs.notes))
-    refresh.upsert_notes(store, folder)
-    return refresh.notes_table(store).read()
+    folder, _ = concurrently(spark, land, partial(refresh.store_input, store, "notes", inputs.notes))
+    refresh.upsert_records(store, folder, "notes")
+    return refresh.input_table(store, "notes").read()
 
 
 def refresh_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the modelling table, refresh it from all delivered files, and say what became of each example."""
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark, "examples")
     table = refresh.examples_table(store)
-    land = partial(_land, inputs, store, "notes", *CODE_KINDS)
-    folder, _ = concurrently(spark, land, partial(table.replace, inputs.examples))
-    changes = refresh.refresh_examples(store, folder, inputs.notes, inputs.diagnoses, inputs.procedures)
+    tables = {"notes": inputs.notes, "diagnoses": inputs.diagnoses, "procedures": inputs.procedures}
+    stores = (partial(refresh.store_input, store, kind, rows) for kind, rows in tables.items())
+    land = partial(_land, inputs, store, *tables)
+    folder, *_ = concurrently(spark, land, partial(table.replace, inputs.examples), *stores)
+    changes = refresh.refresh_examples(store, folder)
     refreshed = table.read().select("hadm_id", "subject_id", F.size("tokens").alias("n_tokens"), "codes")
     return changes.select("hadm_id", "status").join(refreshed, "hadm_id", "full").fillna({"status": "unchanged"})

@@ -1,6 +1,7 @@
 """CSV files, stored tables and keyed tables."""
 
 import csv
+import gzip
 import io
 import random
 from pathlib import Path
@@ -19,7 +20,7 @@ from chartcoder.sources import artifacts
 from chartcoder.sources.csv_files import land_uploads, read_csv, write_csv
 from chartcoder.sources.keyed_table import KeyedTable
 from chartcoder.sources.store import MissingTable
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, run_duckdb
 
 
 def random_fields(n_rows):
@@ -49,19 +50,37 @@ def test_files_of_another_writer_are_read_exactly(spark, tmp_path, quoting, line
     rows, text = random_fields(3000), io.StringIO()
     csv.writer(text, quoting=quoting, lineterminator=line_end).writerows([("A", "b", "C"), *rows])
     (tmp_path / "in.csv").write_bytes(text.getvalue().encode())
-    expected = [[field.replace(line_end, "\n") or None for field in row] for row in rows]
+    expected = [[field or None for field in row] for row in rows]
     assert_rows(read_csv(spark, str(tmp_path / "in.csv"), ["a", "b", "c"]), expected)
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_file_is_read_exactly_in_many_pieces(spark, tmp_path, settings_for_test, line_end):
-    settings_for_test("spark.sql.files.maxPartitionBytes", 2000)
-    rows, text = [*random_fields(3000), ("longer than a piece", '"x",\n' * 2000, None)], io.StringIO()
-    csv.writer(text, quoting=csv.QUOTE_NOTNULL, lineterminator=line_end).writerows([("A", "b", "C"), *rows])
-    (tmp_path / "large.csv").write_bytes((text.getvalue() + line_end.join(["", " ", "1,2,3,4"])).encode())
-    (tmp_path / "small.csv").write_text("a,b,c\nread,as a,whole\n")
-    expected = [*rows, (" ", None, None), ("1", "2", "3"), ("read", "as a", "whole")]
-    assert_rows(read_csv(spark, str(tmp_path), ["a", "b", "c"], keep_empty=True, largest_whole_file=100), expected)
+@pytest.mark.parametrize(("block_bytes", "batch_lines"), [(700, 10_000), (3000, 7), (10**8, 50), (10**8, 10_000)])
+def test_the_same_bytes_give_the_same_rows_at_any_block_size(
+    spark, tmp_path, settings_for_test, block_bytes, batch_lines
+):
+    settings_for_test("spark.sql.files.maxPartitionBytes", block_bytes)
+    settings_for_test("spark.sql.execution.arrow.maxRecordsPerBatch", batch_lines)
+    rows, text = [*random_fields(600), ("long", '"x",\n' * 600, None), ("no quotes", "y,\n" * 1500, "")], io.StringIO()
+    csv.writer(text, quoting=csv.QUOTE_NOTNULL).writerows(rows)
+    # Made-up records with quotes where a writer should not leave them.
+    stray = {'1,2,5" wound': ("1", "2", '5" wound'), '"a"b"c, "d,e"': ('ab"c', ' "d', 'e"'), " ": (" ", None, None)}
+    content = "\r\n".join(['\ufeff"A",b,C', *stray, text.getvalue(), *["plain,,row"] * 400, *stray, "1,2,3,4"]).encode()
+    (tmp_path / "export").write_bytes(content)
+    (tmp_path / "export.gz").write_bytes(gzip.compress(content))
+    (tmp_path / "header.csv").write_text("\na,b,c")
+    expected = [*rows, *stray.values(), *stray.values(), *[("plain", None, "row")] * 400, ("1", "2", "3")]
+    assert_rows(read_csv(spark, str(tmp_path), ["a", "b", "c"], keep_empty=True), expected * 2)
+
+
+@pytest.mark.parametrize("block_bytes", [500, 10**8])
+@pytest.mark.parametrize(("max_record_bytes", "problem"), [(1000, "longer than 1000 bytes"), (10**6, "ends inside")])
+def test_a_quote_that_is_never_closed_fails_the_read(
+    spark, tmp_path, settings_for_test, block_bytes, max_record_bytes, problem
+):
+    settings_for_test("spark.sql.files.maxPartitionBytes", block_bytes)
+    (tmp_path / "in.csv").write_text('a,b\n1,"open\n' + "2,fine\n" * 500)
+    with pytest.raises(ValueError, match=f"in.csv .*{problem}"):
+        read_csv(spark, str(tmp_path), ["a"], max_record_bytes=max_record_bytes)
 
 
 def test_columns_are_found_by_name(spark, tmp_path):
@@ -71,12 +90,11 @@ def test_columns_are_found_by_name(spark, tmp_path):
         read_csv(spark, str(tmp_path), ["row_id", "hadm_id"])
 
 
-@pytest.mark.parametrize("largest_whole_file", [1, 1000])
-def test_one_bad_header_among_many_files_fails_the_read(spark, tmp_path, largest_whole_file):
+def test_one_bad_header_among_many_files_fails_the_read(spark, tmp_path):
     for number in range(9):
         (tmp_path / f"{number}.csv").write_text("row_id\n1\n" if number == 4 else "row_id,text\n1,stable\n")
     with pytest.raises(Exception, match="(?s)4.csv.*header|header.*4.csv|lacks the column"):
-        read_csv(spark, str(tmp_path), ["row_id", "text"], largest_whole_file=largest_whole_file).collect()
+        read_csv(spark, str(tmp_path), ["row_id", "text"]).collect()
 
 
 def test_callers_choose_view_names_and_sql(spark, awkward_dir):
@@ -115,7 +133,7 @@ def test_a_folder_that_the_library_did_not_write_is_left_alone(spark, store):
 
 
 def test_keyed_table_follows_a_dictionary_through_merges_and_snapshots(spark, store):
-    table, expected, generator = KeyedTable(store, ["key"], changes_per_snapshot=3), {}, random.Random(2)
+    table, expected, generator = KeyedTable(store, ["key"], max_folders=3), {}, random.Random(2)
     with pytest.raises(MissingTable):
         table.read()
     for step in range(9):
@@ -127,6 +145,22 @@ def test_keyed_table_follows_a_dictionary_through_merges_and_snapshots(spark, st
         assert len(table.live_folders()) <= 3
 
 
+def test_small_changes_neither_rewrite_nor_read_a_large_table(spark, store, capsys):
+    table = KeyedTable(store, ["id"], lookup_keys=["id"], max_folders=3)
+    table.replace(spark.range(200_000).withColumn("value", F.lit(-1)))
+    [snapshot] = table.live_folders()
+    for step in range(6):
+        changes = [(step, step, False), (100 + step, step, True)]
+        table.merge(spark.createDataFrame(changes, "id long, value int, is_deleted boolean"))
+    assert table.live_folders()[0] == snapshot and len(table.live_folders()) <= 3
+    assert table.read().count() == 200_000 - 6
+    matching = table.read_matching(spark.createDataFrame([(0,), (5,), (5,), (7,), (100,)], "id long"))
+    matching.explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("PushedFilters: [In(_bucket") == plan.count("ReadSchema") > 0
+    assert_rows(matching, [(0, 0), (5, 5), (7, -1)])
+
+
 def test_keyed_table_survives_a_stopped_merge_and_ignores_a_repeated_one(spark, store):
     table, rows = KeyedTable(store, ["id"]), spark.range(2)
     table.replace(rows.withColumn("value", F.lit("old")))
@@ -140,12 +174,12 @@ def test_keyed_table_survives_a_stopped_merge_and_ignores_a_repeated_one(spark,
 
 def test_note_files_can_be_applied_again_and_out_of_order(spark, store, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
-    refresh.store_notes(store, inputs.notes)
+    refresh.store_input(store, "notes", inputs.notes)
     for number, files in enumerate(["file_id >= 10", "file_id < 10", "true"]):
         land_uploads(inputs.table("csv_uploads").where(files), store.path(f"delivery-{number}"))
-        refresh.upsert_notes(store, store.path(f"delivery-{number}"))
+        refresh.upsert_records(store, store.path(f"delivery-{number}"), "notes")
         if number:
-            assert_matches_sql(refresh.notes_table(store).read(), deliveries_sql.MERGED_NOTES, awkward_dir)
+            assert_matches_sql(refresh.input_table(store, "notes").read(), deliveries_sql.MERGED_NOTES, awkward_dir)
 
 
 def test_rejected_records_are_kept_across_deliveries(spark, store, awkward_dir):
@@ -158,15 +192,35 @@ def test_rejected_records_are_kept_across_deliveries(spark, store, awkward_dir):
     assert_rows(reasons, [(1, *count) for count in expected.items()])
 
 
+def refreshed_after(store, inputs, *deliveries):
+    """The number of changes that each delivery, given as a condition on the files, makes, and the final examples."""
+    table = refresh.examples_table(store)
+    table.replace(inputs.examples)
+    for kind in ("notes", "diagnoses", "procedures"):
+        refresh.store_input(store, kind, getattr(inputs, kind))
+    n_changes = []
+    for number, files in enumerate(deliveries):
+        land_uploads(inputs.table("csv_uploads").where(files), store.path(f"delivery-{number}"))
+        n_changes.append(refresh.refresh_examples(store, store.path(f"delivery-{number}")).count())
+    return n_changes, sorted(table.read().collect())
+
+
 def test_refreshing_twice_changes_nothing(spark, store, awkward_dir):
-    inputs, table = Inputs(spark, awkward_dir), refresh.examples_table(store)
-    table.replace(cohort.labelled_examples(inputs.notes, inputs.codes))
-    land_uploads(inputs.table("csv_uploads"), store.path("delivery"))
-    arguments = store, store.path("delivery"), inputs.notes, inputs.diagnoses, inputs.procedures
-    assert refresh.refresh_examples(*arguments).count() == 6
-    refreshed = table.read().collect()
-    assert refresh.refresh_examples(*arguments).isEmpty()
-    assert_rows(table.read(), refreshed)
+    n_changes, examples = refreshed_after(store, Inputs(spark, awkward_dir), "true", "true")
+    assert n_changes == [6, 0]
+    notes, *codes = (refresh.input_table(store, kind).read() for kind in ("notes", "diagnoses", "procedures"))
+    assert_rows(cohort.labelled_examples(notes, cohort.normalize_codes(*codes)), examples)
+
+
+@pytest.mark.parametrize("direction", [1, -1], ids=["in_turn", "in_reverse"])
+def test_successive_deliveries_give_the_full_rebuild(spark, store, sample_dir, direction):
+    inputs = Inputs(spark, sample_dir)
+    [middle] = inputs.table("csv_uploads").agg(F.median("file_id")).first()
+    n_changes, examples = refreshed_after(store, inputs, *[f"file_id <= {middle}", f"file_id > {middle}"][::direction])
+    columns = "hadm_id, subject_id, n_tokens, codes"
+    rebuilt = f"SELECT {columns} FROM ({deliveries_sql.REFRESHED_EXAMPLES}) WHERE status <> 'removed' ORDER BY hadm_id"
+    found = [(row.hadm_id, row.subject_id, len(row.tokens), row.codes) for row in examples]
+    assert min(n_changes) > 0 and found == [tuple(row.values()) for row in run_duckdb(rebuilt, sample_dir).to_pylist()]
 
 
 def test_dictionaries_are_checked_when_loaded(spark, store, awkward_dir):
