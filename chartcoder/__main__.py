@@ -21,6 +21,8 @@ SETTING_HELP = {
     "max_length": "tokens of a note that the models read",
     "top_k": "codes predicted per test example",
     "report_samples": "test examples in the report; -1 means all",
+    "max_shards": "most shards that train side by side; raise it to use a large cluster on a large corpus",
+    "shard_size": "most examples that a shard trains on before all shards are averaged",
 }
 ROWS_SHOWN = 30
 

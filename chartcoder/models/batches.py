@@ -2,20 +2,29 @@
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chartcoder.models.networks import Tensors
+from chartcoder.session import ScratchScope, concurrently, materialize
 
 # A recurrent model keeps a few kilobytes per token, and every model a logit per sequence and label.
 TOKENS_PER_CHUNK = 2**15
 ROWS_PER_CHUNK = 2**9
 
+LOG_LINE = "line"
+
 _VALUES_PER_BLOCK = 2**12
+_LOG_BLOCK = -1
+
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[Tensors]]
+Shapes = dict[str, tuple[int, ...]]
 
 
 def list_lengths(lists: pa.Array) -> np.ndarray:
@@ -55,36 +64,54 @@ def bounded_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield rows.take(by_length[chunk_numbers == number])
 
 
-def sum_over_partitions(
-    rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[Tensors]], shapes: dict[str, tuple[int, ...]]
-) -> Tensors:
-    """Run ``task`` on every partition and add up the named tensors that it yields; ``shapes`` lists them all.
+def _zero_blocks(shapes: Shapes) -> tuple[np.ndarray, Tensors]:
+    """A matrix of equal blocks, and tensors of the given shapes that are views of it."""
+    bounds = np.cumsum([math.prod(shape) for shape in shapes.values()])
+    blocks = np.zeros((math.ceil(bounds[-1] / _VALUES_PER_BLOCK), _VALUES_PER_BLOCK))
+    return blocks, {name: part.reshape(shapes[name]) for name, part in zip(shapes, np.split(blocks.ravel(), bounds))}
 
-    Each partition sends one vector, and a shuffle adds the vectors block by block. A single copy of the sum is
-    collected, however many partitions there are.
-    """
-    bounds = np.cumsum([0, *(np.prod(shape, dtype=int) for shape in shapes.values())])
-    n_blocks = math.ceil(bounds[-1] / _VALUES_PER_BLOCK)
-
-    def unpack(blocks: np.ndarray) -> Tensors:
-        return {name: part.reshape(shapes[name]) for name, part in zip(shapes, np.split(blocks.ravel(), bounds[1:]))}
 
+def _partition_sums(rows: DataFrame, task: Task, shapes: Shapes) -> DataFrame:
     def partition_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = np.zeros((n_blocks, _VALUES_PER_BLOCK))
-        totals = unpack(blocks)
+        blocks, totals = _zero_blocks(shapes)
         for tensors in task(batches):
             for name, values in tensors.items():
-                totals[name] += values
+                if name == LOG_LINE:
+                    yield pa.record_batch({"block": [_LOG_BLOCK], "values": as_lists(values[None])})
+                else:
+                    totals[name] += values
         used = np.flatnonzero(blocks.any(axis=1))
         yield pa.record_batch({"block": used, "values": as_lists(blocks[used])})
 
-    partial = rows.mapInArrow(partition_sum, "block bigint, values array<double>")
+    return rows.mapInArrow(partition_sum, "block bigint, values array<double>")
+
+
+def _add_up(partition_sums: DataFrame, shapes: Shapes) -> Tensors:
     total = vector_to_array(Summarizer.sum(array_to_vector("values")))
-    sums = partial.groupBy("block").agg(total.alias("values")).toArrow()
-    result = np.zeros((n_blocks, _VALUES_PER_BLOCK))
+    sums = partition_sums.groupBy("block").agg(total.alias("values")).toArrow()
+    blocks, totals = _zero_blocks(shapes)
     for block, values in zip(sums["block"].to_pylist(), sums["values"]):
-        result[block] = values.values.to_numpy()
-    return unpack(result)
+        blocks[block] = values.values.to_numpy()
+    return totals
+
+
+def sum_over_partitions(rows: DataFrame, task: Task, shapes: Shapes) -> Tensors:
+    """Run ``task`` on every partition and add up the named tensors that it yields; ``shapes`` lists them all.
+
+    Each partition sends one vector, and a shuffle adds the vectors block by block. A single copy of the sum is
+    collected, however many partitions there are.
+    """
+    return _add_up(_partition_sums(rows, task, shapes), shapes)
+
+
+def sum_and_log(rows: DataFrame, task: Task, shapes: Shapes) -> tuple[Tensors, DataFrame]:
+    """Like ``sum_over_partitions``, but the executors store each vector named ``LOG_LINE`` as a row of its own."""
+    is_line = F.col("block") == _LOG_BLOCK
+    with ScratchScope(rows.sparkSession) as scope:
+        output = materialize(_partition_sums(rows, task, shapes))
+        lines = output.where(is_line).select(F.col("values").alias(LOG_LINE))
+        add_up = partial(_add_up, output.where(~is_line), shapes)
+        return tuple(concurrently(rows.sparkSession, add_up, partial(scope.keep, lines)))
 
 
 def prefixed(prefix: str, tensors: dict) -> dict:
@@ -98,5 +125,5 @@ def members(prefix: str, tensors: Tensors) -> Tensors:
     return {name.removeprefix(start): values for name, values in tensors.items() if name.startswith(start)}
 
 
-def shapes_of(tensors: Tensors) -> dict[str, tuple[int, ...]]:
+def shapes_of(tensors: Tensors) -> Shapes:
     return {name: np.shape(values) for name, values in tensors.items()}

@@ -17,9 +17,10 @@ from chartcoder.sources.tables import SCHEMAS
 
 UNKNOWN_VECTOR = "unknown_vector"
 
-# Every task holds a whole model. Its size follows the code system and not the corpus: this allows for more than
-# 150,000 codes, where ICD-9 has fewer than 20,000.
-MAX_MODEL_VALUES = 2**24
+# Every task holds a whole model. Its size follows the code system and not the corpus: the default allows for more
+# than 150,000 codes, where ICD-9 has fewer than 20,000.
+MODEL_LIMIT = "spark.chartcoder.maxModelValues"
+DEFAULT_MODEL_LIMIT = 2**24
 
 
 @dataclass(frozen=True)
@@ -48,8 +49,10 @@ class Model:
 
 def _bounded_layout(name: str, dimensions: int, n_labels: int) -> Layout:
     layout = network(name).layout(dimensions, n_labels)
-    if sum(math.prod(shape) for shape, _ in layout.values()) > MAX_MODEL_VALUES:
-        raise ValueError(f"{n_labels} labels are too many for model {name}; check the codes for stray values")
+    session = SparkSession.getActiveSession()
+    limit = int(session.conf.get(MODEL_LIMIT, str(DEFAULT_MODEL_LIMIT))) if session else DEFAULT_MODEL_LIMIT
+    if sum(math.prod(shape) for shape, _ in layout.values()) > limit:
+        raise ValueError(f"{n_labels} labels are too many for model {name}; check the codes, or raise {MODEL_LIMIT}")
     return layout
 
 

@@ -22,11 +22,17 @@ MAX_LENGTH = 1000
 TOP_K = 5
 REPORT_SAMPLES = 5
 ALL_SAMPLES = -1
+MAX_SHARDS = 32
+SHARD_SIZE = 1024
 
 
 @dataclass(frozen=True)
 class Settings:
-    """The parameters of one run. All are positive, except that ``report_samples`` may be 0, or -1 for all."""
+    """The parameters of one run. All are positive, except that ``report_samples`` may be 0, or -1 for all.
+
+    Up to ``max_shards`` shards train side by side, and are averaged after at most about ``shard_size`` examples each.
+    Both shape the model, so they are settings of the run and never follow the cluster.
+    """
 
     embedding_size: int = EMBEDDING_SIZE
     batch_size: int = BATCH_SIZE
@@ -35,6 +41,8 @@ class Settings:
     max_length: int = MAX_LENGTH
     top_k: int = TOP_K
     report_samples: int = REPORT_SAMPLES
+    max_shards: int = MAX_SHARDS
+    shard_size: int = SHARD_SIZE
 
     def __post_init__(self) -> None:
         for name, value in asdict(self).items():

@@ -1,32 +1,39 @@
 """Training, restarting and adapting models."""
 
-from dataclasses import replace
+from dataclasses import astuple, replace
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from chartcoder.models import tuning
+from chartcoder.models.baseline import frequency_metrics
+from chartcoder.models.batches import LOG_LINE
 from chartcoder.models.embedding import WordVectors
 from chartcoder.models.networks import CNN, GRU, LSTM, MODEL_NAMES, Batch, network
 from chartcoder.models.optimiser import Adam, TrainingError
-from chartcoder.models.training import SHARD_SIZE, Dataset, Progress, shard_layout, train_epoch, validate
+from chartcoder.models.progress import Progress, measure_batch
+from chartcoder.models.training import Dataset, Sharding, train_epoch, validate
 from chartcoder.models.weights import Model, random_model
+from chartcoder.operators import history as logs
+from chartcoder.operators.dictionaries import Dictionary
 from chartcoder.plans import train
-from chartcoder.plans.train import Training, compare_models
+from chartcoder.plans.train import Training, compare_models, load_batch_log
 from chartcoder.queries import training
 from chartcoder.queries.inputs import Inputs
-from chartcoder.settings import SPLITS, Settings
+from chartcoder.settings import SHARD_SIZE, SPLITS, Settings
 from chartcoder.sources.artifacts import HISTORY, PREDICTIONS, WEIGHTS, load_model_table, load_weights, model_store
-from chartcoder.sources.store import MANIFEST
+from chartcoder.sources.store import MANIFEST, Store
+from chartcoder.sources.tables import LOG_KEY, SCHEMAS
 from tests import brute_force
 from tests.compare import assert_rows
 
 
 def dataset(spark, data_dir, change=lambda sequences: sequences, shard_size=SHARD_SIZE):
-    inputs = Inputs(spark, data_dir)
-    return Dataset.of(change(inputs.sequences), inputs.vectors, inputs.unknown_vector, inputs.labels.size, shard_size)
+    inputs, settings = Inputs(spark, data_dir), Settings(shard_size=shard_size)
+    return Dataset.of(change(inputs.sequences), inputs.vectors, inputs.unknown_vector, inputs.labels.size, settings)
 
 
 def saved_tensors(store, names):
@@ -69,7 +76,7 @@ def test_models_learn_and_their_saved_weights_reproduce_the_report(spark, store,
 
 def test_shards_side_by_side_learn_about_as_much_as_one_alone(sample):
     def loss_after_training(n_shards):
-        data = replace(sample, n_shards=n_shards)
+        data = replace(sample, sharding=Sharding(n_shards, 1, 1 - 1 / n_shards))
         state = Adam.starting_from(random_model(GRU, data.unknown_vector, data.n_labels).tensors)
         for epoch in range(10):
             state, _ = train_epoch(GRU, state, data, epoch, 4)
@@ -88,11 +95,55 @@ def test_models_learn_from_the_words_when_all_labels_are_equally_common(spark, s
         for index, (label, first, last) in enumerate(generator.integers([0, 5, 5], [4, 9, 9], (3000, 3)).tolist())
     ]
     sequences = spark.createDataFrame(rows, "example_id long, split string, token_ids array<int>, label_ids array<int>")
-    data = Dataset.of(sequences, vectors, np.zeros(8), n_labels=4, shard_size=500)
+    data = Dataset.of(sequences, vectors, np.zeros(8), n_labels=4, settings=Settings(shard_size=500))
     report = compare_models(store, data, Settings(batch_size=4, epochs=3)).collect()
     assert len(data.waves) > 1 and min(row.example_auc for row in report) > 0.99
 
 
+def test_many_shards_at_the_default_settings_beat_the_frequency_baseline(spark, store):
+    generator = np.random.default_rng(5)
+    words = [(token_id, generator.normal(size=16).tolist()) for token_id in range(1, 61)]
+    vectors = WordVectors.measured(spark.createDataFrame(words, "token_id int, vector array<float>"))
+    # Labels are skewed. Word l + 1 hints at label l in most of its examples; words from 13 on are noise.
+    rows = []
+    for index, truth in enumerate(generator.random((13_000, 12)) < 0.5 / np.arange(1, 13) ** 0.5):
+        hints = np.flatnonzero(truth & (generator.random(12) < 0.9)) + 1
+        tokens = generator.permutation([*hints, *generator.integers(13, 61, 6)])
+        rows.append((index, SPLITS[max(index % 10 - 7, 0)], tokens.tolist(), np.flatnonzero(truth).tolist()))
+    sequences = spark.createDataFrame(rows, "example_id long, split string, token_ids array<int>, label_ids array<int>")
+    data = Dataset.of(sequences, vectors, np.zeros(16), n_labels=12)
+    assert data.sizes["train"] >= 10_000 and data.sharding == Sharding(20, 1, 0.9)
+    labels = Dictionary.of_codes(spark.range(12).selectExpr("string(id) AS code", "int(id) AS label_id"))
+    baseline = frequency_metrics(data.sequences, labels).where("split = 'test'").first()
+    report = {row.model: row for row in compare_models(store, data).collect()}
+    assert all(row.example_auc > baseline.example_auc + 0.02 and row.loss < baseline.loss for row in report.values())
+    # Attention finds a hint anywhere in the text; the recurrent models need more than ten epochs to remember it.
+    assert report[CNN].valid_auc > 0.85
+
+
+def test_the_metrics_of_a_batch_equal_brute_force():
+    generator = np.random.default_rng(6)
+    y = generator.random((32, 9)) < 0.2
+    z = np.rint(generator.normal(size=y.shape) + y - 2)
+    assert measure_batch(z, y, 0)[LOG_LINE][3:] == pytest.approx(brute_force.metrics(z, y))
+    assert astuple(Progress.of(measure_batch(z, y & False, 0), []))[1::4] == (None, None)
+
+
+def test_the_trainers_own_log_gives_its_history_and_its_stop(spark, store, sample_dir):
+    history = Training(store, GRU, dataset(spark, sample_dir, shard_size=40), Settings(batch_size=8, epochs=2)).run()
+    log = load_batch_log(store, [GRU])
+    assert log.dtypes == spark.createDataFrame([], SCHEMAS["batch_log"]).dtypes
+    assert log.count() == log.dropDuplicates(LOG_KEY).count()
+    means = logs.epoch_means(log).where("metric <> 'example_auc'").collect()
+    assert len(means) == 2 * 2 * 5
+    for row in means:
+        epoch = vars(history[row.epoch])
+        assert row.n_examples == epoch[f"n_{row.split}"]
+        assert row.mean == pytest.approx(epoch[f"{row.split}_{row.metric}"])
+    [verdict], best = logs.early_stopping(logs.learning_curves(log)).collect(), train.best_epoch(history)
+    assert (verdict.best_epoch, verdict.best_auc) == (best.epoch, pytest.approx(best.valid_auc, abs=0.01))
+
+
 @pytest.mark.parametrize("query", [training.train_cnn_attention, training.train_bigru, training.train_lstm])
 def test_history_follows_the_stopping_rule(spark, awkward_dir, query):
     history = query(spark, awkward_dir).orderBy("epoch").collect()
@@ -113,14 +164,16 @@ def test_history_follows_the_stopping_rule(spark, awkward_dir, query):
 )
 def test_a_tie_is_no_improvement_and_an_improvement_resets_patience(store, small, monkeypatch, scores, flags):
     scripted, seen = iter(scores), []
-    monkeypatch.setattr(train, "validate", lambda model, _: seen.append(model) or Progress(0.5, next(scripted)))
+    monkeypatch.setattr(train, "validate", lambda model, *_: seen.append(model) or Progress(0.5, next(scripted)))
     history = Training(store, CNN, small, Settings(epochs=5)).run()
     assert [epoch.is_best for epoch in history] == flags
     best = seen[train.best_epoch(history).epoch]
     np.testing.assert_array_equal(saved_tensors(store, [CNN])[CNN]["conv_weight"], best.tensors["conv_weight"])
 
 
-def test_restart_gives_the_uninterrupted_result_despite_half_written_output(store, sample):
+def test_restart_on_other_cores_gives_the_uninterrupted_result_despite_half_written_output(
+    spark, store, sample, sample_dir, monkeypatch, settings_for_test
+):
     settings = Settings(epochs=4)
     whole = Training(store.child("whole"), CNN, sample, settings).run()
 
@@ -128,7 +181,10 @@ def test_restart_gives_the_uninterrupted_result_despite_half_written_output(stor
     assert len(stopped.run(pause_after=2)) == 3
     for table in (stopped.checkpoints.path("epoch-2"), stopped.store.path(WEIGHTS)):
         Path(table, MANIFEST).unlink()
-    resumed = Training(store, CNN, sample, settings).run()
+    assert stopped.checkpoints.manifest("epoch-1")["sharding"] == {"n_shards": 2, "n_waves": 1, "momentum": 0.5}
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    settings_for_test("spark.sql.files.maxPartitionBytes", 20_000)
+    resumed = Training(store, CNN, dataset(spark, sample_dir), settings).run()
 
     assert [epoch.attempt for epoch in resumed] == [1, 1, 2, 2]
     assert figures(resumed) == pytest.approx(figures(whole), abs=1e-6)
@@ -174,10 +230,10 @@ def test_an_epoch_uses_every_example_once(spark, sample_dir, shard_size):
 
 
 @pytest.mark.parametrize("n_examples", [1, 33, 1000, 1536, 4000, 10**5, 10**10])
-@pytest.mark.parametrize("cores", [1, 8, 8000])
-def test_shards_are_neither_too_large_nor_too_small_at_any_scale(n_examples, cores):
-    n_shards, n_waves = shard_layout(n_examples, cores)
-    assert 1 <= n_shards <= cores
+@pytest.mark.parametrize("max_shards", [1, 8, 8000])
+def test_shards_are_neither_too_large_nor_too_small_at_any_scale(n_examples, max_shards):
+    n_shards, n_waves, _ = astuple(Sharding.of(n_examples, Settings(max_shards=max_shards)))
+    assert 1 <= n_shards <= max_shards
     assert n_examples / (n_shards * n_waves) <= SHARD_SIZE
     assert n_examples < 1000 or n_examples / n_shards >= 500
 
@@ -236,6 +292,16 @@ def test_refitting_equals_logistic_regression_on_final_states(spark, awkward_dir
     assert_rows(training.refit_output_layer(spark, awkward_dir), expected)
 
 
+@pytest.mark.parametrize("query", [training.fine_tune_saved_models, training.refit_output_layer])
+def test_the_written_weights_reproduce_the_last_losses(spark, store, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr(Store, "scratch", lambda *_: store)
+    last = {row.model: row for row in query(spark, awkward_dir).orderBy("step").collect()}
+    for model, weights in saved_tensors(store, list(last)).items():
+        [(_, _, *losses)] = losses_along(brute_force.Saved(awkward_dir), model, [weights])
+        assert losses == pytest.approx(last.pop(model)[2:], rel=1e-5)
+    assert not last
+
+
 @pytest.mark.parametrize("adapt", [tuning.fine_tune, tuning.refit_output_layer])
 def test_adapting_without_training_examples_changes_nothing(spark, awkward_dir, adapt):
     inputs = Inputs(spark, awkward_dir)
