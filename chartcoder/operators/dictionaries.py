@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,12 +101,15 @@ class Dictionary:
     def _from_head(self, column: str, direction: _Direction) -> Column:
         head, (source, target, default) = self._head, direction
 
-        # Spark searches a map value from start to end; Arrow looks a whole batch up in a hash table.
+        # Spark searches a map value from start to end; here a task indexes the head once and looks up whole batches.
         @F.arrow_udf(ArrayType(self.table.schema[target].dataType))
-        def look_up(lists: pa.Array) -> pa.Array:
-            places = pc.index_in(lists.values, head.value[source])
-            found = head.value[target].take(places).combine_chunks()
-            return pa.ListArray.from_arrays(lists.offsets, found.fill_null(default), mask=lists.is_null())
+        def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            known, targets = pd.Index(head.value[source].to_numpy()), head.value[target].combine_chunks()
+            for lists in batches:
+                items = lists.values.dictionary_encode()
+                places = known.get_indexer(items.dictionary.to_numpy(zero_copy_only=False))
+                found = targets.take(pa.array(places, mask=places < 0)).take(items.indices)
+                yield pa.ListArray.from_arrays(lists.offsets, found.fill_null(default), mask=lists.is_null())
 
         return look_up(column)
 

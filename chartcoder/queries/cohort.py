@@ -89,7 +89,10 @@ def split_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each split's examples come from patients who are also in the training split."""
-    return diagnostics.patient_overlap(split_examples(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    coded = inputs.codes.select(*cohort.ADMISSION_KEY).distinct()
+    examples = cohort.kept_summaries(inputs.notes, "subject_id").join(coded, cohort.ADMISSION_KEY)
+    return diagnostics.patient_overlap(examples.withColumn("split", draw_split(F.col("hadm_id"))))
 
 
 def cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
