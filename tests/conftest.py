@@ -8,6 +8,12 @@ from chartcoder.sources.store import Store
 from tests import tables
 
 
+def data_dir(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     builder = session_builder("chartcoder-tests").master("local[*]")
@@ -19,13 +25,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """A few thousand notes with their codes, stored examples, logs and saved models."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """Ten times the sample, which is enough to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return data_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
