@@ -7,8 +7,9 @@ scored by its negative rank, and normalisation is turned off.
 
 import base64
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain, pairwise
 from typing import Self
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from chartcoder.llm.arrays import offsets_of, portions
-from chartcoder.llm.texts import map_texts
+from chartcoder.llm.texts import Kernel, map_texts
 
 # Cuts a text into contractions, words, numbers, signs and white space, which are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,11 +31,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _BYTE_TO_SYMBOL = {byte: byte + 0x100 for byte in range(0x100) if not 0x21 <= byte <= 0x7E}
 _SYMBOL_TO_BYTE = {symbol: byte for byte, symbol in _BYTE_TO_SYMBOL.items()}
 
-# The engine insists on a piece for unknown input. It is never produced, because every byte is a piece.
-_UNKNOWN_PIECE = "�"
+# No byte maps to the piece for unknown input, so it can part the pre-tokens that the engine gets in one line.
+_UNKNOWN_PIECE = "\ufffd"
 
-_REMEMBERED_PRETOKENS = 2**18
-_REMEMBERED_LENGTH = 64
+# Words that recur within this much text are encoded once.
+_PORTION_BYTES = 2**23
+_PRETOKENS_PER_LINE = 16
 _IDS_AT_ONCE = 2**19
 
 
@@ -83,31 +85,56 @@ def serialise_model(tokens: Sequence[bytes]) -> bytes:
     return b"".join(_message({1: piece}) for piece in pieces) + _message({2: trainer, 3: normaliser})
 
 
-class _Encoder(dict):
-    """Encodes texts, and remembers the packed ids of a bounded number of short pre-tokens."""
-
-    def __init__(self, model: bytes, pattern: str):
-        super().__init__()
+def _cut_into_words(texts: pa.Array) -> pa.Array:
+    """Cut each text where white space follows something else. No pre-token spans such a place or looks across it."""
+    texts = pa.concat_arrays([texts.cast(pa.string()).fill_null("")])
+    _, offsets, content = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(texts) + 1)
+    octets = np.frombuffer(content, np.uint8, offsets[-1])
+    is_space, is_cut = (octets == 0x20) | (octets == 0x0A), np.zeros(len(octets) + 1, bool)
+    is_cut[1:-1] = is_space[1:] & (octets[:-1] > 0x20)
+    # White space beyond ASCII takes two bytes from C2, or three from E1 to E3; nothing is cut after such characters.
+    is_cut[2:] &= octets[:-1] != 0xC2
+    is_cut[3:] &= octets[:-2] - 0xE1 > 2
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), content])
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), words)
+
+
+def _encode_parts(parts: pa.Array, encode: Kernel) -> pa.Array:
+    """The ids of each list of strings, for which ``encode`` sees every distinct string once."""
+    distinct = parts.flatten().dictionary_encode()
+    ids = encode(distinct.dictionary).take(distinct.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(parts.offsets), ids.values)
+
+
+class _Encoder:
+    def __init__(self, model: bytes, token_bytes: pa.Array):
         self._engine = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._unknown = self._engine.unk_id()
-        self._split = regex.compile(pattern).findall
-
-    def __missing__(self, pretoken: str) -> bytes:
-        symbols = _symbols(pretoken.encode())
+        self._token_bytes = token_bytes
+        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._symbols = np.array([_BYTE_TO_SYMBOL.get(byte, byte) for byte in range(0x100)], "<u2")
+
+    def encode_texts(self, texts: pa.Array) -> pa.Array:
+        return _encode_parts(_cut_into_words(texts), self._encode_words)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        pretokens = pa.array(map(self._split, words.to_numpy(zero_copy_only=False)), pa.list_(pa.binary()))
+        return _encode_parts(pretokens, self._encode_pretokens)
+
+    def _encode_pretokens(self, pretokens: pa.Array) -> pa.Array:
+        ends = offsets_of(pc.binary_length(pretokens).to_numpy())
+        symbols = self._symbols[np.frombuffer(pretokens.buffers()[2] or b"", np.uint8, ends[-1])]
+        parted = np.insert(symbols, ends[1:], ord(_UNKNOWN_PIECE)).tobytes().decode("utf-16-le")
+        cuts = [*(ends + np.arange(len(ends)))[::_PRETOKENS_PER_LINE].tolist(), len(parted)]
+        lines = self._engine.encode([parted[start:end] for start, end in pairwise(cuts)], num_threads=1)
+        ids = np.fromiter(chain.from_iterable(lines), np.int32)
+        marks = np.flatnonzero(ids == self._engine.unk_id())
+        merged = pa.ListArray.from_arrays(np.append(0, marks - np.arange(len(marks))), np.delete(ids, marks))
         # A pre-token that is in the vocabulary is that token, even if no chain of merges leads to it.
-        whole = self._engine.piece_to_id(symbols)
-        ids = self._engine.encode(symbols) if whole == self._unknown else [whole]
-        packed = struct.pack(f"{len(ids)}i", *ids)
-        if len(self) >= _REMEMBERED_PRETOKENS:
-            self.clear()
-        if len(pretoken) <= _REMEMBERED_LENGTH:
-            self[pretoken] = packed
-        return packed
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        packed = [b"".join(map(self.__getitem__, self._split(text or ""))) for text in texts.to_pylist()]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return pa.ListArray.from_arrays(offsets_of([len(row) // ids.itemsize for row in packed]), ids)
+        whole = pc.index_in(pretokens, self._token_bytes)
+        return pc.if_else(whole.is_valid(), pa.ListArray.from_arrays(np.arange(len(ends)), whole), merged)
 
 
 def _token_bytes(model: bytes) -> pa.Array:
@@ -121,10 +148,6 @@ def _lengths(lists: pa.Array) -> np.ndarray:
     return lists.value_lengths().fill_null(0).to_numpy()
 
 
-def _portions_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    return (lists[portion] for lists in batches for portion in portions(_lengths(lists), _IDS_AT_ONCE))
-
-
 def _decode(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
     ids = lists.flatten()
     known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(token_bytes)))
@@ -138,27 +161,29 @@ class ByteTokenizer:
     """Column functions for one vocabulary. They work row by row, so they need no shuffle and no other column."""
 
     model: Broadcast
-    pattern: str = SPLIT_PATTERN
+    token_bytes: Broadcast
 
     @classmethod
-    def from_rank_file(cls, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> Self:
-        """Read a rank file on the driver, and send the model made of it, about 1 MB, to the executors."""
-        if regex.compile(pattern).groups:
-            raise ValueError("the split pattern must not have capturing groups")
-        return cls(spark.sparkContext.broadcast(serialise_model(read_ranks(path))), pattern)
+    def from_rank_file(cls, spark: SparkSession, path: str) -> Self:
+        """Read a rank file where the job is submitted, and send the model made of it, about 1 MB, to the executors."""
+        model = serialise_model(read_ranks(path))
+        return cls(*map(spark.sparkContext.broadcast, (model, _token_bytes(model))))
 
     def encode(self, text: Column) -> Column:
         """The ids of a whole text, without special tokens. A null or empty text has none."""
-        return map_texts(text, lambda: _Encoder(self.model.value, self.pattern).encode, "array<int>")
+
+        def make_kernel() -> Kernel:
+            return _Encoder(self.model.value, self.token_bytes.value).encode_texts
+
+        return map_texts(text, make_kernel, "array<int>", _PORTION_BYTES)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that a list of ids stands for; null if the list is null or holds a null or unknown id."""
 
         @F.arrow_udf("binary")
-        def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            token_bytes = _token_bytes(self.model.value)
-            for lists in _portions_of(batches):
-                yield _decode(lists, token_bytes)
+        def decode_ids(lists: pa.Array) -> pa.Array:
+            parts = portions(_lengths(lists), _IDS_AT_ONCE)
+            return pa.concat_arrays([_decode(lists[part], self.token_bytes.value) for part in parts])
 
         return decode_ids(ids)
 
@@ -167,11 +192,10 @@ def pack_ids(ids: Column) -> Column:
     """A list of ids as little-endian unsigned 32-bit integers, the layout of a training shard. Null gives no bytes."""
 
     @F.arrow_udf("binary")
-    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in _portions_of(batches):
-            content = lists.flatten().to_numpy().astype("<u4")
-            offsets = offsets_of(_lengths(lists)) * content.itemsize
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
-            yield pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).cast(pa.binary())
+    def pack(lists: pa.Array) -> pa.Array:
+        content = lists.flatten().to_numpy().astype("<i4", copy=False)
+        offsets = offsets_of(_lengths(lists)) * content.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+        return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).cast(pa.binary())
 
     return pack(ids)

@@ -21,20 +21,24 @@ _PORTION_BYTES = 2**19
 _ROW_BYTES = 512
 _GRAM_BASE = 0x9E3779B1
 
+Kernel = Callable[[pa.Array], pa.Array]
 
-def text_portions(texts: pa.Array) -> Iterator[slice]:
+
+def text_portions(texts: pa.Array, portion_bytes: int = _PORTION_BYTES) -> Iterator[slice]:
     """Cut an array into stretches of whole texts that are small enough to work on at once."""
-    return portions(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, _PORTION_BYTES)
+    return portions(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, portion_bytes)
 
 
-def map_texts(text: Column, make_kernel: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str) -> Column:
+def map_texts(
+    text: Column, make_kernel: Callable[[], Kernel], result_type: str, portion_bytes: int = _PORTION_BYTES
+) -> Column:
     """A column computed from portions of ``text`` by a kernel that each task makes once."""
 
     @F.arrow_udf(result_type)
     def apply_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = make_kernel()
         for texts in batches:
-            for portion in text_portions(texts):
+            for portion in text_portions(texts, portion_bytes):
                 yield kernel(texts[portion])
 
     return apply_kernel(text.cast("string"))
