@@ -23,6 +23,8 @@ SETTING_HELP = {
     "report_samples": "test examples in the report; -1 means all",
     "max_shards": "most shards that train side by side; raise it to use a large cluster on a large corpus",
     "shard_size": "most examples that a shard trains on before all shards are averaged",
+    "filters": "filters of the convolutional model",
+    "kernel_width": "tokens that each of those filters reads at once",
 }
 ROWS_SHOWN = 30
 

@@ -17,16 +17,17 @@ from chartcoder.models.networks.base import Batch, Layout, Tensors
 
 @dataclass(frozen=True)
 class Network:
-    """One kind of model: its tensors for a vector length and number of labels, and what it computes from them."""
+    """One kind of model: its tensors for a vector length, number of labels and settings, and what it computes."""
 
-    layout: Callable[[int, int], Layout]
+    layout: Callable[..., Layout]
     run: Callable[[Tensors, Batch], tuple[np.ndarray, Tensors]]
     encoder: recurrent.Encoder | None = None
+    layout_settings: tuple[str, ...] = ()
 
 
 CNN, GRU, LSTM = "CNN_Attn", "GRU", "LSTM"
 NETWORKS = {
-    CNN: Network(convolutional.layout, convolutional.run),
+    CNN: Network(convolutional.layout, convolutional.run, layout_settings=("filters", "kernel_width")),
     GRU: Network(recurrent.bigru_layout, partial(recurrent.run, recurrent.bigru), recurrent.bigru),
     LSTM: Network(recurrent.lstm_layout, partial(recurrent.run, recurrent.lstm), recurrent.lstm),
 }

@@ -1,9 +1,10 @@
 """A convolution over the text with one attention distribution per label.
 
-    h[t]     = tanh(conv_bias + conv_weight applied to the vectors at t - 1, t and t + 1, zero outside the text)
+    h[t]     = tanh(conv_bias + conv_weight applied to the vectors from t - width // 2 on, zero outside the text)
     a[l, t]  = softmax over t of attention_weight[l] . h[t]
     logit[l] = output_weight[l] . (sum over t of a[l, t] h[t])
 
+An even width gives one position more than there are tokens.
 A name that starts with ``d_`` is the gradient of the loss with respect to the value so named.
 """
 
@@ -15,26 +16,22 @@ import numpy as np
 
 from chartcoder.models.networks.base import Batch, Layout, Parameter, Tensors, sigmoid
 
-# The size of the convolution.
-FILTERS = 50
-WIDTH = 3
-
 LABELS_PER_BLOCK = 256
 
 # Up to this magnitude, two to the power of an attention score neither overflows nor vanishes.
 _LARGEST_SAFE_SCORE = 60
 
 
-def layout(dimensions: int, n_labels: int) -> Layout:
+def layout(dimensions: int, n_labels: int, filters: int, width: int) -> Layout:
     """The tensors of the model. The three weights start as Glorot and Bengio (2010) recommend."""
-    per_label = Parameter((n_labels, FILTERS), (6 / (n_labels + FILTERS)) ** 0.5)
+    per_label = Parameter((n_labels, filters), (6 / (n_labels + filters)) ** 0.5)
     return {
-        "conv_weight": Parameter((FILTERS, dimensions, WIDTH), (6 / (WIDTH * (dimensions + FILTERS))) ** 0.5),
-        "conv_bias": Parameter((FILTERS,), (WIDTH * dimensions) ** -0.5),
+        "conv_weight": Parameter((filters, dimensions, width), (6 / (width * (dimensions + filters))) ** 0.5),
+        "conv_bias": Parameter((filters,), (width * dimensions) ** -0.5),
         "attention_weight": per_label,
         "output_weight": per_label,
         # Part of the saved format, but this model never adds it to its logits.
-        "output_bias": Parameter((n_labels,), FILTERS**-0.5),
+        "output_bias": Parameter((n_labels,), filters**-0.5),
     }
 
 
@@ -48,15 +45,22 @@ class Attention(NamedTuple):
     logits: np.ndarray
 
 
+def _overlaps(n_tokens: int, width: int) -> Iterator[tuple[slice, slice]]:
+    """For each tap of the kernel, the positions at which it lies on the text, and the tokens that it reads there."""
+    for shift in range(-(width // 2), width - width // 2):
+        first = max(-shift, 0)
+        end = max(min(n_tokens + 1 - width % 2, n_tokens - shift), first)
+        yield slice(first, end), slice(first + shift, end + shift)
+
+
 def convolve(weights: Tensors, batch: Batch) -> Iterator[np.ndarray]:
     """The h of each sequence in turn. A last column of ones lets a product with it also sum over the tokens."""
-    before, own, after = batch.vectors @ np.ascontiguousarray(weights["conv_weight"].transpose(2, 1, 0))
-    own += weights["conv_bias"]
+    taps = batch.vectors @ np.ascontiguousarray(weights["conv_weight"].transpose(2, 1, 0))
     for tokens in batch.sequences():
-        sums = own[tokens]
-        sums[1:] += before[tokens[:-1]]
-        sums[:-1] += after[tokens[1:]]
-        yield np.column_stack([np.tanh(sums), np.ones(len(tokens), sums.dtype)])
+        sums = np.tile(weights["conv_bias"].astype(taps.dtype), (len(tokens) + 1 - len(taps) % 2, 1))
+        for tap, (positions, read) in zip(taps, _overlaps(len(tokens), len(taps))):
+            sums[positions] += tap[tokens[read]]
+        yield np.column_stack([np.tanh(sums), np.ones(len(sums), sums.dtype)])
 
 
 def attend(weights: Tensors, batch: Batch) -> Iterator[tuple[np.ndarray, Iterator[Attention]]]:
@@ -89,7 +93,7 @@ def run(weights: Tensors, batch: Batch) -> tuple[np.ndarray, Tensors]:
             logits[row] = np.concatenate([block.logits for block in blocks])
         return logits, {}
     gradient = {name: np.zeros_like(weights[name]) for name in ("conv_bias", "attention_weight", "output_weight")}
-    d_before, d_own, d_after = np.zeros((WIDTH, FILTERS, batch.vectors.shape[1]), logits.dtype)
+    d_taps = np.zeros(np.roll(weights["conv_weight"].shape, 1), logits.dtype)
     for row, (tokens, (filtered, blocks)) in enumerate(zip(batch.sequences(), attend(weights, batch))):
         outputs = filtered[:, :-1]
         d_conv = np.zeros_like(outputs)
@@ -104,8 +108,7 @@ def run(weights: Tensors, batch: Batch) -> tuple[np.ndarray, Tensors]:
             gradient["attention_weight"][labels] += d_scores @ outputs
         d_conv *= 1 - outputs**2
         inputs = batch.vectors[tokens]
-        d_before += d_conv[1:].T @ inputs[:-1]
-        d_own += d_conv.T @ inputs
-        d_after += d_conv[:-1].T @ inputs[1:]
+        for d_tap, (positions, read) in zip(d_taps, _overlaps(len(tokens), len(d_taps))):
+            d_tap += d_conv[positions].T @ inputs[read]
         gradient["conv_bias"] += d_conv.sum(axis=0)
-    return logits, gradient | {"conv_weight": np.stack([d_before, d_own, d_after], axis=2)}
+    return logits, gradient | {"conv_weight": np.stack(d_taps, axis=2)}

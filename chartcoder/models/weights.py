@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartcoder.models.networks import Layout, Tensors, network
-from chartcoder.settings import MODEL_SEED
+from chartcoder.settings import MODEL_SEED, Settings
 from chartcoder.sources.tables import SCHEMAS
 
 UNKNOWN_VECTOR = "unknown_vector"
@@ -47,8 +47,9 @@ class Model:
         return spark.createDataFrame(pa.table(columns), SCHEMAS["saved_weights"]).coalesce(1)
 
 
-def _bounded_layout(name: str, dimensions: int, n_labels: int) -> Layout:
-    layout = network(name).layout(dimensions, n_labels)
+def _bounded_layout(name: str, dimensions: int, n_labels: int, settings: Settings) -> Layout:
+    sizes = (getattr(settings, setting) for setting in network(name).layout_settings)
+    layout = network(name).layout(dimensions, n_labels, *sizes)
     session = SparkSession.getActiveSession()
     limit = int(session.conf.get(MODEL_LIMIT, str(DEFAULT_MODEL_LIMIT))) if session else DEFAULT_MODEL_LIMIT
     if sum(math.prod(shape) for shape, _ in layout.values()) > limit:
@@ -56,10 +57,12 @@ def _bounded_layout(name: str, dimensions: int, n_labels: int) -> Layout:
     return layout
 
 
-def random_model(name: str, unknown_vector: np.ndarray, n_labels: int, seed: int = MODEL_SEED) -> Model:
+def random_model(
+    name: str, unknown_vector: np.ndarray, n_labels: int, seed: int = MODEL_SEED, settings: Settings = Settings()
+) -> Model:
     """An untrained model in single precision."""
     generator = np.random.default_rng(seed)
-    layout = _bounded_layout(name, len(unknown_vector), n_labels)
+    layout = _bounded_layout(name, len(unknown_vector), n_labels, settings)
     tensors = {tensor: generator.uniform(-bound, bound, shape) for tensor, (shape, bound) in layout.items()}
     tensors[UNKNOWN_VECTOR] = unknown_vector
     return Model(name, {tensor: values.astype(np.float32) for tensor, values in tensors.items()})
@@ -94,10 +97,12 @@ def collect_tensors(weights: DataFrame, shapes: dict[str, dict[str, tuple[int, .
     }
 
 
-def load_models(weights: DataFrame, names: Sequence[str], dimensions: int, n_labels: int) -> list[Model]:
-    """The named models, checked against the size of the word vectors and of the label dictionary."""
+def load_models(
+    weights: DataFrame, names: Sequence[str], dimensions: int, n_labels: int, settings: Settings = Settings()
+) -> list[Model]:
+    """The named models, checked against the settings and the sizes of the word vectors and the label dictionary."""
     shapes = {
-        name: {tensor: shape for tensor, (shape, _) in _bounded_layout(name, dimensions, n_labels).items()}
+        name: {tensor: shape for tensor, (shape, _) in _bounded_layout(name, dimensions, n_labels, settings).items()}
         | {UNKNOWN_VECTOR: (dimensions,)}
         for name in names
     }

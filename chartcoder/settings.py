@@ -24,6 +24,8 @@ REPORT_SAMPLES = 5
 ALL_SAMPLES = -1
 MAX_SHARDS = 32
 SHARD_SIZE = 1024
+FILTERS = 50
+KERNEL_WIDTH = 3
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,8 @@ class Settings:
     report_samples: int = REPORT_SAMPLES
     max_shards: int = MAX_SHARDS
     shard_size: int = SHARD_SIZE
+    filters: int = FILTERS
+    kernel_width: int = KERNEL_WIDTH
 
     def __post_init__(self) -> None:
         for name, value in asdict(self).items():

@@ -29,8 +29,9 @@ def sigmoid(x):
 
 def cnn_attention(w, x):
     """The filter outputs per token, and each label's attention over the tokens."""
-    zero = np.zeros_like(x[0])
-    windows = np.stack([[zero, *x[:-1]], x, [*x[1:], zero]], axis=2)
+    width = w["conv_weight"].shape[2]
+    padded = np.pad(x, [(width // 2, width // 2), (0, 0)])
+    windows = np.array([padded[start : start + width].T for start in range(len(padded) - width + 1)])
     h = np.tanh(np.tensordot(windows, w["conv_weight"], ((1, 2), (1, 2))) + w["conv_bias"])
     raised = np.exp(w["attention_weight"] @ h.T)
     return h, raised / raised.sum(axis=1, keepdims=True)

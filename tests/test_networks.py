@@ -6,6 +6,7 @@ from chartcoder.models.networks import CNN, GRU, LSTM, MODEL_NAMES, Batch, netwo
 from chartcoder.models.networks.convolutional import LABELS_PER_BLOCK
 from chartcoder.models.networks.recurrent import STEPS_PER_BLOCK
 from chartcoder.models.weights import random_model
+from chartcoder.settings import Settings
 from tests import brute_force
 
 LENGTHS = {
@@ -13,6 +14,8 @@ LENGTHS = {
     "across_blocks": np.array([STEPS_PER_BLOCK + 1, 1, 9 * STEPS_PER_BLOCK + 5, STEPS_PER_BLOCK]),
 }
 DIMENSIONS, N_LABELS = 6, LABELS_PER_BLOCK + 3
+VARIANTS = [(name, Settings()) for name in MODEL_NAMES]
+VARIANTS += [(CNN, Settings(filters=7, kernel_width=width)) for width in (1, 2, 10)]
 
 
 @pytest.fixture(params=LENGTHS)
@@ -22,20 +25,20 @@ def batch(request):
     return Batch(generator.normal(size=(9, DIMENSIONS)), generator.integers(0, 9, lengths.sum()), lengths, targets)
 
 
-def weights_of(name):
-    return random_model(name, np.zeros(DIMENSIONS), N_LABELS).in_double_precision()
+def weights_of(name, settings=Settings()):
+    return random_model(name, np.zeros(DIMENSIONS), N_LABELS, settings=settings).in_double_precision()
 
 
-@pytest.mark.parametrize("name", MODEL_NAMES)
-def test_a_batch_scores_like_each_sequence_alone(name, batch):
-    weights = weights_of(name)
+@pytest.mark.parametrize(("name", "settings"), VARIANTS)
+def test_a_batch_scores_like_each_sequence_alone(name, settings, batch):
+    weights = weights_of(name, settings)
     expected = [brute_force.logits(name, weights, batch.vectors[tokens]) for tokens in batch.sequences()]
     np.testing.assert_allclose(network(name).run(weights, batch)[0], expected, atol=1e-12)
 
 
-@pytest.mark.parametrize("name", MODEL_NAMES)
-def test_gradients_match_finite_differences(name, batch):
-    weights, generator = weights_of(name), np.random.default_rng(1)
+@pytest.mark.parametrize(("name", "settings"), VARIANTS)
+def test_gradients_match_finite_differences(name, settings, batch):
+    weights, generator = weights_of(name, settings), np.random.default_rng(1)
     gradient = network(name).run(weights, batch)[1]
 
     def loss_with(tensor, change):
