@@ -22,7 +22,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from chartcoder.llm.arrays import offsets_of, portions
-from chartcoder.llm.texts import Kernel, map_texts
+from chartcoder.llm.texts import Kernel, limit_text_batches, map_texts
 
 # Cuts a text into contractions, words, numbers, signs and white space, which are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -166,6 +166,7 @@ class ByteTokenizer:
     @classmethod
     def from_rank_file(cls, spark: SparkSession, path: str) -> Self:
         """Read a rank file where the job is submitted, and send the model made of it, about 1 MB, to the executors."""
+        limit_text_batches(spark)
         model = serialise_model(read_ranks(path))
         return cls(*map(spark.sparkContext.broadcast, (model, _token_bytes(model))))
 

@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 from chartcoder.llm.arrays import Ragged, odd_multipliers, offsets_of, portions, run_starts, scramble, unite
 from chartcoder.llm.components import LINKS_SCHEMA, LinkTally, link_classes, smallest_of_sets
 from chartcoder.llm.tables import column, identified_texts, lookup, one_row_per_id, stored, working_tables
-from chartcoder.llm.texts import SHINGLE_WORDS, map_texts, shingles, text_portions, word_hashes
+from chartcoder.llm.texts import SHINGLE_WORDS, map_texts, shingles, spread_texts, text_portions, word_hashes
 from chartcoder.llm.tiles import BOTH_SIDES, map_tiles, seat, seat_in_tiles, slice_number, tile_pairs
-from chartcoder.session import spread
 
 # A sketch keeps one byte of each min-hash. Each level of splitting samples from its own lanes of the sketch.
 _SKETCH_BYTES = 128
@@ -106,7 +105,7 @@ def _sketch(texts: pa.Array, settings: JoinSettings) -> pa.Array:
 def _sketches(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     fields = "key binary, n_words long, size long, sketch binary, roots array<long>"
     sketched = map_texts(F.col("text"), lambda: partial(_sketch, settings=settings), fields)
-    return spread(texts).select("id", sketched.alias("set")).select("id", "set.*")
+    return spread_texts(texts).select("id", sketched.alias("set")).select("id", "set.*")
 
 
 def _children(depth: int, settings: JoinSettings) -> Column:

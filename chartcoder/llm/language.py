@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from chartcoder.llm.arrays import Ragged, offsets_of
 from chartcoder.llm.tables import column
-from chartcoder.llm.texts import character_grams, code_points, map_texts, text_portions
-from chartcoder.session import broadcast_limit, spread
+from chartcoder.llm.texts import character_grams, code_points, map_texts, spread_texts, text_portions
+from chartcoder.session import broadcast_limit
 
 UNDETERMINED = "und"
 
@@ -89,7 +89,7 @@ def fit_language_model(
     counts = np.zeros((len(languages), n_rows))
     if languages:
         numbered = labelled.select("text", (F.array_position(F.lit(languages), F.col("lang")) - 1).alias("label"))
-        partial_counts = spread(numbered).mapInArrow(partial(_count_grams, bits=bits), "cell long, n long")
+        partial_counts = spread_texts(numbered).mapInArrow(partial(_count_grams, bits=bits), "cell long, n long")
         totals = partial_counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
         counts.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
     grams, n_documents = counts[:, :-1], counts[:, -1]
@@ -136,4 +136,4 @@ def identify_languages(
     shared = docs.sparkSession.sparkContext.broadcast(model)
     fields = "language string, score double"
     guess = map_texts(column(text_column), lambda: partial(_predict, model=shared.value), fields)
-    return spread(docs).withColumns({language_column: guess["language"], score_column: guess["score"]})
+    return spread_texts(docs).withColumns({language_column: guess["language"], score_column: guess["score"]})

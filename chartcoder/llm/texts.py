@@ -9,14 +9,17 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartcoder.llm.arrays import Ragged, offsets_of, portions, range_hashes, ranges
+from chartcoder.session import spread
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SHINGLE_WORDS = 5
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_BATCH_BYTES = 2**22
 _PORTION_BYTES = 2**19
 _ROW_BYTES = 512
 _GRAM_BASE = 0x9E3779B1
@@ -24,6 +27,21 @@ _GRAM_BASE = 0x9E3779B1
 Kernel = Callable[[pa.Array], pa.Array]
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """Have Spark pass texts to Python in small batches, unless the session names a size.
+
+    A batch is buffered several times outside the heap. The setting stays, because results are computed lazily.
+    """
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, _BATCH_BYTES)
+
+
+def spread_texts(rows: DataFrame) -> DataFrame:
+    """Prepare texts for a pass through Python: on every core, and in small batches."""
+    limit_text_batches(rows.sparkSession)
+    return spread(rows)
+
+
 def text_portions(texts: pa.Array, portion_bytes: int = _PORTION_BYTES) -> Iterator[slice]:
     """Cut an array into stretches of whole texts that are small enough to work on at once."""
     return portions(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, portion_bytes)
