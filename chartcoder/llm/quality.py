@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from chartcoder.llm.arrays import Ragged, scramble
 from chartcoder.llm.tables import column, hash_sample, lookup, stored, working_tables
-from chartcoder.llm.texts import character_grams, code_points, map_texts, text_portions, word_hashes
-from chartcoder.session import broadcast_limit, spread
+from chartcoder.llm.texts import character_grams, code_points, map_texts, spread_texts, text_portions, word_hashes
+from chartcoder.models.batches import sum_over_partitions
+from chartcoder.session import broadcast_limit
 
 _CHARACTER_ORDERS = range(3, 5)
 _N_CLASSES = 2
@@ -86,11 +87,15 @@ def _bags(texts: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]
             yield buckets, (counts / counts.sum()).astype(np.float32)
 
 
-def _descend(shard: pa.Table, start: Broadcast, epoch: int, settings: ClassifierSettings) -> pa.Table:
+def _descend(
+    pieces: Iterator[pa.RecordBatch], start: Broadcast, epoch: int, settings: ClassifierSettings
+) -> Iterator[dict[str, np.ndarray]]:
     """One epoch on one shard, one example at a time. A small shard is gone through several times."""
-    shard = shard.sort_by("id")
+    if not (pieces := list(pieces)):
+        return
+    shard = pa.concat_batches(pieces).sort_by("id")
     model = start.value.with_values(start.value.flat())
-    bags, labels = list(_bags(shard["text"].combine_chunks(), model.bits)), shard["label"].to_pylist()
+    bags, labels = list(_bags(shard["text"], model.bits)), shard["label"].to_pylist()
     random = np.random.default_rng([settings.seed, epoch, shard["shard"][0].as_py()])
     n_passes = max(settings.min_shard_steps // len(bags), 1)
     order = np.concatenate([random.permutation(len(bags)) for _ in range(n_passes)])
@@ -107,7 +112,7 @@ def _descend(shard: pa.Table, start: Broadcast, epoch: int, settings: Classifier
         damped = rate * error / (1 + hidden @ hidden) / settings.dimensions
         model.output[...] -= np.outer(hidden, damped)
         model.bias[...] -= damped
-    return pa.table({"shard": shard["shard"][:1], "n": [len(bags)], "values": [model.flat().tobytes()]})
+    yield {"examples": np.float64(len(bags)), "parameters": np.float64(len(bags)) * model.flat()}
 
 
 def _training_sample(texts: DataFrame, labels: DataFrame, settings: ClassifierSettings) -> DataFrame:
@@ -149,18 +154,15 @@ def fit_quality_model(
     with working_tables(spark):
         sample = _training_sample(texts, targets, settings)
         n_tasks = -(-settings.max_examples // settings.shard_examples)
-        shards = sample.repartitionById(n_tasks, "shard").groupBy("shard")
+        shards = sample.repartitionById(n_tasks, "shard")
         for epoch in range(settings.epochs):
             start = spark.sparkContext.broadcast(model)
-            results = shards.applyInArrow(
-                lambda shard: _descend(shard, start, epoch, settings), "shard int, n long, values binary"
-            )
-            trained = sorted(results.collect())
+            task = partial(_descend, start=start, epoch=epoch, settings=settings)
+            sums = sum_over_partitions(shards, task, {"examples": (), "parameters": model.flat().shape})
             start.destroy()
-            if not trained:
+            if not sums["examples"]:
                 break
-            total = sum(shard.n * np.frombuffer(shard["values"], np.float32) for shard in trained)
-            model = model.with_values(total / sum(shard.n for shard in trained))
+            model = model.with_values(sums["parameters"] / sums["examples"])
     return model
 
 
@@ -191,4 +193,4 @@ def score_quality(
     repeated or not; a column that already has the score's name is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return spread(docs).withColumn(score_column, _quality(column(text_column), shared))
+    return spread_texts(docs).withColumn(score_column, _quality(column(text_column), shared))
