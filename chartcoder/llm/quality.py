@@ -1,8 +1,8 @@
 """A text classifier on supervised subword embeddings (Joulin, Grave, Bojanowski and Mikolov, EACL 2017).
 
-A text is the mean of the learned vectors of its hashed words, word pairs and character n-grams; a softmax layer
-turns that into class probabilities. Shards of a bounded sample run stochastic gradient descent side by side, and
-their parameters are averaged after every epoch.
+A text is the mean of the learned vectors of its hashed words, word pairs and character n-grams. Each kind weighs the
+same, or the many n-grams would drown the words. A softmax layer turns the mean into class probabilities. Shards of
+a bounded sample run stochastic gradient descent side by side, and their parameters are averaged after every epoch.
 """
 
 from collections.abc import Iterator
@@ -35,7 +35,7 @@ class ClassifierSettings:
     bits: int = 17
     dimensions: int = 8
     epochs: int = 3
-    learning_rate: float = 0.3
+    learning_rate: float = 1.0
     max_examples: int = 24_000
     shard_examples: int = 2_000
     min_shard_steps: int = 2_000
@@ -79,12 +79,13 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _bags(texts: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text, its distinct feature buckets and their shares of its features."""
+    """For each text, its distinct feature buckets and their shares of its mean."""
     for portion in text_portions(texts):
         for kinds in zip(*(kind.lists() for kind in _features(texts[portion], bits))):
-            features = np.concatenate(kinds)
-            buckets, counts = np.unique(features[features < 2**bits], return_counts=True)
-            yield buckets, (counts / counts.sum()).astype(np.float32)
+            counted = [np.unique(kind[kind < 2**bits], return_counts=True) for kind in kinds]
+            buckets, places = np.unique(np.concatenate([found for found, _ in counted]), return_inverse=True)
+            shares = np.concatenate([counts / counts.sum() for _, counts in counted]) / len(kinds)
+            yield buckets, np.bincount(places, shares).astype(np.float32)
 
 
 def _descend(
@@ -167,11 +168,11 @@ def fit_quality_model(
 
 
 def _score(texts: pa.Array, margins: np.ndarray, bias: float, bits: int) -> pa.Array:
-    total, count = np.zeros(len(texts)), np.zeros(len(texts))
-    for buckets, offsets in _features(texts, bits):
-        total += Ragged(margins.take(buckets), offsets).sums()
-        count += Ragged(buckets < 2**bits, offsets).sums(np.int64)
-    return pa.array(0.5 + 0.5 * np.tanh(0.5 * (total / np.maximum(count, 1) + bias)))
+    means = [
+        Ragged(margins.take(buckets), offsets).sums() / np.maximum(Ragged(buckets < 2**bits, offsets).sums(np.int64), 1)
+        for buckets, offsets in _features(texts, bits)
+    ]
+    return pa.array(0.5 + 0.5 * np.tanh(0.5 * (np.mean(means, axis=0) + bias)))
 
 
 def _quality(text: Column, model: Broadcast) -> Column:
