@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 2**64)
 
 
 class Ragged(NamedTuple):
@@ -87,15 +88,26 @@ def odd_multipliers(count: int, seed: int) -> np.ndarray:
     return scramble(np.arange(1, count + 1, dtype=np.uint64) * _BASE + seed).astype(np.uint32) | 1
 
 
+def _powers(count: int) -> np.ndarray:
+    """The base to the powers 1 to ``count``. A running product cannot be vectorised, so it only starts the table."""
+    powers, known = np.empty(count, np.uint64), min(count, 2048)
+    powers[:known] = np.cumprod(np.full(known, _BASE, np.uint64))
+    while known < count:
+        step = min(known, count - known)
+        np.multiply(powers[:step], powers[known - 1], out=powers[known : known + step])
+        known += step
+    return powers
+
+
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each ``values[start:end]``, which depends only on what the range holds."""
     count = len(values)
-    powers = np.cumprod(np.full(count + 1, _BASE, np.uint64))
+    powers = _powers(count + 1)
     prefixes = np.zeros(count + 1, np.uint64)
     np.cumsum(values * powers[:-1], out=prefixes[1:])
     # Each sum carries the power of its start. Raising all of them to one power lets a single inverse remove it.
     aligned = (prefixes[ends] - prefixes[starts]) * powers[count - starts]
-    return scramble(aligned * pow(_BASE, -count, 2**64) + (ends - starts).astype(np.uint64))
+    return scramble(aligned * pow(_INVERSE, count, 2**64) + (ends - starts).astype(np.uint64))
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

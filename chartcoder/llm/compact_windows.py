@@ -24,27 +24,41 @@ class Windows(NamedTuple):
     anchor: np.ndarray
 
 
+def _contenders(values: np.ndarray, width: int) -> np.ndarray:
+    """The few places that can be the smallest of a wide stretch, which reaches half a width to one side at least."""
+    reach, lowest = 1, values
+    while 4 * reach <= width + 1:
+        reach, lowest = 2 * reach, np.minimum(lowest[:-reach], lowest[reach:])
+    contends = np.zeros(len(values), bool)
+    contends[: len(lowest)] = values[: len(lowest)] == lowest
+    contends[reach - 1 :] |= values[reach - 1 :] == lowest
+    return np.flatnonzero(contends)
+
+
 def compact_windows(hashes: Ragged, width: int) -> Windows:
     """Build the Cartesian trees of many texts at once, level by level, down to subtrees of ``width`` tokens.
 
     Of equal hashes the leftmost counts as the smallest. A stretch is split at all of them in one level, so a text
     that repeats itself does not make a deep tree.
     """
-    starts, ends = hashes.offsets[:-1], hashes.offsets[1:]
-    nodes = [np.empty((3, 0), np.int64)]
+    places = _contenders(hashes.values, width)
+    values, starts, ends = hashes.values[places], hashes.offsets[:-1], hashes.offsets[1:]
+    nodes = [(places[:0],) * 3]
     while (wide := ends - starts >= width).any():
         starts, ends = starts[wide], ends[wide]
-        sizes = ends - starts
+        firsts = np.searchsorted(places, starts)
+        sizes = np.searchsorted(places, ends) - firsts
         offsets = offsets_of(sizes)[:-1]
-        inside = hashes.values[ranges(starts, sizes)]
+        inside = values[ranges(firsts, sizes)]
         hits = np.flatnonzero(inside == np.repeat(np.minimum.reduceat(inside, offsets), sizes))
-        stretch = np.searchsorted(offsets, hits, "right") - 1
-        anchors, is_first = hits + (starts - offsets)[stretch], run_starts(stretch)
-        subtree_starts = np.where(is_first, starts[stretch], np.roll(anchors, 1) + 1)
-        nodes.append(np.stack([subtree_starts, anchors, ends[stretch]]))
-        after_last = anchors[np.roll(is_first, -1)] + 1
+        stretch = np.repeat(np.arange(len(sizes)), sizes)[hits]
+        anchors, is_first = places[hits + (firsts - offsets)[stretch]], run_starts(stretch)
+        subtree_starts, tied = starts[stretch], np.flatnonzero(~is_first)
+        subtree_starts[tied] = anchors[tied - 1] + 1
+        nodes.append((subtree_starts, anchors, ends[stretch]))
+        after_last = np.maximum.reduceat(anchors, np.flatnonzero(is_first)) + 1
         starts, ends = np.concatenate([subtree_starts, after_last]), np.concatenate([anchors, ends])
-    subtrees = np.hstack(nodes)
+    subtrees = np.array([np.concatenate(levels) for levels in zip(*nodes)])
     subtrees = subtrees[:, subtrees[2] - subtrees[0] >= width]
     starts, anchors, ends = subtrees[:, np.argsort(subtrees[1])]
     return Windows(np.maximum(starts, anchors - width + 1), np.minimum(anchors, ends - width), anchors)

@@ -13,6 +13,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -86,7 +87,8 @@ def _stretches(ids: np.ndarray, texts: pa.Array, settings: PassageSettings) -> I
         contents = range_hashes(tokens, windows.first, windows.last + settings.width)
         _, kept = np.unique(contents + scramble(owners.astype(np.uint64)), return_index=True)
         places = {name: (at - offsets[owners])[kept].astype(np.int32) for name, at in windows._asdict().items()}
-        yield pa.record_batch({"signature": (signatures[kept] + band).view(np.int64), "id": ids[owners[kept]], **places})
+        in_band = (signatures[kept] + band).view(np.int64)
+        yield pa.record_batch({"signature": in_band, "id": ids[owners[kept]], **places})
 
 
 def _list_stretches(batches: Iterator[pa.RecordBatch], settings: PassageSettings) -> Iterator[pa.RecordBatch]:
@@ -144,33 +146,34 @@ def _pages(texts: DataFrame, alignments: DataFrame, settings: PassageSettings) -
 
     named = alignments.select("id", "page").union(alignments.select("source", "source_page"))
     wanted = stored(named.groupBy("id").agg(F.collect_set("page").alias("pages")))
-    return texts.join(lookup(wanted, 8 * F.size("pages")), "id").mapInArrow(cut_pages, "id long, page long, words binary")
+    involved = texts.join(lookup(wanted, 8 * F.size("pages")), "id")
+    return involved.mapInArrow(cut_pages, "id long, page long, words binary")
 
 
-def _count_distinct(rows: np.ndarray) -> np.ndarray:
-    ordered = np.sort(rows, axis=1)
-    return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)
-
-
-def _are_near(ours: np.ndarray, theirs: np.ndarray, threshold: float) -> np.ndarray:
-    """Which pairs of passages, given as rows of shingles, are similar enough and begin and end with shared words.
+def _near_starts(ours: np.ndarray, theirs: np.ndarray, starts: np.ndarray, settings: PassageSettings) -> np.ndarray:
+    """The starts at which two aligned lists of shingles have similar passages that begin and end with shared words.
 
     Without the second condition, the tolerance would reach into the text on either side of a repeat.
     """
-    near = np.ones(len(ours), bool)
-    for end in (0, -1):
-        near &= (theirs == ours[:, end, None]).any(axis=1) | (ours == theirs[:, end, None]).any(axis=1)
-    ours, theirs = ours[near], theirs[near]
-    union = _count_distinct(np.hstack([ours, theirs]))
-    near[near] = (_count_distinct(ours) + _count_distinct(theirs) - union) / union >= threshold
-    return near
+    width = settings.width
+    # The lowest bit tells the sides apart, so that one sort shows both the union and the intersection.
+    sides = sliding_window_view(np.stack([ours << 1, theirs << 1 | 1]), width, axis=1)[:, starts]
+    bounded = np.ones(len(starts), bool)
+    for end in (0, width - 1):
+        shifted = np.flatnonzero(bounded & (ours[starts + end] != theirs[starts + end]))
+        bounded[shifted] = (sides[:, shifted] ^ sides[::-1, shifted, end, None] == 1).any(axis=(0, 2))
+    merged = np.concatenate(sides[:, bounded], axis=1)
+    merged.sort(axis=1)
+    steps = merged[:, 1:] ^ merged[:, :-1]
+    shared, union = (steps == 1).sum(axis=1, dtype=np.int32), (steps > 1).sum(axis=1, dtype=np.int32) + 1
+    return starts[bounded][shared / union >= settings.threshold]
 
 
 def _verify_page(words: np.ndarray, runs: list[dict], settings: PassageSettings) -> tuple[np.ndarray, np.ndarray]:
     """Which starts of a page repeat another document, and which are candidates that no source has verbatim."""
 
-    def passages(hashes: np.ndarray) -> np.ndarray:
-        return sliding_window_view(sliding_hashes(hashes, settings.shingle_words).astype(np.uint32), settings.width)
+    def shingled(hashes: np.ndarray) -> np.ndarray:
+        return sliding_hashes(hashes, settings.shingle_words).astype(np.uint32)
 
     candidate, verbatim, repeated = np.zeros((3, len(words)), bool)
     aligned = []
@@ -186,10 +189,11 @@ def _verify_page(words: np.ndarray, runs: list[dict], settings: PassageSettings)
             if run["foreign"]:
                 repeated[starts] |= equal
                 aligned.append((starts, source))
-    ours = passages(words)
+    ours = shingled(words)
     for starts, source in aligned:
         if len(unsure := np.flatnonzero(~repeated[starts])):
-            repeated[starts][unsure] = _are_near(ours[starts][unsure], passages(source)[unsure], settings.threshold)
+            theirs = shingled(source)
+            repeated[starts][_near_starts(ours[starts.start :][: len(theirs)], theirs, unsure, settings)] = True
     return repeated, candidate & ~verbatim
 
 
@@ -249,29 +253,43 @@ def _repeated_starts(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     return everything.groupBy("id").agg(F.flatten(F.collect_list("bounds")).alias("bounds"))
 
 
-def _cut_text(text: pa.Array, bounds: np.ndarray, min_words: int) -> dict:
-    """Cut out of one text every passage that equals a passage at one of the given starts."""
-    digests = sliding_hashes(word_hashes(text).values, min_words)
-    repeats = np.isin(digests, digests[ranges(bounds[::2], bounds[1::2] - bounds[::2])])
-    covered = np.convolve(repeats, np.ones(min_words)) > 0
-    content = spaced_bytes(text).values
+def _covered_words(words: np.ndarray, bounds: np.ndarray, min_words: int) -> np.ndarray:
+    """The bounds of the runs of words that lie in a passage equal to one of those that start within ``bounds``."""
+    digests = sliding_hashes(words, min_words)
+    repeats = np.zeros(len(digests), bool)
+    repeats[ranges(bounds[::2], bounds[1::2] - bounds[::2])] = True
+    known, others = np.sort(digests[repeats]), digests[~repeats]
+    repeats[~repeats] = known.take(np.searchsorted(known, others), mode="clip") == others
+    firsts, ends = _run_bounds(repeats).reshape(-1, 2).T + [[0], [min_words - 1]]
+    apart = firsts[1:] > ends[:-1]
+    return np.column_stack([firsts[np.append(True, apart)], ends[np.append(apart, True)]])
+
+
+def _cut_texts(texts: pa.Array, all_bounds: pa.Array, min_words: int) -> Iterator[dict]:
+    words, (content, offsets) = word_hashes(texts), spaced_bytes(texts)
     starts, ends = word_bounds(content)
-    words = _run_bounds(covered)
-    # Code points are the bytes that do not continue one; the count leaves out the space added in front.
-    characters = np.cumsum(content & 0xC0 != 0x80) - 2
-    spans = np.column_stack([characters[starts[words[::2]]], characters[ends[words[1::2] - 1]]])
-    whole = text[0].as_py()
-    pieces = [whole[start:end] for start, end in np.concatenate([[0], spans.ravel(), [len(whole)]]).reshape(-1, 2)]
-    rest = "\n".join(filter(None, (piece.strip(_WHITE_SPACE) for piece in pieces)))
-    return {"text": rest, "spans": list(map(tuple, spans.tolist())), "n_words": int(covered.sum())}
+    for row, (hashes, bounds) in enumerate(zip(words.lists(), all_bounds.to_pylist())):
+        covered = _covered_words(hashes, np.array(bounds), min_words) + words.offsets[row]
+        edges = np.column_stack([starts[covered[:, 0]], ends[covered[:, 1] - 1]]).ravel().tolist()
+        limits = pairwise([offsets[row] + 1, *edges, offsets[row + 1] - 1])
+        # Pieces that stay and pieces that go take turns.
+        pieces = [content[start:end].tobytes().decode() for start, end in limits]
+        places = list(accumulate(map(len, pieces)))
+        yield {
+            "text": "\n".join(filter(None, (piece.strip(_WHITE_SPACE) for piece in pieces[::2]))),
+            "spans": list(zip(places[::2], places[1::2])),
+            "n_words": int(np.diff(covered).sum()),
+        }
 
 
 def _cut(text: Column, bounds: Column, min_words: int) -> Column:
     @F.arrow_udf("text string, spans array<struct<start: long, end: long>>, n_words long")
     def cut_texts(texts: pa.Array, all_bounds: pa.Array) -> pa.Array:
         cuts = [{"text": None, "spans": [], "n_words": 0}] * len(texts)
-        for row in np.flatnonzero(all_bounds.is_valid()):
-            cuts[row] = _cut_text(texts[row : row + 1], all_bounds[row].values.to_numpy(), min_words)
+        rows, texts, all_bounds = np.flatnonzero(texts.is_valid()), texts.drop_null(), all_bounds.drop_null()
+        for portion in text_portions(texts):
+            for row, cut in zip(rows[portion], _cut_texts(texts[portion], all_bounds[portion], min_words)):
+                cuts[row] = cut
         return pa.array(cuts, _CUT)
 
     # Texts without repeats never leave the JVM.
