@@ -29,11 +29,11 @@ from chartcoder.llm.texts import (
     shingles,
     sliding_hashes,
     spaced_bytes,
+    spread_texts,
     text_portions,
     word_bounds,
     word_hashes,
 )
-from chartcoder.session import spread
 
 _WORD_BYTES = 4
 _WHITE_SPACE = " \t\n\v\f\r"
@@ -107,7 +107,9 @@ def _list_stretches(batches: Iterator[pa.RecordBatch], settings: PassageSettings
 def _shared_stretches(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     """The stretches whose signature occurs more than once, found in a single shuffle."""
     schema = "signature long, id long, first int, last int, anchor int, role byte"
-    stretches = spread(texts).mapInArrow(partial(_list_stretches, settings=settings), schema)
+    # Roles depend on what shares a batch, so a task that runs again has to see its rows in the same order.
+    in_order = spread_texts(texts).sortWithinPartitions("id")
+    stretches = in_order.mapInArrow(partial(_list_stretches, settings=settings), schema)
     # Only one stretch of each batch has to meet the others of its signature, so a hot signature is spread out.
     salted = stretches.withColumn("key", F.when(F.col("role") == _LATER, F.xxhash64("signature", "id")))
     met = F.count("*").over(Window.partitionBy(F.coalesce("key", "signature"))) > 1
