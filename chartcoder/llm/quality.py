@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartcoder.llm.arrays import Ragged, scramble
-from chartcoder.llm.tables import column, hash_sample, lookup, stored, working_tables
+from chartcoder.llm.tables import column, hash_sample, lookup, releasing_shuffles, stored, working_tables
 from chartcoder.llm.texts import character_grams, code_points, map_texts, spread_texts, text_portions, word_hashes
 from chartcoder.models.batches import sum_over_partitions
 from chartcoder.session import broadcast_limit
@@ -159,7 +159,8 @@ def fit_quality_model(
         for epoch in range(settings.epochs):
             start = spark.sparkContext.broadcast(model)
             task = partial(_descend, start=start, epoch=epoch, settings=settings)
-            sums = sum_over_partitions(shards, task, {"examples": (), "parameters": model.flat().shape})
+            with releasing_shuffles(spark):
+                sums = sum_over_partitions(shards, task, {"examples": (), "parameters": model.flat().shape})
             start.destroy()
             if not sums["examples"]:
                 break

@@ -1,14 +1,13 @@
 """Steps on DataFrames that several operators share."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartcoder.session import ScratchScope, broadcast_limit, default_settings, materialize
 
-# A stored table never needs its shuffles again, so their files can go when it is written.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # What a row of a few numbers takes in the hash table of a broadcast join, with room for building it.
@@ -20,9 +19,14 @@ def column(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`")
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """A block whose queries run only once, so that their shuffle files can go as soon as they end."""
+    return default_settings(spark, _RELEASE_SHUFFLES)
+
+
 def stored(rows: DataFrame, write: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Compute ``rows`` once into the cluster's shared folder, where they outlive any executor."""
-    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with releasing_shuffles(rows.sparkSession):
         return write(rows)
 
 
