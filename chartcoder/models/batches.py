@@ -2,17 +2,18 @@
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartcoder.models.networks import Tensors
-from chartcoder.session import ScratchScope, concurrently, materialize
+from chartcoder.session import materialize
 
 # A recurrent model keeps a few kilobytes per token, and every model a logit per sequence and label.
 TOKENS_PER_CHUNK = 2**15
@@ -21,7 +22,6 @@ ROWS_PER_CHUNK = 2**9
 LOG_LINE = "line"
 
 _VALUES_PER_BLOCK = 2**12
-_LOG_BLOCK = -1
 
 Task = Callable[[Iterator[pa.RecordBatch]], Iterator[Tensors]]
 Shapes = dict[str, tuple[int, ...]]
@@ -71,24 +71,27 @@ def _zero_blocks(shapes: Shapes) -> tuple[np.ndarray, Tensors]:
     return blocks, {name: part.reshape(shapes[name]) for name, part in zip(shapes, np.split(blocks.ravel(), bounds))}
 
 
-def _partition_sums(rows: DataFrame, task: Task, shapes: Shapes) -> DataFrame:
+def _block_sums(rows: DataFrame, task: Task, shapes: Shapes) -> DataFrame:
+    """The sum of each block over all partitions. Each log line passes through as a negative block of its own."""
+
     def partition_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks, totals = _zero_blocks(shapes)
+        line_blocks = count(-1 - (TaskContext.get().partitionId() << 32), -1)
         for tensors in task(batches):
             for name, values in tensors.items():
                 if name == LOG_LINE:
-                    yield pa.record_batch({"block": [_LOG_BLOCK], "values": as_lists(values[None])})
+                    yield pa.record_batch({"block": [next(line_blocks)], "values": as_lists(values[None])})
                 else:
                     totals[name] += values
         used = np.flatnonzero(blocks.any(axis=1))
         yield pa.record_batch({"block": used, "values": as_lists(blocks[used])})
 
-    return rows.mapInArrow(partition_sum, "block bigint, values array<double>")
+    partial = rows.mapInArrow(partition_sum, "block bigint, values array<double>")
+    return partial.groupBy("block").agg(vector_to_array(Summarizer.sum(array_to_vector("values"))).alias("values"))
 
 
-def _add_up(partition_sums: DataFrame, shapes: Shapes) -> Tensors:
-    total = vector_to_array(Summarizer.sum(array_to_vector("values")))
-    sums = partition_sums.groupBy("block").agg(total.alias("values")).toArrow()
+def _fetch(block_sums: DataFrame, shapes: Shapes) -> Tensors:
+    sums = block_sums.toArrow()
     blocks, totals = _zero_blocks(shapes)
     for block, values in zip(sums["block"].to_pylist(), sums["values"]):
         blocks[block] = values.values.to_numpy()
@@ -101,17 +104,13 @@ def sum_over_partitions(rows: DataFrame, task: Task, shapes: Shapes) -> Tensors:
     Each partition sends one vector, and a shuffle adds the vectors block by block. A single copy of the sum is
     collected, however many partitions there are.
     """
-    return _add_up(_partition_sums(rows, task, shapes), shapes)
+    return _fetch(_block_sums(rows, task, shapes), shapes)
 
 
 def sum_and_log(rows: DataFrame, task: Task, shapes: Shapes) -> tuple[Tensors, DataFrame]:
     """Like ``sum_over_partitions``, but the executors store each vector named ``LOG_LINE`` as a row of its own."""
-    is_line = F.col("block") == _LOG_BLOCK
-    with ScratchScope(rows.sparkSession) as scope:
-        output = materialize(_partition_sums(rows, task, shapes))
-        lines = output.where(is_line).select(F.col("values").alias(LOG_LINE))
-        add_up = partial(_add_up, output.where(~is_line), shapes)
-        return tuple(concurrently(rows.sparkSession, add_up, partial(scope.keep, lines)))
+    output, is_line = materialize(_block_sums(rows, task, shapes)), F.col("block") < 0
+    return _fetch(output.where(~is_line), shapes), output.where(is_line).select(F.col("values").alias(LOG_LINE))
 
 
 def prefixed(prefix: str, tensors: dict) -> dict:
