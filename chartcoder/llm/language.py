@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartcoder.llm.arrays import Ragged, offsets_of
-from chartcoder.llm.tables import column
+from chartcoder.llm.tables import broadcast_model, column
 from chartcoder.llm.texts import character_grams, code_points, map_texts, spread_texts, text_portions
 from chartcoder.session import broadcast_limit
 
@@ -133,7 +133,7 @@ def identify_languages(
     language. A tie goes to the language that sorts first. Every row is scored by itself, repeated or not; columns
     that already have the result's names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(docs.sparkSession, model)
     fields = "language string, score double"
     guess = map_texts(column(text_column), lambda: partial(_predict, model=shared.value), fields)
     return spread_texts(docs).withColumns({language_column: guess["language"], score_column: guess["score"]})

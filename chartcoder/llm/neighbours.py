@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chartcoder.llm.arrays import offsets_of, ranks_in_runs, run_starts
 from chartcoder.llm.centroids import CentroidGraph, Hits, balanced_centroids
-from chartcoder.llm.tables import column, hash_sample, lookup, one_row_per_id, stored, working_tables
+from chartcoder.llm.tables import broadcast_model, column, hash_sample, lookup, one_row_per_id, stored, working_tables
 from chartcoder.session import broadcast_limit, spread
 
 _RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double, sample_recall double"
@@ -244,16 +244,17 @@ def nearest_neighbours(
         asked = stored(_usable(queries, id_column, vector_column).where(fits).drop("norm"))
         if asked.isEmpty():
             return spark.createDataFrame([], _RESULT_SCHEMA)
-        head = spark.sparkContext.broadcast(_fit_head(usable.where(fits), count, dimensions, largest_norm, settings))
+        head = _fit_head(usable.where(fits), count, dimensions, largest_norm, settings)
+        shared = broadcast_model(spark, head)
 
         def post(index: _Head, rows: np.ndarray) -> Hits:
             points = _lift_vectors(rows, index.largest_norm)
             return index.graph.assign(points, settings.boundary_ratio, settings.max_replicas)
 
-        postings = stored(usable.where(fits).select("id", "vector", _lists(head, post).alias("lists")))
-        ratio, recall = _calibrate(postings, asked, head.value, k, settings)
-        sizes = _list_sizes(postings, len(head.value.graph.centroids))
-        probe = _lists(head, lambda index, rows: index.graph.search(_lift_queries(rows), ratio, sizes, k + 1))
+        postings = stored(usable.where(fits).select("id", "vector", _lists(shared, post).alias("lists")))
+        ratio, recall = _calibrate(postings, asked, head, k, settings)
+        sizes = _list_sizes(postings, len(head.graph.centroids))
+        probe = _lists(shared, lambda index, rows: index.graph.search(_lift_queries(rows), ratio, sizes, k + 1))
         best = _search_lists(postings, stored(asked.withColumn("lists", probe)), k, settings.cell_vectors)
         ranked = best.select("query_id", F.posexplode(F.arrays_zip("ids", "scores")))
         columns = ranked.select("query_id", F.col("pos") + 1, "col.ids", "col.scores", F.lit(recall))

@@ -16,7 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartcoder.llm.arrays import Ragged, scramble
-from chartcoder.llm.tables import column, hash_sample, lookup, releasing_shuffles, stored, working_tables
+from chartcoder.llm.tables import (
+    broadcast_model,
+    column,
+    hash_sample,
+    lookup,
+    releasing_shuffles,
+    stored,
+    working_tables,
+)
 from chartcoder.llm.texts import character_grams, code_points, map_texts, spread_texts, text_portions, word_hashes
 from chartcoder.models.batches import sum_over_partitions
 from chartcoder.session import broadcast_limit
@@ -157,7 +165,7 @@ def fit_quality_model(
         n_tasks = -(-settings.max_examples // settings.shard_examples)
         shards = sample.repartitionById(n_tasks, "shard")
         for epoch in range(settings.epochs):
-            start = spark.sparkContext.broadcast(model)
+            start = broadcast_model(spark, model)
             task = partial(_descend, start=start, epoch=epoch, settings=settings)
             with releasing_shuffles(spark):
                 sums = sum_over_partitions(shards, task, {"examples": (), "parameters": model.flat().shape})
@@ -194,5 +202,5 @@ def score_quality(
     A null or empty text has no features and gets the score of the bias alone. Every row is scored by itself,
     repeated or not; a column that already has the score's name is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(docs.sparkSession, model)
     return spread_texts(docs).withColumn(score_column, _quality(column(text_column), shared))

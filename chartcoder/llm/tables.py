@@ -1,8 +1,10 @@
 """Steps on DataFrames that several operators share."""
 
+import pickle
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +49,21 @@ def lookup(rows: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
     return F.broadcast(rows) if size <= broadcast_limit(rows.sparkSession) else rows
 
 
+class _WithItsCode:
+    """Unpickles as the wrapped object, with its classes. A broadcast alone would only name them."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Send a model of bounded size to the executors, which need not have this package."""
+    return spark.sparkContext.broadcast(_WithItsCode(model))
+
+
 def one_row_per_id(rows: DataFrame, id_column: str, *tie_breaks: str) -> DataFrame:
     """Drop rows without an id, and of the rows that share one keep the first in the order of ``tie_breaks``.
 
