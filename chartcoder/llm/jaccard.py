@@ -4,8 +4,10 @@
    sets share with a probability equal to their similarity.
 2. Sets are split into buckets on sampled tokens, again and again, until the buckets are small. All runs that the
    target recall needs advance side by side, one shuffle of ids per level.
-3. Small buckets are compared by brute force on the sketches, which leaves cells of probably linked sets.
-4. The texts in those cells are compared exactly, in blocks of bounded size, every pair at most once.
+3. A bucket that no split makes small is a crowd of near copies. Its members near one centre are a clique, whose
+   links are counted without comparisons (see ``cliques``).
+4. All other pairs of a bucket are compared by brute force on the sketches, which leaves cells of probably linked sets.
+5. The texts in those cells are compared exactly, in blocks of bounded size, every pair at most once.
 
 No step emits pairs: a task reduces its links to a count and one edge per set.
 """
@@ -20,10 +22,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartcoder.llm.arrays import Ragged, odd_multipliers, offsets_of, portions, run_starts, scramble, unite
+from chartcoder.llm.arrays import Ragged, odd_multipliers, portions, run_starts, scramble, unite
+from chartcoder.llm.cliques import clique_links, find_cliques, same_clique, settle
 from chartcoder.llm.components import LINKS_SCHEMA, LinkTally, link_classes, smallest_of_sets
 from chartcoder.llm.tables import column, identified_texts, lookup, one_row_per_id, stored, working_tables
-from chartcoder.llm.texts import SHINGLE_WORDS, map_texts, shingles, spread_texts, text_portions, word_hashes
+from chartcoder.llm.texts import SHINGLE_WORDS, map_texts, shingle_sets, shingles, spread_texts, word_hashes
 from chartcoder.llm.tiles import BOTH_SIDES, map_tiles, seat, seat_in_tiles, slice_number, tile_pairs
 
 # A sketch keeps one byte of each min-hash. Each level of splitting samples from its own lanes of the sketch.
@@ -150,22 +153,50 @@ def _screen_tiles(batch: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
         likely = (sketches[left] == sketches[right]).sum(axis=1, dtype=np.uint8) >= needed
         unite(roots, left[likely], right[likely])
     leaders = smallest_of_sets(ids, roots)
-    cells = batch.select(["id", "copies", "n_words", "tile"]).append_column("leader", pa.array(leaders))
+    cells = batch.select(["id", "copies", "n_words", "clique", "tile"]).append_column("leader", pa.array(leaders))
     return cells.filter(np.bincount(roots)[roots] > 1)
 
 
+def _load(settings: JoinSettings) -> Column:
+    """The share of a block that a set's text takes."""
+    return F.greatest(F.col("n_words") / settings.block_words, F.lit(1 / _MAX_BLOCK_SETS))
+
+
+def _cliques(buckets: DataFrame, distinct: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame | None:
+    """The cliques in the buckets that stayed large, if any did."""
+    crowded = buckets.where(F.col("bucket_size") > settings.bucket_sets)
+    if crowded.isEmpty():
+        return None
+    sets = distinct.select("id", "copies", _load(settings).alias("load"))
+    return find_cliques(crowded, sets, texts, settings.threshold, settings.shingle_words)
+
+
+def _cells(buckets: DataFrame, distinct: DataFrame, settings: JoinSettings) -> DataFrame:
+    leaves = distinct.drop("key", "roots").join(lookup(buckets), "id")
+    seated = seat_in_tiles(leaves, settings.bucket_sets, F.col("settled"), F.col("n_settled"))
+    screen = partial(_screen_tiles, threshold=settings.threshold)
+    schema = "id long, copies long, n_words long, clique long, tile long, leader long"
+    return stored(map_tiles(seated.drop("settled", "n_settled"), screen, schema))
+
+
 def _verification_seats(cells: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Put each candidate into one block beside its likely partners, and pair the blocks that share a cell."""
-    homes = stored(cells.groupBy("id", "copies", "n_words").agg(F.min("leader").alias("leader")))
-    load = F.greatest(F.col("n_words") / settings.block_words, F.lit(1 / _MAX_BLOCK_SETS))
-    large = stored(homes.groupBy("leader").agg(F.ceil(F.sum(load)).alias("n_blocks")).where(F.col("n_blocks") > 1))
-    block = F.xxhash64("leader", slice_number(F.col("id"), F.coalesce("n_blocks", F.lit(1))))
-    blocks = homes.join(lookup(large), "leader", "left").select("id", "copies", "n_words", block.alias("block"))
-    in_cells = cells.select("id", "tile", "leader").join(blocks, "id").groupBy("tile", "leader")
+    """Put each candidate into one block beside its likely partners, and pair the blocks that share a cell.
+
+    A clique has blocks of its own, which are not paired with each other.
+    """
+    home = F.xxhash64(F.coalesce("clique", F.min("leader")), F.isnull("clique"))
+    homes = stored(cells.groupBy("id", "copies", "n_words", "clique").agg(home.alias("home")))
+    sizes = homes.groupBy("home").agg(F.ceil(F.sum(_load(settings))).alias("n_blocks"))
+    large = stored(sizes.where(F.col("n_blocks") > 1))
+    block = F.xxhash64("home", slice_number(F.col("id"), F.coalesce("n_blocks", F.lit(1))))
+    blocks = homes.join(lookup(large), "home", "left").select("id", "copies", "n_words", block.alias("block"))
+    in_cells = cells.select("id", "clique", "tile", "leader").join(blocks, "id").groupBy("tile", "leader")
     meetings = (
-        in_cells.agg(F.collect_set("block").alias("blocks"))
-        .select(F.explode("blocks").alias("block"), "blocks")
-        .select("block", F.explode("blocks").alias("other"))
+        in_cells.agg(F.collect_set(F.struct("block", "clique")).alias("blocks"))
+        .select(F.inline("blocks"), "blocks")
+        .select("block", "clique", F.explode("blocks").alias("other"))
+        .where(~same_clique(F.col("clique"), F.col("other.clique")))
+        .select("block", F.col("other.block").alias("other"))
         .distinct()
     )
     seats = blocks.join(meetings, "block").withColumns(seat(F.col("block"), F.col("other")))
@@ -198,18 +229,12 @@ def _similar_pairs(sets: Ragged, sides: np.ndarray, threshold: float) -> tuple[n
     return left[left < right], right[left < right]
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> Ragged:
-    parts = [shingles(word_hashes(texts[portion]), width).distinct()[0] for portion in text_portions(texts)]
-    sizes = np.concatenate([part.sizes for part in parts])
-    return Ragged(np.concatenate([part.values for part in parts]), offsets_of(sizes))
-
-
 def _verify_tiles(batch: pa.RecordBatch, settings: JoinSettings) -> pa.RecordBatch:
     tally, sides = LinkTally(batch), batch["side"].to_numpy()
     bounds = np.append(np.flatnonzero(run_starts(batch["tile"].to_numpy())), len(batch))
     for tiles in portions(Ragged(batch["n_words"].to_numpy(), bounds).sums(), _WORDS_AT_ONCE):
         first = bounds[tiles.start]
-        values, offsets = _shingle_sets(batch["text"][first : bounds[tiles.stop]], settings.shingle_words)
+        values, offsets = shingle_sets(batch["text"][first : bounds[tiles.stop]], settings.shingle_words)
         for start, end in pairwise(bounds[tiles.start : tiles.stop + 1]):
             own = offsets[start - first : end - first + 1]
             sets = Ragged(values[own[0] : own[-1]], own - own[0])
@@ -223,13 +248,12 @@ def _classes(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     groups = members.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     counted = members.join(lookup(stored(groups.where(F.col("copies") > 1))), "key", "left")
     distinct = stored(counted.where(F.coalesce("first", "id") == F.col("id")).drop("first").fillna({"copies": 1}))
-    leaves = distinct.drop("key", "roots").join(lookup(_leaf_buckets(distinct, settings)), "id")
-    screen = partial(_screen_tiles, threshold=settings.threshold)
-    cell_schema = "id long, copies long, n_words long, tile long, leader long"
-    cells = stored(map_tiles(seat_in_tiles(leaves, settings.bucket_sets), screen, cell_schema))
+    buckets = _leaf_buckets(distinct, settings)
+    cliques = _cliques(buckets, distinct, texts, settings)
+    cells = _cells(settle(buckets, cliques), distinct, settings)
     seated = texts.join(lookup(_verification_seats(cells, settings)), "id")
     links = stored(map_tiles(seated, partial(_verify_tiles, settings=settings), LINKS_SCHEMA))
-    return link_classes(members, distinct, links)
+    return link_classes(members, distinct, links if cliques is None else links.union(clique_links(cliques)))
 
 
 def jaccard_classes(

@@ -92,6 +92,13 @@ def shingles(words: Ragged, width: int) -> Ragged:
     return Ragged(range_hashes(words.values, starts, ends), offsets_of(counts))
 
 
+def shingle_sets(texts: pa.Array, width: int) -> Ragged:
+    """The sorted distinct shingles of each of some texts, of which there must be at least one."""
+    parts = [shingles(word_hashes(texts[portion]), width).distinct()[0] for portion in text_portions(texts)]
+    sizes = np.concatenate([part.sizes for part in parts])
+    return Ragged(np.concatenate([part.values for part in parts]), offsets_of(sizes))
+
+
 def sliding_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width`` consecutive words of one text; none if it is shorter."""
     starts = np.arange(max(len(words) - width + 1, 0))

@@ -31,12 +31,19 @@ def seat(own: Column, other: Column, *bucket: str) -> dict[str, Column]:
     }
 
 
-def seat_in_tiles(rows: DataFrame, slice_rows: int) -> DataFrame:
-    """Copy rows with ``id``, ``bucket`` and ``bucket_size`` to their tiles, which replace the last two columns."""
-    n_slices = F.ceil(F.col("bucket_size") / slice_rows)
-    copies = rows.withColumn("other", F.explode(F.sequence(F.lit(0), n_slices - 1)))
-    seated = copies.withColumns(seat(slice_number(F.col("id"), n_slices), F.col("other"), "bucket"))
-    return seated.drop("bucket", "bucket_size", "other")
+def seat_in_tiles(
+    rows: DataFrame, slice_rows: int, settled: Column | bool = False, n_settled: Column | int = 0
+) -> DataFrame:
+    """Copy rows with ``id``, ``bucket`` and ``bucket_size`` to their tiles, which replace the last two columns.
+
+    The ``n_settled`` rows of a bucket that are ``settled`` get slices of their own, and meet only the other rows.
+    """
+    settled, n_settled, identifier = F.lit(settled), F.lit(n_settled), F.col("id")
+    n_open, n_closed = F.ceil((F.col("bucket_size") - n_settled) / slice_rows), F.ceil(n_settled / slice_rows)
+    own = F.when(settled, n_open + slice_number(identifier, n_closed)).otherwise(slice_number(identifier, n_open))
+    n_met = F.when(settled, n_open).otherwise(n_open + n_closed)
+    copies = rows.withColumn("other", F.explode(F.when(n_met > 0, F.sequence(F.lit(0), n_met - 1))))
+    return copies.withColumns(seat(own, F.col("other"), "bucket")).drop("bucket", "bucket_size", "other")
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from chartcoder.llm import jaccard
 from chartcoder.llm.jaccard import JoinSettings, drop_near_duplicates, jaccard_classes
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_TEXTS, classes_by_brute_force, edited, shingle_set, text_table, words
@@ -38,6 +39,21 @@ def test_deep_splits_small_blocks_and_shuffled_joins_change_nothing(spark, texts
     assert_rows(jaccard_classes(text_table(spark, texts).repartition(5), settings=settings), expected_classes(texts))
 
 
+def test_a_tight_crowd_is_linked_without_comparing_its_members(spark, monkeypatch):
+    generator, n_seated, map_tiles = random.Random(3), [], jaccard.map_tiles
+    original = words(generator, 200)
+    crowd = {doc_id: " ".join(edited(generator, original, 1)) for doc_id in range(3000)}
+    crowd |= {doc_id: crowd[7] for doc_id in range(3000, 3010)}
+
+    def counting(rows, *rest, **options):
+        n_seated.append(rows.count())
+        return map_tiles(rows, *rest, **options)
+
+    monkeypatch.setattr(jaccard, "map_tiles", counting)
+    assert_rows(jaccard_classes(text_table(spark, crowd)), [(doc_id, 0, len(crowd) - 1) for doc_id in crowd])
+    assert n_seated == [0, 0]
+
+
 @pytest.mark.parametrize("threshold", [0.8, 0.5])
 def test_pairs_right_at_the_threshold_reach_the_recall_and_those_below_stay_apart(spark, threshold):
     generator, texts, n_shared = random.Random(2), {}, round(100 * threshold) + 4
