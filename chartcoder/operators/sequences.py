@@ -107,6 +107,21 @@ def split_profile(validated: DataFrame, max_length: int = MAX_LENGTH) -> DataFra
     )
 
 
+def unseen_codes(encoded: DataFrame) -> DataFrame:
+    """Per split, the true codes that the label dictionary lacks, and the ``max_recall`` that they leave.
+
+    No model can predict such a code and the metrics leave it out; a reported recall times ``max_recall`` is the
+    recall over all true codes.
+    """
+    unseen = count_unknown(F.col("label_ids"))
+    counted = encoded.groupBy("split").agg(
+        F.sum(F.size("label_ids")).alias("n_codes"),
+        F.sum(unseen).alias("n_unseen"),
+        F.count_if(unseen > 0).alias("n_examples_with_unseen"),
+    )
+    return counted.withColumn("max_recall", 1 - F.try_divide("n_unseen", "n_codes"))
+
+
 def label_support(sequences: DataFrame, labels: Dictionary) -> DataFrame:
     """Every label's examples per split; ``untrained`` marks one that is evaluated but never trained on."""
     names = {split: f"n_{split}" for split in ("train", "valid", "test")}
