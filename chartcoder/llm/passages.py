@@ -294,8 +294,9 @@ def _cut(text: Column, bounds: Column, min_words: int) -> Column:
                 cuts[row] = cut
         return pa.array(cuts, _CUT)
 
-    # Texts without repeats never leave the JVM.
-    return cut_texts(F.when(bounds.isNotNull(), text), bounds)
+    # Texts without repeats never leave the JVM. The function is deterministic, but Spark would then copy it into any
+    # later filter on its result, which cuts every text twice and takes a second Python worker for each core.
+    return cut_texts.asNondeterministic()(F.when(bounds.isNotNull(), text), bounds)
 
 
 def remove_repeated_passages(

@@ -113,3 +113,11 @@ def test_the_sample_loses_its_repeats_and_little_else(spark, sample_dir):
     expected = words_in_verbatim_repeats(texts)
     removed = words_removed(texts, texts_without_repeats(spark, sample_dir).collect())
     assert expected <= removed and len(removed - expected) < 0.03 * sum(len(split_words(t)) for t in texts.values())
+
+
+def test_a_filter_on_the_result_does_not_cut_the_texts_twice(spark):
+    passage = " ".join(f"word{number}" for number in range(60))
+    docs = spark.createDataFrame([(1, passage), (2, passage), (3, f"{passage} more")], "doc_id long, text string")
+    kept = remove_repeated_passages(docs).where("text <> ''").select("doc_id", "text")
+    assert kept._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(kept.collect()) == [(1, passage), (3, "more")]
