@@ -3,11 +3,13 @@
 1. Under each of several hash functions, compact windows group a text's passages by their smallest shingle.
 2. An interval join across the functions of a band gives the stretches in which all of the band's min-hashes agree.
    Joining within each text first means that one common shingle is not enough to bring two texts together.
-3. Each stretch is aligned with the earliest stretch of the same signature, so a passage that a million documents
+3. Each stretch is first aligned with the earliest stretch of its signature, so a passage that a million documents
    share makes a million candidates and not their square.
 4. The aligned passages are verified on their shingle sets, a page of words at a time.
 5. The earliest stretch may be a chance match that hides a real repeat. So every candidate passage that is not a
    verbatim copy of it is also grouped by all its words, and no verbatim repeat is ever missed.
+6. It may hide a near repeat too. So each stretch that still has uncut words is compared with all other earlier
+   stretches of its signature, in tiles of bounded size. Stretches that read the same count as one there.
 """
 
 from collections.abc import Iterator
@@ -21,8 +23,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartcoder.llm.arrays import Ragged, odd_multipliers, range_hashes, ranges, run_starts, scramble
+from chartcoder.llm.arrays import Ragged, odd_multipliers, portions, range_hashes, ranges, run_starts, scramble
 from chartcoder.llm.compact_windows import compact_windows, join_intervals
+from chartcoder.llm.passage_tiles import are_near, match_in_tiles
 from chartcoder.llm.tables import column, lookup, one_row_per_id, stored, working_tables
 from chartcoder.llm.texts import (
     SHINGLE_WORDS,
@@ -34,8 +37,10 @@ from chartcoder.llm.texts import (
     word_bounds,
     word_hashes,
 )
+from chartcoder.llm.tiles import map_tiles, seat_in_tiles
 
 _WORD_BYTES = 4
+_CONTEXT_BYTES = 2**21
 _WHITE_SPACE = " \t\n\v\f\r"
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _CUT = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN), "n_words": pa.int64()})
@@ -50,6 +55,7 @@ class PassageSettings:
 
     One passage right at the threshold becomes a candidate with probability
     ``1 - (1 - threshold**band_hashes)**bands``, by default 0.95; each further passage of a longer repeat adds to it.
+    ``page_starts`` and ``slice_rows`` size the pieces in which the candidates are verified.
     """
 
     min_words: int = 50
@@ -59,6 +65,7 @@ class PassageSettings:
     band_hashes: int = 2
     page_starts: int = 1024
     seed: int = 0
+    slice_rows: int = 2048
 
     def __post_init__(self) -> None:
         if not (1 <= self.shingle_words <= self.min_words and 0 < self.threshold <= 1):
@@ -69,6 +76,11 @@ class PassageSettings:
         """The shingles of a passage, which is also the most starts that a stretch can have."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def seeks_near_repeats(self) -> bool:
+        """A threshold of 1 asks for verbatim repeats; the same shingles in another order are not searched for."""
+        return self.threshold < 1
+
     @property
     def page_words(self) -> int:
         """The words that a page needs for all passages of the stretches that begin on it."""
@@ -83,12 +95,19 @@ def _stretches(ids: np.ndarray, texts: pa.Array, settings: PassageSettings) -> I
         by_hash = [compact_windows(Ragged(short_tokens * factor, offsets), settings.width) for factor in factors]
         windows, signatures = join_intervals(tokens, by_hash)
         owners = np.searchsorted(offsets, windows.first, "right") - 1
+        # The context of a stretch is all passages that hold its anchor: all that an aligned stretch can see of it.
+        before = np.maximum(windows.anchor - settings.width + 1, offsets[owners])
+        after = np.minimum(windows.anchor + settings.width, offsets[owners + 1])
+        starts, ends = np.stack([windows.first, before]), np.stack([windows.last + settings.width, after])
+        contents, contexts = range_hashes(tokens, starts, ends)
+        contexts += scramble(signatures + band) + (windows.first - before).astype(np.uint64)
         # A stretch that its own text repeats is listed once; what is found for it is later cut everywhere in the text.
-        contents = range_hashes(tokens, windows.first, windows.last + settings.width)
-        _, kept = np.unique(contents + scramble(owners.astype(np.uint64)), return_index=True)
+        in_text = contents + scramble(owners.astype(np.uint64))
+        _, kept, counts = np.unique(in_text, return_index=True, return_counts=True)
         places = {name: (at - offsets[owners])[kept].astype(np.int32) for name, at in windows._asdict().items()}
         in_band = (signatures[kept] + band).view(np.int64)
-        yield pa.record_batch({"signature": in_band, "id": ids[owners[kept]], **places})
+        reading = {"context": contexts[kept].view(np.int64), "recurs": counts > 1}
+        yield pa.record_batch({"signature": in_band, "id": ids[owners[kept]], **places, **reading})
 
 
 def _list_stretches(batches: Iterator[pa.RecordBatch], settings: PassageSettings) -> Iterator[pa.RecordBatch]:
@@ -106,7 +125,7 @@ def _list_stretches(batches: Iterator[pa.RecordBatch], settings: PassageSettings
 
 def _shared_stretches(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     """The stretches whose signature occurs more than once, found in a single shuffle."""
-    schema = "signature long, id long, first int, last int, anchor int, role byte"
+    schema = "signature long, id long, first int, last int, anchor int, context long, recurs boolean, role byte"
     # Roles depend on what shares a batch, so a task that runs again has to see its rows in the same order.
     in_order = spread_texts(texts).sortWithinPartitions("id")
     stretches = in_order.mapInArrow(partial(_list_stretches, settings=settings), schema)
@@ -114,13 +133,30 @@ def _shared_stretches(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     salted = stretches.withColumn("key", F.when(F.col("role") == _LATER, F.xxhash64("signature", "id")))
     met = F.count("*").over(Window.partitionBy(F.coalesce("key", "signature"))) > 1
     shared = salted.withColumn("shared", met | (F.col("role") != _ALONE)).where("shared")
-    return shared.select("signature", "id", "first", "last", "anchor")
+    return shared.select("signature", "id", "first", "last", "anchor", "context", "recurs")
+
+
+def _earliest_stretches(shared: DataFrame) -> DataFrame:
+    """For each signature, the ``source`` and ``source_anchor`` of its earliest stretch, and its ``n_stretches``."""
+    earliest = F.min(F.struct(F.col("id").alias("source"), F.col("anchor").alias("source_anchor")))
+    grouped = shared.groupBy("signature").agg(earliest.alias("earliest"), F.count("*").alias("n_stretches"))
+    return grouped.select("signature", "earliest.*", "n_stretches")
+
+
+def _later_stretches(shared: DataFrame, sources: DataFrame) -> DataFrame:
+    """The first stretch of each context, for the signatures that have several stretches after their earliest.
+
+    The others of a context are verbatim repeats of it, and have nothing else to offer to later texts.
+    """
+    crowded = shared.join(sources.where(F.col("n_stretches") > 2), "signature")
+    is_earliest = (F.col("id") == F.col("source")) & (F.col("anchor") == F.col("source_anchor"))
+    stretch = F.struct("id", "anchor", "first", "last", "recurs", "signature", is_earliest.alias("is_earliest"))
+    distinct = crowded.groupBy("context").agg(F.min(stretch).alias("stretch")).select("stretch.*")
+    return distinct.where(~F.col("is_earliest")).drop("is_earliest")
 
 
-def _alignments(shared: DataFrame, settings: PassageSettings) -> DataFrame:
+def _alignments(shared: DataFrame, sources: DataFrame, settings: PassageSettings) -> DataFrame:
     """Runs of starts, from ``first`` to ``last``, whose passages may repeat those ``shift`` words on in ``source``."""
-    earliest = shared.groupBy("signature").agg(F.min(F.struct("id", "anchor")).alias("earliest"))
-    sources = stored(earliest.select("signature", "earliest.*").toDF("signature", "source", "source_anchor"))
     links = shared.join(sources, "signature").withColumn("shift", F.col("source_anchor") - F.col("anchor"))
     page = F.floor(F.col("first") / settings.page_starts)
     source_page = F.floor(F.greatest(F.col("first") + F.col("shift"), F.lit(0)) / settings.page_starts)
@@ -153,22 +189,9 @@ def _pages(texts: DataFrame, alignments: DataFrame, settings: PassageSettings) -
 
 
 def _near_starts(ours: np.ndarray, theirs: np.ndarray, starts: np.ndarray, settings: PassageSettings) -> np.ndarray:
-    """The starts at which two aligned lists of shingles have similar passages that begin and end with shared words.
-
-    Without the second condition, the tolerance would reach into the text on either side of a repeat.
-    """
-    width = settings.width
-    # The lowest bit tells the sides apart, so that one sort shows both the union and the intersection.
-    sides = sliding_window_view(np.stack([ours << 1, theirs << 1 | 1]), width, axis=1)[:, starts]
-    bounded = np.ones(len(starts), bool)
-    for end in (0, width - 1):
-        shifted = np.flatnonzero(bounded & (ours[starts + end] != theirs[starts + end]))
-        bounded[shifted] = (sides[:, shifted] ^ sides[::-1, shifted, end, None] == 1).any(axis=(0, 2))
-    merged = np.concatenate(sides[:, bounded], axis=1)
-    merged.sort(axis=1)
-    steps = merged[:, 1:] ^ merged[:, :-1]
-    shared, union = (steps == 1).sum(axis=1, dtype=np.int32), (steps > 1).sum(axis=1, dtype=np.int32) + 1
-    return starts[bounded][shared / union >= settings.threshold]
+    """The starts at which two aligned lists of shingles have passages that are near each other."""
+    sides = sliding_window_view(np.stack([ours, theirs]), settings.width, axis=1)[:, starts]
+    return starts[are_near(*sides, settings.threshold)]
 
 
 def _verify_page(words: np.ndarray, runs: list[dict], settings: PassageSettings) -> tuple[np.ndarray, np.ndarray]:
@@ -241,18 +264,118 @@ def _verify(alignments: DataFrame, pages: DataFrame, settings: PassageSettings)
     return runs.join(pages, ["id", "page"]).mapInArrow(verify_pages, schema)
 
 
-def _repeated_starts(texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """For each document with repeats, the ``bounds`` of the runs of word positions at which one starts."""
-    with working_tables(texts.sparkSession) as keep:
-        alignments = keep(_alignments(stored(_shared_stretches(texts, settings)), settings))
+def _bounds_by_document(found: DataFrame) -> DataFrame:
+    return found.groupBy("id").agg(F.flatten(F.collect_list("bounds")).alias("bounds"))
+
+
+def _first_repeats(texts: DataFrame, alignments: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The ``bounds`` of the starts of all verbatim repeats, and of the near repeats of earliest stretches."""
     verified = stored(_verify(alignments, stored(_pages(texts, alignments, settings)), settings))
     unsettled = verified.select("id", F.inline(F.arrays_zip("starts", "digests"))).toDF("id", "start", "digest")
     holders = unsettled.groupBy("digest").agg(F.min("id").alias("earliest"), F.max("id").alias("latest"))
     common = stored(holders.where(F.col("earliest") < F.col("latest")).drop("latest"))
     hidden = unsettled.join(lookup(common), "digest").where(F.col("id") > F.col("earliest"))
     found = verified.select("id", "bounds").where(F.size("bounds") > 0)
-    everything = found.union(hidden.select("id", F.array("start", F.col("start") + 1)))
-    return everything.groupBy("id").agg(F.flatten(F.collect_list("bounds")).alias("bounds"))
+    return _bounds_by_document(found.union(hidden.select("id", F.array("start", F.col("start") + 1))))
+
+
+def _without_cut_starts(stretches: DataFrame, repeats: DataFrame, min_words: int) -> DataFrame:
+    """Trim from each stretch the starts whose words all go anyway. If none is left, ``first`` exceeds ``last``."""
+
+    def join_runs(bounds: list[int]) -> list[tuple[int, int]]:
+        runs: list[tuple[int, int]] = []
+        for start, end in sorted(zip(bounds[::2], bounds[1::2])):
+            if runs and start < runs[-1][1] + min_words:
+                runs[-1] = runs[-1][0], max(runs[-1][1], end)
+            else:
+                runs.append((start, end))
+        return runs
+
+    def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = [join_runs(bounds.as_py()) for bounds in batch["bounds"]]
+            yield pa.record_batch({"id": batch["id"], "runs": pa.array(runs, pa.list_(_SPAN))})
+
+    def run_around(start: Column) -> Column:
+        runs = F.filter("runs", lambda run: (run["start"] <= start) & (start < run["end"]))
+        # A stretch that recurs also stands for other places in its text, where the words may not be cut.
+        return F.when(~F.col("recurs"), F.get(runs, 0))
+
+    cut = stored(repeats.mapInArrow(cut_runs, "id long, runs array<struct<start: long, end: long>>"))
+    first = F.coalesce(run_around(F.col("first"))["end"], "first").cast("int").alias("first")
+    last = F.coalesce(run_around(F.col("last"))["start"] - 1, "last").cast("int").alias("last")
+    joined = stretches.join(lookup(cut, 32 * F.size("runs")), "id", "left")
+    return joined.select("signature", "id", "anchor", first, last)
+
+
+def _contexts(texts: DataFrame, stretches: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The stretches with the shingles around their anchors, as ``match_in_tiles`` takes them."""
+    width, passed = settings.width, ("bucket", "bucket_size", "n_settled")
+
+    def cut_contexts(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        tokens = shingles(word_hashes(rows["text"]), settings.shingle_words)
+        padded = np.pad(tokens.values.astype("<u4"), width - 1)
+        around, n_bytes = sliding_window_view(padded, 2 * width - 1), (2 * width - 1) * padded.itemsize
+        listed, all_owners = rows["stretches"].flatten(), rows["stretches"].value_parent_indices().to_numpy()
+        for part in portions(np.full(len(listed), n_bytes), _CONTEXT_BYTES):
+            fields = {field.name: listed.field(field.name)[part].to_numpy() for field in listed.type}
+            owners, origins = all_owners[part], fields["anchor"].astype(np.int64) - width + 1
+            contents = around[tokens.offsets[owners] + fields["anchor"]]
+            yield pa.record_batch(
+                {
+                    "id": rows["id"].take(owners),
+                    **{name: fields[name] for name in passed},
+                    "origin": origins,
+                    "first": fields["first"] - origins,
+                    "last": fields["last"] - origins,
+                    "lowest": np.maximum(-origins, 0),
+                    "highest": np.minimum(tokens.sizes[owners] - width - origins, width - 1),
+                    "shingles": [content.tobytes() for content in contents],
+                }
+            )
+
+    def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for portion in text_portions(batch["text"]):
+                yield from cut_contexts(batch[portion])
+
+    stretch = F.struct(*passed, "anchor", "first", "last")
+    wanted = stored(stretches.groupBy("id").agg(F.collect_list(stretch).alias("stretches")))
+    numbers = ", ".join(f"{name} long" for name in ("id", *passed, "origin", "first", "last", "lowest", "highest"))
+    involved = texts.join(lookup(wanted, 64 * F.size("stretches")), "id")
+    return involved.mapInArrow(cut_batches, f"{numbers}, shingles binary")
+
+
+def _further_repeats(texts: DataFrame, later: DataFrame, repeats: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The ``bounds`` of the starts at which ``later`` stretches nearly repeat each other, beyond known ``repeats``."""
+    stretches = stored(_without_cut_starts(later, repeats, settings.min_words).withColumnRenamed("signature", "bucket"))
+    is_cut = F.col("first") > F.col("last")
+    sizes = stretches.groupBy("bucket").agg(
+        F.count("*").alias("bucket_size"),
+        # Seating the stretches that are cut apart from the others pays only where a bucket needs several tiles.
+        F.when(F.count("*") > settings.slice_rows, F.count_if(is_cut)).otherwise(0).alias("n_settled"),
+        F.min("id").alias("earliest"),
+        F.max(F.when(~is_cut, F.col("id"))).alias("latest_uncut"),
+    )
+    buckets = stored(sizes.where(F.col("earliest") < F.col("latest_uncut")).drop("earliest"))
+    needed = stretches.join(lookup(buckets), "bucket").where(F.col("id") <= F.col("latest_uncut"))
+    n_settled = F.col("n_settled")
+    seated = seat_in_tiles(_contexts(texts, needed, settings), settings.slice_rows, is_cut & (n_settled > 0), n_settled)
+    match = partial(match_in_tiles, width=settings.width, threshold=settings.threshold)
+    return map_tiles(seated.drop("n_settled"), match, "id long, bounds array<long>")
+
+
+def _repeated_starts(texts: DataFrame, settings: PassageSettings) -> DataFrame:
+    """For each document with repeats, the ``bounds`` of the runs of word positions at which one starts."""
+    with working_tables(texts.sparkSession) as keep:
+        shared = stored(_shared_stretches(texts, settings))
+        sources = stored(_earliest_stretches(shared))
+        alignments, later = keep(_alignments(shared, sources, settings)), keep(_later_stretches(shared, sources))
+    with working_tables(texts.sparkSession) as keep:
+        repeats = keep(_first_repeats(texts, alignments, settings))
+    if not settings.seeks_near_repeats:
+        return repeats
+    return _bounds_by_document(repeats.union(_further_repeats(texts, later, repeats, settings)))
 
 
 def _covered_words(words: np.ndarray, bounds: np.ndarray, min_words: int) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Compact windows against sliding minima, and the cut passages against a dictionary of all passages."""
 
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -26,6 +27,43 @@ def words_in_verbatim_repeats(texts, length=50):
     return places
 
 
+def words_in_near_repeats(texts, length=50, threshold=0.8):
+    """Compare each passage with every passage of an earlier text that it shares a shingle with."""
+    holding, places = defaultdict(set), set()
+    for doc_id in sorted(texts):
+        tokens = split_words(texts[doc_id].lower())
+        shingles = [" ".join(tokens[start : start + 5]) for start in range(len(tokens) - 4)]
+        runs = [shingles[start : start + length - 4] for start in range(len(tokens) - length + 1)]
+        passages = [(frozenset(run), (run[0], run[-1])) for run in runs]
+        for start, (ours, our_ends) in enumerate(passages):
+            if any(
+                all(a in theirs or b in ours for a, b in zip(our_ends, their_ends))
+                and len(ours & theirs) / len(ours | theirs) >= threshold
+                for theirs, their_ends in set().union(*(holding[shingle] for shingle in ours))
+            ):
+                places.update((doc_id, place) for place in range(start, start + length))
+        for passage in passages:
+            for shingle in passage[0]:
+                holding[shingle].add(passage)
+    return places
+
+
+def copies_around_frequent_lines(generator):
+    """Several texts share a line of 44 words, and only the last two also share the words around it."""
+    for _ in range(40):
+        line = words(generator, 44)
+        *others, original = (words(generator, 5) + line + words(generator, 5) for _ in range(7))
+        yield from (*others, original, [*original[:27], "changed", *original[28:]])
+
+
+def drifting_copies(generator):
+    """Each version changes one more word, so it is near the version before it and no other."""
+    for _ in range(40):
+        yield (version := words(generator, 54))
+        for place in generator.sample(range(10, 45, 6), 4):
+            yield (version := [*version[:place], "changed", *version[place + 1 :]])
+
+
 def words_removed(texts, rows):
     return {
         (row.doc_id, place)
@@ -96,6 +134,21 @@ def test_short_passages_with_a_changed_word_are_found(spark):
     assert len(changed) >= 190 and min(changed) >= 1000
 
 
+@pytest.mark.parametrize("corpus", [copies_around_frequent_lines, drifting_copies])
+def test_near_repeats_are_found_behind_earlier_texts_that_are_less_similar(spark, corpus):
+    texts = dict(enumerate(map(" ".join, corpus(random.Random(3)))))
+    expected, removed = words_in_near_repeats(texts), words_removed(texts, cut(spark, texts).values())
+    assert removed <= expected and len(removed) / len(expected) >= 0.95
+
+
+def test_small_tiles_and_shuffled_joins_cut_the_same(spark, request):
+    generator = random.Random(4)
+    texts = dict(enumerate(map(" ".join, [*copies_around_frequent_lines(generator), *drifting_copies(generator)]), -9))
+    expected = cut(spark, texts)
+    request.getfixturevalue("nothing_fits")
+    assert cut(spark, texts, slice_rows=2) == expected
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS), (None, "lost"), (99, "once " + ODD_TEXTS[-1])]
     extras = {name: F.lit(1) for name in ("id", "bounds", "a.b", "removed_spans")}
