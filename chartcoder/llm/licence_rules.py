@@ -11,12 +11,16 @@ PERMISSIVE, COPYLEFT, RESTRICTED, PROPRIETARY = "permissive", "copyleft", "restr
 # From the most to the least permissive.
 CATEGORIES = (PERMISSIVE, COPYLEFT, RESTRICTED, PROPRIETARY)
 
-# Only sentences that hold one of these, in lower case, are looked at. Every known sentence does.
+# Only sentences that hold one of these words or short names, in lower case, are looked at. Every known sentence does,
+# and so does all legal language.
 LEGAL_WORDS = (
-    "advertising", "cc by", "cc-by", "cc0", "commons", "copyright", "domain", "gpl", "liable", "licen", "misrepresent",
+    "advertising", "apache", "commons", "copyright", "domain", "endorse", "gpl", "liable", "licen", "misrepresent",
     "permission", "redistribut", "reserved", "warrant", "©",
 )
 
+# These are parts of many ordinary words, so they count only on their own or before a version.
+SHORT_NAMES = ("bsd", "cc", "epl", "expat", "isc", "mit", "mpl")
+
 # A sentence that is not a known one still counts as legal language if it matches this.
 LEGAL_LANGUAGE = r"licens|copyright|©|warrant(?:y|ies)|redistribution|creative commons|public domain|gpl\b|\bcc by\b"
 
@@ -31,8 +35,8 @@ _GPL = r"(?<!lesser )(?<!library )(?<!affero )\b(?:general public license|gpl)"
 _LGPL = r"\b(?:(?:lesser|library) general public license|lgpl)"
 _AGPL = r"\b(?:affero general public license|agpl)"
 _APACHE = r"\bapache(?: software)?(?: license)?"
-_MPL = r"\b(?:mozilla public license|mpl)"
-_EPL = r"\b(?:eclipse public license|epl)"
+_MPL = r"\b(?:mozilla public license|mpl(?=v?(?:\d|\b)))"
+_EPL = r"\b(?:eclipse public license|epl(?=v?(?:\d|\b)))"
 _CC_BY = r"\b(?:cc by|creative commons attribution)"
 _NC, _ND, _SA = r" (?:nc|non ?commercial)\b", r" (?:nd|no ?deriv\w*(?: works)?)\b", r" (?:sa|share ?alike)\b"
 

@@ -18,6 +18,7 @@ from chartcoder.llm.licence_rules import (
     LEGAL_WORDS,
     RULES,
     SENTENCES,
+    SHORT_NAMES,
     Rule,
     Sentence,
 )
@@ -33,8 +34,10 @@ _SIGNS = r"(?:[^\p{L}\p{N}.©]++|(?<!\d)\.|\.(?!\d))++"
 
 def _is_legal(lowered: Column) -> Column:
     """Whether a text holds a legal word. Testing the first letter before the alternatives skips most positions."""
-    first_letters = "".join(sorted({word[0] for word in LEGAL_WORDS}))
-    endings = "|".join(f"{word[1:]}(?<={word})" for word in LEGAL_WORDS)
+    first_letters = "".join(sorted({word[0] for word in LEGAL_WORDS + SHORT_NAMES}))
+    words = [f"{word[1:]}(?<={word})" for word in LEGAL_WORDS]
+    names = [f"{name[1:]}(?<=(?<![a-z]){name})v?(?![a-z])" for name in SHORT_NAMES]
+    endings = "|".join(words + names)
     return lowered.rlike(f"[{first_letters}](?:{endings})")
 
 
@@ -53,15 +56,19 @@ def _identify(normalised: Column, sentences: Sequence[Sentence]) -> Column:
 
     found = F.concat_ws(" ", *(F.when(normalised.rlike(known.pattern), identifier(known)) for known in sentences))
     or_unknown = F.regexp_replace(found, "^$", F.when(normalised.rlike(LEGAL_LANGUAGE), UNKNOWN).otherwise(""))
-    return F.when(normalised.rlike(DENIAL.pattern), DENIAL.identifier).otherwise(or_unknown)
+    # Only a legal sentence can deny a licence: "not covered by insurance" stays empty.
+    verdict = F.when(normalised.rlike(DENIAL.pattern), DENIAL.identifier).otherwise("$0")
+    return F.regexp_replace(or_unknown, ".+", verdict)
 
 
 def licence_sentences(text: Column, sentences: Sequence[Sentence] = SENTENCES) -> Column:
     """The identifiers of a text's legal sentences in order, with ``unknown`` for each that is not a known one."""
-    legal = F.filter(F.split(F.lower(text), _SENTENCE_END), _is_legal)
+    # The legal words cover only the built-in sentences, so with any other every sentence is read.
+    worth_reading = _is_legal if set(sentences) <= set(SENTENCES) else F.isnotnull
+    legal = F.filter(F.split(F.lower(text), _SENTENCE_END), worth_reading)
     identified = F.transform(F.transform(legal, _normalise), lambda sentence: _identify(sentence, sentences))
     identifiers = F.array_remove(F.split(F.array_join(identified, " "), " "), "")
-    return F.when(_is_legal(F.lower(text)), identifiers).otherwise(F.array().cast("array<string>"))
+    return F.when(worth_reading(F.lower(text)), identifiers).otherwise(F.array().cast("array<string>"))
 
 
 def _apply_rule(sequence: Column, rule: Rule) -> Column:

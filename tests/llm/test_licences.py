@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from chartcoder.llm.licence_rules import PERMISSIVE, Rule, Sentence
 from chartcoder.llm.licences import scan_licences
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_TEXTS, text_table
@@ -48,6 +49,19 @@ CASES = [
     ("This file is not licensed under the MIT License.", [], "unknown"),
     ("We talked about the Apache License, version 2.0.", [], "unknown"),
     ("With permission we reserved a table near the commons.", [], "none"),
+    ("Released under Apache 2.0.", ["Apache-2.0"], "permissive"),
+    ("Distributed under MIT.", ["MIT"], "permissive"),
+    ("Distributed under _Expat_.", ["MIT"], "permissive"),
+    ("Published under ISC.", ["ISC"], "permissive"),
+    ("Available under MPL 2.0.", ["MPL-2.0"], "copyleft"),
+    ("Available under EPLv2.", ["EPL-2.0"], "copyleft"),
+    ("All rights reserved. Released under BSD 3-Clause.", ["BSD-3-Clause"], "permissive"),
+    ("Shared under CC\nBY-SA 4.0.", ["CC-BY-SA-4.0"], "copyleft"),
+    ("Shared under CC0.", ["CC0-1.0"], "permissive"),
+    (BSD_OPENING + BSD_SOURCE + BSD_BINARY + BSD_NAME.split(" without")[0], ["BSD-3-Clause"], "permissive"),
+    ("This is not released under MIT.", [], "unknown"),
+    ("The course is not provided by MIT. It is not covered by insurance.", [], "none"),
+    ("Released under eplerenone, subject to simple limits.", [], "none"),
     *((text, [], "none") for text in ODD_TEXTS),
 ]
 
@@ -64,3 +78,24 @@ def test_the_sentences_explain_the_verdict_for_each_row(spark):
     docs = spark.createDataFrame([(None, CASES[5][0])] * 2, "doc_id long, text string")
     assert_rows(scan_licences(docs), [(None, [], "unknown", ["mit-permission", "unknown", "mit-condition"])] * 2)
     assert scan_licences(text_table(spark, {})).isEmpty()
+
+
+def test_skipping_sentences_without_legal_words_changes_nothing(spark, monkeypatch):
+    names = "MIT|Expat|ISC|new BSD|BSD 2 Clause|Apache|MPL|EPL|LGPL|CC BY|CC BY NC|CC0|Unlicense".split("|")
+    notices = [
+        f"{grant} {name}{ending}".replace(" ", sign)
+        for grant in ("Released under", "Not covered by", "About")
+        for name in names
+        for ending in ("", " 2.0", "2", "v2", "ish")
+        for sign in " _-\n"
+    ]
+    docs = text_table(spark, dict(enumerate(notices + [case[0] for case in CASES])))
+    skipping = sorted(scan_licences(docs).collect())
+    monkeypatch.setattr("chartcoder.llm.licences._is_legal", F.isnotnull)
+    assert skipping == sorted(scan_licences(docs).collect())
+
+
+def test_own_sentences_need_no_legal_word(spark):
+    sentences, rules = [Sentence("beer", r"\bbuy me a beer\b")], [Rule("Beerware", PERMISSIVE, "beer")]
+    scanned = scan_licences(text_table(spark, {1: "You can buy me a beer.", 2: None}), sentences=sentences, rules=rules)
+    assert_rows(scanned, [(1, ["Beerware"], "permissive", ["beer"]), (2, [], "none", [])])
