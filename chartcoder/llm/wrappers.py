@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chartcoder.llm.page_trees import HEADINGS, PROSE, TEXT, Block, Node, parse_page
 from chartcoder.llm.tables import column, lookup, stored
+from chartcoder.llm.tree_matching import simple_tree_matching
 
 COHORT_PAGES = 64
 
@@ -24,9 +25,6 @@ _CONSTANT_SHARE = 0.8
 # A constant line among varying ones may be a quotation. It is taken for template only if this many pages have it.
 _SURE_PAGES = 8
 
-# Sibling lists are aligned in stretches of this length, which keeps the time linear on pages of absurd width.
-_STRETCH = 48
-
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 
@@ -53,34 +51,6 @@ class Slot:
         return sum(len(block.text) - block.linked for blocks in fills for block in blocks)
 
 
-def simple_tree_matching(slot: Slot, node: Node) -> list[tuple[Slot, Node]]:
-    """The largest set of pairs with equal labels that keeps both the ancestry and the order of siblings."""
-    if slot.label != node.label:
-        return []
-    pairs = [(slot, node)]
-    for start in range(0, min(len(slot.children), len(node.children)), _STRETCH):
-        pairs += _align_siblings(slot.children[start : start + _STRETCH], node.children[start : start + _STRETCH])
-    return pairs
-
-
-def _align_siblings(slots: Sequence[Slot], nodes: Sequence[Node]) -> list[tuple[Slot, Node]]:
-    matches = [[simple_tree_matching(slot, node) for node in nodes] for slot in slots]
-    best = [[0] * (len(nodes) + 1) for _ in range(len(slots) + 1)]
-    for i in reversed(range(len(slots))):
-        for j in reversed(range(len(nodes))):
-            best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + len(matches[i][j]))
-    pairs, i, j = [], 0, 0
-    while best[i][j]:
-        if matches[i][j] and best[i][j] == best[i + 1][j + 1] + len(matches[i][j]):
-            pairs += matches[i][j]
-            i, j = i + 1, j + 1
-        elif best[i][j] == best[i + 1][j]:
-            i += 1
-        else:
-            j += 1
-    return pairs
-
-
 def _merge(slot: Slot, node: Node, slots: dict[Node, Slot], page: int) -> None:
     """Fill a wrapper with a page. A node without a match gets a new slot after the slot of its left sibling."""
     if node.blocks:

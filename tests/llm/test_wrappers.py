@@ -85,6 +85,42 @@ def test_tree_matching_keeps_order_and_ancestry():
     assert [node.tag for _, node in pairs] == ["body", "div", "p", "#text"]
 
 
+@pytest.mark.parametrize("n_sections", [[30 * n for n in range(1, 11)], [1500, 700, 2000]], ids=["long", "huge"])
+def test_a_closing_block_goes_however_long_the_articles_are(n_sections):
+    generator, pages, articles = random.Random(5), [], []
+    for page, count in enumerate(n_sections):
+        tags = ["pre"] * (page % 2) + ["h2", "p"] * count
+        lines = [" ".join(words(generator, 8)) for _ in tags]
+        body = "".join(f"<{tag}>{line}</{tag}>" for tag, line in zip(tags, lines))
+        pages.append(f"<div>{body}<div>Thanks for reading.</div></div>")
+        articles.append(lines)
+    assert [text.split("\n") for text in extract_cohort(pages)] == articles
+
+
+def test_wide_trees_get_their_largest_matching():
+    def largest(first, second):
+        if first.label != second.label:
+            return 0
+        row = [0] * (len(second.children) + 1)
+        for ours in first.children:
+            above, row = row, [0]
+            for j, theirs in enumerate(second.children):
+                row.append(max(row[j], above[j + 1], above[j] + largest(ours, theirs)))
+        return 1 + row[-1]
+
+    def markup(width):
+        tags = generator.choices(["div", "section", "ul", "pre"], k=width)
+        return "".join(f"<{tag}>{markup(generator.randrange(min(width, 4)))}</{tag}>" for tag in tags) or "a"
+
+    generator = random.Random(6)
+    for _ in range(10):
+        first, second = (parse_page(markup(generator.randrange(60, 150))) for _ in range(2))
+        pairs = simple_tree_matching(first, second)
+        assert len(pairs) == largest(first, second) and all(ours.label == theirs.label for ours, theirs in pairs)
+        for tree, matched in zip((first, second), zip(*pairs)):
+            assert tuple(node for node in tree.walk() if node in matched) == matched
+
+
 SOUP = "<p>|</p>|<div>|</div>|<article>|<main>|<h1>|<li>|<td>|<a href=x>|<b>|<![x|<!--|<|&#|&#xD800;|a|bb| ".split("|")
 
 
