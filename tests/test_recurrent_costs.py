@@ -17,3 +17,10 @@ def weights_and_batch(name, lengths):
 def test_a_gru_keeps_only_the_three_gates_and_the_state_of_a_token():
     weights, batch = weights_and_batch("GRU", [2500] * 4)
     assert peak_bytes(lambda: recurrent.bigru(weights, batch)) < 5 * recurrent.GRU_UNITS * 8 * len(batch.tokens)
+
+
+def test_the_backward_pass_of_an_lstm_makes_few_copies_of_its_gates():
+    weights, batch = weights_and_batch("LSTM", [32] * 32)
+    states, backward = recurrent.lstm(weights, batch)
+    gate_bytes = 4 * recurrent.LSTM_UNITS * 8 * len(batch.tokens)
+    assert peak_bytes(lambda: backward(np.ones_like(states))) < 3 * gate_bytes
