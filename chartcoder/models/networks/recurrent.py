@@ -9,6 +9,7 @@ last argument of each call receives the result.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,9 @@ LSTM_UNITS = 32
 
 STEPS_PER_BLOCK = 32
 
+# Many sequences take fewer steps at a time, so that the arrays of a block stay in the processor's cache.
+TOKENS_PER_BLOCK = 1024
+
 # Stands for the token of a sequence that has not begun yet.
 _IDLE = -1
 
@@ -158,9 +162,12 @@ _LSTM = _Cell(_advance_lstm, LSTM_UNITS, 2 * LSTM_UNITS, (-np.inf, 0, 0, 0), (0.
 def _blocks(batch: Batch, longest_first: np.ndarray) -> Iterator[np.ndarray]:
     """The tokens of each block as steps x sequences, leaving out the sequences that begin in a later block."""
     lengths, ends = batch.lengths[longest_first], np.cumsum(batch.lengths)[longest_first]
-    for after in reversed(range(0, lengths[0], STEPS_PER_BLOCK)):
-        unread = np.arange(min(after + STEPS_PER_BLOCK, lengths[0]), after, -1)[:, None]
-        begun = lengths > after
+    bounds = [0]
+    while n_begun := np.count_nonzero(lengths > bounds[-1]):
+        n_steps = min(max(TOKENS_PER_BLOCK // n_begun, 1), STEPS_PER_BLOCK)
+        bounds.append(min(bounds[-1] + n_steps, lengths[0]))
+    for before, after in pairwise(reversed(bounds)):
+        unread, begun = np.arange(before, after, -1)[:, None], lengths > after
         yield np.where(unread <= lengths[begun], batch.tokens[ends[begun] - unread], _IDLE)
 
 

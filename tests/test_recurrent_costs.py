@@ -24,3 +24,15 @@ def test_the_backward_pass_of_an_lstm_makes_few_copies_of_its_gates():
     states, backward = recurrent.lstm(weights, batch)
     gate_bytes = 4 * recurrent.LSTM_UNITS * 8 * len(batch.tokens)
     assert peak_bytes(lambda: backward(np.ones_like(states))) < 3 * gate_bytes
+
+
+def test_many_sequences_take_small_blocks_and_give_the_sum_of_their_gradients():
+    weights, batch = weights_and_batch("LSTM", np.arange(300) % 60 + 1)
+    states, backward = recurrent.lstm(weights, batch)
+    assert peak_bytes(lambda: backward(np.ones_like(states))) < 8 * 2**20
+    alone = [Batch(batch.vectors, tokens, np.array([len(tokens)]), batch.targets[:1]) for tokens in batch.sequences()]
+    logits, gradients = zip(*(recurrent.run(recurrent.lstm, weights, one) for one in alone))
+    together, gradient = recurrent.run(recurrent.lstm, weights, batch)
+    np.testing.assert_allclose(together, np.vstack(logits), atol=1e-12)
+    for name, values in gradient.items():
+        np.testing.assert_allclose(values, sum(one[name] for one in gradients), atol=1e-10)
