@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartcoder.operators import cohort, corrections
-from chartcoder.operators.joins import salted_join
+from chartcoder.operators.joins import drop_copies, rows_with_ids
 from chartcoder.session import ScratchScope, concurrently, materialize
 from chartcoder.sources.csv_files import COLUMNS_BY_KIND, read_uploads
 from chartcoder.sources.keyed_table import DELETED, KeyedTable
@@ -15,12 +15,12 @@ from chartcoder.sources.store import Store
 
 def input_table(store: Store, kind: str) -> KeyedTable:
     """The stored notes, diagnoses or procedures. ``file_id`` names the file that a row last came from, if any."""
-    return KeyedTable(store.child(kind), ["row_id"])
+    return KeyedTable(store.child(kind), ["row_id"], wide_rows=kind == "notes")
 
 
 def examples_table(store: Store) -> KeyedTable:
     """The stored modelling table."""
-    return KeyedTable(store.child("examples"), ["hadm_id"])
+    return KeyedTable(store.child("examples"), ["hadm_id"], wide_rows=True)
 
 
 def quarantine_table(store: Store, kind: str) -> KeyedTable:
@@ -30,7 +30,10 @@ def quarantine_table(store: Store, kind: str) -> KeyedTable:
 
 def store_input(store: Store, kind: str, rows: DataFrame) -> None:
     """Start a stored input from a table that may have repeated rows."""
-    input_table(store, kind).replace(rows.dropDuplicates(["row_id"]).withColumn("file_id", F.lit(None).cast("long")))
+    table = input_table(store, kind)
+    with ScratchScope(store.spark):
+        distinct = drop_copies(rows, "row_id") if table.wide_rows else rows.dropDuplicates(["row_id"])
+        table.replace(distinct.withColumn("file_id", F.lit(None).cast("long")))
 
 
 def accept_delivery(store: Store, folder: str, kind: str) -> DataFrame:
@@ -73,14 +76,14 @@ def refresh_examples(store: Store, folder: str) -> DataFrame:
         return materialize(_fresh_records(store, folder, kind))
 
     def corrected(rows: DataFrame, won: DataFrame) -> DataFrame:
-        return corrections.apply_corrections(salted_join(rows, affected, "hadm_id", "left_semi"), won)
+        return corrections.apply_corrections(rows_with_ids(rows, affected), won)
 
     with ScratchScope(spark) as scope:
         winners = concurrently(spark, *(partial(fresh_records, kind) for kind in COLUMNS_BY_KIND))
         affected = materialize(reduce(DataFrame.union, map(corrections.affected_admissions, held, winners)).distinct())
         notes, *codes = concurrently(spark, *(partial(corrected, *pair) for pair in zip(held, winners)))
         rebuilt = cohort.labelled_examples(notes, cohort.normalize_codes(*codes))
-        changes = scope.keep(corrections.example_changes(examples.read().join(affected, "hadm_id", "semi"), rebuilt))
+        changes = scope.keep(corrections.example_changes(rows_with_ids(examples.read(), affected), rebuilt))
         examples.merge(changes.withColumn(DELETED, F.col("status") == "removed").drop("status"))
         # The inputs come last: once a record is stored, it no longer tells which admission it was moved from.
         concurrently(spark, *(partial(table.merge, won) for table, won in zip(inputs, winners)))

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartcoder.operators.joins import broadcast_if_small
 from chartcoder.operators.ordering import first_per_key
 from chartcoder.sources import files
 from chartcoder.sources.store import MissingTable, Store
@@ -38,12 +39,16 @@ class KeyedTable:
 
     If ``lookup_keys`` names some of the keys, files are sorted by a hash bucket of those, and ``read_matching``
     skips the parts of the files that hold other buckets.
+
+    ``wide_rows`` suits large rows under numeric keys: a read then counts the changed keys, and if they fit a
+    broadcast, lays the changes over the snapshot without shuffling it.
     """
 
     store: Store
     keys: list[str]
     lookup_keys: Sequence[str] = ()
     max_folders: int = 32
+    wide_rows: bool = False
 
     @property
     def version(self) -> int:
@@ -130,5 +135,6 @@ class KeyedTable:
         upserts = changes.where(~F.col(DELETED)).drop(DELETED)
         if snapshot is None:
             return upserts
-        untouched = snapshot.join(changes.select(*self.keys), self.keys, "left_anti")
+        changed = changes.select(*self.keys)
+        untouched = snapshot.join(broadcast_if_small(changed) if self.wide_rows else changed, self.keys, "left_anti")
         return untouched.unionByName(upserts).select(*snapshot.columns)
