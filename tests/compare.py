@@ -1,6 +1,7 @@
 """Comparing tables regardless of row order."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -11,7 +12,8 @@ from chartcoder.sources.tables import SCHEMAS
 
 def run_duckdb(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        optional = ["documents"] if Path(data_dir, "documents.parquet").exists() else []
+        for table in [*SCHEMAS, *optional]:
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return pa.table(connection.sql(statement).arrow())
 
